@@ -53,4 +53,5 @@ GOLD_INCREMENT = Increment("gold", "silver_processing_timestamp", inclusive=Fals
 
 def latest_stamp(rows: DataFrame, column: str) -> datetime | None:
     """The greatest value of a timestamp column; None without rows."""
-    return from_micros(rows.agg(F.unix_micros(F.max(column))).first()[0])
+    latest = rows.select(F.unix_micros(column).alias("micros")).orderBy(F.desc("micros")).first()
+    return from_micros(latest.micros) if latest else None

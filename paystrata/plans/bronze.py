@@ -7,6 +7,7 @@ are handled outside the executors.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
 
@@ -106,8 +107,10 @@ def _new_attempts(lake: Lake) -> list[_Attempt]:
     if zone is None:
         raise ValueError("The Bronze stage needs a landing folder")
     offered = zone.new_files(zone.list_files(lake.spark), lake.tracker.read())
-    described = offered.withColumn("ingestion_date", zone.file_date()).withColumnRenamed("mod_time", "modification_time")
-    new_files = sorted(described.collect(), key=lambda file: file.file_path)
+    dated = offered.withColumn("ingestion_date", zone.file_date()).withColumnRenamed("mod_time", "modification_time")
+    new_files = sorted(dated.collect(), key=lambda file: file.file_path)
+    if not new_files:
+        return []
     first = next_load_time(lake)
     return [_Attempt(**file.asDict(), ingestion_timestamp=first + rank * TICK) for rank, file in enumerate(new_files)]
 
@@ -120,10 +123,10 @@ def next_load_time(lake: Lake) -> datetime:
 
 def _resume_interrupted(lake: Lake, attempts: list[_Attempt]) -> None:
     """Recognise files whose rows reached Bronze in a run that stopped before it could mark them as loaded."""
-    unfinished = {a.file_path: a for a in attempts if a.previous_status not in (None, SUCCESS) and a.ingestion_date}
+    unfinished = {attempt.file_path: attempt for attempt in attempts if attempt.previous_status}
     if not unfinished or not lake.bronze.exists():
         return
-    loads = _stored_loads(lake, list(unfinished.values())).join(lake.tracker.read(), ["file_path", "ingestion_timestamp"])
+    loads = _stored_loads(lake, unfinished.values()).join(lake.tracker.read(), ["file_path", "ingestion_timestamp"])
     for path, micros in loads.select("file_path", F.unix_micros("ingestion_timestamp")).collect():
         if path in unfinished:
             unfinished[path].ingestion_timestamp = from_micros(micros)
@@ -136,7 +139,8 @@ def _append(lake: Lake, attempts: list[_Attempt]) -> None:
         return
     try:
         payments = lake.settings.landing.read(lake.spark, [attempt.file_name for attempt in attempts])
-        lake.bronze.append(as_bronze(payments.join(_lineage(lake, attempts), "uri_name"), F.col("ingestion_timestamp")))
+        rows = as_bronze(payments.join(_lineage(lake, attempts), "uri_name"), F.col("ingestion_timestamp"))
+        lake.bronze.append(rows, clustered=True)
     except (PySparkException, Py4JJavaError) as error:
         if len(attempts) == 1:
             logger.error("Could not load %s: %s", attempts[0].file_path, error)
@@ -157,7 +161,7 @@ def _row_counts(lake: Lake, attempts: list[_Attempt]) -> dict[str, int]:
     return dict(counts.collect())
 
 
-def _stored_loads(lake: Lake, attempts: list[_Attempt]) -> DataFrame:
+def _stored_loads(lake: Lake, attempts: Iterable[_Attempt]) -> DataFrame:
     """Row counts of the loads that Bronze holds for the dates of these files."""
     rows = lake.bronze.read(attempt.ingestion_date for attempt in attempts)
     return rows.groupBy(F.col("source_file").alias("file_path"), "ingestion_timestamp").count()
@@ -169,4 +173,4 @@ def _lineage(lake: Lake, attempts: list[_Attempt]) -> DataFrame:
 
 def _track(lake: Lake, attempts: list[_Attempt]) -> None:
     entries = from_records(lake.spark, map(asdict, attempts), FILE_TRACKER)
-    lake.tracker.overwrite(upsert(lake.tracker.read(), entries, ["file_path"]))
+    lake.tracker.overwrite(upsert(lake.tracker.read(), entries, ["file_path"]).hint("rebalance"))

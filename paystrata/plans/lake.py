@@ -34,6 +34,9 @@ class Lake:
         if overrides:
             raise ValueError(f"Paths are set for unknown tables: {', '.join(sorted(overrides))}")
 
+    def tables(self) -> list[Table]:
+        return [value for value in vars(self).values() if isinstance(value, Table)]
+
     def bronze_rows(self) -> DataFrame:
         """All of Bronze: the archive, if there is one, and what has been loaded since."""
         loaded = self.bronze.read()

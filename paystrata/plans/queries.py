@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from contextlib import suppress
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from paystrata.plans.adoption import adopt_silver, adopt_silver_watermark, scrat
 from paystrata.plans.chain import run_chain
 from paystrata.plans.gold import run_gold
 from paystrata.plans.lake import Lake
-from paystrata.plans.runlog import Stopped, read_watermark, record_load_metrics, stop_after
+from paystrata.plans.runlog import Stopped, read_watermark, record_load_metrics, run_history, stop_after
 from paystrata.plans.silver import merge_corrections, quarantine, run_silver
 from paystrata.schemas import BRONZE, SUCCESS
 from paystrata.settings import GoldScope
@@ -143,16 +143,21 @@ def medallion_gate_stop_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, states)
 
 
+def stage_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the audit and the metrics table say after Silver, the gate and Gold ran over all of Bronze."""
+    lake = _lake_with_bronze(spark, data_dir)
+    run_chain(lake, first="silver")
+    return run_history(lake).drop("run_id", "audit_timestamp")
+
+
 def _table_sizes(lake: Lake) -> DataFrame:
-    gold = lake.gold.read()
-    counted = {
-        "quarantined_rows": lake.quarantine.read().agg(F.count("*")),
-        "silver_rows": lake.silver.read().agg(F.count("*")),
-        "gold_days": gold.agg(F.count("*")),
-        "gold_transactions": gold.agg(F.zeroifnull(F.sum("total_transactions"))),
-    }
-    sizes = reduce(DataFrame.union, (size.toDF("size").withColumn("name", F.lit(name)) for name, size in counted.items()))
-    return sizes.groupBy().pivot("name", list(counted)).sum("size")
+    contributions = [
+        lake.quarantine.read().select(F.lit(1).alias("quarantined_rows")),
+        lake.silver.read().select(F.lit(1).alias("silver_rows")),
+        lake.gold.read().select(F.lit(1).alias("gold_days"), F.col("total_transactions").alias("gold_transactions")),
+    ]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), contributions)
+    return rows.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns))
 
 
 def _lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:

@@ -111,6 +111,12 @@ def record_audit(lake: Lake, events: Iterable[AuditEvent]) -> None:
     lake.audit.append(from_records(lake.spark, records, RUN_AUDIT))
 
 
+def run_history(lake: Lake) -> DataFrame:
+    """Every audit event, with the metrics of its run where it wrote any."""
+    metrics = lake.metrics.read().drop("metric_type", "created_timestamp")
+    return lake.audit.read().join(metrics, "run_id", "left")
+
+
 @contextmanager
 def audited_run(lake: Lake, layer: str) -> Iterator[str]:
     """Give a stage a run id, and leave a FAILED audit event if it ends in an error."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.increments import SILVER_INCREMENT
-from paystrata.operators.upsert import prepare_merge
+from paystrata.operators.upsert import prepare_merge, upsert
 from paystrata.operators.validation import as_silver, quarantine_rows, survivors, validation_counts
 from paystrata.plans.lake import Lake
 from paystrata.plans.runlog import (
@@ -75,9 +75,8 @@ def quarantine(lake: Lake, bronze: DataFrame, since: datetime | None = None) ->
     if lake.quarantine.exists():
         held = SILVER_INCREMENT.of(lake.quarantine.read(), since)
         bad = bad.subtract(bad.limit(0).unionByName(held, allowMissingColumns=True).select(*bad.columns))
-    with cached(bad) as new_rows:
-        if not new_rows.isEmpty():
-            lake.quarantine.append(new_rows)
+    if not bad.isEmpty():
+        lake.quarantine.append(bad)
 
 
 def merge_into_silver(
@@ -85,7 +84,11 @@ def merge_into_silver(
 ) -> datetime:
     """Upsert accepted Bronze rows, one per id, and note the affected days for Gold; return the rows' new stamp."""
     processed_at = later_than(read_watermark(lake.gold_watermark))
-    with cached(as_silver(accepted, F.lit(processed_at))) as source:
+    source = as_silver(accepted, F.lit(processed_at))
+    if not lake.silver.exists():
+        lake.silver.append(upsert(lake.silver.read(), source, ["transaction_id"], lake.settings.evolve_silver), batch)
+        return processed_at
+    with cached(source):
         merge = prepare_merge(lake.silver, source, ["transaction_id"], lake.settings.evolve_silver, only_if_greater)
         # The days are noted first: once the merge is written, nothing tells which days the moved payments left.
         days = [

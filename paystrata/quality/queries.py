@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from paystrata.operators.increments import SILVER_INCREMENT
 from paystrata.operators.validation import survivors
 from paystrata.plans.adoption import scratch_lake
+from paystrata.plans.queries import gold_incremental_merge
 from paystrata.plans.release import release_repaired
 from paystrata.plans.silver import quarantine
 from paystrata.quality.history import field_changes, version_history
 from paystrata.quality.landing import file_health
 from paystrata.quality.profiling import amount_stability, arrival_delays, column_profile
 from paystrata.quality.quarantine import daily_rule_failures
-from paystrata.quality.reconciliation import collateral_rows, row_fates, tracker_findings
+from paystrata.quality.reconciliation import collateral_rows, doubtful_ids, row_fates, stale_days, tracker_findings
 from paystrata.quality.runs import stage_reliability
 from paystrata.sources.datasets import read_bronze, read_dataset, read_silver
 
@@ -33,6 +34,16 @@ def tracker_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracker_findings(read_dataset(spark, data_dir, "file_tracker"), read_bronze(spark, data_dir))
 
 
+def transaction_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze ids that several payments share or that don't match their payment."""
+    return doubtful_ids(read_bronze(spark, data_dir))
+
+
+def gold_stale_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that a Gold table gets wrong when each run summarises only its own increment."""
+    return stale_days(gold_incremental_merge(spark, data_dir), read_silver(spark, data_dir))
+
+
 def quarantine_reason_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each rule fails per day, and how much money it holds back."""
     return daily_rule_failures(read_bronze(spark, data_dir))

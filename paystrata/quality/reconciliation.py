@@ -1,10 +1,11 @@
-"""Accounting for every file and row between the landing folder, Bronze and Silver."""
+"""Accounting for every file and row on its way from the landing folder to Gold."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paystrata.functions.identity import ID_FIELDS, transaction_id
 from paystrata.functions.money import total
 from paystrata.functions.risk import indicator, is_fraud
 from paystrata.functions.rules import STANDARD_RULES, Rules, is_invalid
@@ -13,6 +14,8 @@ from paystrata.operators.joins import attach
 from paystrata.operators.validation import valid_rows
 from paystrata.schemas import SUCCESS
 
+_TALLY = {"row_count": "long", "absolute_amount": "double", "fraud_rows": "long"}
+
 
 def collateral_rows(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Valid rows that Silver discards only because an invalid row shares their id.
@@ -42,7 +45,11 @@ def row_fates(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     id_days = (
         bronze.withColumn("is_invalid", is_invalid(rules))
         .groupBy("transaction_id", "ingestion_date")
-        .agg(tally(invalid).alias("invalid"), tally(~invalid).alias("valid"), F.max(row_rank(bronze.columns)).alias("best"))
+        .agg(
+            tally(invalid).alias("invalid"),
+            tally(~invalid).alias("valid"),
+            F.max(row_rank(bronze.columns)).alias("best"),
+        )
     )
     best_first = Window.partitionBy("transaction_id").orderBy(F.desc("best"))
     all_days = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -71,13 +78,47 @@ def row_fates(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     )
 
 
-_TALLY = {"row_count": "long", "absolute_amount": "double", "fraud_rows": "long"}
-
-
 def _tally(*values: Column) -> Column:
     return F.struct(*(value.cast(kind).alias(name) for value, (name, kind) in zip(values, _TALLY.items())))
 
 
+def doubtful_ids(bronze: DataFrame) -> DataFrame:
+    """Stored ids that don't stand for exactly one payment, so that deduplication and merges would go wrong.
+
+    An id is SHARED by rows that differ in their identifying fields; since the hash skips nulls, that can happen
+    without any tampering. It is a MISMATCH if its one payment hashes to another id.
+    """
+    payments = bronze.groupBy("transaction_id", *ID_FIELDS).agg(F.count("*").alias("copies"))
+    mismatched = F.when(F.col("transaction_id") != transaction_id(), F.col("copies")).otherwise(0)
+    finding = F.when(F.col("payments") > 1, "SHARED").when(F.col("mismatched_rows") > 0, "MISMATCH")
+    return (
+        payments.groupBy("transaction_id")
+        .agg(
+            F.count("*").alias("payments"),
+            F.sum("copies").alias("row_count"),
+            F.sum(mismatched).alias("mismatched_rows"),
+        )
+        .withColumn("finding", finding)
+        .where(F.col("finding").isNotNull())
+    )
+
+
+def stale_days(gold: DataFrame, silver: DataFrame) -> DataFrame:
+    """The days whose Gold row is MISSING, is ORPHANED, or DIFFERS from Silver in its payment or fraud count."""
+    stored = gold.select("ingestion_date", "total_transactions", "total_frauds").toDF(
+        "ingestion_date", "gold_rows", "gold_frauds"
+    )
+    actual = silver.groupBy("ingestion_date").agg(
+        F.count("*").alias("silver_rows"), F.sum("isfraud").alias("silver_frauds")
+    )
+    finding = (
+        F.when(F.col("gold_rows").isNull(), "MISSING")
+        .when(F.col("silver_rows").isNull(), "ORPHANED")
+        .when(F.expr("(gold_rows, gold_frauds) != (silver_rows, silver_frauds)"), "DIFFERS")
+    )
+    return stored.join(actual, "ingestion_date", "full").withColumn("finding", finding).dropna(subset="finding")
+
+
 def tracker_findings(tracker: DataFrame, bronze: DataFrame) -> DataFrame:
     """For every path in the tracker or in Bronze, what each says about it and the first thing that is wrong."""
     loaded = bronze.groupBy(F.col("source_file").alias("file_path")).agg(

@@ -79,6 +79,11 @@ def dashboard_table(spark: SparkSession, data_dir: str, days: Days = None) -> Da
     return dashboard.data_table(_with_tables(spark, data_dir), days)
 
 
+def dashboard_day_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that the date picker offers."""
+    return dashboard.day_options(_with_tables(spark, data_dir))
+
+
 def dashboard_kpi_cards(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
     """The dashboard's five headline figures."""
     return dashboard.kpi_cards(_with_tables(spark, data_dir), days)

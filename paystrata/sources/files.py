@@ -30,11 +30,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    system, location = _resolve(spark, path)
-    system.mkdirs(location)
-
-
 def list_files(spark: SparkSession, folder: str) -> list[FileEntry]:
     """The files directly in a folder. `uri_name` is the escaped name that Spark reports in `_metadata`."""
     system, location = _resolve(spark, folder)

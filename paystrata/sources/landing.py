@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from paystrata.functions.identity import transaction_id
 from paystrata.schemas import LONG, PAYMENT, SUCCESS, TEXT, layout
 from paystrata.sources import files
+from paystrata.sources.arrivals import file_stream_reader
 from paystrata.sources.payment_csv import count_payment_rows, read_payment_files, stream_payment_files
 from paystrata.sources.records import from_records
 
@@ -75,21 +76,17 @@ class LandingZone:
     def count_rows(self, spark: SparkSession, file_names: Sequence[str]) -> DataFrame:
         return count_payment_rows(spark, [f"{self.path}/{name}" for name in file_names])
 
-    def stream(self, spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """The payments of all payment files as they land, with `file_path` and `ingestion_date`.
-
-        Files whose name gives no date are passed over.
-        """
-        # By default a file source ignores files that are a week older than the newest one it has seen.
-        reader = spark.readStream.option("maxFileAge", "36500d")
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        rows = stream_payment_files(reader, f"{files.literal_path(self.path)}/*{files.literal_path(self.suffix)}")
-        return (
-            rows.withColumn("file_name", F.url_decode(F.replace("uri_name", F.lit("+"), F.lit("%2B"))))
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """Bronze rows for all payment files as they land. Files whose name gives no date are passed over."""
+        pattern = f"{files.literal_path(self.path)}/*{files.literal_path(self.suffix)}"
+        file_name = F.url_decode(F.replace("uri_name", F.lit("+"), F.lit("%2B")))
+        payments = (
+            stream_payment_files(file_stream_reader(spark), pattern)
+            .withColumn("file_name", file_name)
             .withColumns({"file_path": F.concat(F.lit(self._folder), "file_name"), "ingestion_date": self.file_date()})
             .where(self.is_payment_file() & F.col("ingestion_date").isNotNull())
         )
+        return as_bronze(payments, F.current_timestamp())
 
 
 def as_bronze(payments: DataFrame, loaded_at: Column) -> DataFrame:

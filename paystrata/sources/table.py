@@ -85,21 +85,24 @@ class Table:
             return from_records(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows. Columns match by name: new ones widen the table and missing ones are null."""
-        self._write(rows, [], batch)
+    def append(self, rows: DataFrame, batch: Batch | None = None, clustered: bool = False) -> None:
+        """Add rows. Columns match by name: new ones widen the table and missing ones are null.
+
+        `clustered` promises that each task's rows fall into few partitions already, which saves the shuffle.
+        """
+        self._write(rows if clustered else self._arranged(rows), [], batch)
 
     def overwrite(
         self, rows: DataFrame, partitions: Iterable[object] | None = None, batch: Batch | None = None
     ) -> None:
         """Put rows in the place of the given partitions, or of everything. A partition left without rows is gone."""
-        self._write(rows, None if partitions is None else _keys(partitions), batch)
+        self._write(self._arranged(rows), None if partitions is None else _keys(partitions), batch)
 
     def compact(self) -> list[str]:
-        """Rewrite the partitions that several appends have spread over several folders, and name them."""
+        """Rewrite into files of even size the partitions that appends have spread over several folders; name them."""
         scattered = sorted(key for key, folders in self._pointer().folders.items() if len(folders) > 1)
         if scattered:
-            self.overwrite(self.read(scattered), scattered)
+            self._write(self.read(scattered).hint("rebalance", *self._partition_columns), scattered, None)
         return scattered
 
     def stale_folders(self) -> list[str]:
@@ -109,6 +112,16 @@ class Table:
         stored = {name for write in writes for name in self._folders_of(write).values()}
         return [f"{self.path}/{name}" for name in sorted(stored - live)]
 
+    @property
+    def _partition_columns(self) -> list[str]:
+        return [self.partition_by] if self.partition_by else []
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a quiet day one file and spreads a busy one over as many tasks as it needs."""
+        if rows.isLocal():
+            return rows.coalesce(1)
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
     def _pointer(self) -> _Pointer:
         name = files.last_matching_name(self.spark, f"{self.path}/_pointers", "*.json")
         if name is None:
@@ -123,11 +136,8 @@ class Table:
         pointer.schema = _widen(stored, rows.schema).jsonValue()
 
         write = f"write=w{uuid.uuid4().hex}"
-        columns = [self.partition_by] if self.partition_by else []
-        # Rebalancing gives a quiet day one file and spreads a busy one over as many tasks as it needs.
-        balanced = rows.hint("rebalance", *columns)
         with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
-            balanced.write.partitionBy(*columns).parquet(f"{self.path}/{write}")
+            rows.write.partitionBy(*self._partition_columns).parquet(f"{self.path}/{write}")
 
         for key in list(pointer.folders) if replaced is None else replaced:
             pointer.folders.pop(key, None)

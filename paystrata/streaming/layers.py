@@ -16,41 +16,31 @@ from paystrata.plans.lake import Lake
 from paystrata.plans.runlog import now, record_metrics
 from paystrata.plans.silver import merge_into_silver
 from paystrata.schemas import BRONZE, SILVER, SILVER_NAMES
-from paystrata.sources.landing import as_bronze
 from paystrata.sources.records import from_records
 from paystrata.sources.table import Batch
 from paystrata.streaming.job import StreamJob
 
 
 class LakeJob(StreamJob):
-    """A streaming job that writes to the tables of a lake and keeps its checkpoint beside them."""
+    """A streaming job that writes to the tables of a lake."""
 
-    name: str
-
-    def __init__(self, lake: Lake) -> None:
-        super().__init__(lake.spark, f"{lake.settings.root}/streams/{self.name}")
+    def __init__(self, lake: Lake, folder: str) -> None:
+        super().__init__(lake.spark, folder)
         self.lake = lake
 
 
 class FileIngest(LakeJob):
-    """Append the payments of `LandingZone.stream` to Bronze, each file once. The checkpoint replaces the tracker."""
-
-    name = "ingest"
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return as_bronze(stream, F.current_timestamp())
+    """Append the rows of `LandingZone.stream` to Bronze, each file once. The checkpoint replaces the tracker."""
 
     def commit(self, rows: DataFrame, batch: Batch) -> None:
-        self.lake.bronze.append(rows, batch)
+        self.lake.bronze.append(rows, batch, clustered=True)
 
 
 class ValidateAndRoute(LakeJob):
     """Judge each Bronze row alone and append it either to `accepted` or to quarantine, with metrics per batch."""
 
-    name = "validate"
-
-    def __init__(self, lake: Lake) -> None:
-        super().__init__(lake)
+    def __init__(self, lake: Lake, folder: str) -> None:
+        super().__init__(lake, folder)
         self.accepted = self._table("accepted", BRONZE)
 
     def commit(self, rows: DataFrame, batch: Batch) -> None:
@@ -79,8 +69,6 @@ class SilverUpsert(LakeJob):
     Unlike in the Silver stage, an invalid row takes no other row with it: that would depend on batch boundaries.
     """
 
-    name = "silver"
-
     def commit(self, rows: DataFrame, batch: Batch) -> None:
         lake, settings = self.lake, self.lake.settings
         if lake.silver.holds(batch):
@@ -94,10 +82,8 @@ class SilverUpsert(LakeJob):
 class GoldSummary(LakeJob):
     """Keep Gold exact while a day's Silver rows arrive in any number of batches. Each payment must arrive once."""
 
-    name = "gold"
-
-    def __init__(self, lake: Lake) -> None:
-        super().__init__(lake)
+    def __init__(self, lake: Lake, folder: str) -> None:
+        super().__init__(lake, folder)
         no_payments = from_records(lake.spark, [], SILVER)
         self._totals = self._table("totals", daily_totals(no_payments).schema)
         self._accounts = self._table("accounts", daily_accounts(no_payments).schema, "ingestion_date")
@@ -113,4 +99,5 @@ class GoldSummary(LakeJob):
         self._accounts.append(accounts.join(self._accounts.read(months), accounts.columns, "left_anti"), batch)
         self._totals.overwrite(combine_totals(self._totals.read().union(daily_totals(rows))), batch=batch)
         totals = self._totals.read().where(F.col("ingestion_date").isin(*months))
-        replace_days(self.lake.gold, summary_from_parts(totals, self._accounts.read(months), F.lit(now())), months, batch)
+        summary = summary_from_parts(totals, self._accounts.read(months), F.lit(now()))
+        replace_days(self.lake.gold, summary, months, batch)

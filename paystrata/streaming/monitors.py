@@ -11,6 +11,7 @@ from paystrata.functions.risk import has_type, is_fraud
 from paystrata.operators.joins import attach
 from paystrata.operators.upsert import upsert
 from paystrata.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, layout
+from paystrata.sources.scratch import cached
 from paystrata.sources.table import Batch, partition_values
 from paystrata.streaming.job import AggregatingJob, StreamJob
 
@@ -23,6 +24,7 @@ _WINDOW = layout(
     fraud_rate=DOUBLE,
     total_amount=DOUBLE,
 )
+_OUTFLOW = layout(sender_id=TEXT, event_date=DATE, step=INT, cents=LONG, txn_count=LONG)
 _BREACH = layout(sender_id=TEXT, event_date=DATE, outflow_cents=LONG, txn_count=LONG, crossed_step=INT)
 _SESSION_PAYEE = layout(
     sender_id=TEXT, first_step=INT, last_step=INT, receiver_id=TEXT, txn_count=LONG, amount=DOUBLE, last_day=INT
@@ -55,32 +57,46 @@ class SlidingFraudRate(AggregatingJob):
         self.windows.overwrite(merged.drop("key"), batch=batch)
 
 
-class DailyLimit(AggregatingJob):
+class DailyLimit(StreamJob):
     """Senders whose outflow of a day exceeds `limit`, and the hour in which it first did.
 
-    The state of a sender's day is its 24 hourly sums, so a late payment can move that hour forward.
+    Hourly sums are kept by day, so a late payment can cause a breach or make its hour earlier. Outflows only grow,
+    so a breach is revised but never withdrawn.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limit: int = 500_000) -> None:
         super().__init__(spark, folder)
         self.limit_cents = limit * 100
         self.breaches = self._table("breaches", _BREACH, "event_date")
+        self._outflows = self._table("outflows", _OUTFLOW, "event_date")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         outflows = stream.where(has_type("PAYMENT", "TRANSFER", "CASH_OUT", "DEBIT") & (F.col("amount") > 0))
-        priced = outflows.withColumns({"hour": hour_of_day(), "cents": cents(F.col("amount"))})
-        up_to_hour = [F.sum(F.when(F.col("hour") <= hour, F.col("cents"))) for hour in range(HOURS_PER_DAY)]
-        crossed_hour = F.coalesce(*(F.when(sent > self.limit_cents, hour) for hour, sent in enumerate(up_to_hour)))
-        days = priced.groupBy("sender_id", event_date().alias("event_date")).agg(
-            up_to_hour[-1].alias("outflow_cents"),
-            F.count("*").alias("txn_count"),
-            (F.min(hours() - F.col("hour")) + crossed_hour).cast("int").alias("crossed_step"),
-        )
-        return days.where(F.col("outflow_cents") > self.limit_cents)
+        return outflows.select("sender_id", event_date().alias("event_date"), "step", "amount")
 
     def commit(self, rows: DataFrame, batch: Batch) -> None:
+        sender_day = ["sender_id", "event_date"]
+        hourly = rows.groupBy(*sender_day, "step").agg(
+            F.sum(cents(F.col("amount"))).alias("cents"), F.count("*").alias("txn_count")
+        )
+        self._outflows.append(hourly, batch)
+
         days = partition_values(rows, "event_date")
-        self.breaches.overwrite(upsert(self.breaches.read(days), rows, ["sender_id", "event_date"]), days, batch)
+        so_far = F.sum("cents").over(Window.partitionBy(*sender_day).orderBy("step"))
+        breaches = (
+            self._outflows.read(days)
+            .join(rows.select(*sender_day).distinct(), sender_day, "left_semi")
+            .withColumn("is_over", so_far > self.limit_cents)
+            .groupBy(*sender_day)
+            .agg(
+                F.sum("cents").alias("outflow_cents"),
+                F.sum("txn_count").alias("txn_count"),
+                F.min(F.when(F.col("is_over"), F.col("step"))).alias("crossed_step"),
+            )
+            .where(F.col("crossed_step").isNotNull())
+        )
+        with cached(breaches):
+            self.breaches.overwrite(upsert(self.breaches.read(days), breaches, sender_day), days, batch)
 
 
 class SenderSessions(StreamJob):
@@ -123,7 +139,8 @@ class SenderSessions(StreamJob):
         spans = ["sender_id", "first_step", "last_step"]
         payees = (
             attach(pieces, self._merged_spans(pieces.select(*spans).distinct()), spans)
-            .groupBy("sender_id", F.col("merged_first").alias("first_step"), F.col("merged_last").alias("last_step"), "receiver_id")
+            .withColumns({"first_step": F.col("merged_first"), "last_step": F.col("merged_last")})
+            .groupBy(*spans, "receiver_id")
             .agg(F.sum("txn_count").alias("txn_count"), F.sum("amount").alias("amount"))
         )
         self._payees.overwrite(payees.withColumn("last_day", day_number("last_step")), days, batch)

@@ -19,7 +19,7 @@ from paystrata.streaming.replay import replay
 
 def stream_validate_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and money per day and outcome, after each arriving row was accepted or quarantined."""
-    job = replay(ValidateAndRoute(scratch_lake(spark)), read_bronze(spark, data_dir))
+    job = replay(ValidateAndRoute(scratch_lake(spark), new_folder(spark, "validate")), read_bronze(spark, data_dir))
     routed = job.accepted.read().unionByName(job.lake.quarantine.read(), allowMissingColumns=True)
     return routed.groupBy("ingestion_date", F.coalesce("validation_reason", F.lit("VALID")).alias("outcome")).agg(
         F.count("*").alias("row_count"), total(F.abs("amount")).alias("absolute_amount")
@@ -28,13 +28,13 @@ def stream_validate_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as a stream of Bronze rows leaves it: the latest valid copy of each payment."""
-    job = replay(SilverUpsert(scratch_lake(spark)), read_bronze(spark, data_dir))
+    job = replay(SilverUpsert(scratch_lake(spark), new_folder(spark, "silver")), read_bronze(spark, data_dir))
     return job.lake.silver.read().drop("silver_processing_timestamp")
 
 
 def stream_gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold as a stream of Silver rows leaves it."""
-    job = replay(GoldSummary(scratch_lake(spark)), read_silver(spark, data_dir))
+    job = replay(GoldSummary(scratch_lake(spark), new_folder(spark, "gold")), read_silver(spark, data_dir))
     return job.lake.gold.read().drop("gold_processed_timestamp")
 
 

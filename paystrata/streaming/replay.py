@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.sources.files import literal_path
+from paystrata.sources.arrivals import parquet_stream
 from paystrata.streaming.job import StreamJob
 
 
@@ -22,5 +22,5 @@ def replay[Job: StreamJob](job: Job, rows: DataFrame, instalments: int = 2) -> J
     bounds = [first + (last + 1 - first) * number // instalments for number in range(instalments + 1)]
     for start, end in pairwise(F.timestamp_micros(F.lit(bound)) for bound in bounds):
         rows.where((loaded >= start) & (loaded < end)).write.mode("append").parquet(inbox)
-        job.drain(job.spark.readStream.schema(rows.schema).parquet(literal_path(inbox)))
+        job.drain(parquet_stream(job.spark, inbox, rows.schema))
     return job
