@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from collections.abc import Iterable
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ def hours(step: str = "step") -> Column:
 
 
 def hour_of_day(step: str = "step") -> Column:
+    """The hour of the UTC day, from 0 to 23."""
     return F.pmod(hours(step) - 1, HOURS_PER_DAY).cast("int")
 
 
@@ -37,3 +39,14 @@ def event_time(step: str = "step") -> Column:
 def year_month(day: str = "ingestion_date") -> Column:
     """The month of a date as Gold partitions name it, such as 2024_03."""
     return F.date_format(day, "yyyy_MM")
+
+
+def months_of(days: Iterable[date]) -> list[str]:
+    """The Gold partitions that hold the given days."""
+    return sorted({f"{day.year:04d}_{day.month:02d}" for day in days})
+
+
+def is_one_of_days(days: Iterable[date]) -> Column:
+    """Whether `ingestion_date` is among the given days, in a form that prunes partitions."""
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"ingestion_date IN ({literals})") if literals else F.lit(False)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.clock import hours
@@ -43,20 +43,37 @@ def trace_funds(payments: DataFrame, max_hours: int = 24) -> DataFrame:
     """
     columns = ["transaction_id", "transaction_type", "sender_id", "receiver_id", "step"]
     moves = payments.where(has_type("TRANSFER", "CASH_OUT") & (F.col("sender_id") != F.col("receiver_id")))
-    origins = moves.where(has_type("TRANSFER") & is_fraud())
-    levels = [materialize(origins.select(*columns, F.lit(0).alias("hops"), F.col("transaction_id").alias("origin_id")), "level")]
-    while not levels[-1].where(has_type("TRANSFER")).isEmpty():
-        arrivals = (
-            levels[-1]
-            .where(has_type("TRANSFER"))
-            .groupBy(F.col("receiver_id").alias("sender_id"), hours().alias("arrival_step"))
-            .agg(F.min("origin_id").alias("origin_id"))
-        )
-        reached = (
-            attach_within(moves, arrivals, ["sender_id"], "step", "arrival_step", 1, max_hours)
-            .groupBy(*columns)
-            .agg(F.lit(len(levels)).alias("hops"), F.min("origin_id").alias("origin_id"))
-        )
-        seen = reduce(DataFrame.union, levels)
-        levels.append(materialize(reached.join(seen, "transaction_id", "left_anti"), "level"))
+    is_origin = has_type("TRANSFER") & is_fraud()
+    origins = materialize(
+        moves.where(is_origin).select(*columns, F.lit(0).alias("hops"), F.col("transaction_id").alias("origin_id")),
+        "origins",
+    )
+    onward = moves.where(~is_origin)
+    arrivals = _stolen_arrivals(origins, onward.where(has_type("TRANSFER")), max_hours)
+    followers = _following(onward, arrivals, max_hours).groupBy(*columns).agg(_shortest_chain())
+    return origins.unionByName(followers.select(*columns, "chain.*"))
+
+
+def _stolen_arrivals(origins: DataFrame, transfers: DataFrame, max_hours: int) -> DataFrame:
+    """Every account and hour at which stolen money arrives by transfer, with the shortest chain that brings it.
+
+    The search needs no transaction ids, which are most of a payment's bytes, and parallel transfers fold into one.
+    """
+    arrival = ["receiver_id", "step"]
+    first = origins.groupBy(*arrival, "hops").agg(F.min("origin_id").alias("origin_id"))
+    levels = [materialize(first, "level")]
+    while not levels[-1].isEmpty():
+        reached = _following(transfers, levels[-1], max_hours).groupBy(*arrival).agg(_shortest_chain())
+        new = reached.select(*arrival, "chain.*").join(reduce(DataFrame.union, levels), arrival, "left_anti")
+        levels.append(materialize(new, "level"))
     return reduce(DataFrame.union, levels)
+
+
+def _following(moves: DataFrame, arrivals: DataFrame, max_hours: int) -> DataFrame:
+    """Each move once for every arrival at its sender in the `max_hours` hours before it."""
+    at_sender = arrivals.withColumnsRenamed({"receiver_id": "sender_id", "step": "arrival_step"})
+    return attach_within(moves, at_sender, ["sender_id"], "step", "arrival_step", 1, max_hours)
+
+
+def _shortest_chain() -> Column:
+    return F.min(F.struct((F.col("hops") + 1).alias("hops"), "origin_id")).alias("chain")

@@ -3,14 +3,25 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paystrata.functions.clock import is_one_of_days
 from paystrata.sources.records import from_micros
 
 
+class PendingRows(NamedTuple):
+    """The rows behind a watermark, their number, their ingestion dates and their greatest stamp."""
+
+    rows: DataFrame
+    row_count: int
+    days: list[date]
+    newest: datetime
+
+
 @dataclass(frozen=True)
 class Increment:
     """How a layer reads its source: by which timestamp, and whether rows exactly on the watermark are read again."""
@@ -20,6 +31,7 @@ class Increment:
     inclusive: bool
 
     def is_pending(self, watermark: datetime | None) -> Column:
+        """Whether a row still has to be processed."""
         if watermark is None:
             return F.lit(True)
         return F.col(self.stamp) >= watermark if self.inclusive else F.col(self.stamp) > watermark
@@ -28,6 +40,24 @@ class Increment:
         """The pending rows, all of them without a watermark. The literal comparison reaches the Parquet scan."""
         return source.where(self.is_pending(watermark))
 
+    def locate(self, source: DataFrame, watermark: datetime | None) -> PendingRows | None:
+        """Find the days that have pending rows, from two narrow columns; None if there are none.
+
+        The rows returned are restricted to those days, so that reading them in full opens no other partition.
+        """
+        pending = self.of(source, watermark)
+        newest = F.unix_micros(F.max(self.stamp)).alias("newest")
+        per_day = pending.groupBy("ingestion_date").agg(F.count("*").alias("row_count"), newest).collect()
+        if not per_day:
+            return None
+        days = sorted(day.ingestion_date for day in per_day)
+        return PendingRows(
+            rows=pending.where(is_one_of_days(days)),
+            row_count=sum(day.row_count for day in per_day),
+            days=days,
+            newest=from_micros(max(day.newest for day in per_day)),
+        )
+
     def watermark_in(self, layer_watermarks: DataFrame) -> datetime | None:
         """This layer's entry in a table of `layer` and `last_processed_timestamp`."""
         return latest_stamp(layer_watermarks.where(F.col("layer") == self.layer), "last_processed_timestamp")

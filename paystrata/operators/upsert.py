@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.sources.table import Batch, SchemaMismatch, Table, partition_values
+from paystrata.sources.scratch import materialize
+from paystrata.sources.table import Draft, SchemaMismatch, Table
+
+# Matched keys are broadcast while they measure no more than this, each with its entry in a hash table.
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_ENTRY = 64
 
 
 class AmbiguousMatch(ValueError):
@@ -21,51 +26,60 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], evolve: bo
     A match takes every value of the source, nulls too. With `evolve`, columns that only the source has are added,
     and columns that it lacks keep their stored value. Without it the former are ignored and the latter refused.
     """
-    keys = list(keys)
-    lacking = [name for name in target.columns if name not in source.columns]
-    if lacking and not evolve:
-        raise SchemaMismatch(f"The source lacks {', '.join(lacking)} and schema evolution is off")
-    untouched = target.join(source.select(*keys), keys, "left_anti").select(*target.columns)
-    if lacking:
-        source = source.join(target.select(*keys, *lacking), keys, "left")
-    merged = untouched.unionByName(source, allowMissingColumns=True)
-    return merged if evolve else merged.select(*target.columns)
-
-
-@dataclass(frozen=True)
-class Merge:
-    """An upsert into a partitioned table that has been checked but not yet written."""
-
-    table: Table
-    rows: DataFrame
-    partitions: list[str | None]
-
-    def commit(self, batch: Batch | None = None) -> None:
-        self.table.overwrite(self.rows, self.partitions, batch)
+    untouched = _filtered_by_keys(target, source.select(*keys), "left_anti")
+    return untouched.unionByName(_completed(source, target, keys, evolve), allowMissingColumns=True)
 
 
 def prepare_merge(
-    table: Table, source: DataFrame, keys: Sequence[str], evolve: bool = False, only_if_greater: Column | None = None
-) -> Merge:
-    """Find the partitions that an upsert changes, so that only those are read in full and rewritten.
-
-    They are the partitions of the source rows and the former ones of matched rows: an update can move a row. With
-    `only_if_greater`, a stored row is replaced only by one on which that expression is greater. The source is read
-    more than once, so persist one that is costly to compute.
+    table: Table,
+    source: DataFrame,
+    keys: Sequence[str],
+    evolve: bool = False,
+    only_if_greater: Column | None = None,
+    clustered: bool = False,
+) -> Draft:
+    """Write the files of an `upsert` into a partitioned table; committing the draft makes it visible.
+
+    The source is computed once. Of the table, only the keys are read in full. A partition is rewritten if it holds
+    a matched row, wherever the update moves that row; one that merely gains rows keeps its files.
+
+    Args:
+        table: The target.
+        source: The new rows.
+        keys: The columns on which rows match.
+        evolve: As for `upsert`.
+        only_if_greater: If given, a stored row is replaced only by one on which this expression is greater.
+        clustered: Whether the source rows fall into so few partitions that they need not be rebalanced.
+
+    Raises:
+        AmbiguousMatch: Several source rows match one stored row.
+        SchemaMismatch: The source lacks a column and `evolve` is off, or it has a column of another type.
     """
-    partition = F.col(table.partition_by).cast("string").alias("partition")
-    candidates = table.read(partition_values(source, table.partition_by) if table.partition_by in keys else None)
-    matched = candidates.select(*keys, partition).join(source.groupBy(*keys).count(), list(keys))
-    changes = matched.select("partition", "count").union(source.select(partition, F.lit(0)))
-    most_matches = dict(changes.groupBy("partition").max("count").collect())
-    if any(count > 1 for count in most_matches.values()):
-        raise AmbiguousMatch(f"Several source rows match one row of {table.path} on {', '.join(keys)}")
-    target = table.read(most_matches)
-    if only_if_greater is not None:
-        stored = target.select(*keys, only_if_greater.alias("stored_rank"))
-        is_greater = F.coalesce(only_if_greater > F.col("stored_rank"), F.lit(True))
-        source = source.join(stored, list(keys), "left").where(is_greater).select(*source.columns)
-    return Merge(table, upsert(target, source, keys, evolve), list(most_matches))
+    draft, target = Draft(table), table.read()
+    lacking = _lacking_columns(source, target, evolve)
+    if not table.exists():
+        draft.add(_completed(source, target, keys, evolve), clustered)
+        return draft
+
+    if lacking or only_if_greater is not None:
+        # What is written depends on the matched rows, so the source waits in scratch space until they are found.
+        source = materialize(source, "merge-source")
+        matches = _find_matches(table, target, source.select(*keys))
+        matched = _filtered_by_keys(table.read(matches.partitions), matches.keys, "left_semi")
+        merged = _completed(source, matched, keys, evolve)
+        if only_if_greater is not None:
+            merged = upsert(merged, _unbeaten(matched, source, keys, only_if_greater), keys, evolve=True)
+        draft.add(merged, clustered)
+    else:
+        draft.add(_completed(source, target, keys, evolve), clustered)
+        matches = _find_matches(table, target, draft.added_rows().select(*keys))
+
+    if matches.partitions:
+        # Behind a broadcast, the other rows of these partitions go from file to file without a shuffle.
+        others = _filtered_by_keys(table.read(matches.partitions), matches.keys, "left_anti")
+        draft.drop(matches.partitions)
+        draft.add(others, clustered=matches.is_broadcast)
+    return draft
 
 
 def merge_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,3 +93,54 @@ def merge_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -
     )
     stored = target.select(*keys, F.lit("AMBIGUOUS_MATCH").alias("outcome"))
     return repeated.join(stored, list(keys), "left").fillna({"outcome": "DUPLICATE_INSERT"})
+
+
+class _Matches(NamedTuple):
+    """The keys that a source shares with a table, and the partitions in which the table holds them."""
+
+    keys: DataFrame
+    partitions: list[str | None]
+    is_broadcast: bool
+
+
+def _find_matches(table: Table, target: DataFrame, source_keys: DataFrame) -> _Matches:
+    keys = source_keys.columns
+    stored_keys = target.select(*keys, F.col(table.partition_by).alias("partition"))
+    matched = materialize(stored_keys.join(source_keys.groupBy(*keys).count(), keys), "merge-matches")
+    entry_bytes = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ENTRY
+    partitions = (
+        matched.groupBy(F.col("partition").cast("string").alias("value"))
+        .agg(F.max("count").alias("most_source_rows"), F.sum(entry_bytes).alias("key_bytes"))
+        .collect()
+    )
+    if any(partition.most_source_rows > 1 for partition in partitions):
+        raise AmbiguousMatch(f"Several source rows match one row of {table.path} on {', '.join(keys)}")
+    is_small = sum(partition.key_bytes for partition in partitions) <= MAX_BROADCAST_BYTES
+    matched_keys = F.broadcast(matched.select(*keys)) if is_small else matched.select(*keys)
+    return _Matches(matched_keys, [partition.value for partition in partitions], is_small)
+
+
+def _filtered_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return rows.join(keys, keys.columns, how).select(*rows.columns)
+
+
+def _lacking_columns(source: DataFrame, target: DataFrame, evolve: bool) -> list[str]:
+    lacking = [name for name in target.columns if name not in source.columns]
+    if lacking and not evolve:
+        raise SchemaMismatch(f"The source lacks {', '.join(lacking)} and schema evolution is off")
+    return lacking
+
+
+def _completed(source: DataFrame, target: DataFrame, keys: Sequence[str], evolve: bool) -> DataFrame:
+    """The source in the columns that the target has after the merge, with stored values in those that it lacks."""
+    added = [name for name in source.columns if name not in target.columns] if evolve else []
+    if lacking := _lacking_columns(source, target, evolve):
+        source = source.join(target.select(*keys, *lacking), list(keys), "left")
+    return source.select(*target.columns, *added)
+
+
+def _unbeaten(matched: DataFrame, source: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
+    """The matched rows that rank no lower than their source row, null in any column that the source adds."""
+    rivals = source.select(*keys, rank.alias("source_rank"))
+    kept = matched.join(rivals, list(keys)).where(rank >= F.col("source_rank")).drop("source_rank")
+    return kept.unionByName(source.limit(0), allowMissingColumns=True)

@@ -29,6 +29,11 @@ def valid_rows(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     return bronze.where(~is_invalid(rules))
 
 
+def valid_payments(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The `valid_rows` under Silver's column names, repeats included."""
+    return valid_rows(bronze, rules).withColumnsRenamed(SILVER_NAMES)
+
+
 def quarantine_rows(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The distinct invalid rows. Exact copies collapse; copies from different loads don't."""
     return invalid_rows(bronze, rules).distinct()

@@ -13,7 +13,7 @@ from paystrata.plans.runlog import write_watermark
 from paystrata.settings import Settings
 from paystrata.sources.datasets import read_dataset, read_silver
 from paystrata.sources.scratch import new_folder
-from paystrata.sources.table import Table
+from paystrata.sources.table import Table, is_clustered
 
 
 def scratch_lake(spark: SparkSession, **settings: Any) -> Lake:
@@ -22,15 +22,18 @@ def scratch_lake(spark: SparkSession, **settings: Any) -> Lake:
 
 
 def adopt_silver(lake: Lake, data_dir: str) -> None:
-    """Store the exported Silver history, scored and partitioned by day."""
-    _unused(lake.silver).append(with_risk_features(read_silver(lake.spark, data_dir)))
+    """Store the exported Silver history, scored and partitioned by day. An export in date order isn't shuffled."""
+    history = read_silver(lake.spark, data_dir)
+    _unused(lake.silver).append(with_risk_features(history), clustered=is_clustered(history, "ingestion_date"))
 
 
 def adopt_tracker(lake: Lake, data_dir: str) -> None:
+    """Take over the list of attempted files, so that those already loaded are not loaded again."""
     _unused(lake.tracker).append(read_dataset(lake.spark, data_dir, "file_tracker"))
 
 
 def adopt_silver_watermark(lake: Lake, data_dir: str) -> None:
+    """Continue Silver from where the export left off. Without this, the first Silver run reads all of Bronze."""
     _adopt_watermark(lake.silver_watermark, SILVER_INCREMENT, data_dir)
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.clock import year_month
+from paystrata.functions.clock import is_one_of_days, months_of
 from paystrata.operators.increments import GOLD_INCREMENT
 from paystrata.operators.summary import daily_summary
 from paystrata.plans.lake import Lake
@@ -25,7 +26,6 @@ from paystrata.plans.runlog import (
 )
 from paystrata.schemas import SUCCESS
 from paystrata.settings import GoldScope
-from paystrata.sources.records import from_micros
 from paystrata.sources.table import Batch, Table
 
 
@@ -37,41 +37,35 @@ def run_gold(lake: Lake, silver: DataFrame | None = None, progress: Progress = l
     with audited_run(lake, "gold") as run_id:
         silver = lake.silver.read() if silver is None else silver
         watermark = read_watermark(lake.gold_watermark)
-        increment = GOLD_INCREMENT.of(silver, watermark)
-        months, newest = _changed_days(lake, increment, watermark)
-        if newest is None:
+        pending = GOLD_INCREMENT.locate(silver, watermark)
+        if pending is None:
             record_audit(lake, [AuditEvent(run_id, "gold", SUCCESS, 0, "No Silver rows since the watermark")])
             return StageReport("gold", SUCCESS, 0, 0)
 
-        whole_days = lake.settings.gold_scope == GoldScope.TOUCHED_DAYS
-        payments = silver.where(F.col("ingestion_date").isin(*months)) if whole_days else increment
+        days, payments = pending.days, pending.rows
+        if lake.settings.gold_scope == GoldScope.TOUCHED_DAYS:
+            days = sorted({*days, *_days_touched_by_merges(lake, watermark)})
+            payments = silver.where(is_one_of_days(days))
         processed_at = now()
-        replace_days(lake.gold, daily_summary(payments, F.lit(processed_at)), months)
+        replace_days(lake.gold, daily_summary(payments, F.lit(processed_at)), days)
         progress("gold")
 
-        written = lake.gold.read(months.values()).where(F.col("gold_processed_timestamp") == processed_at)
-        rows, days = written.agg(F.sum("total_transactions"), F.count("*")).first()
-        write_watermark(lake.gold_watermark, newest)
-        record_metrics(lake, run_id, "gold", total_records=rows, aggregated_records=days)
-        record_audit(lake, [AuditEvent(run_id, "gold", SUCCESS, days)])
-        return StageReport("gold", SUCCESS, rows, days, processed_at=processed_at)
+        written = lake.gold.read(months_of(days)).where(is_one_of_days(days))
+        payment_count, day_count = written.agg(F.sum("total_transactions"), F.count("*")).first()
+        write_watermark(lake.gold_watermark, pending.newest)
+        record_metrics(lake, run_id, "gold", total_records=payment_count, aggregated_records=day_count)
+        record_audit(lake, [AuditEvent(run_id, "gold", SUCCESS, day_count)])
+        return StageReport("gold", SUCCESS, payment_count, day_count, processed_at=processed_at)
 
 
-def replace_days(gold: Table, summary: DataFrame, months: dict[date, str], batch: Batch | None = None) -> None:
-    """Upsert the days in `months`, which maps each to its partition. A day that `summary` lacks is removed."""
-    others = gold.read(months.values()).where(~F.col("ingestion_date").isin(*months))
-    gold.overwrite(others.unionByName(summary), months.values(), batch)
+def replace_days(gold: Table, summary: DataFrame, days: Sequence[date], batch: Batch | None = None) -> None:
+    """Upsert the given days, rewriting only their months. A day that `summary` lacks is removed."""
+    months = months_of(days)
+    other_days = gold.read(months).where(~is_one_of_days(days))
+    gold.overwrite(other_days.unionByName(summary), months, batch)
 
 
-def _changed_days(
-    lake: Lake, increment: DataFrame, watermark: datetime | None
-) -> tuple[dict[date, str], datetime | None]:
-    """The days to write, each with its month, and the newest stamp in the increment."""
-    changes = increment.select("ingestion_date", "silver_processing_timestamp")
-    if lake.settings.gold_scope == GoldScope.TOUCHED_DAYS:
-        noted = GOLD_INCREMENT.of(lake.touched_days.read(), watermark).select("ingestion_date")
-        changes = changes.unionByName(noted, allowMissingColumns=True)
-    newest = F.unix_micros(F.max("silver_processing_timestamp")).alias("newest")
-    days = changes.groupBy("ingestion_date").agg(newest).withColumn("year_month", year_month()).collect()
-    stamps = [day.newest for day in days if day.newest is not None]
-    return {day.ingestion_date: day.year_month for day in days}, from_micros(max(stamps, default=None))
+def _days_touched_by_merges(lake: Lake, watermark: datetime | None) -> list[date]:
+    """These include the days that payments have left, of which Silver itself shows no trace."""
+    noted = GOLD_INCREMENT.locate(lake.touched_days.read(), watermark) if lake.touched_days.exists() else None
+    return noted.days if noted else []

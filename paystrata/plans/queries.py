@@ -23,13 +23,14 @@ from paystrata.schemas import BRONZE, SUCCESS
 from paystrata.settings import GoldScope
 from paystrata.sources.datasets import dataset_path, read_bronze, read_dataset, read_silver
 from paystrata.sources.scratch import materialize
+from paystrata.sources.table import is_clustered
 
 
 def bronze_append_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after a delivery with added and missing columns, old and new rows read as one table."""
     bronze = scratch_lake(spark).bronze
-    bronze.append(read_bronze(spark, data_dir))
-    bronze.append(read_dataset(spark, data_dir, "bronze_resends"))
+    for delivery in (read_bronze(spark, data_dir), read_dataset(spark, data_dir, "bronze_resends")):
+        bronze.append(delivery, clustered=is_clustered(delivery, "ingestion_date"))
     return bronze.read()
 
 
@@ -59,13 +60,11 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake_with_backlog(spark, data_dir)
     known = lake.silver.read().select("transaction_id", F.lit("UPDATE").alias("merge_action"))
     report = run_silver(lake)
-    merged = F.col("silver_processing_timestamp") == report.processed_at
-    return (
-        lake.silver.read()
-        .join(known, "transaction_id", "left")
-        .withColumn("merge_action", F.when(merged, F.coalesce("merge_action", F.lit("INSERT"))).otherwise("KEEP"))
-        .drop("silver_processing_timestamp")
-    )
+    silver = lake.silver.read()
+    is_merged = F.col("silver_processing_timestamp").eqNullSafe(report.processed_at)
+    merged = silver.where(is_merged).join(known, "transaction_id", "left").fillna({"merge_action": "INSERT"})
+    kept = silver.where(~is_merged).withColumn("merge_action", F.lit("KEEP"))
+    return merged.unionByName(kept).drop("silver_processing_timestamp")
 
 
 def silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,10 +79,17 @@ def write_watermark(table: Table, stamp: datetime) -> None:
 
 
 def record_metrics(lake: Lake, run_id: str, metric_type: str, batch: Batch | None = None, **figures: float) -> None:
+    """Append one row to the metrics table; `figures` fill its columns by name and the others stay null."""
     record = {"run_id": run_id, "metric_type": metric_type, "created_timestamp": now(), **figures}
     lake.metrics.append(from_records(lake.spark, [record], VALIDATION_METRICS), batch)
 
 
+def record_validation(lake: Lake, run_id: str, total: int, invalid: int, batch: Batch | None = None) -> None:
+    """Append the metrics by which the quality gate judges a validation of `total` rows, at least one."""
+    counts = {"total_records": total, "valid_records": total - invalid, "invalid_records": invalid}
+    record_metrics(lake, run_id, "silver", batch, failure_rate=invalid / total, **counts)
+
+
 def record_load_metrics(lake: Lake, loads: DataFrame) -> None:
     """Add the rows of `load_verdicts` to the metrics table, each dated like the load that it describes."""
     described = loads.withColumns(

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.increments import SILVER_INCREMENT
-from paystrata.operators.upsert import prepare_merge, upsert
-from paystrata.operators.validation import as_silver, quarantine_rows, survivors, validation_counts
+from paystrata.operators.upsert import prepare_merge
+from paystrata.operators.validation import as_silver, quarantine_rows, survivors
 from paystrata.plans.lake import Lake
 from paystrata.plans.runlog import (
     AuditEvent,
@@ -20,13 +20,13 @@ from paystrata.plans.runlog import (
     log_progress,
     read_watermark,
     record_audit,
-    record_metrics,
+    record_validation,
     write_watermark,
 )
 from paystrata.schemas import SUCCESS, TOUCHED_DAYS
-from paystrata.sources.records import from_micros, from_records
+from paystrata.sources.records import from_records
 from paystrata.sources.scratch import cached
-from paystrata.sources.table import Batch
+from paystrata.sources.table import MAX_PARTITIONS_PER_TASK, Batch
 
 
 def run_silver(lake: Lake, progress: Progress = log_progress) -> StageReport:
@@ -37,64 +37,73 @@ def run_silver(lake: Lake, progress: Progress = log_progress) -> StageReport:
     """
     with audited_run(lake, "silver") as run_id:
         watermark = read_watermark(lake.silver_watermark)
-        increment = SILVER_INCREMENT.of(lake.bronze_rows(), watermark)
-        newest = F.unix_micros(F.max("ingestion_timestamp")).alias("newest")
-        figures = increment.agg(newest, *validation_counts(increment, lake.settings.rules)).first().asDict()
-        if figures["total_records"] == 0:
+        pending = SILVER_INCREMENT.locate(lake.bronze_rows(), watermark)
+        if pending is None:
             return StageReport("silver", SUCCESS, 0, 0)
 
-        if figures["invalid_records"]:
-            quarantine(lake, increment, since=watermark)
+        invalid = quarantine(lake, pending.rows, since=watermark)
         progress("quarantine")
-        processed_at = merge_into_silver(lake, survivors(increment, lake.settings.rules, lake.settings.precedence))
+        accepted = survivors(pending.rows, lake.settings.rules, lake.settings.precedence)
+        processed_at = merge_into_silver(lake, accepted, clustered=len(pending.days) <= MAX_PARTITIONS_PER_TASK)
         progress("silver")
 
-        write_watermark(lake.silver_watermark, from_micros(figures.pop("newest")))
-        record_metrics(lake, run_id, "silver", **figures)
-        record_audit(lake, [AuditEvent(run_id, "silver", SUCCESS, figures["valid_records"])])
-        return StageReport(
-            "silver", SUCCESS, figures["total_records"], figures["valid_records"], processed_at=processed_at
-        )
+        # Metrics come before the watermark: a stop between the two must not let a poor batch slip past the gate.
+        record_validation(lake, run_id, pending.row_count, invalid)
+        write_watermark(lake.silver_watermark, pending.newest)
+        valid = pending.row_count - invalid
+        record_audit(lake, [AuditEvent(run_id, "silver", SUCCESS, valid)])
+        return StageReport("silver", SUCCESS, pending.row_count, valid, processed_at=processed_at)
 
 
 def merge_corrections(lake: Lake, corrections: DataFrame) -> None:
     """Clean and merge rows that come from outside Bronze, perhaps in another layout. The watermark stays put."""
     with audited_run(lake, "silver") as run_id:
-        figures = corrections.agg(*validation_counts(corrections, lake.settings.rules)).first()
-        quarantine(lake, corrections)
+        invalid = quarantine(lake, corrections)
         merge_into_silver(lake, survivors(corrections, lake.settings.rules, lake.settings.precedence))
-        record_audit(lake, [AuditEvent(run_id, "silver", SUCCESS, figures.valid_records)])
+        record_audit(lake, [AuditEvent(run_id, "silver", SUCCESS, corrections.count() - invalid)])
 
 
-def quarantine(lake: Lake, bronze: DataFrame, since: datetime | None = None) -> None:
-    """Append the distinct invalid rows that quarantine doesn't hold yet; write nothing if there are none.
+def quarantine(lake: Lake, bronze: DataFrame, since: datetime | None = None) -> int:
+    """Count the distinct invalid rows, and append those that quarantine doesn't hold yet, if there are any.
 
     `since` promises that no row was loaded earlier, which spares the comparison with older quarantine files.
     """
-    bad = quarantine_rows(bronze, lake.settings.rules)
-    if lake.quarantine.exists():
-        held = SILVER_INCREMENT.of(lake.quarantine.read(), since)
-        bad = bad.subtract(bad.limit(0).unionByName(held, allowMissingColumns=True).select(*bad.columns))
-    if not bad.isEmpty():
-        lake.quarantine.append(bad)
+    with cached(quarantine_rows(bronze, lake.settings.rules)) as invalid:
+        count = invalid.count()
+        if count and lake.quarantine.exists():
+            held = SILVER_INCREMENT.of(lake.quarantine.read(), since)
+            comparable = held.unionByName(invalid.limit(0), allowMissingColumns=True).select(*invalid.columns)
+            new = invalid.subtract(comparable)
+            if not new.isEmpty():
+                lake.quarantine.append(new)
+        elif count:
+            lake.quarantine.append(invalid)
+    return count
 
 
 def merge_into_silver(
-    lake: Lake, accepted: DataFrame, only_if_greater: Column | None = None, batch: Batch | None = None
+    lake: Lake,
+    accepted: DataFrame,
+    only_if_greater: Column | None = None,
+    batch: Batch | None = None,
+    clustered: bool = False,
 ) -> datetime:
     """Upsert accepted Bronze rows, one per id, and note the affected days for Gold; return the rows' new stamp."""
     processed_at = later_than(read_watermark(lake.gold_watermark))
-    source = as_silver(accepted, F.lit(processed_at))
-    if not lake.silver.exists():
-        lake.silver.append(upsert(lake.silver.read(), source, ["transaction_id"], lake.settings.evolve_silver), batch)
-        return processed_at
-    with cached(source):
-        merge = prepare_merge(lake.silver, source, ["transaction_id"], lake.settings.evolve_silver, only_if_greater)
-        # The days are noted first: once the merge is written, nothing tells which days the moved payments left.
+    merge = prepare_merge(
+        lake.silver,
+        as_silver(accepted, F.lit(processed_at)),
+        ["transaction_id"],
+        evolve=lake.settings.evolve_silver,
+        only_if_greater=only_if_greater,
+        clustered=clustered,
+    )
+    if lake.silver.exists():
+        # The days are noted first: once the merge is committed, nothing tells which days the moved payments left.
         days = [
             {"ingestion_date": date.fromisoformat(day), "silver_processing_timestamp": processed_at}
             for day in merge.partitions
         ]
         lake.touched_days.append(from_records(lake.spark, days, TOUCHED_DAYS))
-        merge.commit(batch)
+    merge.commit(batch)
     return processed_at

@@ -23,6 +23,11 @@ def layout(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def columns_of(schema: StructType, *names: str) -> StructType:
+    """The named columns of a schema."""
+    return StructType([schema[name] for name in names])
+
+
 # The fields of a payment file, in file order. They bind by position, whatever the header says.
 _PAYMENT = {
     "step": INT,

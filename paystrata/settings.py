@@ -38,6 +38,7 @@ class Settings:
         precedence: Columns that decide first between copies of one payment.
         evolve_silver: Whether a merge may add columns to Silver, or lack some that it has.
         gold_scope: See `GoldScope`.
+        max_bytes_per_batch: How much of a backlog a stream reads in one micro-batch; by default all of it.
     """
 
     root: str
@@ -50,6 +51,7 @@ class Settings:
     precedence: Sequence[str] = LATEST_LOAD
     evolve_silver: bool = True
     gold_scope: GoldScope = GoldScope.TOUCHED_DAYS
+    max_bytes_per_batch: int | None = None
 
     def __post_init__(self) -> None:
         checked_threshold(self.failure_threshold)

@@ -9,10 +9,17 @@ from pyspark.sql.types import StructType
 from paystrata.sources.files import literal_path
 
 
-def file_stream_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader that takes files of any age. By default Spark ignores those a week older than the newest it has seen."""
-    return spark.readStream.option("maxFileAge", "36500d")
+def file_stream_reader(spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes files of any age; by default Spark ignores those a week older than the newest it has seen.
 
+    With `max_bytes_per_batch`, a backlog is worked off in several micro-batches, each of which is kept once done.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader
 
-def parquet_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    return file_stream_reader(spark).schema(schema).parquet(literal_path(folder))
+
+def parquet_stream(
+    spark: SparkSession, folder: str, schema: StructType, max_bytes_per_batch: int | None = None
+) -> DataFrame:
+    """The given columns of the Parquet files that are in a folder now or later."""
+    return file_stream_reader(spark, max_bytes_per_batch).schema(schema).parquet(literal_path(folder))

@@ -9,10 +9,13 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-class FileEntry(NamedTuple):
+class Entry(NamedTuple):
+    """A file or subfolder. `uri_name` is its name escaped as in the paths that Spark reports in `_metadata`."""
+
     name: str
     uri_name: str
     modified_millis: int
+    is_file: bool
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -26,19 +29,19 @@ def literal_path(path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     system, location = _resolve(spark, path)
     return system.exists(location)
 
 
-def list_files(spark: SparkSession, folder: str) -> list[FileEntry]:
-    """The files directly in a folder. `uri_name` is the escaped name that Spark reports in `_metadata`."""
+def list_entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """What lies directly in a folder."""
     system, location = _resolve(spark, folder)
     entries = []
     for status in system.listStatus(location):
-        if status.isFile():
-            path = status.getPath()
-            uri_name = path.toUri().getRawPath().rpartition("/")[2]
-            entries.append(FileEntry(path.getName(), uri_name, status.getModificationTime()))
+        path = status.getPath()
+        uri_name = path.toUri().getRawPath().rpartition("/")[2]
+        entries.append(Entry(path.getName(), uri_name, status.getModificationTime(), status.isFile()))
     return entries
 
 
@@ -59,6 +62,7 @@ def _glob(spark: SparkSession, folder: str, pattern: str) -> list[JavaObject]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)
     stream = system.open(location)
     try:

@@ -15,6 +15,9 @@ from paystrata.sources.arrivals import file_stream_reader
 from paystrata.sources.payment_csv import count_payment_rows, read_payment_files, stream_payment_files
 from paystrata.sources.records import from_records
 
+# What Spark and Hadoop writers put into a folder once all its parts are there.
+COMPLETION_MARKER = "_SUCCESS"
+
 _LISTING = layout(file_path=TEXT, file_name=TEXT, mod_time=LONG, uri_name=TEXT)
 
 
@@ -22,8 +25,16 @@ _LISTING = layout(file_path=TEXT, file_name=TEXT, mod_time=LONG, uri_name=TEXT)
 class LandingZone:
     """A landing folder and the naming convention of its payment files.
 
-    `label` is the folder's name in the tracker and in `source_file`. It defaults to `path`; a fixed label lets the
-    folder move to another bucket or mount without every file looking new.
+    A day too large for one writer may come as a folder that is named like the file and holds CSV parts, each with
+    a header. It counts as one file, from the moment its completion marker is there.
+
+    Attributes:
+        path: The folder.
+        label: Its name in the tracker and in `source_file`; by default `path`. A fixed label lets the folder move
+            to another bucket or mount without every file looking new.
+        marker: What the path of a payment file contains.
+        prefix: What precedes the date in its name.
+        suffix: What its name ends in.
     """
 
     path: str
@@ -32,9 +43,9 @@ class LandingZone:
     prefix: str = "wallet_transactions_"
     suffix: str = ".csv"
 
-    @property
-    def _folder(self) -> str:
-        return (self.label or self.path).rstrip("/") + "/"
+    def __post_init__(self) -> None:
+        if self.path.rstrip("/").endswith(self.suffix):
+            raise ValueError(f"The landing folder must not be named like a payment file: {self.path}")
 
     def is_payment_file(self) -> Column:
         """Whether `file_path` lies directly in the folder, contains the marker and ends in the suffix."""
@@ -54,7 +65,8 @@ class LandingZone:
             raise FileNotFoundError(f"The landing folder is missing: {self.path}")
         records = [
             {"file_path": self._folder + name, "file_name": name, "mod_time": modified, "uri_name": uri_name}
-            for name, uri_name, modified in files.list_files(spark, self.path)
+            for name, uri_name, modified, is_file in files.list_entries(spark, self.path)
+            if is_file or files.exists(spark, f"{self.path}/{name}/{COMPLETION_MARKER}")
         ]
         return from_records(spark, records, _LISTING)
 
@@ -70,24 +82,37 @@ class LandingZone:
         return offered.join(known, "file_path", "left").where(~F.col("previous_status").eqNullSafe(SUCCESS))
 
     def read(self, spark: SparkSession, file_names: Sequence[str]) -> DataFrame:
-        """The payments of the named files in a single scan, which splits large files among tasks."""
-        return read_payment_files(spark, [f"{self.path}/{name}" for name in file_names])
+        """The payments of the named files, with the listing's `uri_name`. One scan splits them all among tasks."""
+        return read_payment_files(spark, self._paths(file_names)).withColumn("uri_name", self._uri_name())
 
     def count_rows(self, spark: SparkSession, file_names: Sequence[str]) -> DataFrame:
-        return count_payment_rows(spark, [f"{self.path}/{name}" for name in file_names])
+        """The `count` of rows per `uri_name`. Files that have none, or are unreadable, are absent."""
+        parts = count_payment_rows(spark, self._paths(file_names))
+        return parts.groupBy(self._uri_name().alias("uri_name")).agg(F.sum("count").alias("count"))
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """Bronze rows for all payment files as they land. Files whose name gives no date are passed over."""
+    def stream(self, spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataFrame:
+        """Bronze rows for all payment files, and parts of them, as they land. Names without a date are passed over."""
         pattern = f"{files.literal_path(self.path)}/*{files.literal_path(self.suffix)}"
-        file_name = F.url_decode(F.replace("uri_name", F.lit("+"), F.lit("%2B")))
         payments = (
-            stream_payment_files(file_stream_reader(spark), pattern)
-            .withColumn("file_name", file_name)
+            stream_payment_files(file_stream_reader(spark, max_bytes_per_batch), pattern)
+            .withColumn("file_name", F.url_decode(F.replace(self._uri_name(), F.lit("+"), F.lit("%2B"))))
             .withColumns({"file_path": F.concat(F.lit(self._folder), "file_name"), "ingestion_date": self.file_date()})
             .where(self.is_payment_file() & F.col("ingestion_date").isNotNull())
         )
         return as_bronze(payments, F.current_timestamp())
 
+    @property
+    def _folder(self) -> str:
+        return (self.label or self.path).rstrip("/") + "/"
+
+    def _paths(self, file_names: Sequence[str]) -> list[str]:
+        return [f"{self.path}/{name}" for name in file_names]
+
+    def _uri_name(self) -> Column:
+        """The escaped name of the file that `file_uri` is, or is a part of."""
+        parent = F.substring_index(F.substring_index("file_uri", "/", -2), "/", 1)
+        return F.when(parent.endswith(self.suffix), parent).otherwise(F.substring_index("file_uri", "/", -1))
+
 
 def as_bronze(payments: DataFrame, loaded_at: Column) -> DataFrame:
     """Bronze rows for payments that know their `file_path` and `ingestion_date`."""

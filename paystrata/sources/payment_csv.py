@@ -25,19 +25,20 @@ _DECIMAL_NUMBER = r"^ *(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Inf|I
 
 
 def is_blank(line: Column) -> Column:
+    """Whether a line is empty or only spaces. Such lines are no rows."""
     return F.trim(line) == ""
 
 
 def read_payment_files(spark: SparkSession, paths: Sequence[str], keep_corrupt: bool = False) -> DataFrame:
-    """The payments of CSV files with a header line, each with the escaped name of its file in `uri_name`."""
+    """The payments of CSV files with a header line, each with the escaped path of its file in `file_uri`."""
     return _scan(spark.read, [literal_path(path) for path in paths], keep_corrupt)
 
 
 def count_payment_rows(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The number of rows per `uri_name`, without parsing them. Files that have none, or are unreadable, are absent."""
+    """The `count` of rows per `file_uri`, without typing them. Files that have none, or are unreadable, are absent."""
     reader = spark.read.schema(PAYMENT).options(header=True, ignoreMissingFiles=True, ignoreCorruptFiles=True)
     rows = reader.csv([literal_path(path) for path in paths])
-    return rows.groupBy(F.col("_metadata.file_name").alias("uri_name")).count()
+    return rows.groupBy(F.col("_metadata.file_path").alias("file_uri")).count()
 
 
 def stream_payment_files(reader: DataStreamReader, pattern: str) -> DataFrame:
@@ -54,8 +55,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def _scan(reader: DataFrameReader | DataStreamReader, paths: str | list[str], keep_corrupt: bool) -> DataFrame:
     text = reader.schema(_AS_TEXT).options(header=True, **_OPTIONS).csv(paths)
-    named = text.withColumn("uri_name", F.col("_metadata.file_name"))
-    rows = _typed(named, ["uri_name"], F.to_csv(F.struct(*PAYMENT.names)))
+    named = text.withColumn("file_uri", F.col("_metadata.file_path"))
+    rows = _typed(named, ["file_uri"], F.to_csv(F.struct(*PAYMENT.names)))
     return rows if keep_corrupt else rows.drop(CORRUPT_RECORD)
 
 
@@ -72,5 +73,8 @@ def _typed(text: DataFrame, carried: Sequence[str], line: Column) -> DataFrame:
 
 def _number(field: StructField) -> Column:
     text = F.col(field.name)
-    value = text.try_cast(field.dataType)
-    return F.when(text.rlike(_DECIMAL_NUMBER), value) if field.dataType == DOUBLE else value
+    if field.dataType != DOUBLE:
+        return text.try_cast(field.dataType)
+    # What the cast accepts is decimal if it ends in a digit and has no hex prefix; only the rest needs the pattern.
+    is_plain = F.substring(text, -1, 1).between("0", "9") & ~text.contains("x") & ~text.contains("X")
+    return F.when(is_plain | text.rlike(_DECIMAL_NUMBER), text.try_cast(DOUBLE))

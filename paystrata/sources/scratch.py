@@ -24,9 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def unique_name(purpose: str) -> str:
+    """A folder name that tells what the folder is for and that no other run picks."""
+    return f"{purpose}-{uuid.uuid4().hex}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/paystrata/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/paystrata/{unique_name(purpose)}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

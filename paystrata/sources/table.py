@@ -1,8 +1,8 @@
 """Parquet tables whose writes either happen completely or not at all.
 
 Spark cannot rewrite Parquet files that the same job reads, and a job that dies while it overwrites a folder leaves
-half a table. So every write goes to a folder of its own, and a small pointer file then names the folders that make
-up the table:
+half a table. So Spark writes every change to a new folder, and a small pointer file then names the folders that
+make up the table:
 
     silver/write=w1f0c.../ingestion_date=2024-03-01/part-....parquet
     silver/_pointers/0000000007.json
@@ -28,8 +28,13 @@ from paystrata.session import scoped_settings
 from paystrata.sources import files
 from paystrata.sources.records import from_records
 
+# A writing task opens one file per partition that it meets. Up to this many, a shuffle costs more than it saves.
+MAX_PARTITIONS_PER_TASK = 4
+
 # Spark's default, INT96, has no usable statistics; with these, a watermark filter skips the files of earlier loads.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# A few months of day folders are listed directly; beyond that Spark lists them in a job.
+_READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -44,13 +49,28 @@ class Batch(NamedTuple):
     number: int
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Pointer:
+    """One state of a table: its columns, the folders of each partition and the last batch of each stream."""
+
     version: int = 0
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def latest(cls, table: Table) -> _Pointer:
+        name = files.last_matching_name(table.spark, f"{table.path}/_pointers", "*.json")
+        if name is None:
+            return cls()
+        return cls(**json.loads(files.read_text(table.spark, f"{table.path}/_pointers/{name}")))
+
+    def publish(self, table: Table) -> None:
+        """Fails if another writer has published this version first."""
+        unfinished = f"{table.path}/_pointers/{uuid.uuid4().hex}.draft"
+        files.write_text(table.spark, unfinished, json.dumps(asdict(self)))
+        files.publish(table.spark, unfinished, f"{table.path}/_pointers/{self.version:010d}.json")
+
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.stream_id, -1) >= batch.number
 
@@ -65,96 +85,109 @@ class Table:
     partition_by: str | None = None
 
     def exists(self) -> bool:
-        return self._pointer().version > 0
+        """Whether anything, if only an empty set of rows, has been committed."""
+        return _Pointer.latest(self).version > 0
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether this micro-batch has been written already."""
-        return self._pointer().holds(batch)
+        return batch is not None and _Pointer.latest(self).holds(batch)
 
     def partitions(self) -> list[str]:
         """The values of the partition column that have rows, as text."""
-        return sorted(self._pointer().folders)
+        return sorted(_Pointer.latest(self).folders)
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, or those of the given partitions only. Older rows are null in columns added later."""
-        pointer = self._pointer()
-        schema = StructType.fromJson(pointer.schema) if pointer.schema else self.schema
+        pointer = _Pointer.latest(self)
         keys = pointer.folders if partitions is None else _keys(partitions)
-        folders = [files.literal_path(f"{self.path}/{name}") for key in keys for name in pointer.folders.get(key, ())]
-        if not folders:
-            return from_records(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+        folders = [folder for key in keys for folder in pointer.folders.get(key, ())]
+        return _scan(self, folders, StructType.fromJson(pointer.schema) if pointer.schema else self.schema)
 
     def append(self, rows: DataFrame, batch: Batch | None = None, clustered: bool = False) -> None:
-        """Add rows. Columns match by name: new ones widen the table and missing ones are null.
-
-        `clustered` promises that each task's rows fall into few partitions already, which saves the shuffle.
-        """
-        self._write(rows if clustered else self._arranged(rows), [], batch)
+        """Add rows, as `Draft.add` describes."""
+        if not self.holds(batch):
+            draft = Draft(self)
+            draft.add(rows, clustered)
+            draft.commit(batch)
 
     def overwrite(
         self, rows: DataFrame, partitions: Iterable[object] | None = None, batch: Batch | None = None
     ) -> None:
         """Put rows in the place of the given partitions, or of everything. A partition left without rows is gone."""
-        self._write(self._arranged(rows), None if partitions is None else _keys(partitions), batch)
+        if not self.holds(batch):
+            draft = Draft(self)
+            draft.drop(partitions)
+            draft.add(rows)
+            draft.commit(batch)
 
     def compact(self) -> list[str]:
         """Rewrite into files of even size the partitions that appends have spread over several folders; name them."""
-        scattered = sorted(key for key, folders in self._pointer().folders.items() if len(folders) > 1)
+        scattered = sorted(key for key, folders in _Pointer.latest(self).folders.items() if len(folders) > 1)
         if scattered:
-            self._write(self.read(scattered).hint("rebalance", *self._partition_columns), scattered, None)
+            rows = self.read(scattered)
+            self.overwrite(rows if self.partition_by else rows.hint("rebalance"), scattered)
         return scattered
 
     def stale_folders(self) -> list[str]:
         """Folders of superseded or failed writes. They may be expired while no job is using the table."""
-        live = {name for folders in self._pointer().folders.values() for name in folders}
+        live = {folder for folders in _Pointer.latest(self).folders.values() for folder in folders}
         writes = files.matching_names(self.spark, self.path, "write=*")
-        stored = {name for write in writes for name in self._folders_of(write).values()}
-        return [f"{self.path}/{name}" for name in sorted(stored - live)]
+        stored = {folder for write in writes for _, folder in _folders_of(self, write)}
+        return [f"{self.path}/{folder}" for folder in sorted(stored - live)]
 
-    @property
-    def _partition_columns(self) -> list[str]:
-        return [self.partition_by] if self.partition_by else []
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a quiet day one file and spreads a busy one over as many tasks as it needs."""
-        if rows.isLocal():
-            return rows.coalesce(1)
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+class Draft:
+    """Changes to a table that nobody sees until `commit` makes all of them visible at once."""
 
-    def _pointer(self) -> _Pointer:
-        name = files.last_matching_name(self.spark, f"{self.path}/_pointers", "*.json")
-        if name is None:
-            return _Pointer()
-        return _Pointer(**json.loads(files.read_text(self.spark, f"{self.path}/_pointers/{name}")))
+    def __init__(self, table: Table) -> None:
+        self._table = table
+        self._base = _Pointer.latest(table)
+        self._schema = StructType.fromJson(self._base.schema) if self._base.schema else StructType()
+        self._added: list[tuple[str, str]] = []
+        self._dropped: set[str] = set()
 
-    def _write(self, rows: DataFrame, replaced: list[str] | None, batch: Batch | None) -> None:
-        pointer = self._pointer()
-        if pointer.holds(batch):
-            return
-        stored = StructType.fromJson(pointer.schema) if pointer.schema and replaced is not None else StructType()
-        pointer.schema = _widen(stored, rows.schema).jsonValue()
+    @property
+    def partitions(self) -> list[str]:
+        """The partitions that gain or lose rows, as text."""
+        return sorted(self._dropped.union(key for key, _ in self._added))
+
+    def add(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Write rows. Columns match by name: new ones widen the table and missing ones are null.
 
+        Rows are rebalanced by partition, which gives a quiet day one file and spreads a busy one over as many tasks
+        as it needs. `clustered` promises that each task meets only a few partitions anyway, and saves that shuffle.
+        """
+        table = self._table
+        self._schema = _widen(self._schema, rows.schema)
+        if rows.isLocal():
+            rows = rows.coalesce(1)
+        elif table.partition_by and not clustered:
+            rows = rows.hint("rebalance", table.partition_by)
         write = f"write=w{uuid.uuid4().hex}"
         with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
-            rows.write.partitionBy(*self._partition_columns).parquet(f"{self.path}/{write}")
-
-        for key in list(pointer.folders) if replaced is None else replaced:
-            pointer.folders.pop(key, None)
-        for key, name in self._folders_of(write).items():
-            pointer.folders.setdefault(key, []).append(name)
-        if batch:
-            pointer.batches[batch.stream_id] = batch.number
-        pointer.version += 1
-        draft = f"{self.path}/_pointers/{write}.draft"
-        files.write_text(self.spark, draft, json.dumps(asdict(pointer)))
-        files.publish(self.spark, draft, f"{self.path}/_pointers/{pointer.version:010d}.json")
-
-    def _folders_of(self, write: str) -> dict[str, str]:
-        if not self.partition_by:
-            return {"": write}
-        names = files.matching_names(self.spark, f"{self.path}/{write}", f"{self.partition_by}=*")
-        return {unquote(name.partition("=")[2]): f"{write}/{name}" for name in names}
+            rows.write.parquet(f"{table.path}/{write}", partitionBy=table.partition_by)
+        self._added += _folders_of(table, write)
+
+    def added_rows(self) -> DataFrame:
+        """What `add` has written, read back from the files."""
+        return _scan(self._table, [folder for _, folder in self._added], self._schema)
+
+    def drop(self, partitions: Iterable[object] | None = None) -> None:
+        """Take out the stored rows of the given partitions; by default all rows, and their columns with them."""
+        self._dropped.update(self._base.folders if partitions is None else _keys(partitions))
+        if partitions is None and not self._added:
+            self._schema = StructType()
+
+    def commit(self, batch: Batch | None = None) -> None:
+        """Switch the table over, unless it holds `batch` already. Fails if the table has changed in the meantime."""
+        base = self._base
+        if base.holds(batch):
+            return
+        folders = {key: list(stored) for key, stored in base.folders.items() if key not in self._dropped}
+        for key, folder in self._added:
+            folders.setdefault(key, []).append(folder)
+        batches = base.batches | ({batch.stream_id: batch.number} if batch else {})
+        _Pointer(base.version + 1, self._schema.jsonValue(), folders, batches).publish(self._table)
 
 
 def partition_values(rows: DataFrame, column: str) -> list[str | None]:
@@ -162,6 +195,29 @@ def partition_values(rows: DataFrame, column: str) -> list[str | None]:
     return [value for (value,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
 
 
+def is_clustered(rows: DataFrame, column: str) -> bool:
+    """Whether the tasks of a file scan meet few values of a column each. Only that column is read to find out."""
+    meetings = rows.select(F.spark_partition_id().alias("task"), column).distinct()
+    files_needed, tasks, values = meetings.agg(F.count("*"), F.max("task") + 1, F.approx_count_distinct(column)).first()
+    return files_needed <= values + MAX_PARTITIONS_PER_TASK * (tasks or 0)
+
+
+def _scan(table: Table, folders: list[str], schema: StructType) -> DataFrame:
+    if not folders:
+        return from_records(table.spark, [], schema)
+    paths = [files.literal_path(f"{table.path}/{folder}") for folder in folders]
+    with scoped_settings(table.spark, _READ_SETTINGS):
+        return table.spark.read.schema(schema).option("basePath", table.path).parquet(*paths).select(*schema.names)
+
+
+def _folders_of(table: Table, write: str) -> list[tuple[str, str]]:
+    """The folders that one write made, each with its partition."""
+    if not table.partition_by:
+        return [("", write)]
+    names = files.matching_names(table.spark, f"{table.path}/{write}", f"{table.partition_by}=*")
+    return [(unquote(name.partition("=")[2]), f"{write}/{name}") for name in names]
+
+
 def _keys(partitions: Iterable[object]) -> list[str]:
     return sorted({_NULL_PARTITION if value is None else str(value) for value in partitions})
 

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paystrata.functions.clock import event_date
 from paystrata.functions.risk import HIGH_RISK_SCORE, has_type, is_fraud, risk_score
 from paystrata.functions.rules import STANDARD_RULES, Rules
 from paystrata.models.classifier import with_fraud_probability
 from paystrata.operators.joins import attach, attach_within
-from paystrata.operators.validation import valid_rows
-from paystrata.schemas import DATE, DOUBLE, INT, LONG, SILVER_NAMES, TEXT, TIMESTAMP, layout
-from paystrata.sources.table import Batch, partition_values
-from paystrata.streaming.job import AggregatingJob, StreamJob
+from paystrata.operators.validation import valid_payments
+from paystrata.schemas import ACCEPTED, BRONZE, DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, columns_of, layout
+from paystrata.sources.table import Batch
+from paystrata.streaming.job import AggregatingJob, StreamJob, days_within_reach
 
 _ALERT = layout(
     transaction_id=TEXT,
@@ -25,11 +26,10 @@ _ALERT = layout(
     risk_score=INT,
     raised_at=TIMESTAMP,
 )
-_HIT = layout(transaction_id=TEXT, side=TEXT, account_id=TEXT, amount=DOUBLE, ingestion_timestamp=TIMESTAMP, past_frauds=LONG)
-_SCORE = layout(transaction_id=TEXT, ingestion_timestamp=TIMESTAMP, isfraud=INT, fraud_probability=DOUBLE)
-_LEG = layout(
-    transaction_id=TEXT, transaction_type=TEXT, sender_id=TEXT, receiver_id=TEXT, amount=DOUBLE, step=INT, event_date=DATE
+_HIT = layout(
+    transaction_id=TEXT, side=TEXT, account_id=TEXT, amount=DOUBLE, ingestion_timestamp=TIMESTAMP, past_frauds=LONG
 )
+_SCORE = layout(transaction_id=TEXT, ingestion_timestamp=TIMESTAMP, isfraud=INT, fraud_probability=DOUBLE)
 _PAIR = layout(transfer_id=TEXT, cashout_id=TEXT, origin_id=TEXT, account_id=TEXT, amount=DOUBLE, hours_between=INT)
 
 
@@ -44,10 +44,13 @@ class HighRiskAlerts(AggregatingJob):
         self.rules = rules
         self.alerts = self._table("alerts", _ALERT)
 
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
     def transform(self, stream: DataFrame) -> DataFrame:
         # Unlike dropDuplicates, an aggregate folds a flood of copies before the shuffle. The timestamp is that of the
         # micro-batch and the same on a replay, so an alert is new exactly if it was first seen when it was last seen.
-        scored = valid_rows(stream, self.rules).withColumnsRenamed(SILVER_NAMES).withColumn("risk_score", risk_score())
+        scored = valid_payments(stream, self.rules).withColumn("risk_score", risk_score())
         return (
             scored.where(F.col("risk_score") >= self.min_score)
             .withColumn("seen_at", F.current_timestamp())
@@ -71,11 +74,16 @@ class WatchlistScreening(StreamJob):
     Pass a stored watchlist: every batch reads it, and its size on disk decides whether it is broadcast.
     """
 
+    input_layout = columns_of(BRONZE, "transaction_id", "nameorig", "namedest", "amount", "ingestion_timestamp")
+
     def __init__(self, spark: SparkSession, folder: str, watchlist: DataFrame) -> None:
         super().__init__(spark, folder)
         self.watchlist = watchlist
         self.hits = self._table("hits", _HIT)
 
+    def result(self) -> DataFrame:
+        return self.hits.read()
+
     def transform(self, stream: DataFrame) -> DataFrame:
         sides = F.stack(F.lit(2), F.lit("sender"), "nameorig", F.lit("receiver"), "namedest")
         return stream.select("transaction_id", sides.alias("side", "account_id"), "amount", "ingestion_timestamp")
@@ -93,9 +101,11 @@ class FraudScoring(StreamJob):
         self.rules = rules
         self.scores = self._table("scores", _SCORE)
 
+    def result(self) -> DataFrame:
+        return self.scores.read()
+
     def transform(self, stream: DataFrame) -> DataFrame:
-        payments = valid_rows(stream, self.rules).withColumnsRenamed(SILVER_NAMES)
-        return with_fraud_probability(payments, self.model).select(*_SCORE.names)
+        return with_fraud_probability(valid_payments(stream, self.rules), self.model).select(*_SCORE.names)
 
     def commit(self, rows: DataFrame, batch: Batch) -> None:
         self.scores.append(rows, batch)
@@ -108,21 +118,25 @@ class CashoutPairing(StreamJob):
     without a watermark would have to hold every transfer ever made.
     """
 
+    input_layout = columns_of(
+        ACCEPTED, "transaction_id", "transaction_type", "sender_id", "receiver_id", "amount", "step"
+    )
+
     def __init__(self, spark: SparkSession, folder: str, max_hours: int = 24) -> None:
         super().__init__(spark, folder)
         self.max_hours = max_hours
         self.pairs = self._table("pairs", _PAIR)
-        self._legs = self._table("legs", _LEG, "event_date")
+        self._legs = self._table("legs", StructType([*self.input_layout, *layout(event_date=DATE)]), "event_date")
+
+    def result(self) -> DataFrame:
+        return self.pairs.read()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         legs = stream.where(has_type("TRANSFER", "CASH_OUT") & F.col("amount").isNotNull())
-        return legs.withColumn("event_date", event_date()).select(*_LEG.names)
+        return legs.select(*self.input_layout.names, event_date().alias("event_date"))
 
     def commit(self, rows: DataFrame, batch: Batch) -> None:
-        reach = -(-self.max_hours // 24)
-        around = F.sequence(F.date_sub("event_date", reach), F.date_add("event_date", reach))
-        days = rows.select("event_date").distinct().select(F.explode(around).alias("day"))
-        earlier = self._legs.read(partition_values(days, "day"))
+        earlier = self._legs.read(days_within_reach(rows, self.max_hours))
         # Pairs are written before legs, so on a replay `earlier` cannot contain this batch while pairs are missing.
         self.pairs.append(self._pair(rows, rows.union(earlier)).union(self._pair(earlier, rows)), batch)
         self._legs.append(rows, batch)
@@ -130,10 +144,19 @@ class CashoutPairing(StreamJob):
     def _pair(self, transfer_side: DataFrame, cashout_side: DataFrame) -> DataFrame:
         """Transfers meet the hours with a matching cash-out first, so that every row of the last join is a pair."""
         keys = ["account_id", "amount"]
-        transfers = transfer_side.where(has_type("TRANSFER")).select("transaction_id", "sender_id", "receiver_id", "amount", "step")
-        cashouts = cashout_side.where(has_type("CASH_OUT")).select("transaction_id", "sender_id", "amount", "step")
-        transfers = transfers.toDF("transfer_id", "origin_id", *keys, "transfer_step")
-        cashouts = cashouts.toDF("cashout_id", *keys, "cashout_step")
+        transfers = transfer_side.where(has_type("TRANSFER")).select(
+            F.col("transaction_id").alias("transfer_id"),
+            F.col("sender_id").alias("origin_id"),
+            F.col("receiver_id").alias("account_id"),
+            F.col("step").alias("transfer_step"),
+            "amount",
+        )
+        cashouts = cashout_side.where(has_type("CASH_OUT")).select(
+            F.col("transaction_id").alias("cashout_id"),
+            F.col("sender_id").alias("account_id"),
+            F.col("step").alias("cashout_step"),
+            "amount",
+        )
         cashout_hours = cashouts.drop("cashout_id").distinct()
         return (
             attach_within(transfers, cashout_hours, keys, "transfer_step", "cashout_step", -self.max_hours, 0)

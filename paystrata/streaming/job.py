@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from paystrata.functions.clock import event_date, hours
+from paystrata.schemas import BRONZE
 from paystrata.session import scoped_settings
 from paystrata.sources.scratch import cached
-from paystrata.sources.table import Batch, Table
+from paystrata.sources.table import Batch, Table, partition_values
 
 # State is never evicted, so unless the session chooses otherwise it is kept on disk and checkpointed as changes.
 _STATE_STORE_DEFAULTS = {
@@ -26,14 +30,23 @@ class StreamJob(ABC):
 
     After a stop Spark replays the unfinished micro-batch. Tables remember the batches they hold and skip them, so
     the job continues with the first table that the batch had not reached.
+
+    Attributes:
+        input_layout: The columns that the job needs of its stream.
+        output_mode: Which rows of `transform` make up a micro-batch.
     """
 
-    output_mode = "append"
+    input_layout: ClassVar[StructType] = BRONZE
+    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has stored so far. It can be read while the job runs, and from another application."""
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally."""
         return stream
@@ -77,3 +90,11 @@ class AggregatingJob(StreamJob):
         with cached(rows):
             if rows.count():
                 super()._on_batch(rows, number)
+
+
+def days_within_reach(rows: DataFrame, max_hours: int) -> list[str | None]:
+    """The event dates that lie within `max_hours` of any row's step: the stored days that a batch has to read."""
+    steps = rows.select(hours().alias("step")).distinct()
+    ends = steps.select((F.col("step") - max_hours).alias("low"), (F.col("step") + max_hours).alias("high"))
+    days = ends.select(F.explode(F.sequence(event_date("low"), event_date("high"))).alias("day"))
+    return partition_values(days, "day")

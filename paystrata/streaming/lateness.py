@@ -32,7 +32,7 @@ class LateRowRouting(StreamJob):
         self.late = self._table("late", _ROUTED)
         self._progress = self._table("progress", _PROGRESS)
 
-    def deliveries(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Each delivery's horizon and where its rows went."""
         routed = self.on_time.read().withColumn("on_time", F.lit(True))
         routed = routed.union(self.late.read().withColumn("on_time", F.lit(False)))

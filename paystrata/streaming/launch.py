@@ -1,21 +1,25 @@
-"""Starting the streaming jobs of an installation by name. Each keeps its folder under `<root>/streams`."""
+"""The streaming jobs of an installation by name. Each keeps its folder under `<root>/streams`."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from paystrata.models.classifier import train_fraud_model
 from paystrata.plans.lake import Lake
-from paystrata.schemas import ACCEPTED, BRONZE
 from paystrata.sources import files
 from paystrata.sources.arrivals import parquet_stream
-from paystrata.sources.scratch import materialize
+from paystrata.sources.scratch import materialize, new_folder, unique_name
 from paystrata.streaming import alerts, layers, monitors
 from paystrata.streaming.job import StreamJob
 from paystrata.streaming.lateness import LateRowRouting
+from paystrata.streaming.replay import replay
+from paystrata.streaming.sessions import SenderSessions
+
+# Makes a job from the lake and the job's own folder.
+JobFactory = Callable[[Lake, str], StreamJob]
 
 
 def _screening(lake: Lake, folder: str) -> StreamJob:
@@ -28,34 +32,51 @@ def _scoring(lake: Lake, folder: str) -> StreamJob:
     """The model is trained on Silver at the first start and kept, so that scores stay comparable."""
     model_folder = f"{folder}/model"
     if not files.exists(lake.spark, model_folder):
-        train_fraud_model(lake.silver.read()).save(model_folder)
+        unfinished = f"{folder}/{unique_name('model')}"
+        train_fraud_model(lake.silver.read()).save(unfinished)
+        files.publish(lake.spark, unfinished, model_folder)
     return alerts.FraudScoring(lake.spark, folder, model_folder, lake.settings.rules)
 
 
-# Each job's input layout, and how to make the job from the lake and its own folder.
-STREAMS: dict[str, tuple[StructType, Callable[[Lake, str], StreamJob]]] = {
-    "ingest": (BRONZE, layers.FileIngest),
-    "validate": (BRONZE, layers.ValidateAndRoute),
-    "silver": (BRONZE, layers.SilverUpsert),
-    "high-risk": (BRONZE, lambda lake, folder: alerts.HighRiskAlerts(lake.spark, folder, rules=lake.settings.rules)),
-    "watchlist": (BRONZE, _screening),
-    "scoring": (BRONZE, _scoring),
-    "late-rows": (BRONZE, lambda lake, folder: LateRowRouting(lake.spark, folder)),
-    "gold": (ACCEPTED, layers.GoldSummary),
-    "fraud-rate": (ACCEPTED, lambda lake, folder: monitors.SlidingFraudRate(lake.spark, folder)),
-    "sessions": (ACCEPTED, lambda lake, folder: monitors.SenderSessions(lake.spark, folder)),
-    "daily-limit": (ACCEPTED, lambda lake, folder: monitors.DailyLimit(lake.spark, folder)),
-    "cashouts": (ACCEPTED, lambda lake, folder: alerts.CashoutPairing(lake.spark, folder)),
+LAYER_STREAMS: dict[str, JobFactory] = {
+    "ingest": layers.FileIngest,
+    "validate": layers.ValidateAndRoute,
+    "silver": layers.SilverUpsert,
+    "gold": layers.GoldSummary,
+}
+BRONZE_MONITORS: dict[str, JobFactory] = {
+    "high-risk": lambda lake, folder: alerts.HighRiskAlerts(lake.spark, folder, rules=lake.settings.rules),
+    "watchlist": _screening,
+    "scoring": _scoring,
+    "late-rows": lambda lake, folder: LateRowRouting(lake.spark, folder),
 }
+SILVER_MONITORS: dict[str, JobFactory] = {
+    "fraud-rate": lambda lake, folder: monitors.SlidingFraudRate(lake.spark, folder),
+    "sessions": lambda lake, folder: SenderSessions(lake.spark, folder),
+    "daily-limit": lambda lake, folder: monitors.DailyLimit(lake.spark, folder),
+    "cashouts": lambda lake, folder: alerts.CashoutPairing(lake.spark, folder),
+}
+MONITORS = BRONZE_MONITORS | SILVER_MONITORS
+STREAMS = LAYER_STREAMS | MONITORS
+
+
+def open_job(lake: Lake, name: str) -> StreamJob:
+    """The installation's job of that name, with whatever it has stored in earlier runs."""
+    return STREAMS[name](lake, f"{lake.settings.root}/streams/{name}")
 
 
 def start_stream(lake: Lake, name: str, source: str | None = None, interval: str | None = None) -> StreamingQuery:
     """Start a job on the Parquet files that arrive in `source`. Jobs over Bronze rows default to the landing folder."""
-    schema, make_job = STREAMS[name]
-    if source:
-        stream = parquet_stream(lake.spark, source, schema)
-    elif schema is BRONZE and lake.settings.landing:
-        stream = lake.settings.landing.stream(lake.spark)
-    else:
+    landing, batch_bytes = lake.settings.landing, lake.settings.max_bytes_per_batch
+    if source is None and (landing is None or name in ("gold", *SILVER_MONITORS)):
         raise ValueError(f"The {name} stream needs a source folder")
-    return make_job(lake, f"{lake.settings.root}/streams/{name}").start(stream, interval)
+    job = open_job(lake, name)
+    if source is None:
+        return job.start(landing.stream(lake.spark, batch_bytes), interval)
+    return job.start(parquet_stream(lake.spark, source, job.input_layout, batch_bytes), interval)
+
+
+def backtest(lake: Lake, name: str, instalments: int = 2) -> DataFrame:
+    """What a monitor finds in the stored history. It works in scratch space and leaves the live job alone."""
+    history = lake.silver.read() if name in SILVER_MONITORS else lake.bronze_rows()
+    return replay(MONITORS[name](lake, new_folder(lake.spark, name)), history, instalments)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.clock import year_month
+from paystrata.functions.clock import is_one_of_days
+from paystrata.functions.money import total
 from paystrata.functions.risk import with_risk_features
 from paystrata.functions.rules import is_invalid
 from paystrata.operators.dedupe import latest_per_id, row_rank
@@ -13,9 +14,9 @@ from paystrata.operators.summary import combine_totals, daily_accounts, daily_to
 from paystrata.operators.validation import invalid_rows, quarantine_rows, valid_rows
 from paystrata.plans.gold import replace_days
 from paystrata.plans.lake import Lake
-from paystrata.plans.runlog import now, record_metrics
+from paystrata.plans.runlog import now, record_validation
 from paystrata.plans.silver import merge_into_silver
-from paystrata.schemas import BRONZE, SILVER, SILVER_NAMES
+from paystrata.schemas import ACCEPTED, BRONZE, PAYMENT, SILVER, SILVER_NAMES, columns_of
 from paystrata.sources.records import from_records
 from paystrata.sources.table import Batch
 from paystrata.streaming.job import StreamJob
@@ -32,6 +33,9 @@ class LakeJob(StreamJob):
 class FileIngest(LakeJob):
     """Append the rows of `LandingZone.stream` to Bronze, each file once. The checkpoint replaces the tracker."""
 
+    def result(self) -> DataFrame:
+        return self.lake.bronze.read()
+
     def commit(self, rows: DataFrame, batch: Batch) -> None:
         self.lake.bronze.append(rows, batch, clustered=True)
 
@@ -43,24 +47,23 @@ class ValidateAndRoute(LakeJob):
         super().__init__(lake, folder)
         self.accepted = self._table("accepted", BRONZE)
 
+    def result(self) -> DataFrame:
+        """Rows and money of both tables per day and outcome: VALID, or the reasons for quarantine."""
+        routed = self.accepted.read().unionByName(self.lake.quarantine.read(), allowMissingColumns=True)
+        outcome = F.coalesce("validation_reason", F.lit("VALID")).alias("outcome")
+        return routed.groupBy("ingestion_date", outcome).agg(
+            F.count("*").alias("row_count"), total(F.abs("amount")).alias("absolute_amount")
+        )
+
     def commit(self, rows: DataFrame, batch: Batch) -> None:
         rules = self.lake.settings.rules
-        total, invalid = rows.agg(F.count("*"), F.count_if(is_invalid(rules))).first()
-        if not total:
+        arrived, invalid = rows.agg(F.count("*"), F.count_if(is_invalid(rules))).first()
+        if not arrived:
             return
         self.accepted.append(valid_rows(rows, rules), batch)
         if invalid:
             self.lake.quarantine.append(invalid_rows(rows, rules), batch)
-        record_metrics(
-            self.lake,
-            f"{batch.stream_id}/{batch.number}",
-            "silver",
-            batch,
-            total_records=total,
-            valid_records=total - invalid,
-            invalid_records=invalid,
-            failure_rate=invalid / total,
-        )
+        record_validation(self.lake, f"{batch.stream_id}/{batch.number}", arrived, invalid, batch)
 
 
 class SilverUpsert(LakeJob):
@@ -69,6 +72,9 @@ class SilverUpsert(LakeJob):
     Unlike in the Silver stage, an invalid row takes no other row with it: that would depend on batch boundaries.
     """
 
+    def result(self) -> DataFrame:
+        return self.lake.silver.read()
+
     def commit(self, rows: DataFrame, batch: Batch) -> None:
         lake, settings = self.lake, self.lake.settings
         if lake.silver.holds(batch):
@@ -82,22 +88,27 @@ class SilverUpsert(LakeJob):
 class GoldSummary(LakeJob):
     """Keep Gold exact while a day's Silver rows arrive in any number of batches. Each payment must arrive once."""
 
+    input_layout = columns_of(ACCEPTED, "ingestion_date", *(SILVER_NAMES.get(name, name) for name in PAYMENT.names))
+
     def __init__(self, lake: Lake, folder: str) -> None:
         super().__init__(lake, folder)
         no_payments = from_records(lake.spark, [], SILVER)
         self._totals = self._table("totals", daily_totals(no_payments).schema)
         self._accounts = self._table("accounts", daily_accounts(no_payments).schema, "ingestion_date")
 
+    def result(self) -> DataFrame:
+        return self.lake.gold.read()
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return with_risk_features(stream)
 
     def commit(self, rows: DataFrame, batch: Batch) -> None:
-        months = dict(rows.select("ingestion_date").distinct().withColumn("year_month", year_month()).collect())
-        if not months:
+        days = [day for (day,) in rows.select("ingestion_date").distinct().collect()]
+        if not days:
             return
         accounts = daily_accounts(rows)
-        self._accounts.append(accounts.join(self._accounts.read(months), accounts.columns, "left_anti"), batch)
+        self._accounts.append(accounts.join(self._accounts.read(days), accounts.columns, "left_anti"), batch)
         self._totals.overwrite(combine_totals(self._totals.read().union(daily_totals(rows))), batch=batch)
-        totals = self._totals.read().where(F.col("ingestion_date").isin(*months))
-        summary = summary_from_parts(totals, self._accounts.read(months), F.lit(now()))
-        replace_days(self.lake.gold, summary, months, batch)
+        totals = self._totals.read().where(is_one_of_days(days))
+        summary = summary_from_parts(totals, self._accounts.read(days), F.lit(now()))
+        replace_days(self.lake.gold, summary, days, batch)

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paystrata.functions.clock import HOURS_PER_DAY, day_number, event_date, event_time, hour_of_day, hours
+from paystrata.functions.clock import event_date, event_time
 from paystrata.functions.money import cents, total
 from paystrata.functions.risk import has_type, is_fraud
-from paystrata.operators.joins import attach
 from paystrata.operators.upsert import upsert
-from paystrata.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, layout
+from paystrata.schemas import ACCEPTED, DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, columns_of, layout
 from paystrata.sources.scratch import cached
 from paystrata.sources.table import Batch, partition_values
 from paystrata.streaming.job import AggregatingJob, StreamJob
@@ -26,20 +25,22 @@ _WINDOW = layout(
 )
 _OUTFLOW = layout(sender_id=TEXT, event_date=DATE, step=INT, cents=LONG, txn_count=LONG)
 _BREACH = layout(sender_id=TEXT, event_date=DATE, outflow_cents=LONG, txn_count=LONG, crossed_step=INT)
-_SESSION_PAYEE = layout(
-    sender_id=TEXT, first_step=INT, last_step=INT, receiver_id=TEXT, txn_count=LONG, amount=DOUBLE, last_day=INT
-)
 
 
 class SlidingFraudRate(AggregatingJob):
     """Volume and fraud per payment type over sliding windows of payment time. State is one row per window and type."""
 
+    input_layout = columns_of(ACCEPTED, "step", "transaction_type", "amount", "isfraud")
+
     def __init__(self, spark: SparkSession, folder: str, length: str = "24 hours", slide: str = "6 hours") -> None:
         super().__init__(spark, folder)
         self.length = length
         self.slide = slide
         self.windows = self._table("windows", _WINDOW)
 
+    def result(self) -> DataFrame:
+        return self.windows.read()
+
     def transform(self, stream: DataFrame) -> DataFrame:
         counts = stream.groupBy(F.window(event_time(), self.length, self.slide), "transaction_type").agg(
             F.count("*").alias("txn_count"),
@@ -64,12 +65,17 @@ class DailyLimit(StreamJob):
     so a breach is revised but never withdrawn.
     """
 
+    input_layout = columns_of(ACCEPTED, "sender_id", "step", "transaction_type", "amount")
+
     def __init__(self, spark: SparkSession, folder: str, limit: int = 500_000) -> None:
         super().__init__(spark, folder)
         self.limit_cents = limit * 100
         self.breaches = self._table("breaches", _BREACH, "event_date")
         self._outflows = self._table("outflows", _OUTFLOW, "event_date")
 
+    def result(self) -> DataFrame:
+        return self.breaches.read()
+
     def transform(self, stream: DataFrame) -> DataFrame:
         outflows = stream.where(has_type("PAYMENT", "TRANSFER", "CASH_OUT", "DEBIT") & (F.col("amount") > 0))
         return outflows.select("sender_id", event_date().alias("event_date"), "step", "amount")
@@ -97,61 +103,3 @@ class DailyLimit(StreamJob):
         )
         with cached(breaches):
             self.breaches.overwrite(upsert(self.breaches.read(days), breaches, sender_day), days, batch)
-
-
-class SenderSessions(StreamJob):
-    """Each sender's payments in sessions, within which no payment is more than `max_gap` hours after the one before.
-
-    A session is stored as one row per receiver, under the day on which it ends. That keeps the distinct receivers
-    exact without a set in one place, and a batch rewrites only the days that its earliest payment can reach.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, max_gap: int = 2, burst_size: int = 5) -> None:
-        super().__init__(spark, folder)
-        self.max_gap = max_gap
-        self.burst_size = burst_size
-        self._payees = self._table("session_payees", _SESSION_PAYEE, "last_day")
-
-    def sessions(self) -> DataFrame:
-        """The sessions so far, open ones included."""
-        return (
-            self._payees.read()
-            .groupBy("sender_id", "first_step", "last_step")
-            .agg(
-                F.sum("txn_count").alias("txn_count"),
-                F.count("*").alias("receivers"),
-                total(F.col("amount")).alias("total_amount"),
-            )
-            .withColumn("is_burst", F.col("txn_count") >= self.burst_size)
-        )
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        own_session = {"first_step": F.col("step"), "last_step": F.col("step"), "last_day": day_number()}
-        return stream.withColumns({**own_session, "txn_count": F.lit(1).cast("long")}).select(*_SESSION_PAYEE.names)
-
-    def commit(self, rows: DataFrame, batch: Batch) -> None:
-        reach = rows.agg((F.min(hours("first_step")) - self.max_gap).alias("step"))
-        first_day = reach.select(day_number()).first()[0]
-        if first_day is None:
-            return
-        days = [day for day in self._payees.partitions() if int(day) >= first_day]
-        pieces = self._payees.read(days).union(rows)
-        spans = ["sender_id", "first_step", "last_step"]
-        payees = (
-            attach(pieces, self._merged_spans(pieces.select(*spans).distinct()), spans)
-            .withColumns({"first_step": F.col("merged_first"), "last_step": F.col("merged_last")})
-            .groupBy(*spans, "receiver_id")
-            .agg(F.sum("txn_count").alias("txn_count"), F.sum("amount").alias("amount"))
-        )
-        self._payees.overwrite(payees.withColumn("last_day", day_number("last_step")), days, batch)
-
-    def _merged_spans(self, spans: DataFrame) -> DataFrame:
-        """Add the bounds of the session that each span is part of. A sender has at most two spans per hour."""
-        in_time = Window.partitionBy("sender_id").orderBy("first_step", "last_step")
-        reached = F.max("last_step").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        continues = hours("first_step") - reached <= self.max_gap
-        return (
-            spans.withColumn("opens_at", F.when(continues, None).otherwise(F.col("first_step")))
-            .withColumn("merged_first", F.max("opens_at").over(in_time))
-            .withColumn("merged_last", F.max("last_step").over(Window.partitionBy("sender_id", "merged_first")))
-        )

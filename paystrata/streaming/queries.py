@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from paystrata.functions.money import total
 from paystrata.models.classifier import train_fraud_model
 from paystrata.plans.adoption import scratch_lake
 from paystrata.sources.datasets import read_bronze, read_silver
@@ -13,42 +11,40 @@ from paystrata.sources.scratch import materialize, new_folder
 from paystrata.streaming.alerts import CashoutPairing, FraudScoring, HighRiskAlerts, WatchlistScreening, fraud_watchlist
 from paystrata.streaming.lateness import LateRowRouting
 from paystrata.streaming.layers import GoldSummary, SilverUpsert, ValidateAndRoute
-from paystrata.streaming.monitors import DailyLimit, SenderSessions, SlidingFraudRate
+from paystrata.streaming.monitors import DailyLimit, SlidingFraudRate
 from paystrata.streaming.replay import replay
+from paystrata.streaming.sessions import SenderSessions
 
 
 def stream_validate_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and money per day and outcome, after each arriving row was accepted or quarantined."""
-    job = replay(ValidateAndRoute(scratch_lake(spark), new_folder(spark, "validate")), read_bronze(spark, data_dir))
-    routed = job.accepted.read().unionByName(job.lake.quarantine.read(), allowMissingColumns=True)
-    return routed.groupBy("ingestion_date", F.coalesce("validation_reason", F.lit("VALID")).alias("outcome")).agg(
-        F.count("*").alias("row_count"), total(F.abs("amount")).alias("absolute_amount")
-    )
+    job = ValidateAndRoute(scratch_lake(spark), new_folder(spark, "validate"))
+    return replay(job, read_bronze(spark, data_dir))
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as a stream of Bronze rows leaves it: the latest valid copy of each payment."""
-    job = replay(SilverUpsert(scratch_lake(spark), new_folder(spark, "silver")), read_bronze(spark, data_dir))
-    return job.lake.silver.read().drop("silver_processing_timestamp")
+    job = SilverUpsert(scratch_lake(spark), new_folder(spark, "silver"))
+    return replay(job, read_bronze(spark, data_dir)).drop("silver_processing_timestamp")
 
 
 def stream_gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold as a stream of Silver rows leaves it."""
-    job = replay(GoldSummary(scratch_lake(spark), new_folder(spark, "gold")), read_silver(spark, data_dir))
-    return job.lake.gold.read().drop("gold_processed_timestamp")
+    """Gold as a stream of Silver rows leaves it, exact also for days that arrive in several batches."""
+    job = GoldSummary(scratch_lake(spark), new_folder(spark, "gold"))
+    return replay(job, read_silver(spark, data_dir)).drop("gold_processed_timestamp")
 
 
 def stream_high_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per high-risk payment, however often it is sent."""
     job = HighRiskAlerts(spark, new_folder(spark, "high-risk"))
-    return replay(job, read_bronze(spark, data_dir)).alerts.read().drop("raised_at")
+    return replay(job, read_bronze(spark, data_dir)).drop("raised_at")
 
 
 def stream_watchlist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving payments that touch an account which has received fraudulent transfers."""
     watchlist = materialize(fraud_watchlist(read_silver(spark, data_dir)), "watchlist")
     job = WatchlistScreening(spark, new_folder(spark, "screening"), watchlist)
-    return replay(job, read_bronze(spark, data_dir)).hits.read()
+    return replay(job, read_bronze(spark, data_dir))
 
 
 def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,34 +52,29 @@ def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model_folder = new_folder(spark, "model")
     train_fraud_model(read_silver(spark, data_dir)).save(model_folder)
     job = FraudScoring(spark, new_folder(spark, "scoring"), model_folder)
-    return replay(job, read_bronze(spark, data_dir)).scores.read()
+    return replay(job, read_bronze(spark, data_dir))
 
 
 def stream_transfer_cashout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transfers paired with cash-outs of the same amount by their receiver."""
-    job = CashoutPairing(spark, new_folder(spark, "cashout-pairs"))
-    return replay(job, read_silver(spark, data_dir)).pairs.read()
+    """Transfers paired with cash-outs of the same amount by their receiver, whichever arrives first."""
+    return replay(CashoutPairing(spark, new_folder(spark, "cashout-pairs")), read_silver(spark, data_dir))
 
 
 def stream_sliding_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and fraud per payment type in 24-hour windows that start every six hours."""
-    job = SlidingFraudRate(spark, new_folder(spark, "fraud-rate"))
-    return replay(job, read_silver(spark, data_dir)).windows.read()
+    return replay(SlidingFraudRate(spark, new_folder(spark, "fraud-rate")), read_silver(spark, data_dir))
 
 
 def stream_sender_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's sessions, with bursts marked."""
-    job = SenderSessions(spark, new_folder(spark, "sessions"))
-    return replay(job, read_silver(spark, data_dir)).sessions()
+    """Each sender's sessions of closely spaced payments, with bursts marked."""
+    return replay(SenderSessions(spark, new_folder(spark, "sessions")), read_silver(spark, data_dir))
 
 
 def stream_daily_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a sender's outflow passed the limit, and the hour at which it did."""
-    job = DailyLimit(spark, new_folder(spark, "daily-limit"))
-    return replay(job, read_silver(spark, data_dir)).breaches.read()
+    return replay(DailyLimit(spark, new_folder(spark, "daily-limit")), read_silver(spark, data_dir))
 
 
 def stream_late_row_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each delivery were on time, and how many were diverted to the late table."""
-    job = LateRowRouting(spark, new_folder(spark, "late-rows"))
-    return replay(job, read_bronze(spark, data_dir)).deliveries()
+    return replay(LateRowRouting(spark, new_folder(spark, "late-rows")), read_bronze(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Replaying stored payments through a streaming job, to backtest a monitor or to give it its history."""
+"""Replaying stored payments through a streaming job, to see what a monitor would have found before it goes live."""
 
 from __future__ import annotations
 
@@ -11,16 +11,20 @@ from paystrata.sources.arrivals import parquet_stream
 from paystrata.streaming.job import StreamJob
 
 
-def replay[Job: StreamJob](job: Job, rows: DataFrame, instalments: int = 2) -> Job:
-    """Deliver all rows to the job's inbox in load order, in instalments that span equal stretches of load time.
+def replay(job: StreamJob, history: DataFrame, instalments: int = 2) -> DataFrame:
+    """Stream all of `history` through a new job in load order and return the job's result.
 
-    The job stops after each instalment and resumes from its checkpoint. A load is never split between two.
+    The columns that the job needs are delivered to its inbox in instalments that span equal stretches of load time.
+    The job stops after each and resumes from its checkpoint. A load is never split between two instalments.
     """
+    if instalments < 1:
+        raise ValueError("A replay needs at least one instalment")
     inbox = f"{job.folder}/inbox"
     loaded = F.col("ingestion_timestamp")
-    first, last = rows.agg(*(F.zeroifnull(F.unix_micros(end(loaded))) for end in (F.min, F.max))).first()
+    first, last = history.agg(*(F.zeroifnull(F.unix_micros(end(loaded))) for end in (F.min, F.max))).first()
     bounds = [first + (last + 1 - first) * number // instalments for number in range(instalments + 1)]
     for start, end in pairwise(F.timestamp_micros(F.lit(bound)) for bound in bounds):
-        rows.where((loaded >= start) & (loaded < end)).write.mode("append").parquet(inbox)
-        job.drain(parquet_stream(job.spark, inbox, rows.schema))
-    return job
+        instalment = history.where((loaded >= start) & (loaded < end))
+        instalment.select(*job.input_layout.names).write.mode("append").parquet(inbox)
+        job.drain(parquet_stream(job.spark, inbox, job.input_layout))
+    return job.result()

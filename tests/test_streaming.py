@@ -10,13 +10,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from paystrata.sources.arrivals import parquet_stream
-from paystrata.sources.table import Table
+from paystrata.sources.table import Draft
 from paystrata.statements import statement
 from paystrata.streaming import queries
 from paystrata.streaming.alerts import HighRiskAlerts
 from paystrata.streaming.lateness import LateRowRouting
 from paystrata.streaming.layers import FileIngest
-from paystrata.streaming.monitors import SenderSessions
+from paystrata.streaming.sessions import SenderSessions
 from tests.builders import bronze_of, bronze_row, csv_line, day, drop_file, silver_of, silver_row, values
 from tests.comparison import assert_matches_sql
 
@@ -39,21 +39,21 @@ def replay_in_three_parts(job, rows):
     part = F.month("ingestion_timestamp") - 2 if in_order else F.pmod(F.hash("step", "amount", "ingestion_date"), 3)
     for number in range(3):
         deliver(job, rows.where(F.greatest(part, F.lit(0)) == number))
-    return job
+    return job.result()
 
 
 @pytest.fixture
 def crashes(monkeypatch):
     """Makes each table fail once, right after it has committed the second micro-batch."""
-    crashed, write = Counter(), Table._write
+    crashed, commit = Counter(), Draft.commit
 
-    def write_then_crash(table, rows, replaced, batch):
-        write(table, rows, replaced, batch)
-        if batch and batch.number == 1 and not crashed[table.path]:
-            crashed[table.path] += 1
+    def commit_then_crash(draft, batch=None):
+        commit(draft, batch)
+        if batch and batch.number == 1 and not crashed[draft._table.path]:
+            crashed[draft._table.path] += 1
             raise RuntimeError(CRASH)
 
-    monkeypatch.setattr(Table, "_write", write_then_crash)
+    monkeypatch.setattr(Draft, "commit", commit_then_crash)
     return crashed
 
 
@@ -96,9 +96,9 @@ def test_files_are_ingested_once_however_old_or_badly_named_others_are(spark, la
 def test_a_late_payment_joins_two_sessions_across_midnight(spark, tmp_path):
     job = SenderSessions(spark, str(tmp_path))
     deliver(job, silver_of(spark, [silver_row("a", step=23), silver_row("b", step=27)]))
-    assert job.sessions().count() == 2
+    assert job.result().count() == 2
     deliver(job, silver_of(spark, [silver_row("late", step=25, receiver_id="M2")]))
-    assert values(job.sessions(), "first_step", "last_step", "txn_count", "receivers") == [(23, 27, 3, 2)]
+    assert values(job.result(), "first_step", "last_step", "txn_count", "receivers") == [(23, 27, 3, 2)]
 
 
 def test_a_running_stream_alerts_again_only_on_a_change(spark, tmp_path):
