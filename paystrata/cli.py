@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paystrata.analyses import ANALYSES, Period, analyse, store_analysis
 from paystrata.plans import adoption
 from paystrata.plans.bronze import file_outcomes
 from paystrata.plans.chain import STAGES, report_rows, run_chain
@@ -17,14 +19,14 @@ from paystrata.plans.lake import Lake
 from paystrata.plans.release import release_repaired
 from paystrata.plans.runlog import run_history
 from paystrata.plans.silver import merge_corrections
-from paystrata.registry import named_queries
+from paystrata.registry import describe, named_queries
 from paystrata.reports import analyst, dashboard
 from paystrata.reports.catalog import register_lake, run_sql
 from paystrata.schemas import SUCCESS
 from paystrata.session import build_session
 from paystrata.settings import load_settings
 from paystrata.sources.export import export_csv
-from paystrata.streaming.launch import STREAMS, start_stream
+from paystrata.streaming.launch import MONITORS, STREAMS, backtest, open_job, start_stream
 
 REPORTS = {
     "daily-kpis": analyst.daily_kpis,
@@ -34,6 +36,7 @@ REPORTS = {
     "types": analyst.type_totals,
 }
 PANELS = {
+    "days": dashboard.day_options,
     "table": dashboard.data_table,
     "cards": dashboard.kpi_cards,
     "split": dashboard.fraud_split,
@@ -106,6 +109,22 @@ def _stream(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
+def _monitor(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show what a streaming monitor has stored so far."""
+    return open_job(_lake(spark, options), options.name).result()
+
+
+def _backtest(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Replay the stored history through a streaming monitor, apart from the live one."""
+    return backtest(_lake(spark, options), options.name, options.instalments)
+
+
+def _analyse(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a quality check, fraud detector or estimate on the installation's tables."""
+    period = Period(_lake(spark, options), options.first_day, options.last_day)
+    return store_analysis(period, options.name) if options.store else analyse(period, options.name)
+
+
 def _files(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show the outcome of each landing file's last load."""
     return file_outcomes(_lake(spark, options)).orderBy(F.desc("modification_time"))
@@ -139,48 +158,83 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     return named_queries()[options.name](spark, options.data_dir)
 
 
+class _Commands:
+    """Adds subcommands that are described by the docstrings of their handlers."""
+
+    def __init__(self, parser: ArgumentParser) -> None:
+        self._subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(self, name: str, handler: Handler, summary: str | None = None) -> ArgumentParser:
+        summary = summary or handler.__doc__
+        command = self._subparsers.add_parser(
+            name, help=summary, description=summary, formatter_class=RawDescriptionHelpFormatter
+        )
+        command.set_defaults(handler=handler)
+        return command
+
+    def add_with_rows(self, name: str, handler: Handler) -> ArgumentParser:
+        command = self.add(name, handler)
+        command.add_argument("--csv", metavar="FOLDER", help="export all rows to this new folder")
+        command.add_argument("--show", metavar="ROWS", type=int, default=50, help="how many rows to print")
+        return command
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="paystrata", description=__doc__)
     parser.add_argument("--settings", default="paystrata.toml", help="the installation's TOML file")
     parser.add_argument("--master", help="such as local[8]; by default, what spark-submit was given")
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    commands = _Commands(parser)
+    _add_stage_commands(commands)
+    _add_stream_commands(commands)
+    _add_question_commands(commands)
+    return parser
 
-    def command(name: str, handler: Handler, yields_rows: bool = False, summary: str | None = None) -> ArgumentParser:
-        summary = summary or handler.__doc__
-        subparser = commands.add_parser(name, help=summary, description=summary)
-        subparser.set_defaults(handler=handler)
-        if yields_rows:
-            subparser.add_argument("--csv", metavar="FOLDER", help="export all rows to this new folder")
-            subparser.add_argument("--show", metavar="ROWS", type=int, default=50, help="how many rows to print")
-        return subparser
-
-    chain = command("run", _run)
+
+def _add_stage_commands(commands: _Commands) -> None:
+    chain = commands.add("run", _run)
     chain.add_argument("--from", dest="first", choices=STAGES, default="bronze")
     chain.add_argument("--to", dest="last", choices=STAGES, default="gold")
-    stages = {name: command(name, _run, summary=f"Run the {name} stage alone.") for name in STAGES}
+    stages = {name: commands.add(name, _run, summary=f"Run the {name} stage alone.") for name in STAGES}
     for name, stage in stages.items():
         stage.set_defaults(first=name, last=name)
     for gated in (chain, stages["gate"]):
         gated.add_argument("--threshold", type=float, help="failure threshold in place of the configured one")
 
-    command("adopt", _adopt).add_argument("data_dir")
-    command("correct", _correct).add_argument("path")
-    command("release", _release, yields_rows=True)
-    command("compact", _compact)
-    stream = command("stream", _stream)
+    commands.add("adopt", _adopt).add_argument("data_dir")
+    commands.add("correct", _correct).add_argument("path")
+    commands.add_with_rows("release", _release)
+    commands.add("compact", _compact)
+
+
+def _add_stream_commands(commands: _Commands) -> None:
+    stream = commands.add("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--source", metavar="FOLDER", help="where Parquet files arrive; by default the landing folder")
     stream.add_argument("--interval", help="such as '1 minute'")
+    commands.add_with_rows("monitor", _monitor).add_argument("name", choices=MONITORS)
+    trial = commands.add_with_rows("backtest", _backtest)
+    trial.add_argument("name", choices=MONITORS)
+    trial.add_argument("--instalments", type=int, default=2, help="into how many batches the history is cut")
 
-    command("files", _files, yields_rows=True)
-    command("history", _history, yields_rows=True)
-    command("report", _report, yields_rows=True).add_argument("name", choices=REPORTS)
-    panel = command("dashboard", _dashboard, yields_rows=True)
+
+def _add_question_commands(commands: _Commands) -> None:
+    commands.add_with_rows("files", _files)
+    commands.add_with_rows("history", _history)
+    commands.add_with_rows("report", _report).add_argument("name", choices=REPORTS)
+    panel = commands.add_with_rows("dashboard", _dashboard)
     panel.add_argument("name", choices=PANELS)
     panel.add_argument("--days", nargs="+", metavar="YYYY-MM-DD", help="by default all")
-    command("sql", _sql, yields_rows=True).add_argument("text")
-    query = command("query", _query, yields_rows=True)
-    query.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
+    commands.add_with_rows("sql", _sql).add_argument("text")
+
+    analysis = commands.add_with_rows("analyse", _analyse)
+    analysis.epilog = describe(ANALYSES)
+    analysis.add_argument("name", choices=ANALYSES, metavar="name", help="one of those listed below")
+    analysis.add_argument("--first-day", type=date.fromisoformat, metavar="YYYY-MM-DD", help="by default the earliest")
+    analysis.add_argument("--last-day", type=date.fromisoformat, metavar="YYYY-MM-DD", help="by default the latest")
+    analysis.add_argument("--store", action="store_true", help="keep the result as the table <root>/analyses/<name>")
+
+    query = commands.add_with_rows("query", _query)
+    query.epilog = describe(named_queries())
+    query.add_argument("name", choices=named_queries(), metavar="name", help="one of those listed below")
     query.add_argument("data_dir")
-    return parser

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paystrata.fraud.balances import ledger_entries
 from paystrata.functions.clock import day_number, event_date
 from paystrata.functions.money import cents, total
-from paystrata.functions.risk import HIGH_VALUE_LIMIT, has_type, is_fraud
+from paystrata.functions.risk import HIGH_VALUE_LIMIT, has_type, is_between_accounts, is_fraud
 
 
 def account_profiles(payments: DataFrame) -> DataFrame:
@@ -36,14 +36,14 @@ def account_profiles(payments: DataFrame) -> DataFrame:
     return activity.join(contacts, "account_id").select(*activity.columns[:5], "counterparties", *activity.columns[5:])
 
 
-def pass_through_days(payments: DataFrame, min_inflow: int = HIGH_VALUE_LIMIT, tolerance_percent: int = 10) -> DataFrame:
+def pass_through_days(
+    payments: DataFrame, min_inflow: int = HIGH_VALUE_LIMIT, tolerance_percent: int = 10
+) -> DataFrame:
     """Days on which an account is transferred more than `min_inflow` and transfers or cashes out about as much.
 
     `alert_days` counts the account's days of this kind; a mule has several.
     """
-    moves = payments.where(
-        has_type("TRANSFER", "CASH_OUT") & (F.col("amount") > 0) & (F.col("sender_id") != F.col("receiver_id"))
-    )
+    moves = payments.where(has_type("TRANSFER", "CASH_OUT") & (F.col("amount") > 0) & is_between_accounts())
     sent = F.col("side") == "sender"
     flows = (
         ledger_entries(moves)

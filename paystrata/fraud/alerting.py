@@ -82,7 +82,8 @@ def review_queue(payments: DataFrame, length: int = 20) -> DataFrame:
         .groupBy("ingestion_date", "sender_id")
         .agg(F.min(worst_first).alias("worst"), F.count("*").alias("sender_rows"))
     )
-    ranked = senders.withColumn("queue_rank", F.row_number().over(Window.partitionBy("ingestion_date").orderBy("worst")))
+    daily_order = Window.partitionBy("ingestion_date").orderBy("worst")
+    ranked = senders.withColumn("queue_rank", F.row_number().over(daily_order))
     return ranked.where(F.col("queue_rank") <= length).select(
         "ingestion_date",
         "queue_rank",

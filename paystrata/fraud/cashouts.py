@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.clock import hours
 from paystrata.functions.money import cents
-from paystrata.functions.risk import has_type
+from paystrata.functions.risk import has_type, is_between_accounts
 from paystrata.operators.joins import attach, attach_within
 
 _CELL = ["account_id", "transfer_step", "band"]
@@ -37,7 +37,7 @@ def match_cashouts(payments: DataFrame, max_hours: int = 24, min_percent: int =
         F.col("amount").alias("transfer_amount"),
     )
     arrivals = (
-        priced.where(has_type("TRANSFER") & (F.col("sender_id") != F.col("receiver_id")))
+        priced.where(has_type("TRANSFER") & is_between_accounts())
         .groupBy(F.col("receiver_id").alias("account_id"), hours().alias("transfer_step"), "cents")
         .agg(F.count("*").alias("transfers"), F.min(transfer).alias("transfer"))
         .withColumn("band", _band(F.col("cents"), min_percent))

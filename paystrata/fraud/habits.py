@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.clock import hours
 from paystrata.functions.money import cents
-from paystrata.functions.risk import HIGH_VALUE_LIMIT, has_type, is_fraud
+from paystrata.functions.risk import HIGH_VALUE_LIMIT, has_type, is_between_accounts, is_fraud
 from paystrata.operators.joins import attach
 from paystrata.operators.running import with_earlier_totals
 
@@ -61,7 +61,7 @@ def first_time_payees(payments: DataFrame, limit: float = HIGH_VALUE_LIMIT) -> D
         F.zeroifnull(F.sum("new_payees").over(_earlier_steps())).alias("known_payees"),
         (hours() - F.max("step").over(_earlier_steps())).try_cast("int").alias("idle_hours"),
     )
-    large = payments.where(has_type("TRANSFER") & (F.col("amount") > limit) & (F.col("sender_id") != F.col("receiver_id")))
+    large = payments.where(has_type("TRANSFER") & (F.col("amount") > limit) & is_between_accounts())
     to_new_payee = attach(large, introductions, ["sender_id", "receiver_id", "step"])
     return attach(to_new_payee, timeline, ["sender_id", "step"]).select(
         "transaction_id", "sender_id", "receiver_id", "step", "amount", "known_payees", "idle_hours"

@@ -22,19 +22,27 @@ def is_fraud() -> Column:
 
 
 def is_labelled() -> Column:
+    """Whether the fraud label is a plain 0 or 1, and so fit for learning and evaluation."""
     return F.col("isfraud").isin(0, 1)
 
 
 def has_type(*types: str) -> Column:
+    """Whether a payment's type is exactly one of these."""
     return F.col("transaction_type").isin(*types)
 
 
+def is_between_accounts() -> Column:
+    """Whether sender and receiver differ."""
+    return F.col("sender_id") != F.col("receiver_id")
+
+
 def indicator(condition: Column) -> Column:
     """1 where the condition holds, 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)
 
 
 def is_high_value() -> Column:
+    """1 strictly above the limit. Spark sorts NaN above every number, so NaN counts too."""
     return indicator(F.col("amount") > HIGH_VALUE_LIMIT)
 
 
@@ -44,6 +52,7 @@ def is_full_depletion() -> Column:
 
 
 def is_risky_type() -> Column:
+    """1 for the types by which stolen money leaves an account."""
     return indicator(has_type(*RISKY_TYPES))
 
 

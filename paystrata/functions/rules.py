@@ -19,6 +19,7 @@ class Rule:
     condition: str
 
     def broken(self) -> Column:
+        """Whether a row breaks this rule; never null."""
         return F.coalesce(F.expr(self.condition), F.lit(False))
 
 
@@ -35,6 +36,14 @@ NEGATIVE_OR_INVALID_BALANCE = Rule(
 )
 STANDARD_RULES = (INVALID_AMOUNT, INVALID_TRANSACTION_TYPE, MISSING_REQUIRED_FIELDS, NEGATIVE_OR_INVALID_BALANCE)
 
+# Further rules for what the standard ones let through. None applies unless an installation adds it.
+CANDIDATE_RULES = (
+    Rule("MISSING_AMOUNT", "amount IS NULL OR isnan(amount)"),
+    Rule("MISSING_TYPE", "type IS NULL"),
+    Rule("SELF_PAYMENT", "nameorig = namedest"),
+    Rule("UNKNOWN_LABEL", "(isfraud IN (0, 1) AND isflaggedfraud IN (0, 1)) IS NOT TRUE"),
+)
+
 Rules = Sequence[Rule]
 
 

@@ -25,9 +25,9 @@ def propagate_labels(links: DataFrame, iterations: int) -> DataFrame:
     own_vote = links.select("account_id", F.col("account_id").alias("neighbour_id")).distinct()
     voters = materialize(links.union(own_vote), "voters")
     votes = voters.withColumn("community_id", F.col("neighbour_id"))
+    winner = F.min(F.struct(-F.col("count"), "community_id"))["community_id"].alias("community_id")
     for iteration in range(1, iterations + 1):
-        winner = F.min(F.struct(-F.col("count"), "community_id"))["community_id"]
-        labels = votes.groupBy("account_id", "community_id").count().groupBy("account_id").agg(winner.alias("community_id"))
+        labels = votes.groupBy("account_id", "community_id").count().groupBy("account_id").agg(winner)
         if iteration % _ITERATIONS_PER_JOB == 0 or iteration == iterations:
             labels = materialize(labels, "labels")
         votes = attach(voters, labels.withColumnRenamed("account_id", "neighbour_id"), "neighbour_id")

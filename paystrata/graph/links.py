@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.risk import has_type
+from paystrata.functions.risk import has_type, is_between_accounts
 
 
 def transfers_between_accounts(payments: DataFrame) -> DataFrame:
-    return payments.where(has_type("TRANSFER") & (F.col("sender_id") != F.col("receiver_id")))
+    """The transfers that link two different accounts."""
+    return payments.where(has_type("TRANSFER") & is_between_accounts())
 
 
 def neighbours(transfers: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.clock import hours
-from paystrata.functions.risk import has_type, is_fraud
+from paystrata.functions.risk import has_type, is_between_accounts, is_fraud
 from paystrata.graph.links import neighbours, transfers_between_accounts
 from paystrata.operators.joins import attach, attach_within
 from paystrata.sources.scratch import materialize
@@ -42,7 +42,7 @@ def trace_funds(payments: DataFrame, max_hours: int = 24) -> DataFrame:
     length of the shortest such chain and `origin_id` the fraudulent transfer at its start, the smallest on ties.
     """
     columns = ["transaction_id", "transaction_type", "sender_id", "receiver_id", "step"]
-    moves = payments.where(has_type("TRANSFER", "CASH_OUT") & (F.col("sender_id") != F.col("receiver_id")))
+    moves = payments.where(has_type("TRANSFER", "CASH_OUT") & is_between_accounts())
     is_origin = has_type("TRANSFER") & is_fraud()
     origins = materialize(
         moves.where(is_origin).select(*columns, F.lit(0).alias("hops"), F.col("transaction_id").alias("origin_id")),

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.joins import attach
+from paystrata.sources.scratch import new_folder, store
 
 _FIELDS = ("amount", "oldbalanceorg", "newbalanceorig")
 _AXES = range(len(_FIELDS))
@@ -42,7 +43,10 @@ def type_norms(payments: DataFrame, ridge: float = 0.001) -> DataFrame:
 
 
 def anomaly_scores(payments: DataFrame, norms: DataFrame, limit: float = ANOMALY_LIMIT) -> DataFrame:
-    """The squared Mahalanobis distance of each payment from the norm of its type."""
+    """The squared Mahalanobis distance of each payment from the norm of its type.
+
+    Each type's 3 x 3 covariance is inverted once, by cofactors, so that a payment's score is six multiplications.
+    """
 
     def cofactor(row: int, column: int) -> Column:
         (a, b), (c, d) = ([F.col("covariance")[(row + i) % 3][(column + j) % 3] for j in (1, 2)] for i in (1, 2))
@@ -62,3 +66,9 @@ def anomaly_scores(payments: DataFrame, norms: DataFrame, limit: float = ANOMALY
         .select("transaction_id", "transaction_type", F.greatest(distance, F.lit(0.0)).alias("anomaly_score"))
         .withColumn("is_anomaly", F.col("anomaly_score") > limit)
     )
+
+
+def score_against_own_norms(payments: DataFrame, folder: str | None = None) -> DataFrame:
+    """Learn the norms from the payments, store them in `folder` or in scratch space, and score the same payments."""
+    norms = store(type_norms(payments), folder or new_folder(payments.sparkSession, "type-norms"))
+    return anomaly_scores(payments, norms)

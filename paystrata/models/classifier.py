@@ -27,8 +27,9 @@ _TRAITS = {
     "receiver_was_empty": "int(oldbalancedest <=> 0)",
 }
 _TERMS = ["1", "magnitude * magnitude", "balance_share * balance_share", *(name for name in _TRAITS if name != "kind")]
+_KINDS = ("TRANSFER", "CASH_OUT", "PAYMENT", "OTHER")
 # Fraud looks different in each kind of payment, so each kind gets its own weight for every term.
-_FEATURES = [f"IF(kind = '{kind}', {term}, 0)" for kind in ("TRANSFER", "CASH_OUT", "PAYMENT", "OTHER") for term in _TERMS]
+_FEATURES = [f"IF(kind = '{kind}', {term}, 0)" for kind in _KINDS for term in _TERMS]
 
 
 def train_fraud_model(payments: DataFrame, regularization: float = 1e-3) -> PipelineModel:
@@ -64,11 +65,14 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     )
     frauds, others, so_far = F.col("frauds"), F.col("others"), Window.orderBy(F.desc("fraud_probability"))
     curve = levels.withColumns({"caught": F.sum(frauds).over(so_far), "alerts": F.sum(frauds + others).over(so_far)})
+    frauds_ranked_higher = F.col("caught") - frauds / 2
+    precision = F.col("caught") / F.col("alerts")
+    pairs = F.sum(frauds).cast("double") * F.sum(others)
     return curve.agg(
         F.zeroifnull(F.sum(frauds + others)).alias("labelled_rows"),
         F.zeroifnull(F.sum(frauds)).alias("fraud_rows"),
-        F.try_divide(F.try_divide(F.sum(others * (F.col("caught") - frauds / 2)), F.sum(frauds)), F.sum(others)).alias("roc_area"),
-        F.try_divide(F.sum(frauds * (F.col("caught") / F.col("alerts"))), F.sum(frauds)).alias("precision_recall_area"),
+        F.try_divide(F.sum(others * frauds_ranked_higher), pairs).alias("roc_area"),
+        F.try_divide(F.sum(frauds * precision), F.sum(frauds)).alias("precision_recall_area"),
     )
 
 

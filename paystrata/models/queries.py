@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.models.anomalies import anomaly_scores, type_norms
+from paystrata.models.anomalies import score_against_own_norms
 from paystrata.models.classifier import ranking_quality, train_fraud_model, with_fraud_probability
-from paystrata.models.segments import Segmentation, sender_behaviour
+from paystrata.models.segments import segment_senders
 from paystrata.models.weights import fit_signal_weights
 from paystrata.sources.datasets import read_silver
-from paystrata.sources.scratch import materialize, new_folder
+from paystrata.sources.scratch import new_folder
 
 FIRST_SCORED_DAY = date(2024, 2, 5)
 
@@ -37,13 +37,9 @@ def risk_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sender_segments(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every sender's behaviour and peer group. Centres and scaling are saved in `folder`."""
-    senders = materialize(sender_behaviour(read_silver(spark, data_dir)), "senders")
-    segmentation = Segmentation.fit(senders)
-    segmentation.save(spark, folder or new_folder(spark, "segmentation"))
-    return segmentation.assign(senders)
+    return segment_senders(read_silver(spark, data_dir), folder)
 
 
-def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each payment departs from the stored norm of its type."""
-    payments = read_silver(spark, data_dir)
-    return anomaly_scores(payments, materialize(type_norms(payments), "type-norms"))
+def payment_anomaly_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """How far each payment departs from the norm of its type. Means and covariances are saved in `folder`."""
+    return score_against_own_norms(read_silver(spark, data_dir), folder)

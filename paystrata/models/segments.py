@@ -15,6 +15,7 @@ from paystrata.functions.risk import has_type
 from paystrata.schemas import DOUBLE, layout
 from paystrata.sources.files import literal_path
 from paystrata.sources.records import from_records
+from paystrata.sources.scratch import materialize, new_folder
 
 _STORED = layout(means=ArrayType(DOUBLE), deviations=ArrayType(DOUBLE), centres=ArrayType(ArrayType(DOUBLE)))
 
@@ -34,6 +35,11 @@ def _coordinates() -> list[Column]:
     return [F.log1p("txn_count"), F.log1p("mean_amount"), F.col("transfer_share"), F.col("cash_out_share")]
 
 
+def _deviation(value: Column) -> Column:
+    """Aggregate: the standard deviation, and exactly 0 for a constant, where rounding could leave a trace of one."""
+    return F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0)
+
+
 class Segmentation(NamedTuple):
     """How behaviour is standardised, and the centres of the segments in standardised units."""
 
@@ -44,13 +50,12 @@ class Segmentation(NamedTuple):
     @classmethod
     def fit(cls, senders: DataFrame, segments: int = 6, seed: int = 1) -> Segmentation:
         """k-means over all rows of `sender_behaviour`. Fewer distinct behaviours than segments give fewer centres."""
-        count, means, deviations = senders.agg(
-            F.count("*"),
+        means, deviations = senders.agg(
             F.array(*(F.zeroifnull(F.avg(value)) for value in _coordinates())),
-            F.array(*(F.zeroifnull(F.stddev_pop(value)) for value in _coordinates())),
+            F.array(*(_deviation(value) for value in _coordinates())),
         ).first()
         unsegmented = cls(means, deviations, [[0.0] * len(means)])
-        if count < 2:
+        if not any(deviations):
             return unsegmented
         points = senders.select(array_to_vector(F.array(*unsegmented._point())).alias("features"))
         model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points)
@@ -58,18 +63,30 @@ class Segmentation(NamedTuple):
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Segmentation:
+        """Read what `save` wrote."""
         return cls(*spark.read.schema(_STORED).parquet(literal_path(folder)).first())
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write scaling and centres to a new folder, so that later senders can be put into the same segments."""
         from_records(spark, [self._asdict()], _STORED).write.parquet(folder)
 
     def assign(self, senders: DataFrame) -> DataFrame:
         """Add the number of the nearest centre as `segment`."""
         axes = {f"axis_{number}": value for number, value in enumerate(self._point())}
-        distances = F.array(*(sum((F.col(axis) - at) ** 2 for axis, at in zip(axes, centre)) for centre in self.centres))
+        squares = [[(F.col(axis) - value) ** 2 for axis, value in zip(axes, centre)] for centre in self.centres]
+        distances = F.array(*map(sum, squares))
         nearest = F.array_position(distances, F.array_min(distances)) - 1
         return senders.withColumns(axes).withColumn("segment", nearest.cast("int")).drop(*axes)
 
     def _point(self) -> list[Column]:
         scales = zip(_coordinates(), self.means, self.deviations)
         return [(value - mean) / deviation if deviation else F.lit(0.0) for value, mean, deviation in scales]
+
+
+def segment_senders(payments: DataFrame, folder: str | None = None) -> DataFrame:
+    """Every sender's behaviour and segment. The fitted segmentation is saved in `folder` or in scratch space."""
+    spark = payments.sparkSession
+    senders = materialize(sender_behaviour(payments), "senders")
+    segmentation = Segmentation.fit(senders)
+    segmentation.save(spark, folder or new_folder(spark, "segmentation"))
+    return segmentation.assign(senders)

@@ -20,7 +20,11 @@ def fit_signal_weights(payments: DataFrame, penalty: float = 0.0005) -> DataFram
     It minimises the mean log loss plus `penalty` times the squared signal weights. Three yes-or-no signals have
     eight combinations, and their counts, from one aggregation over all payments, are all that the fit needs.
     """
-    signals = {"is_high_value": is_high_value(), "is_full_depletion": is_full_depletion(), "risky_type": is_risky_type()}
+    signals = {
+        "is_high_value": is_high_value(),
+        "is_full_depletion": is_full_depletion(),
+        "risky_type": is_risky_type(),
+    }
     cells = payments.where(is_labelled()).groupBy(*signals.values()).agg(F.count("*"), F.count_if(is_fraud()))
     counts = np.array([(1, *cell) for cell in cells.collect()], dtype=np.int64).reshape(-1, len(signals) + 3)
     design, rows, frauds = counts[:, :-2], counts[:, -2], counts[:, -1]

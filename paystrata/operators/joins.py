@@ -32,7 +32,6 @@ def attach_within(
     length = high - low + 1
     own, other = F.col(step).cast("long"), F.col(hourly_step).cast("long")
     periods = F.sequence(F.floor((other + low) / length), F.floor((other + high) / length))
-    joined = attach(
-        rows.withColumn("period", F.floor(own / length)), hourly.withColumn("period", F.explode(periods)), [*keys, "period"]
-    )
+    in_own_period = rows.withColumn("period", F.floor(own / length))
+    joined = attach(in_own_period, hourly.withColumn("period", F.explode(periods)), [*keys, "period"])
     return joined.where((own - other).between(low, high)).drop("period")

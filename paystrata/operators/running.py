@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_SECONDS_PER_DAY = 86_400
+
 
 def with_earlier_totals(
     moments: DataFrame,
@@ -18,13 +20,13 @@ def with_earlier_totals(
     """Add the sums (0 if none) and maxima (null if none) of each key's strictly earlier rows.
 
     `moments` has one row per key and timestamp, none of them null; `sums` and `maxima` map new column names to the
-    columns that they accumulate. A key's rows are accumulated month by month in parallel, and only one row per
-    month is needed to carry the totals forward.
+    columns that they accumulate. A key's rows are accumulated day by day in parallel, and only one row per day is
+    needed to carry the totals forward.
     """
     sums, maxima = sums or {}, maxima or {}
     measures = [(name, F.sum, source) for name, source in sums.items()]
     measures += [(name, F.max, source) for name, source in maxima.items()]
-    dated = moments.withColumn("period", F.date_trunc("month", time))
+    dated = moments.withColumn("period", F.floor(F.unix_seconds(time) / _SECONDS_PER_DAY))
 
     earlier_periods = Window.partitionBy(*keys).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -33,7 +35,7 @@ def with_earlier_totals(
         .select(*keys, "period", *(combine(name).over(earlier_periods).alias(name) for name, combine, _ in measures))
     )
 
-    earlier_rows = Window.partitionBy(*keys, "period").orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
-    totals = {name: F.zeroifnull(name) + F.zeroifnull(F.sum(source).over(earlier_rows)) for name, source in sums.items()}
-    totals |= {name: F.greatest(name, F.max(source).over(earlier_rows)) for name, source in maxima.items()}
+    earlier = Window.partitionBy(*keys, "period").orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    totals = {name: F.zeroifnull(name) + F.zeroifnull(F.sum(source).over(earlier)) for name, source in sums.items()}
+    totals |= {name: F.greatest(name, F.max(source).over(earlier)) for name, source in maxima.items()}
     return dated.join(carried, [*keys, "period"]).withColumns(totals).drop("period")

@@ -103,9 +103,7 @@ def file_outcomes(lake: Lake) -> DataFrame:
 
 def _new_attempts(lake: Lake) -> list[_Attempt]:
     """The files to load, with load times that rise with their paths."""
-    zone = lake.settings.landing
-    if zone is None:
-        raise ValueError("The Bronze stage needs a landing folder")
+    zone = lake.landing
     offered = zone.new_files(zone.list_files(lake.spark), lake.tracker.read())
     dated = offered.withColumn("ingestion_date", zone.file_date()).withColumnRenamed("mod_time", "modification_time")
     new_files = sorted(dated.collect(), key=lambda file: file.file_path)
@@ -138,7 +136,7 @@ def _append(lake: Lake, attempts: list[_Attempt]) -> None:
     if not attempts:
         return
     try:
-        payments = lake.settings.landing.read(lake.spark, [attempt.file_name for attempt in attempts])
+        payments = lake.landing.read(lake.spark, [attempt.file_name for attempt in attempts])
         rows = as_bronze(payments.join(_lineage(lake, attempts), "uri_name"), F.col("ingestion_timestamp"))
         lake.bronze.append(rows, clustered=True)
     except (PySparkException, Py4JJavaError) as error:
@@ -157,7 +155,7 @@ def _row_counts(lake: Lake, attempts: list[_Attempt]) -> dict[str, int]:
     counts = stored.select("uri_name", "count")
     undated = [attempt.file_name for attempt in attempts if attempt.ingestion_date is None]
     if undated:
-        counts = counts.union(lake.settings.landing.count_rows(lake.spark, undated))
+        counts = counts.union(lake.landing.count_rows(lake.spark, undated))
     return dict(counts.collect())
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from paystrata import schemas
 from paystrata.settings import Settings
+from paystrata.sources.landing import LandingZone
 from paystrata.sources.table import Table
 
 
@@ -23,6 +24,7 @@ class Lake:
         self.settings = settings
         self.bronze = table("bronze", schemas.BRONZE, "ingestion_date")
         self.quarantine = table("quarantine", schemas.QUARANTINE)
+        self.released = table("released", schemas.QUARANTINE)
         self.silver = table("silver", schemas.SILVER, "ingestion_date")
         self.gold = table("gold", schemas.GOLD, "year_month")
         self.tracker = table("tracker", schemas.FILE_TRACKER)
@@ -34,7 +36,15 @@ class Lake:
         if overrides:
             raise ValueError(f"Paths are set for unknown tables: {', '.join(sorted(overrides))}")
 
+    @property
+    def landing(self) -> LandingZone:
+        """Where new files arrive; an error if the settings don't say."""
+        if self.settings.landing is None:
+            raise ValueError("This needs a landing folder in the settings")
+        return self.settings.landing
+
     def tables(self) -> list[Table]:
+        """The layers and all bookkeeping tables."""
         return [value for value in vars(self).values() if isinstance(value, Table)]
 
     def bronze_rows(self) -> DataFrame:

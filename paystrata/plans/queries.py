@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
-from dataclasses import replace
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.functions.money import total
 from paystrata.functions.risk import with_risk_features
-from paystrata.operators.gate import FAIL, PASS, load_verdicts
+from paystrata.operators.gate import DEFAULT_THRESHOLD, load_verdicts
 from paystrata.operators.increments import GOLD_INCREMENT
 from paystrata.plans.adoption import adopt_silver, adopt_silver_watermark, scratch_lake
 from paystrata.plans.chain import run_chain
+from paystrata.plans.drills import rehearse_gate_resume, rehearse_silver_restart
 from paystrata.plans.gold import run_gold
 from paystrata.plans.lake import Lake
-from paystrata.plans.runlog import Stopped, read_watermark, record_load_metrics, run_history, stop_after
+from paystrata.plans.runlog import record_load_metrics, run_history
 from paystrata.plans.silver import merge_corrections, quarantine, run_silver
-from paystrata.schemas import BRONZE, SUCCESS
 from paystrata.settings import GoldScope
 from paystrata.sources.datasets import dataset_path, read_bronze, read_dataset, read_silver
 from paystrata.sources.scratch import materialize
@@ -69,23 +64,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop Silver before its watermark moves, run it again and count what each day holds."""
-    lake = _lake_with_backlog(spark, data_dir)
-    with suppress(Stopped):
-        run_silver(lake, progress=stop_after("silver"))
-    run_silver(lake)
-
-    copies = lake.quarantine.read().groupBy(*BRONZE.names).count()
-    quarantined = copies.groupBy("ingestion_date").agg(
-        F.count("*").alias("distinct_quarantined"), F.sum("count").alias("stored_quarantined")
-    )
-    return (
-        lake.silver.read()
-        .groupBy("ingestion_date")
-        .agg(F.count("*").alias("silver_rows"), total(F.col("amount")).alias("silver_amount"))
-        .join(quarantined, "ingestion_date", "full")
-        .withColumns({name: F.zeroifnull(name) for name in ("silver_rows", "silver_amount", *quarantined.columns[1:])})
-        .withColumn("watermark_after", F.lit(read_watermark(lake.silver_watermark)).cast("timestamp"))
-    )
+    return rehearse_silver_restart(_lake_with_backlog(spark, data_dir))
 
 
 def silver_merge_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,22 +103,9 @@ def gold_touched_days_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold.read().withColumn("refreshed", refreshed).drop("gold_processed_timestamp")
 
 
-def medallion_gate_stop_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_gate_stop_resume(spark: SparkSession, data_dir: str, strict_threshold: float = 0.01) -> DataFrame:
     """The tables after a run under a strict threshold, and again after resuming at the gate under the usual one."""
-    settings = _lake_with_bronze(spark, data_dir).settings
-    states = []
-    for attempt, (first_stage, threshold) in enumerate([("silver", 0.01), ("gate", 0.05)], start=1):
-        lake = Lake(spark, replace(settings, failure_threshold=threshold))
-        gate = next(report for report in run_chain(lake, first_stage) if report.stage == "gate")
-        state = _table_sizes(lake).select(
-            F.lit(attempt).alias("attempt"),
-            F.lit(threshold).alias("threshold"),
-            F.lit(gate.failure_rate).cast("double").alias("failure_rate"),
-            F.lit(PASS if gate.status == SUCCESS else FAIL).alias("verdict"),
-            "*",
-        )
-        states.append(state)
-    return reduce(DataFrame.union, states)
+    return rehearse_gate_resume(_lake_with_bronze(spark, data_dir), [strict_threshold, DEFAULT_THRESHOLD])
 
 
 def stage_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,16 +115,6 @@ def stage_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_history(lake).drop("run_id", "audit_timestamp")
 
 
-def _table_sizes(lake: Lake) -> DataFrame:
-    contributions = [
-        lake.quarantine.read().select(F.lit(1).alias("quarantined_rows")),
-        lake.silver.read().select(F.lit(1).alias("silver_rows")),
-        lake.gold.read().select(F.lit(1).alias("gold_days"), F.col("total_transactions").alias("gold_transactions")),
-    ]
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), contributions)
-    return rows.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns))
-
-
 def _lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
     return scratch_lake(spark, bronze_archive=dataset_path(data_dir, "bronze_payments"))
 

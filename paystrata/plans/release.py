@@ -13,15 +13,17 @@ from paystrata.quality.quarantine import with_repairs
 def release_repaired(lake: Lake) -> DataFrame:
     """Move the rows that pass every rule once repaired from quarantine back to Bronze; return every row's verdict.
 
-    They get their new id and a fresh load time, so the next Silver run picks them up. Bronze is written first: a
-    run that stops in between releases rows twice, which Silver absorbs, instead of losing them.
+    They get their new id and a fresh load time, so the next Silver run picks them up. Their originals go to the
+    `released` table, which keeps a run that reads their load again from quarantining them anew. Quarantine is
+    written last: a run that stops before that releases rows twice, which Silver absorbs, instead of losing them.
     """
     quarantined = lake.quarantine.read()
     repairs = with_repairs(quarantined, lake.settings.rules)
-    if not lake.quarantine.exists():
+    released = repairs.where("released")
+    if released.isEmpty():
         return repairs
     loaded_at = F.lit(next_load_time(lake))
-    released = repairs.where("released").withColumns(
+    repaired = released.withColumns(
         {
             "transaction_id": F.col("new_transaction_id"),
             "type": F.col("repaired_type"),
@@ -29,6 +31,7 @@ def release_repaired(lake: Lake) -> DataFrame:
             "processing_timestamp": loaded_at,
         }
     )
-    lake.bronze.append(released.drop("validation_reason", "repaired_type", "remaining_reason", "released", "new_transaction_id"))
+    lake.bronze.append(repaired.select(*quarantined.columns).drop("validation_reason"))
+    lake.released.append(released.select(*quarantined.columns))
     lake.quarantine.overwrite(repairs.where("NOT released").select(*quarantined.columns))
     return repairs

@@ -64,20 +64,18 @@ def merge_corrections(lake: Lake, corrections: DataFrame) -> None:
 
 
 def quarantine(lake: Lake, bronze: DataFrame, since: datetime | None = None) -> int:
-    """Count the distinct invalid rows, and append those that quarantine doesn't hold yet, if there are any.
+    """Count the distinct invalid rows, and append those that have never been in quarantine, if there are any.
 
     `since` promises that no row was loaded earlier, which spares the comparison with older quarantine files.
     """
     with cached(quarantine_rows(bronze, lake.settings.rules)) as invalid:
-        count = invalid.count()
-        if count and lake.quarantine.exists():
-            held = SILVER_INCREMENT.of(lake.quarantine.read(), since)
-            comparable = held.unionByName(invalid.limit(0), allowMissingColumns=True).select(*invalid.columns)
-            new = invalid.subtract(comparable)
-            if not new.isEmpty():
-                lake.quarantine.append(new)
-        elif count:
-            lake.quarantine.append(invalid)
+        count, new = invalid.count(), invalid
+        for table in (lake.quarantine, lake.released):
+            if table.exists():
+                known = SILVER_INCREMENT.of(table.read(), since).unionByName(invalid.limit(0), allowMissingColumns=True)
+                new = new.subtract(known.select(*invalid.columns))
+        if count and (new is invalid or not new.isEmpty()):
+            lake.quarantine.append(new)
     return count
 
 

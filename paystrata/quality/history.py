@@ -1,10 +1,11 @@
-"""How corrections change the balances and labels of a payment."""
+"""How corrections change payments, and the daily figures that were published from them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paystrata.functions.money import cents
 from paystrata.schemas import CORRECTABLE_FIELDS
 
 
@@ -27,6 +28,30 @@ def field_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     ).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
+def restated_days(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored days whose payment count, fraud count or value would change if `incoming` were merged.
+
+    Value is compared in whole cents, so a payment that is merely sent again restates nothing. Days that are new
+    altogether are not listed: nobody has seen their figures yet.
+    """
+    figures = {"payments": F.lit(1), "frauds": F.col("isfraud"), "cents": cents(F.col("amount"))}
+
+    def entries(payments: DataFrame, before: int, after: int) -> DataFrame:
+        signs = {"before": before, "after": after}
+        signed = [
+            (F.zeroifnull(value).cast("long") * sign).alias(f"{name}_{moment}")
+            for name, value in figures.items()
+            for moment, sign in signs.items()
+        ]
+        return payments.select("ingestion_date", *signed)
+
+    replaced = stored.join(incoming, "transaction_id", "left_semi")
+    ledger = entries(stored, 1, 1).union(entries(replaced, 0, -1)).union(entries(incoming, 0, 1))
+    days = ledger.groupBy("ingestion_date").agg(*(F.sum(name).alias(name) for name in ledger.columns[1:]))
+    changes = [F.col(f"{name}_before") != F.col(f"{name}_after") for name in figures]
+    return days.where((F.col("payments_before") > 0) & F.greatest(*changes))
+
+
 def version_history(bronze: DataFrame) -> DataFrame:
     """Every version of each payment's correctable fields, with the period in which it was current.
 

@@ -7,7 +7,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paystrata.operators.joins import attach
 from paystrata.schemas import PAYMENT
+from paystrata.sources.landing import LandingZone
 from paystrata.sources.payment_csv import CORRUPT_RECORD, is_blank, parse_lines
 
 
@@ -26,8 +28,36 @@ def header_state(header_line: Column) -> Column:
 
 
 def file_health(listing: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each listed file's header state and its numbers of lines, blank lines, malformed lines and repeats."""
-    texts = parse_lines(lines.groupBy("file_path", "line").agg(F.count("*").alias("copies")))
+    """Each listed file's header state and its numbers of lines, blank lines, malformed lines and repeats.
+
+    `listing` has `file_path` and `header_line`; `lines` has `file_path` and each `line` after the header.
+    """
+    return _health(listing, lines.groupBy("file_path", "line").agg(F.count("*").alias("copies")))
+
+
+def new_file_health(zone: LandingZone, tracker: DataFrame) -> DataFrame:
+    """The `file_health` of the files that the next Bronze run would attempt, read from the landing folder itself.
+
+    A file in several parts has a header in each; its state is that of the first one that isn't OK, if any.
+    """
+    spark = tracker.sparkSession
+    offered = zone.new_files(zone.list_files(spark), tracker)
+    text = zone.read_text(spark, [file.file_name for file in offered.select("file_name").collect()])
+    headers = text.groupBy("uri_name", "file_uri").agg(F.min_by("line", "position").alias("line"))
+    worst_first = F.struct(header_state(F.col("line")) == "OK", "file_uri")
+    header_lines = headers.groupBy("uri_name").agg(F.min_by("line", worst_first).alias("header_line"))
+    texts = (
+        text.select("uri_name", "line", F.lit(1).alias("copies"))
+        .union(headers.select("uri_name", "line", F.lit(-1)))
+        .groupBy("uri_name", "line")
+        .agg(F.sum("copies").alias("copies"))
+        .where(F.col("copies") > 0)
+    )
+    return _health(offered.join(header_lines, "uri_name", "left"), attach(texts, offered, "uri_name"))
+
+
+def _health(listing: DataFrame, distinct_lines: DataFrame) -> DataFrame:
+    texts = parse_lines(distinct_lines)
     copies, blank = F.col("copies"), is_blank(F.col("line"))
     counts = texts.groupBy("file_path").agg(
         F.sum(copies).alias("line_count"),

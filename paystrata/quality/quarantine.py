@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.identity import transaction_id
 from paystrata.functions.money import total
-from paystrata.functions.rules import STANDARD_RULES, Rules, validation_reason
+from paystrata.functions.risk import is_fraud
+from paystrata.functions.rules import CANDIDATE_RULES, STANDARD_RULES, Rules, is_invalid, validation_reason
 
 
 def daily_rule_failures(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -30,6 +31,36 @@ def daily_rule_failures(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> Dat
     return days.select("ingestion_date", F.inline("rules"))
 
 
+def rule_impact(bronze: DataFrame, candidates: Rules = CANDIDATE_RULES, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """What adding each candidate alone to `rules` would do, so that a new rule doesn't trip the gate by surprise.
+
+    `newly_invalid_rows` are valid now and break the candidate; `added_failure_share` is their share of all rows.
+    `payments_lost` counts the ids that reach Silver now and no longer would, and `frauds_lost` those of them that
+    are labelled as fraud on such a row.
+    """
+    invalid = is_invalid(rules)
+    catches = {}
+    for number, candidate in enumerate(candidates):
+        catches[f"rows_{number}"] = F.count_if(candidate.broken() & ~invalid)
+        catches[f"frauds_{number}"] = F.count_if(candidate.broken() & ~invalid & is_fraud())
+    ids = bronze.groupBy("transaction_id").agg(
+        F.count("*").alias("copies"),
+        F.bool_and(~invalid).alias("survives"),
+        *(count.alias(name) for name, count in catches.items()),
+    )
+    impacts = [
+        F.struct(
+            F.lit(candidate.name).alias("rule_name"),
+            F.zeroifnull(F.sum(f"rows_{number}")).alias("newly_invalid_rows"),
+            (F.sum(f"rows_{number}") / F.sum("copies")).alias("added_failure_share"),
+            F.count_if(F.col("survives") & (F.col(f"rows_{number}") > 0)).alias("payments_lost"),
+            F.count_if(F.col("survives") & (F.col(f"frauds_{number}") > 0)).alias("frauds_lost"),
+        )
+        for number, candidate in enumerate(candidates)
+    ]
+    return ids.agg(F.array(*impacts).alias("impacts")).select(F.inline("impacts"))
+
+
 def repaired_type(payment_type: Column) -> Column:
     """Undo the usual slips: spaces around a type, lower-case ASCII letters and '-' for '_'. Lookalikes stay wrong."""
     return F.translate(F.trim(payment_type), ascii_lowercase + "-", ascii_uppercase + "_")

@@ -10,11 +10,18 @@ from paystrata.plans.adoption import scratch_lake
 from paystrata.plans.queries import gold_incremental_merge
 from paystrata.plans.release import release_repaired
 from paystrata.plans.silver import quarantine
-from paystrata.quality.history import field_changes, version_history
+from paystrata.quality.history import field_changes, restated_days, version_history
 from paystrata.quality.landing import file_health
 from paystrata.quality.profiling import amount_stability, arrival_delays, column_profile
-from paystrata.quality.quarantine import daily_rule_failures
-from paystrata.quality.reconciliation import collateral_rows, doubtful_ids, row_fates, stale_days, tracker_findings
+from paystrata.quality.quarantine import daily_rule_failures, rule_impact
+from paystrata.quality.reconciliation import (
+    collateral_rows,
+    doubtful_ids,
+    load_overlaps,
+    row_fates,
+    stale_days,
+    tracker_findings,
+)
 from paystrata.quality.runs import stage_reliability
 from paystrata.sources.datasets import read_bronze, read_dataset, read_silver
 
@@ -34,6 +41,11 @@ def tracker_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracker_findings(read_dataset(spark, data_dir, "file_tracker"), read_bronze(spark, data_dir))
 
 
+def resent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads that repeat the payments of an earlier load, also under another file name."""
+    return load_overlaps(read_bronze(spark, data_dir))
+
+
 def transaction_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze ids that several payments share or that don't match their payment."""
     return doubtful_ids(read_bronze(spark, data_dir))
@@ -49,6 +61,11 @@ def quarantine_reason_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_rule_failures(read_bronze(spark, data_dir))
 
 
+def candidate_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many more rows, payments and frauds each of four stricter rules would keep out of Silver."""
+    return rule_impact(read_bronze(spark, data_dir))
+
+
 def quarantine_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine Bronze's invalid rows, release those that a repaired type saves, and tell what became of each."""
     lake = scratch_lake(spark)
@@ -67,9 +84,12 @@ def quarantine_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the pending Silver merge would change in stored payments, field by field."""
-    watermark = SILVER_INCREMENT.watermark_in(read_dataset(spark, data_dir, "layer_watermarks"))
-    increment = SILVER_INCREMENT.of(read_bronze(spark, data_dir), watermark)
-    return field_changes(read_silver(spark, data_dir), survivors(increment))
+    return field_changes(read_silver(spark, data_dir), _next_merge(spark, data_dir))
+
+
+def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days already reported whose payments, frauds or value the pending Silver merge would change."""
+    return restated_days(read_silver(spark, data_dir), _next_merge(spark, data_dir))
 
 
 def transaction_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +120,8 @@ def landing_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throughput, failures and failure streaks per stage."""
     return stage_reliability(read_dataset(spark, data_dir, "run_audit"))
+
+
+def _next_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    watermark = SILVER_INCREMENT.watermark_in(read_dataset(spark, data_dir, "layer_watermarks"))
+    return survivors(SILVER_INCREMENT.of(read_bronze(spark, data_dir), watermark))

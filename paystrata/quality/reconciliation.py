@@ -138,3 +138,28 @@ def tracker_findings(tracker: DataFrame, bronze: DataFrame) -> DataFrame:
         .fillna(0, ["bronze_rows", "loads"])
         .withColumn("finding", finding)
     )
+
+
+def load_overlaps(bronze: DataFrame) -> DataFrame:
+    """For each load, how many of its payments were first delivered by which other load.
+
+    The tracker knows files by their path alone, so a delivery that comes again under another name is loaded again.
+    It shows here with a `resent_share` near 1. A payment counts towards the first load that had it, by time and
+    then by path, so the loads that share it are never paired among themselves.
+    """
+    load = ["source_file", "ingestion_timestamp"]
+    own_load = F.struct(F.col("ingestion_timestamp").alias("first_loaded"), F.col("source_file").alias("first_file"))
+    sightings = bronze.select("transaction_id", *load).distinct()
+    repeated = (
+        sightings.groupBy("transaction_id")
+        .agg(F.min(own_load).alias("first"), F.count("*").alias("loads"))
+        .where(F.col("loads") > 1)
+    )
+    overlaps = (
+        attach(sightings, repeated, "transaction_id")
+        .where(F.col("first") != own_load)
+        .groupBy(*load, "first.first_file", "first.first_loaded")
+        .agg(F.count("*").alias("resent_payments"))
+    )
+    sizes = sightings.groupBy(*load).agg(F.count("transaction_id").alias("payments"))
+    return overlaps.join(sizes, load).withColumn("resent_share", F.col("resent_payments") / F.col("payments"))

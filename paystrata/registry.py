@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ _AREAS = ("sources", "operators", "plans", "reports", "quality", "fraud", "graph
 
 
 def named_queries() -> dict[str, Query]:
+    """Every query by its function's name, area by area."""
     modules = [import_module(f"paystrata.{area}.queries") for area in _AREAS]
     return {
         name: function
@@ -21,3 +22,9 @@ def named_queries() -> dict[str, Query]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def describe(names: Iterable[str]) -> str:
+    """One line per query: its name and what it returns."""
+    queries = named_queries()
+    return "\n".join(f"  {name:<29} {inspect.getdoc(queries[name])}" for name in names)

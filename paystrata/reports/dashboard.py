@@ -24,9 +24,9 @@ def selected_days(spark: SparkSession, days: Days = None) -> DataFrame:
     return gold if days is None else gold.where(F.col("day_label").isin(*days))
 
 
-def day_options(spark: SparkSession) -> DataFrame:
+def day_options(spark: SparkSession, days: Days = None) -> DataFrame:
     """The date picker's options, newest first."""
-    return selected_days(spark).select("ingestion_date", "day_label").orderBy(F.desc("ingestion_date"))
+    return selected_days(spark, days).select("ingestion_date", "day_label").orderBy(F.desc("ingestion_date"))
 
 
 def data_table(spark: SparkSession, days: Days = None) -> DataFrame:
@@ -48,8 +48,8 @@ def kpi_cards(spark: SparkSession, days: Days = None) -> DataFrame:
 
 def fraud_split(spark: SparkSession, days: Days = None) -> DataFrame:
     """The two slices of the pie chart. Unlabelled payments count as non-fraud."""
-    frauds = F.col("total_frauds")
-    slices = kpi_cards(spark, days).select(frauds.alias("Fraud"), (F.col("total_transactions") - frauds).alias("Non Fraud"))
+    frauds, others = F.col("total_frauds"), F.col("total_transactions") - F.col("total_frauds")
+    slices = kpi_cards(spark, days).select(frauds.alias("Fraud"), others.alias("Non Fraud"))
     return slices.unpivot([], None, "category", "txn_count")
 
 

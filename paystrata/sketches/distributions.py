@@ -21,9 +21,9 @@ def amount_percentiles(payments: DataFrame, levels: Sequence[int] = PERCENT_LEVE
             F.percentile_approx("amount", [level / 100 for level in levels], accuracy).alias("amounts"),
         )
     )
-    return per_type.select("*", F.posexplode("amounts").alias("position", "approx_amount")).select(
-        "transaction_type", F.lit(list(levels))[F.col("position")].alias("percent_level"), "amount_rows", "approx_amount"
-    )
+    estimates = per_type.select("*", F.posexplode("amounts").alias("position", "approx_amount"))
+    percent_level = F.lit(list(levels))[F.col("position")].alias("percent_level")
+    return estimates.select("transaction_type", percent_level, "amount_rows", "approx_amount")
 
 
 def heavy_receivers(bronze: DataFrame, min_share: float = 0.002) -> DataFrame:
@@ -33,7 +33,8 @@ def heavy_receivers(bronze: DataFrame, min_share: float = 0.002) -> DataFrame:
     midway between the two limits.
     """
     cut = 0.75 * min_share
-    frequent = F.call_function("approx_top_k", F.col("namedest"), F.lit(math.ceil(2 / min_share)), F.lit(math.ceil(20 / min_share)))
+    reported, tracked = math.ceil(2 / min_share), math.ceil(20 / min_share)
+    frequent = F.call_function("approx_top_k", F.col("namedest"), F.lit(reported), F.lit(tracked))
     summary = bronze.where(F.col("namedest").isNotNull()).agg(frequent.alias("top"), F.count("*").alias("total_rows"))
     receivers = summary.select(F.inline("top").alias("receiver_id", "approx_rows"), "total_rows")
     return receivers.where(F.col("approx_rows") >= cut * F.col("total_rows"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.sketches.distributions import amount_percentiles, heavy_receivers
-from paystrata.sketches.uniques import daily_sender_sketches, daily_uniques, rolling_senders
+from paystrata.sketches.uniques import SenderSketches, daily_uniques
 from paystrata.sources.datasets import read_bronze, read_silver
-from paystrata.sources.scratch import materialize
+from paystrata.sources.scratch import new_folder
 
 
 def approx_daily_uniques(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,9 @@ def approx_daily_uniques(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated weekly, monthly and all-time active senders, answered from stored daily sketches."""
-    return rolling_senders(materialize(daily_sender_sketches(read_silver(spark, data_dir)), "sender-sketches"))
+    sketches = SenderSketches(spark, new_folder(spark, "sender-sketches"))
+    sketches.refresh(read_silver(spark, data_dir))
+    return sketches.rolling_senders()
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

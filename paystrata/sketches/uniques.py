@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
+
+from paystrata.operators.upsert import upsert
+from paystrata.schemas import DATE, LONG, layout
+from paystrata.sources.table import Table
 
 # 2**14 registers: at most 16 KiB per sketch and a standard error of 0.8%.
 LOG_REGISTERS = 14
 
+_DAILY_SKETCH = layout(ingestion_date=DATE, rows=LONG, senders=BinaryType())
+
 
 def _sketch(*columns: str) -> Column:
     """Hashing first lets one sketch count combinations of columns, and the empty text, which it would ignore."""
@@ -24,28 +31,32 @@ def daily_uniques(payments: DataFrame) -> DataFrame:
     )
 
 
-def daily_sender_sketches(payments: DataFrame) -> DataFrame:
-    """One storable row per day, from which the active senders of any set of days can be estimated."""
-    return payments.groupBy("ingestion_date").agg(F.count("*").alias("rows"), _sketch("sender_id").alias("senders"))
+class SenderSketches:
+    """A table of one sketch per day, from which the active senders of any span of days can be estimated."""
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = Table(spark, path, _DAILY_SKETCH)
 
-def rolling_senders(sketches: DataFrame) -> DataFrame:
-    """Active senders of the 7 and 30 calendar days up to each day, and of all days so far.
+    def refresh(self, payments: DataFrame) -> None:
+        """Sketch anew the days in `payments`, which must hold each of them whole. Other days keep their sketches."""
+        days = payments.groupBy("ingestion_date").agg(F.count("*").alias("rows"), _sketch("sender_id").alias("senders"))
+        self.table.overwrite(upsert(self.table.read(), days, ["ingestion_date"]))
 
-    The windows see one small row per day, however many payments the days had.
-    """
+    def rolling_senders(self) -> DataFrame:
+        """Active senders of the 7 and 30 calendar days up to each day, and of all days so far.
 
-    def last_days(count: int | None) -> WindowSpec:
+        No payment is read. The windows see one small row per day, however many payments the days had.
+        """
         in_time = Window.orderBy(F.unix_date("ingestion_date"))
-        return in_time.rangeBetween(Window.unboundedPreceding if count is None else 1 - count, 0)
-
-    def senders(count: int | None) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg("senders").over(last_days(count)))
-
-    return sketches.select(
-        "ingestion_date",
-        F.sum("rows").over(last_days(7)).alias("rows_7d"),
-        senders(7).alias("senders_7d"),
-        senders(30).alias("senders_30d"),
-        senders(None).alias("senders_to_date"),
-    )
+        week, month = in_time.rangeBetween(-6, 0), in_time.rangeBetween(-29, 0)
+
+        def senders(days: WindowSpec) -> Column:
+            return F.hll_sketch_estimate(F.hll_union_agg("senders").over(days))
+
+        return self.table.read().select(
+            "ingestion_date",
+            F.sum("rows").over(week).alias("rows_7d"),
+            senders(week).alias("senders_7d"),
+            senders(month).alias("senders_30d"),
+            senders(in_time).alias("senders_to_date"),
+        )

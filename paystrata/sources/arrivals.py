@@ -6,20 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from paystrata.sources.files import literal_path
+from paystrata.sources.files import literal_path, matching_names
 
 
 def file_stream_reader(spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes files of any age; by default Spark ignores those a week older than the newest it has seen.
+    """A reader that takes each file once, whatever its age and name.
 
     With `max_bytes_per_batch`, a backlog is worked off in several micro-batches, each of which is kept once done.
     """
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader
+    options = {
+        # By default Spark ignores files that are a week older than the newest it has seen.
+        "maxFileAge": "36500d",
+        # Otherwise Spark 4.1 reads all files of a batch once more for each path that contains a character like `[`.
+        "recursiveFileLookup": True,
+    }
+    if max_bytes_per_batch:
+        options["maxBytesPerTrigger"] = max_bytes_per_batch
+    return spark.readStream.options(**options)
 
 
 def parquet_stream(
     spark: SparkSession, folder: str, schema: StructType, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """The given columns of the Parquet files that are in a folder now or later."""
+    """The given columns of the Parquet files that are in a folder now or later. Folder names supply no columns."""
+    if partitions := set(schema.names) & {name.partition("=")[0] for name in matching_names(spark, folder, "*=*")}:
+        raise ValueError(f"{folder} keeps {', '.join(partitions)} in folder names; a stream needs it in the files")
     return file_stream_reader(spark, max_bytes_per_batch).schema(schema).parquet(literal_path(folder))

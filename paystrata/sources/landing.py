@@ -85,6 +85,16 @@ class LandingZone:
         """The payments of the named files, with the listing's `uri_name`. One scan splits them all among tasks."""
         return read_payment_files(spark, self._paths(file_names)).withColumn("uri_name", self._uri_name())
 
+    def read_text(self, spark: SparkSession, file_names: Sequence[str]) -> DataFrame:
+        """Every `line` of the named files, headers too. `position` orders the lines that share a `file_uri`."""
+        text = spark.read.text([files.literal_path(path) for path in self._paths(file_names)])
+        lines = text.select(
+            F.col("_metadata.file_path").alias("file_uri"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+            F.col("value").alias("line"),
+        )
+        return lines.withColumn("uri_name", self._uri_name())
+
     def count_rows(self, spark: SparkSession, file_names: Sequence[str]) -> DataFrame:
         """The `count` of rows per `uri_name`. Files that have none, or are unreadable, are absent."""
         parts = count_payment_rows(spark, self._paths(file_names))

@@ -21,6 +21,8 @@ CORRUPT_RECORD = "corrupt_record"
 # Fields are read as text and typed afterwards, because the JVM would take "5d" or "0x1p3" for an amount.
 _AS_TEXT = layout(**dict.fromkeys([*PAYMENT.names, CORRUPT_RECORD], TEXT))
 _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD, "escape": '"'}
+# A file's reader keeps only lines of the wrong length. One with a bad number is put together from its fields again.
+_REJOINING = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _DECIMAL_NUMBER = r"^ *(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Inf|Infinity)|NaN) *$"
 
 
@@ -56,7 +58,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def _scan(reader: DataFrameReader | DataStreamReader, paths: str | list[str], keep_corrupt: bool) -> DataFrame:
     text = reader.schema(_AS_TEXT).options(header=True, **_OPTIONS).csv(paths)
     named = text.withColumn("file_uri", F.col("_metadata.file_path"))
-    rows = _typed(named, ["file_uri"], F.to_csv(F.struct(*PAYMENT.names)))
+    rows = _typed(named, ["file_uri"], F.to_csv(F.struct(*PAYMENT.names), _REJOINING))
     return rows if keep_corrupt else rows.drop(CORRUPT_RECORD)
 
 

@@ -40,10 +40,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage of iterative jobs, and it tells the planner the true size of the rows: later joins
     broadcast them if they turned out small and shuffle them otherwise.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
+    return store(rows, new_folder(rows.sparkSession, purpose))
+
+
+def store(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows to a new Parquet folder and return them as read from there."""
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
 
 
 @contextmanager

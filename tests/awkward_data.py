@@ -19,9 +19,8 @@ from paystrata import schemas
 from paystrata.schemas import LONG, TEXT, TIMESTAMP, layout
 from tests.builders import Record, bronze_row, csv_line, day, load_time, silver_row
 
-RESENDS = StructType(
-    [*(field for field in schemas.BRONZE if field.name != "processing_timestamp"), *layout(channel=TEXT, review_note=TEXT)]
-)
+RESENT_COLUMNS = [field for field in schemas.BRONZE if field.name != "processing_timestamp"]
+RESENDS = StructType([*RESENT_COLUMNS, *layout(channel=TEXT, review_note=TEXT)])
 LAYOUTS = {
     "bronze_payments": schemas.BRONZE,
     "bronze_resends": RESENDS,
@@ -75,7 +74,8 @@ def write_empty_folder(folder: Path) -> str:
 
 def write_awkward_folder(folder: Path, seed: int = 1) -> str:
     random = Random(seed)
-    silver = [_accepted(random, number) for number in range(500)]
+    silver = [_accepted(random, number) for number in range(494)]
+    silver += [silver_row(f"charge{number}", step=step) for number, step in enumerate([1, 1, 2, 4, 4, 7])]
     notes = [None, "", 'said "no",\nthen hung up ☎']
     return _write(
         folder,
@@ -126,7 +126,9 @@ def _accepted(random: Random, number: int) -> Record:
 def _unchecked(random: Random, count: int) -> list[Record]:
     faults = [("amount", 0.0), ("amount", -5.0), ("step", None), ("nameorig", None), ("newbalancedest", -0.01)]
     faults += [("type", bad_type) for bad_type in BAD_TYPES]
-    rows = [bronze_row(f"id{random.randrange(380, 620)}", random.choice(LOADS), **_fields(random)) for _ in range(count)]
+    rows = [
+        bronze_row(f"id{random.randrange(380, 620)}", random.choice(LOADS), **_fields(random)) for _ in range(count)
+    ]
     for row, fault in zip(rows, faults * 2):
         row.update([fault, *random.sample(faults, random.choice([0, 0, 1]))])
     return rows + rows[:5] + random.choices(rows, k=count // 10)

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.schemas import ACCEPTED, BRONZE, PAYMENT, SILVER_NAMES
+from paystrata.sources.landing import COMPLETION_MARKER
 from paystrata.sources.records import from_records
 
 Record = dict[str, Any]
@@ -72,10 +73,26 @@ def csv_line(step: int = 1, payment_type: str = "PAYMENT", amount: str = "100.00
     return f"{step},{payment_type},{amount},C1,500.00,400.00,M1,0.00,0.00,{isfraud},0"
 
 
+def file_name(name: str | int) -> str:
+    """A number stands for the regular name of that day's file."""
+    return name if isinstance(name, str) else f"wallet_transactions_{day(name):%Y%m%d}.csv"
+
+
 def drop_file(landing: Path, name: str | int, lines: Iterable[str]) -> None:
-    """Put a CSV file with a header into the landing folder. A number stands for that day's regular name."""
-    name = name if isinstance(name, str) else f"wallet_transactions_{day(name):%Y%m%d}.csv"
-    (landing / name).write_text("".join(f"{line}\n" for line in [",".join(PAYMENT.names), *lines]), encoding="utf-8")
+    """Put a CSV file with a header into the landing folder."""
+    text = "".join(f"{line}\n" for line in [",".join(PAYMENT.names), *lines])
+    (landing / file_name(name)).write_text(text, encoding="utf-8")
+
+
+def drop_parts(landing: Path, name: str | int, parts: Iterable[Iterable[str]], complete: bool = True) -> Path:
+    """Put a folder of CSV parts into the landing folder and return it."""
+    folder = landing / file_name(name)
+    folder.mkdir()
+    for number, lines in enumerate(parts):
+        drop_file(folder, f"part-{number}.csv", lines)
+    if complete:
+        (folder / COMPLETION_MARKER).touch()
+    return folder
 
 
 def values(rows: DataFrame, *columns: str) -> list:

@@ -6,13 +6,14 @@ import pytest
 
 from paystrata.operators.increments import latest_stamp
 from paystrata.plans.bronze import file_outcomes, run_bronze
+from paystrata.plans.drills import rehearse_bronze_restart
 from paystrata.plans.runlog import Stopped, stop_after, write_watermark
 from paystrata.schemas import PAYMENT, TEXT, layout
-from paystrata.sources.landing import LandingZone
+from paystrata.sources.landing import COMPLETION_MARKER, LandingZone
 from paystrata.sources.payment_csv import parse_lines, read_payment_files
 from paystrata.sources.records import from_records
 from tests.awkward_data import ODD_LINES
-from tests.builders import csv_line, day, drop_file, values
+from tests.builders import csv_line, day, drop_file, drop_parts, values
 
 
 def test_file_names_give_real_dates_only(spark):
@@ -113,3 +114,33 @@ def test_loads_are_stamped_after_the_watermark_even_if_the_clock_lags(lake, land
     run_bronze(lake)
     first, second = (latest_stamp(lake.bronze.read([day(number)]), "ingestion_timestamp") for number in (1, 2))
     assert future < first < second
+
+
+def test_a_folder_of_parts_loads_as_one_file_once_it_is_complete(lake, landing):
+    parts = drop_parts(landing, 1, [[csv_line(step=1)], [], [csv_line(step=2)]], complete=False)
+    drop_parts(landing, "wallet undated.csv", [[csv_line()], [csv_line()]])
+    assert run_bronze(lake).records_out == 0
+    (parts / COMPLETION_MARKER).touch()
+    run_bronze(lake)
+    source_file = "/landing/wallet_transactions_20240301.csv"
+    assert values(lake.bronze.read(), "step", "source_file") == [(1, source_file), (2, source_file)]
+    assert values(file_outcomes(lake), "status", "row_count") == [("STARTED", 0), ("SUCCESS", 2)]
+
+
+def test_a_landing_folder_named_like_a_file_is_rejected():
+    with pytest.raises(ValueError, match="named like"):
+        LandingZone("/data/drop.csv/")
+
+
+def test_other_naming_conventions_can_be_configured(open_lake, landing):
+    lake = open_lake(landing=LandingZone(str(landing), marker="card", prefix="card-", suffix=".txt"))
+    drop_file(landing, "card-20240305.txt", [csv_line()])
+    drop_file(landing, 1, [csv_line()])
+    run_bronze(lake)
+    assert values(lake.bronze.read(), "source_file", "ingestion_date") == [(f"{landing}/card-20240305.txt", day(5))]
+
+
+def test_the_restart_drill_finds_every_row_once(lake, landing):
+    drop_file(landing, 1, [csv_line(), csv_line(), csv_line(step=2)])
+    outcome = rehearse_bronze_restart(lake)
+    assert values(outcome, *outcome.columns[1:]) == [("SUCCESS", 3, 2, 3, 0)]

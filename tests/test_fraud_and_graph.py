@@ -73,13 +73,15 @@ def test_a_long_chain_is_one_ring(spark):
     accounts = [f"C{number:04d}" for number in range(600)]
     rows = [transfer(sender, sender, receiver, isfraud=1) for sender, receiver in pairwise(accounts)]
     rows += [transfer("apart", "X", "Y", isfraud=1, amount=None), transfer("honest", "X", "C0001")]
-    rings = ring_members(silver_of(spark, rows)).groupBy("ring_id", "ring_size", "ring_transfers", "ring_amount").count()
+    members = ring_members(silver_of(spark, rows))
+    rings = members.groupBy("ring_id", "ring_size", "ring_transfers", "ring_amount").count()
     assert values(rings, *rings.columns) == [("C0000", 600, 599, 59_900.0, 600), ("X", 2, 1, 0.0, 2)]
 
 
 def test_searches_follow_a_chain_to_its_end(spark):
     rows = [transfer(f"t{n:02d}", f"C{n:02d}", f"C{n + 1:02d}", step=24 * n, isfraud=int(n == 0)) for n in range(13)]
-    payments = silver_of(spark, [*rows, transfer("too late", "C13", "C14", step=24 * 13 + 1), transfer("far", "X", "Y")])
+    rows += [transfer("too late", "C13", "C14", step=24 * 13 + 1), transfer("far", "X", "Y")]
+    payments = silver_of(spark, rows)
     assert values(trace_funds(payments), "hops", "origin_id") == [(hops, "t00") for hops in range(13)]
     distances = values(distances_to_fraud(payments), "account_id", "hops")
     assert [hops for _, hops in distances] == [1, *range(14), None, None]

@@ -76,7 +76,7 @@ def test_a_path_for_an_unknown_table_is_rejected(open_lake):
 @pytest.fixture
 def cli(lake, landing, tmp_path):
     settings = tmp_path / "settings.toml"
-    settings.write_text(f'root = "{lake.settings.root}"\n[landing]\npath = "{landing}"\n')
+    settings.write_text(f'root = "{lake.settings.root}"\nmax_bytes_per_batch = 1\n[landing]\npath = "{landing}"\n')
     return lambda *arguments: main(["--settings", str(settings), *arguments])
 
 
@@ -118,3 +118,23 @@ def test_streams_start_by_name(cli, lake, landing):
 def test_a_named_query_runs_over_a_data_folder(spark, awkward_dir, capsys):
     assert main(["query", "dashboard_fraud_split", awkward_dir]) == 0
     assert "Non Fraud" in capsys.readouterr().out
+
+
+def test_a_backlog_of_files_is_streamed_in_batches_of_the_configured_size(cli, lake, landing):
+    drop_file(landing, 1, [csv_line(), csv_line(amount="0")])
+    drop_file(landing, 2, [csv_line()])
+    assert cli("stream", "validate") == 0
+    assert values(lake.metrics.read(), "total_records", "failure_rate") == [(1, 0.0), (2, 0.5)]
+
+
+def test_monitors_and_analyses_answer_from_the_installation(cli, landing, capsys):
+    drop_file(landing, 1, [csv_line(payment_type="TRANSFER", amount="612345.00", isfraud=1)])
+    assert cli("run", "--to", "silver") == cli("stream", "high-risk") == 0
+    for command in (
+        ["monitor", "high-risk"],
+        ["backtest", "daily-limit", "--instalments", "1"],
+        ["analyse", "daily_review_queue", "--first-day", "2024-03-01", "--store"],
+    ):
+        capsys.readouterr()
+        assert cli(*command) == 0
+        assert "612345" in capsys.readouterr().out

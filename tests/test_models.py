@@ -119,3 +119,9 @@ def test_anomaly_scores_skip_unusable_rows_and_are_zero_for_a_lone_one(spark):
     rows += [silver_row(str(amount), amount=amount) for amount in (None, math.nan, math.inf, -1.0)]
     payments = silver_of(spark, rows)
     assert values(anomaly_scores(payments, type_norms(payments)), "transaction_id", "anomaly_score") == [("alone", 0.0)]
+
+
+def test_two_behaviours_give_two_segments(spark):
+    rows = [silver_row("", sender_id=str(number), amount=10.0 + number % 2) for number in range(9)]
+    senders = sender_behaviour(silver_of(spark, rows))
+    assert set(values(Segmentation.fit(senders).assign(senders), "mean_amount", "segment")) == {(10.0, 0), (11.0, 1)}

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from paystrata.operators.dedupe import LATEST_FILE_DATE
 from paystrata.operators.validation import survivors
+from paystrata.plans import silver as silver_stage
+from paystrata.plans.gate import run_gate
 from paystrata.plans.gold import run_gold
 from paystrata.plans.release import release_repaired
 from paystrata.plans.runlog import Stopped, read_watermark, stop_after
@@ -26,7 +28,8 @@ def test_an_invalid_row_takes_its_valid_twins_with_it(spark):
 
 
 def test_precedence_decides_between_copies(spark):
-    rows = bronze_of(spark, [bronze_row("a", 1, ingestion_date=day(9)), bronze_row("a", 2, isfraud=None), bronze_row("a", 2)])
+    copies = [bronze_row("a", 1, ingestion_date=day(9)), bronze_row("a", 2, isfraud=None), bronze_row("a", 2)]
+    rows = bronze_of(spark, copies)
     assert values(survivors(rows), "ingestion_date", "isfraud") == [(day(2), 0)]
     assert values(survivors(rows, precedence=LATEST_FILE_DATE), "ingestion_date") == [day(9)]
 
@@ -120,3 +123,16 @@ def test_released_rows_reach_silver_and_stay_out_of_quarantine(lake):
     run_silver(lake)
     assert values(lake.silver.read(), "transaction_type") == ["CASH_OUT"]
     assert values(lake.quarantine.read(), "transaction_id") == ["worse"]
+
+
+def test_a_poor_batch_cannot_slip_past_the_gate_when_its_metrics_fail_to_be_written(lake, monkeypatch):
+    load(lake, bronze_row("bad", 1, amount=0.0), bronze_row("good", 2))
+
+    def fail(*arguments):
+        raise OSError("made-up storage failure")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(silver_stage, "record_validation", fail)
+        run_silver(lake)
+    run_silver(lake)
+    assert run_gate(lake).failure_rate == 0.5

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from paystrata.sources.arrivals import parquet_stream
-from paystrata.sources.table import Draft
+from paystrata.sources.table import Batch, Draft
 from paystrata.statements import statement
 from paystrata.streaming import queries
 from paystrata.streaming.alerts import HighRiskAlerts
@@ -93,6 +94,13 @@ def test_files_are_ingested_once_however_old_or_badly_named_others_are(spark, la
     assert values(lake.bronze.read([day(1)]), "source_file") == ["/landing/wallet_transactions_20240301.csv"]
 
 
+def test_a_source_that_keeps_a_needed_column_in_folder_names_is_refused(spark, tmp_path):
+    rows = bronze_of(spark, [bronze_row("a")])
+    rows.write.parquet(str(tmp_path / "by day"), partitionBy="ingestion_date")
+    with pytest.raises(ValueError, match="ingestion_date"):
+        parquet_stream(spark, str(tmp_path / "by day"), rows.schema)
+
+
 def test_a_late_payment_joins_two_sessions_across_midnight(spark, tmp_path):
     job = SenderSessions(spark, str(tmp_path))
     deliver(job, silver_of(spark, [silver_row("a", step=23), silver_row("b", step=27)]))
@@ -101,6 +109,22 @@ def test_a_late_payment_joins_two_sessions_across_midnight(spark, tmp_path):
     assert values(job.result(), "first_step", "last_step", "txn_count", "receivers") == [(23, 27, 3, 2)]
 
 
+def test_sessions_equal_those_of_sorted_payments_after_every_batch(spark, tmp_path):
+    steps = list(range(2, 62, 2))
+    Random(3).shuffle(steps)
+    job, arrived = SenderSessions(spark, str(tmp_path)), []
+    for number in range(6):
+        batch = steps[number::6]
+        arrived += batch
+        job.commit(silver_of(spark, [silver_row(str(step), step=step) for step in batch]), Batch("stream", number))
+        expected = []
+        for step in sorted(arrived):
+            first, _, count = expected.pop() if expected and step - expected[-1][1] <= 2 else (step, step, 0)
+            expected.append((first, step, count + 1))
+        assert values(job.result(), "first_step", "last_step", "txn_count") == expected
+    assert expected == [(2, 60, 30)]
+
+
 def test_a_running_stream_alerts_again_only_on_a_change(spark, tmp_path):
     job, inbox = HighRiskAlerts(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
     risky = {"type": "TRANSFER", "isfraud": 1}

@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from paystrata.operators import upsert as upsert_module
 from paystrata.operators.upsert import AmbiguousMatch, prepare_merge, upsert
 from paystrata.schemas import BRONZE
 from paystrata.sources import files
-from paystrata.sources.table import Batch, SchemaMismatch, Table
+from paystrata.sources.table import Batch, SchemaMismatch, Table, is_clustered
 from tests.builders import bronze_of, bronze_row, day, values
 
 KEY = ["transaction_id"]
@@ -38,7 +39,8 @@ def test_a_read_keeps_showing_the_rows_of_its_time(spark, table):
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table):
-    failing = table.read().withColumn("type", F.when(F.col("transaction_id") == "c", F.raise_error("no")).otherwise("x"))
+    fails_on_one_row = F.when(F.col("transaction_id") == "c", F.raise_error("no")).otherwise("x")
+    failing = table.read().withColumn("type", fails_on_one_row)
     with pytest.raises(PySparkException):
         table.overwrite(failing)
     assert values(table.read(), "type") == ["PAYMENT"] * 3
@@ -124,3 +126,49 @@ def test_an_ambiguous_merge_is_refused_even_for_identical_copies(spark, table):
     with pytest.raises(AmbiguousMatch):
         prepare_merge(table, bronze_of(spark, [bronze_row("a", 9)] * 2), KEY).commit()
     assert values(table.read(), "ingestion_date") == [day(1), day(2), day(3)]
+
+
+def test_a_day_that_only_gains_rows_keeps_its_files_and_nothing_shows_before_the_commit(spark, table):
+    stored_files = set(table.read().inputFiles())
+    merge = prepare_merge(table, bronze_of(spark, [bronze_row("d", 1)]), KEY)
+    assert values(table.read(), "transaction_id") == ["a", "b", "c"]
+    merge.commit()
+    assert values(table.read([day(1)]), "transaction_id") == ["a", "d"]
+    assert stored_files < set(table.read().inputFiles())
+
+
+@pytest.mark.parametrize("limit", [0, upsert_module.MAX_BROADCAST_BYTES])
+def test_matched_keys_are_broadcast_only_within_the_limit(spark, table, monkeypatch, limit):
+    broadcasts, broadcast = [], F.broadcast
+    monkeypatch.setattr(upsert_module, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(F, "broadcast", lambda rows: broadcasts.append(rows) or broadcast(rows))
+    table.append(bronze_of(spark, [bronze_row("neighbour", 1)]))
+    prepare_merge(table, bronze_of(spark, [bronze_row("a", 1, step=7)]), KEY).commit()
+    assert values(table.read([day(1)]), "transaction_id", "step") == [("a", 7), ("neighbour", 1)]
+    assert len(broadcasts) == (1 if limit else 0)
+
+
+def test_a_conditional_merge_keeps_stored_rows_that_rank_as_high(spark, table):
+    rows = [bronze_row("a", 9, step=0), bronze_row("b", 9, step=1), bronze_row("c", 9, step=2), bronze_row("d", 9)]
+    source = bronze_of(spark, rows).withColumn("channel", F.lit("app"))
+    prepare_merge(table, source, KEY, evolve=True, only_if_greater=F.col("step")).commit()
+    assert values(table.read(), "transaction_id", "ingestion_date", "channel") == [
+        ("a", day(1), None),
+        ("b", day(2), None),
+        ("c", day(9), "app"),
+        ("d", day(9), "app"),
+    ]
+
+
+def test_a_merge_fails_if_the_table_changed_while_it_was_prepared(spark, table):
+    merge = prepare_merge(table, bronze_of(spark, [bronze_row("d", 1)]), KEY)
+    table.append(bronze_of(spark, [bronze_row("d", 2)]))
+    with pytest.raises(FileExistsError):
+        merge.commit()
+    assert values(table.read().where("transaction_id = 'd'"), "ingestion_date") == [day(2)]
+
+
+def test_rows_count_as_clustered_only_if_each_task_meets_few_partitions(spark):
+    numbers = spark.range(6_000, numPartitions=6)
+    assert is_clustered(numbers.withColumn("day", F.floor(F.col("id") / 100)), "day")
+    assert not is_clustered(numbers.withColumn("day", F.col("id") % 60), "day")
