@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.functions.risk import with_risk_features
 from paystrata.operators.dedupe import latest_copies
-from paystrata.operators.gate import gate_verdict
+from paystrata.operators.gate import DEFAULT_THRESHOLD, gate_verdict
 from paystrata.operators.increments import GOLD_INCREMENT, SILVER_INCREMENT
 from paystrata.operators.upsert import merge_conflicts
 from paystrata.operators.validation import violations
-from paystrata.sources.datasets import read_bronze, read_dataset, read_silver
+from paystrata.schemas import VALIDATION_METRICS
+from paystrata.sources.datasets import has_dataset, read_bronze, read_dataset, read_silver
+from paystrata.sources.records import from_records
+
+logger = logging.getLogger(__name__)
 
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +35,12 @@ def silver_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_risk_features(silver).drop(*(name for name in silver.columns if name != "transaction_id"))
 
 
-def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_gate(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The quality gate's verdict on the latest logged Silver validation."""
-    return gate_verdict(read_dataset(spark, data_dir, "validation_metrics"))
+    if not has_dataset(spark, data_dir, "validation_metrics"):
+        logger.warning("No metrics table in %s: the gate passes without a check", data_dir)
+        return gate_verdict(from_records(spark, [], VALIDATION_METRICS), threshold)
+    return gate_verdict(read_dataset(spark, data_dir, "validation_metrics"), threshold)
 
 
 def watermark_increments(spark: SparkSession, data_dir: str) -> DataFrame:

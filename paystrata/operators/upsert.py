@@ -27,7 +27,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], evolve: bo
     and columns that it lacks keep their stored value. Without it the former are ignored and the latter refused.
     """
     untouched = _filtered_by_keys(target, source.select(*keys), "left_anti")
-    return untouched.unionByName(_completed(source, target, keys, evolve), allowMissingColumns=True)
+    return untouched.unionByName(_merged_rows(source, target, keys, evolve), allowMissingColumns=True)
 
 
 def prepare_merge(
@@ -40,8 +40,8 @@ def prepare_merge(
 ) -> Draft:
     """Write the files of an `upsert` into a partitioned table; committing the draft makes it visible.
 
-    The source is computed once. Of the table, only the keys are read in full. A partition is rewritten if it holds
-    a matched row, wherever the update moves that row; one that merely gains rows keeps its files.
+    Of the table, only the keys are read in full. A partition is rewritten if it holds a matched row, wherever the
+    update moves that row; one that merely gains rows keeps its files.
 
     Args:
         table: The target.
@@ -56,22 +56,17 @@ def prepare_merge(
         SchemaMismatch: The source lacks a column and `evolve` is off, or it has a column of another type.
     """
     draft, target = Draft(table), table.read()
-    lacking = _lacking_columns(source, target, evolve)
     if not table.exists():
-        draft.add(_completed(source, target, keys, evolve), clustered)
+        draft.add(_merged_rows(source, target, keys, evolve), clustered)
         return draft
 
-    if lacking or only_if_greater is not None:
-        # What is written depends on the matched rows, so the source waits in scratch space until they are found.
-        source = materialize(source, "merge-source")
+    if _lacking_columns(source, target, evolve) or only_if_greater is not None:
         matches = _find_matches(table, target, source.select(*keys))
         matched = _filtered_by_keys(table.read(matches.partitions), matches.keys, "left_semi")
-        merged = _completed(source, matched, keys, evolve)
-        if only_if_greater is not None:
-            merged = upsert(merged, _unbeaten(matched, source, keys, only_if_greater), keys, evolve=True)
-        draft.add(merged, clustered)
+        draft.add(_merged_rows(source, matched, keys, evolve, only_if_greater), clustered)
     else:
-        draft.add(_completed(source, target, keys, evolve), clustered)
+        # No stored value survives a match, so the source is written first and its keys are read from those files.
+        draft.add(_merged_rows(source, target, keys, evolve), clustered)
         matches = _find_matches(table, target, draft.added_rows().select(*keys))
 
     if matches.partitions:
@@ -131,16 +126,23 @@ def _lacking_columns(source: DataFrame, target: DataFrame, evolve: bool) -> list
     return lacking
 
 
-def _completed(source: DataFrame, target: DataFrame, keys: Sequence[str], evolve: bool) -> DataFrame:
-    """The source in the columns that the target has after the merge, with stored values in those that it lacks."""
-    added = [name for name in source.columns if name not in target.columns] if evolve else []
-    if lacking := _lacking_columns(source, target, evolve):
-        source = source.join(target.select(*keys, *lacking), list(keys), "left")
-    return source.select(*target.columns, *added)
+def _merged_rows(
+    source: DataFrame, target: DataFrame, keys: Sequence[str], evolve: bool, rank: Column | None = None
+) -> DataFrame:
+    """The row that the merge stores for each source row, in the columns that the target has afterwards."""
+    columns = target.columns + [name for name in source.columns if evolve and name not in target.columns]
+    if not _lacking_columns(source, target, evolve) and rank is None:
+        return source.select(*columns)
 
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        ranks = [] if rank is None else [rank.alias(f"{name}_rank")]
+        return rows.select(*keys, F.struct(*rows.columns).alias(name), *ranks)
 
-def _unbeaten(matched: DataFrame, source: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
-    """The matched rows that rank no lower than their source row, null in any column that the source adds."""
-    rivals = source.select(*keys, rank.alias("source_rank"))
-    kept = matched.join(rivals, list(keys)).where(rank >= F.col("source_rank")).drop("source_rank")
-    return kept.unionByName(source.limit(0), allowMissingColumns=True)
+    stored_row_stays = F.lit(False) if rank is None else F.col("old_rank") >= F.col("new_rank")
+
+    def value(name: str) -> Column:
+        stored = F.col("old")[name] if name in target.columns else F.lit(None)
+        return F.when(stored_row_stays, stored).otherwise(F.col("new")[name]) if name in source.columns else stored
+
+    pairs = packed(source, "new").join(packed(target, "old"), list(keys), "left")
+    return pairs.select(*(value(name).alias(name) for name in columns))

@@ -21,8 +21,6 @@ DEFAULT_SETTINGS = {
 
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
-    # A local disk lists a few thousand folders faster than a listing job starts.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.ui.showConsoleProgress": "false",
 }
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata import schemas
+from paystrata.sources import files
 
 # Tables with a fixed layout are read without a job that infers it. The others may gain or lose columns.
 _FIXED_LAYOUTS = {
@@ -21,12 +22,19 @@ _FIXED_LAYOUTS = {
 
 
 def dataset_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the named table."""
     return f"{data_dir}/{name}.parquet"
 
 
+def has_dataset(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the table was exported. A new installation has no bookkeeping tables yet."""
+    return files.exists(spark, dataset_path(data_dir, name))
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """All rows of the named table."""
     reader = spark.read.schema(_FIXED_LAYOUTS[name]) if name in _FIXED_LAYOUTS else spark.read
-    return reader.parquet(dataset_path(data_dir, name))
+    return reader.parquet(files.literal_path(dataset_path(data_dir, name)))
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.sources.datasets import read_dataset
+from paystrata.sources.datasets import has_dataset, read_dataset
 from paystrata.sources.landing import LandingZone
 from paystrata.sources.payment_csv import is_blank, parse_lines
 
 
 def landing_new_files(spark: SparkSession, data_dir: str, landing_folder: str = "/landing") -> DataFrame:
-    """The payment files that the next Bronze run would attempt."""
+    """The payment files that the next Bronze run would attempt; without a tracker, all of them."""
     listing = read_dataset(spark, data_dir, "landing_files").select("file_path", "file_name", "mod_time")
-    return LandingZone(landing_folder).new_files(listing, read_dataset(spark, data_dir, "file_tracker"))
+    tracker = read_dataset(spark, data_dir, "file_tracker") if has_dataset(spark, data_dir, "file_tracker") else None
+    return LandingZone(landing_folder).new_files(listing, tracker)
 
 
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from paystrata.cli import main
 from paystrata.functions.rules import STANDARD_RULES
 from paystrata.operators.gate import gate_verdict
+from paystrata.operators.queries import dq_gate
 from paystrata.plans.gate import QualityGateError, enforce_gate, run_gate
 from paystrata.plans.lake import Lake
 from paystrata.plans.runlog import record_metrics
@@ -54,6 +55,11 @@ def test_a_missing_metrics_table_passes_with_a_warning(lake, caplog):
     assert "No Silver metrics" in caplog.text
 
 
+def test_an_export_without_metrics_passes_with_a_warning(spark, tmp_path, caplog):
+    assert values(dq_gate(spark, str(tmp_path), threshold=0.0), "threshold", "verdict") == [(0.0, "PASS")]
+    assert "No metrics table" in caplog.text
+
+
 def test_enforcing_the_gate_raises(lake):
     record_metrics(lake, "run", "silver", total_records=10, failure_rate=0.1)
     with pytest.raises(QualityGateError, match="0.1000"):
