@@ -56,6 +56,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return outcome
     if options.csv:
         export_csv(outcome, options.csv)
+    elif options.parquet:
+        outcome.write.parquet(options.parquet)
     else:
         outcome.show(options.show, truncate=False)
     return 0
@@ -95,11 +97,11 @@ def _release(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> int:
-    """Merge the small files of all tables and print the folders that are no longer needed."""
+    """Merge the small files of all tables and print the paths that are no longer needed."""
     for table in _lake(spark, options).tables():
         table.compact()
-        for folder in table.stale_folders():
-            print(folder)
+        for path in table.stale_folders() + table.stale_pointers():
+            print(path)
     return 0
 
 
@@ -174,8 +176,10 @@ class _Commands:
 
     def add_with_rows(self, name: str, handler: Handler) -> ArgumentParser:
         command = self.add(name, handler)
-        command.add_argument("--csv", metavar="FOLDER", help="export all rows to this new folder")
-        command.add_argument("--show", metavar="ROWS", type=int, default=50, help="how many rows to print")
+        output = command.add_mutually_exclusive_group()
+        output.add_argument("--csv", metavar="FOLDER", help="export all rows to this new folder as CSV")
+        output.add_argument("--parquet", metavar="FOLDER", help="export all rows to this new folder as Parquet")
+        output.add_argument("--show", metavar="ROWS", type=int, default=50, help="how many rows to print")
         return command
 
 

@@ -9,70 +9,70 @@ from paystrata.sources.datasets import read_silver
 
 
 def flag_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the payment system's flag catches confirmed fraud."""
+    """Per payment type, how well the payment system's flag catches confirmed fraud, and the money that it misses."""
     return alerting.flag_confusion(read_silver(spark, data_dir))
 
 
 def risk_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A backtest of every alert threshold of the risk score."""
+    """What each alert threshold of the risk score would have caught, to weigh missed fraud against false alarms."""
     return alerting.threshold_backtest(read_silver(spark, data_dir))
 
 
 def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's twenty riskiest senders."""
+    """Each day's twenty riskiest senders with their worst payment: the fraud desk's work list."""
     return alerting.review_queue(read_silver(spark, data_dir))
 
 
 def account_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile per account."""
+    """Each account's volume, counterparties, activity and fraud in both roles: where an investigation starts."""
     return accounts.account_profiles(read_silver(spark, data_dir))
 
 
 def mule_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that pass on large incoming transfers within the same day."""
+    """Accounts that pass on large incoming transfers within the same day, as money mules do."""
     return accounts.pass_through_days(read_silver(spark, data_dir))
 
 
 def balance_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments whose balances don't move by the amount."""
+    """Payments whose balances don't move by the amount, which no row rule notices."""
     return balances.unbalanced_sides(read_silver(spark, data_dir))
 
 
 def balance_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balances that change between an account's consecutive payments."""
+    """Balances that change between an account's consecutive payments, a sign that payments are missing."""
     return balances.continuity_breaks(read_silver(spark, data_dir))
 
 
 def sender_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payment with its sender's activity over the last 24 hours."""
+    """Every payment with its sender's activity over the last 24 hours, in which a takeover shows as a burst."""
     return velocity.payment_velocity(read_silver(spark, data_dir))
 
 
 def structuring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Senders who split large sums into transfers just under the high-value limit."""
+    """Senders who split large sums into transfers just under the high-value limit, so that none stands out."""
     return velocity.split_sums(read_silver(spark, data_dir))
 
 
 def transfer_cashout_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cash-out with the incoming transfer that it most likely withdraws."""
+    """Each cash-out with the incoming transfer that it most likely withdraws, to tell whose money left."""
     return cashouts.match_cashouts(read_silver(spark, data_dir))
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments far above what their sender has paid so far."""
+    """Payments far above what their sender has paid so far, however ordinary they would be for others."""
     return habits.unusual_amounts(read_silver(spark, data_dir))
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Charges that repeat one of the last two hours."""
+    """Charges that repeat one of the last two hours, which deduplication misses because their ids differ."""
     return habits.repeated_charges(read_silver(spark, data_dir))
 
 
 def new_payee_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """High-value transfers to a receiver whom the sender has never paid before."""
+    """High-value transfers to a receiver whom the sender has never paid before, typical of a takeover or scam."""
     return habits.first_time_payees(read_silver(spark, data_dir))
 
 
 def receiver_fraud_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payment with what was known about fraud at its receiver when it was loaded."""
+    """Every payment with what was known about fraud at its receiver when it was loaded: a leak-free feature."""
     return habits.known_receiver_fraud(read_silver(spark, data_dir))

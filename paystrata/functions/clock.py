@@ -33,6 +33,7 @@ def event_date(step: str = "step") -> Column:
 
 
 def event_time(step: str = "step") -> Column:
+    """The instant at which the step's hour begins."""
     return F.timestamp_seconds(int(FIRST_HOUR.timestamp()) + (hours(step) - 1) * 3600)
 
 

@@ -13,12 +13,12 @@ from paystrata.sources.datasets import read_silver
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts grouped into rings by confirmed fraudulent transfers."""
+    """Accounts grouped into rings by confirmed fraudulent transfers, so that each ring can be handled as one case."""
     return ring_members(read_silver(spark, data_dir))
 
 
 def account_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts ranked by how strongly transferred money gathers at them."""
+    """Accounts ranked by how strongly transferred money gathers at them, directly or through others."""
     return flow_ranks(read_silver(spark, data_dir))
 
 
@@ -28,7 +28,7 @@ def account_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many transfers separate each account from a known receiver of fraud."""
+    """How many transfers separate each account from a known receiver of fraud, and from which one."""
     return distances_to_fraud(read_silver(spark, data_dir))
 
 
@@ -38,5 +38,5 @@ def stolen_funds_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Money that returns to its sender through two other accounts within three days."""
+    """Money that returns to its sender through two other accounts within three days, a sign of laundering."""
     return round_trips(read_silver(spark, data_dir))

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.clock import hours
 from paystrata.functions.risk import has_type, is_between_accounts, is_fraud
 from paystrata.graph.links import neighbours, transfers_between_accounts
 from paystrata.operators.joins import attach, attach_within

@@ -13,6 +13,7 @@ PASS, FAIL = "PASS", "FAIL"
 
 
 def checked_threshold(threshold: float) -> float:
+    """The threshold as a float; anything outside 0 to 1 is an error."""
     if not 0 <= threshold <= 1:
         raise ValueError(f"The failure threshold must lie from 0 to 1, not {threshold}")
     return float(threshold)

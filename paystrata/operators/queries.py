@@ -20,7 +20,7 @@ logger = logging.getLogger(__name__)
 
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every Bronze row once for each rule that it breaks."""
+    """Every Bronze row once for each rule that it breaks, to report faults to the payment system one by one."""
     return violations(read_bronze(spark, data_dir))
 
 

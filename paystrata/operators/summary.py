@@ -48,10 +48,14 @@ def combine_totals(totals: DataFrame) -> DataFrame:
     return totals.groupBy("ingestion_date").agg(*sums, F.max("max_risk_score").alias("max_risk_score"))
 
 
+def account_roles() -> Column:
+    """Generator: a payment's two accounts as `account_id`, told apart by `is_sender`."""
+    return F.stack(F.lit(2), F.lit(True), "sender_id", F.lit(False), "receiver_id").alias("is_sender", "account_id")
+
+
 def daily_accounts(silver: DataFrame) -> DataFrame:
     """Each account once per day and role."""
-    roles = F.stack(F.lit(2), F.lit(True), "sender_id", F.lit(False), "receiver_id")
-    return silver.select("ingestion_date", roles.alias("is_sender", "account_id")).distinct()
+    return silver.select("ingestion_date", account_roles()).distinct()
 
 
 def summary_from_parts(totals: DataFrame, accounts: DataFrame, processed_at: Column) -> DataFrame:

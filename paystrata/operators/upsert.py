@@ -30,6 +30,12 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], evolve: bo
     return untouched.unionByName(_merged_rows(source, target, keys, evolve), allowMissingColumns=True)
 
 
+class Merge(Draft):
+    """An upsert whose files are written but not yet visible. `inserted` are the source rows that matched nothing."""
+
+    inserted: DataFrame
+
+
 def prepare_merge(
     table: Table,
     source: DataFrame,
@@ -37,8 +43,8 @@ def prepare_merge(
     evolve: bool = False,
     only_if_greater: Column | None = None,
     clustered: bool = False,
-) -> Draft:
-    """Write the files of an `upsert` into a partitioned table; committing the draft makes it visible.
+) -> Merge:
+    """Write the files of an `upsert` into a partitioned table; committing the result makes them visible.
 
     Of the table, only the keys are read in full. A partition is rewritten if it holds a matched row, wherever the
     update moves that row; one that merely gains rows keeps its files.
@@ -55,26 +61,30 @@ def prepare_merge(
         AmbiguousMatch: Several source rows match one stored row.
         SchemaMismatch: The source lacks a column and `evolve` is off, or it has a column of another type.
     """
-    draft, target = Draft(table), table.read()
+    merge, target = Merge(table), table.read()
     if not table.exists():
-        draft.add(_merged_rows(source, target, keys, evolve), clustered)
-        return draft
+        merge.add(_merged_rows(source, target, keys, evolve), clustered)
+        merge.inserted = merge.added_rows()
+        return merge
 
     if _lacking_columns(source, target, evolve) or only_if_greater is not None:
         matches = _find_matches(table, target, source.select(*keys))
         matched = _filtered_by_keys(table.read(matches.partitions), matches.keys, "left_semi")
-        draft.add(_merged_rows(source, matched, keys, evolve, only_if_greater), clustered)
+        merge.add(_merged_rows(source, matched, keys, evolve, only_if_greater), clustered)
+        written = merge.added_rows()
     else:
         # No stored value survives a match, so the source is written first and its keys are read from those files.
-        draft.add(_merged_rows(source, target, keys, evolve), clustered)
-        matches = _find_matches(table, target, draft.added_rows().select(*keys))
+        merge.add(_merged_rows(source, target, keys, evolve), clustered)
+        written = merge.added_rows()
+        matches = _find_matches(table, target, written.select(*keys))
+    merge.inserted = _filtered_by_keys(written, matches.keys, "left_anti")
 
     if matches.partitions:
         # Behind a broadcast, the other rows of these partitions go from file to file without a shuffle.
         others = _filtered_by_keys(table.read(matches.partitions), matches.keys, "left_anti")
-        draft.drop(matches.partitions)
-        draft.add(others, clustered=matches.is_broadcast)
-    return draft
+        merge.drop(matches.partitions)
+        merge.add(others, clustered=matches.is_broadcast)
+    return merge
 
 
 def merge_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

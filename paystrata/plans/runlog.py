@@ -28,6 +28,7 @@ Progress = Callable[[str], None]
 
 
 def log_progress(table: str) -> None:
+    """The default progress handling."""
     logger.info("Wrote %s", table)
 
 
@@ -58,10 +59,12 @@ class StageReport:
 
 
 def new_run_id() -> str:
+    """The id that links a run's audit event to its metrics or tracker row."""
     return str(uuid.uuid4())
 
 
 def now() -> datetime:
+    """The present instant, with a time zone so that the session's zone doesn't matter."""
     return datetime.now(UTC)
 
 
@@ -71,10 +74,12 @@ def later_than(stamp: datetime | None) -> datetime:
 
 
 def read_watermark(table: Table) -> datetime | None:
+    """How far a layer has got; None before its first run."""
     return latest_stamp(table.read(), "last_processed_timestamp") if table.exists() else None
 
 
 def write_watermark(table: Table, stamp: datetime) -> None:
+    """Replace a layer's watermark. Call it only once the rows up to `stamp` are committed."""
     table.overwrite(from_records(table.spark, [{"last_processed_timestamp": stamp}], WATERMARK))
 
 
@@ -105,6 +110,8 @@ def record_load_metrics(lake: Lake, loads: DataFrame) -> None:
 
 @dataclass(frozen=True)
 class AuditEvent:
+    """How one attempt of a stage, or at one file, ended."""
+
     run_id: str
     layer: str
     status: str = SUCCESS
@@ -114,6 +121,7 @@ class AuditEvent:
 
 
 def record_audit(lake: Lake, events: Iterable[AuditEvent]) -> None:
+    """Append events to the audit table under the installation's job name."""
     records = [{"job_name": lake.settings.job_name, **asdict(event)} for event in events]
     lake.audit.append(from_records(lake.spark, records, RUN_AUDIT))
 

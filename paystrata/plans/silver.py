@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ from paystrata.plans.runlog import (
     write_watermark,
 )
 from paystrata.schemas import SUCCESS, TOUCHED_DAYS
+from paystrata.sources.feed import published
 from paystrata.sources.records import from_records
 from paystrata.sources.scratch import cached
 from paystrata.sources.table import MAX_PARTITIONS_PER_TASK, Batch
@@ -86,7 +88,11 @@ def merge_into_silver(
     batch: Batch | None = None,
     clustered: bool = False,
 ) -> datetime:
-    """Upsert accepted Bronze rows, one per id, and note the affected days for Gold; return the rows' new stamp."""
+    """Upsert accepted Bronze rows, one per id, and return their new stamp.
+
+    The affected days are noted for Gold, and payments that Silver has not seen before go to the feed, if there is
+    one. See `prepare_merge` for `only_if_greater` and `clustered`.
+    """
     processed_at = later_than(read_watermark(lake.gold_watermark))
     merge = prepare_merge(
         lake.silver,
@@ -103,5 +109,7 @@ def merge_into_silver(
             for day in merge.partitions
         ]
         lake.touched_days.append(from_records(lake.spark, days, TOUCHED_DAYS))
-    merge.commit(batch)
+    feed = lake.settings.payment_feed
+    with published(merge.inserted, feed) if feed else nullcontext():
+        merge.commit(batch)
     return processed_at

@@ -93,17 +93,17 @@ def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each payment's balances and labels."""
+    """Every version of each payment's balances and labels with its period, to tell what was known when."""
     return version_history(read_bronze(spark, data_dir))
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily profile of every payment field."""
+    """A daily profile of every payment field, which shows the nulls and odd values that the row rules let through."""
     return column_profile(read_bronze(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days it takes until a day's payments have all arrived."""
+    """How many days it takes until a day's payments have all arrived, and so when its figures can be trusted."""
     return arrival_delays(read_bronze(spark, data_dir))
 
 
@@ -113,12 +113,12 @@ def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state of each landing file's header and lines."""
+    """The state of each landing file's header and lines; a swapped column would otherwise load unnoticed."""
     return file_health(read_dataset(spark, data_dir, "landing_files"), read_dataset(spark, data_dir, "landing_lines"))
 
 
 def audit_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Throughput, failures and failure streaks per stage."""
+    """Throughput, failures and failure streaks per stage, to see which one needs attention."""
     return stage_reliability(read_dataset(spark, data_dir, "run_audit"))
 
 

@@ -34,11 +34,16 @@ def fraud_trend(spark: SparkSession) -> DataFrame:
 
 
 def high_risk_payments(spark: SparkSession, min_score: int = HIGH_RISK_SCORE) -> DataFrame:
-    """Every payment that scores at least `min_score`, riskiest and then largest first."""
+    """Every payment that scores at least `min_score`, riskiest and then largest first.
+
+    A global sort reads its input twice, first to choose ranges. After the rebalance that is the few selected rows,
+    not Silver.
+    """
     return (
         spark.table(SILVER_TABLE)
         .where(F.col("risk_score") >= min_score)
         .select("transaction_id", "sender_id", "receiver_id", "amount", "transaction_type", "risk_score")
+        .hint("rebalance")
         .orderBy(F.desc("risk_score"), F.desc("amount"))
     )
 

@@ -7,40 +7,48 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.clock import hour_of_day, year_month
 from paystrata.functions.money import total
-from paystrata.functions.risk import is_fraud, is_labelled
+from paystrata.functions.risk import indicator, is_fraud, is_labelled
+from paystrata.operators.summary import account_roles
 
 # Indexed by grouping_id() of a cube over month and type.
 _GRAINS = ("month_type", "month", "type", "all")
+_ROLLUP_MEASURES = (
+    "total_transactions",
+    "unique_senders",
+    "unique_receivers",
+    "total_amount",
+    "fraud_rows",
+    "fraud_amount",
+)
 
 
 def month_type_rollup(payments: DataFrame) -> DataFrame:
     """Volume and fraud by month and type, by either alone and overall, with exact distinct accounts in each.
 
-    Payments are reduced to one row per month, type and account first, so the cube multiplies only those.
+    Totals are rolled up from one row per month and type. Distinct accounts can't be, so they come from a narrow
+    relation of one row per month, type and account, and only that is multiplied by the four grains.
     """
-    keys = ["year_month", "transaction_type"]
-    amount, sent = F.col("amount"), F.col("is_sender")
-    roles = F.stack(F.lit(2), F.lit(True), "sender_id", F.lit(False), "receiver_id").alias("is_sender", "account_id")
-    measures = ["total_transactions", "total_amount", "fraud_rows", "fraud_amount"]
-    sums = [F.sum(name).alias(name) for name in measures]
-    per_account = (
-        payments.select(year_month().alias("year_month"), "transaction_type", "amount", "isfraud", roles)
-        .groupBy(*keys, "is_sender", "account_id")
-        .agg(
-            F.count_if(sent).alias("total_transactions"),
-            total(F.when(sent, amount)).alias("total_amount"),
-            F.count_if(sent & is_fraud()).alias("fraud_rows"),
-            total(F.when(sent & is_fraud(), amount)).alias("fraud_amount"),
-        )
+    keys, account = ["year_month", "transaction_type"], ["is_sender", "account_id"]
+    dated = payments.withColumn("year_month", year_month())
+    grain = F.lit(list(_GRAINS))[F.grouping("year_month") * 2 + F.grouping("transaction_type")].alias("grain")
+
+    cells = dated.groupBy(*keys).agg(
+        F.count("*").alias("total_transactions"),
+        total(F.col("amount")).alias("total_amount"),
+        F.count_if(is_fraud()).alias("fraud_rows"),
+        total(F.when(is_fraud(), F.col("amount"))).alias("fraud_amount"),
+    )
+    totals = cells.cube(*keys).agg(grain, *(F.sum(name).alias(name) for name in cells.columns if name not in keys))
+
+    sets = [[*kept, *account] for kept in (keys, ["year_month"], ["transaction_type"], [])]
+    accounts = dated.select(*keys, account_roles()).distinct().groupingSets(sets, *keys, *account).agg(grain)
+    uniques = accounts.withColumns(
+        {"unique_senders": indicator(F.col("is_sender")), "unique_receivers": indicator(~F.col("is_sender"))}
     )
-    account = ["is_sender", "account_id"]
-    sets = [[*grain, *account] for grain in (keys, keys[:1], keys[1:], [])]
-    grain = F.lit(list(_GRAINS))[F.grouping(keys[0]) * 2 + F.grouping(keys[1])]
     return (
-        per_account.groupingSets(sets, *keys, *account)
-        .agg(grain.alias("grain"), *sums)
+        totals.unionByName(uniques, allowMissingColumns=True)
         .groupBy("grain", *keys)
-        .agg(sums[0], F.count_if(sent).alias("unique_senders"), F.count_if(~sent).alias("unique_receivers"), *sums[1:])
+        .agg(*(F.sum(name).alias(name) for name in _ROLLUP_MEASURES))
         .withColumn("fraud_rate", F.col("fraud_rows") / F.col("total_transactions"))
     )
 

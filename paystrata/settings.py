@@ -32,6 +32,8 @@ class Settings:
         paths: Other locations for single tables, by their attribute name in `Lake`.
         bronze_archive: Parquet rows in Bronze layout from before this installation. They count as part of Bronze
             and are read where they lie.
+        payment_feed: Folder to which Silver also writes each payment when it first accepts it. The monitors over
+            accepted payments follow it.
         job_name: Name under which runs appear in the audit.
         failure_threshold: Highest share of invalid rows that the quality gate lets through.
         rules: The row rules.
@@ -45,6 +47,7 @@ class Settings:
     landing: LandingZone | None = None
     paths: Mapping[str, str] = field(default_factory=dict)
     bronze_archive: str | None = None
+    payment_feed: str | None = None
     job_name: str = "wallet_daily"
     failure_threshold: float = DEFAULT_THRESHOLD
     rules: Rules = STANDARD_RULES

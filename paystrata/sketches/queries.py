@@ -11,7 +11,7 @@ from paystrata.sources.scratch import new_folder
 
 
 def approx_daily_uniques(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct senders, receivers and pairs per day."""
+    """Estimated distinct senders, receivers and pairs per day, without a shuffle of the accounts."""
     return daily_uniques(read_silver(spark, data_dir))
 
 
@@ -28,5 +28,5 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The receivers that take a large share of arriving payments."""
+    """The receivers that take a large share of arriving payments, found in one pass with bounded memory."""
     return heavy_receivers(read_bronze(spark, data_dir))

@@ -23,4 +23,5 @@ def export_csv(rows: DataFrame, folder: str) -> None:
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read what `export_csv` wrote. A field that doesn't fit the schema is an error."""
     return spark.read.schema(schema).options(**_FORMAT, multiLine=True, mode="FAILFAST").csv(literal_path(folder))

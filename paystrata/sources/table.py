@@ -135,6 +135,11 @@ class Table:
         stored = {folder for write in writes for _, folder in _folders_of(self, write)}
         return [f"{self.path}/{folder}" for folder in sorted(stored - live)]
 
+    def stale_pointers(self) -> list[str]:
+        """All pointer files but the latest. They may be expired likewise, which keeps finding the latest quick."""
+        names = sorted(files.matching_names(self.spark, f"{self.path}/_pointers", "*.json"))
+        return [f"{self.path}/_pointers/{name}" for name in names[:-1]]
+
 
 class Draft:
     """Changes to a table that nobody sees until `commit` makes all of them visible at once."""

@@ -14,6 +14,7 @@ _PACKAGE = Path(__file__).parent
 
 
 def statement_files(*more_roots: Path) -> dict[str, Path]:
+    """The file of every statement, by name."""
     return {path.stem: path for root in (_PACKAGE, *more_roots) for path in sorted(root.glob("*/sql/*.sql"))}
 
 

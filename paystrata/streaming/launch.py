@@ -66,13 +66,18 @@ def open_job(lake: Lake, name: str) -> StreamJob:
 
 
 def start_stream(lake: Lake, name: str, source: str | None = None, interval: str | None = None) -> StreamingQuery:
-    """Start a job on the Parquet files that arrive in `source`. Jobs over Bronze rows default to the landing folder."""
-    landing, batch_bytes = lake.settings.landing, lake.settings.max_bytes_per_batch
-    if source is None and (landing is None or name in ("gold", *SILVER_MONITORS)):
-        raise ValueError(f"The {name} stream needs a source folder")
+    """Start a job on the Parquet files that arrive in `source`.
+
+    By default, jobs over accepted payments follow the payment feed and the others the landing folder.
+    """
+    batch_bytes = lake.settings.max_bytes_per_batch
+    if source is None and name in ("gold", *SILVER_MONITORS):
+        source = lake.settings.payment_feed
+        if source is None:
+            raise ValueError(f"The {name} stream needs a source folder, or a payment feed in the settings")
     job = open_job(lake, name)
     if source is None:
-        return job.start(landing.stream(lake.spark, batch_bytes), interval)
+        return job.start(lake.landing.stream(lake.spark, batch_bytes), interval)
     return job.start(parquet_stream(lake.spark, source, job.input_layout, batch_bytes), interval)
 
 

@@ -5,14 +5,19 @@ from __future__ import annotations
 import io
 import re
 from contextlib import redirect_stdout
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from paystrata.operators.joins import attach
+from paystrata.operators.validation import survivors
 from paystrata.registry import named_queries
 from paystrata.session import scoped_settings
-from paystrata.sources.scratch import materialize
+from paystrata.sources.datasets import read_bronze
+from paystrata.sources.scratch import materialize, shared_folder
+from paystrata.streaming.job import StreamJob
+from paystrata.streaming.replay import replay
 
 QUERIES = named_queries()
 
@@ -83,3 +88,32 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path)
         with scoped_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             stored = materialize(spark.range(3), "numbers")
     assert stored.count() == 3 and all(str(tmp_path) in file for file in stored.inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_high_risk_payments_are_selected_before_the_sort_samples_them(spark, sample_dir):
+    assert "REBALANCE" in plan_of(QUERIES["high_risk_transactions"](spark, sample_dir))
+
+
+def test_tainted_ids_and_duplicates_share_one_shuffle(spark, sample_dir):
+    plan = plan_of(survivors(read_bronze(spark, sample_dir)))
+    assert plan.count("hashpartitioning") == 1 and "partial_max" in plan
+
+
+def test_micro_batches_are_planned_adaptively_so_that_their_hot_keys_are_split(spark, sample_dir, tmp_path):
+    plans = []
+
+    class Probe(StreamJob):
+        def commit(self, rows, batch):
+            plans.append(plan_of(rows.groupBy("namedest").count()))
+
+        def result(self):
+            return spark.range(0)
+
+    replay(Probe(spark, str(tmp_path)), read_bronze(spark, sample_dir), instalments=1)
+    assert len(plans) == 1 and "AdaptiveSparkPlan" in plans[0]

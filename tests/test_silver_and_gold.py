@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from paystrata.operators.dedupe import LATEST_FILE_DATE
+from paystrata.operators.upsert import Merge
 from paystrata.operators.validation import survivors
 from paystrata.plans import silver as silver_stage
 from paystrata.plans.gate import run_gate
@@ -15,6 +17,7 @@ from paystrata.quality.reconciliation import stale_days
 from paystrata.schemas import GOLD, SILVER
 from paystrata.settings import GoldScope
 from paystrata.sources.table import SchemaMismatch
+from paystrata.streaming.launch import open_job, start_stream
 from tests.builders import bronze_of, bronze_row, day, load_time, values
 
 
@@ -22,6 +25,10 @@ def load(lake, *rows):
     lake.bronze.append(bronze_of(lake.spark, rows))
 
 
+def fail(*arguments):
+    raise OSError("made-up storage failure")
+
+
 def test_an_invalid_row_takes_its_valid_twins_with_it(spark):
     rows = [bronze_row("a", 1, oldbalanceorg=-1.0), bronze_row("a", 2), bronze_row("b")]
     assert values(survivors(bronze_of(spark, rows)), "transaction_id") == ["b"]
@@ -127,12 +134,27 @@ def test_released_rows_reach_silver_and_stay_out_of_quarantine(lake):
 
 def test_a_poor_batch_cannot_slip_past_the_gate_when_its_metrics_fail_to_be_written(lake, monkeypatch):
     load(lake, bronze_row("bad", 1, amount=0.0), bronze_row("good", 2))
-
-    def fail(*arguments):
-        raise OSError("made-up storage failure")
-
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(silver_stage, "record_validation", fail)
         run_silver(lake)
     run_silver(lake)
     assert run_gate(lake).failure_rate == 0.5
+
+
+def test_the_feed_gets_each_payment_once_also_when_a_merge_fails_to_commit(spark, open_lake, tmp_path, monkeypatch):
+    feed = tmp_path / "feed [1]"
+    lake = open_lake(payment_feed=str(feed))
+    load(lake, bronze_row("a", 1, step=1))
+    run_silver(lake)
+    load(lake, bronze_row("a", 2, step=1, isfraud=1), bronze_row("b", 2, step=2))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Merge, "commit", fail)
+        run_silver(lake)
+    start_stream(lake, "sessions").awaitTermination()
+    load(lake, bronze_row("c", 3, step=3))
+    run_silver(lake)
+    run_silver(lake)
+
+    assert sorted(pd.read_parquet(feed).transaction_id) == ["a", "b", "c"]
+    start_stream(lake, "sessions").awaitTermination()
+    assert values(open_job(lake, "sessions").result(), "first_step", "last_step", "txn_count") == [(1, 3, 3)]
