@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.analyses import ANALYSES, Period, analyse, store_analysis
@@ -24,7 +24,7 @@ from paystrata.reports import analyst, dashboard
 from paystrata.reports.catalog import register_lake, run_sql
 from paystrata.schemas import SUCCESS
 from paystrata.session import build_session
-from paystrata.settings import load_settings
+from paystrata.settings import Settings, load_settings
 from paystrata.sources.export import export_csv
 from paystrata.streaming.launch import MONITORS, STREAMS, backtest, open_job, start_stream
 
@@ -43,130 +43,135 @@ PANELS = {
     "charts": dashboard.chart_series,
 }
 
-Handler = Callable[[SparkSession, Namespace], DataFrame | int]
+# Carries out a command and returns rows to show, or else the exit status.
+Handler = Callable[[Lake, Namespace], DataFrame | int]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status. Commands that yield rows print or export them."""
-    options = _parser().parse_args(arguments)
+    """Run one command and return the exit status: 1 after a failed gate, 2 for bad arguments or settings."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("paystrata").setLevel(options.log_level)
-    outcome = options.handler(build_session(options.master), options)
-    if not isinstance(outcome, DataFrame):
-        return outcome
+
+    if options.command == "query":
+        return _deliver(named_queries()[options.name](build_session(options.master), options.data_dir), options)
+    try:
+        settings = _settings(options)
+    except (OSError, TypeError, ValueError) as error:
+        parser.error(f"unusable settings: {error}")
+    outcome = options.handler(Lake(build_session(options.master, settings.spark), settings), options)
+    return _deliver(outcome, options) if isinstance(outcome, DataFrame) else outcome
+
+
+def _settings(options: Namespace) -> Settings:
+    settings = load_settings(options.settings)
+    threshold = getattr(options, "threshold", None)
+    return settings if threshold is None else replace(settings, failure_threshold=threshold)
+
+
+def _deliver(rows: DataFrame, options: Namespace) -> int:
     if options.csv:
-        export_csv(outcome, options.csv)
+        export_csv(rows, options.csv)
     elif options.parquet:
-        outcome.write.parquet(options.parquet)
+        rows.write.parquet(options.parquet)
     else:
-        outcome.show(options.show, truncate=False)
+        rows.show(options.show, truncate=False)
     return 0
 
 
-def _lake(spark: SparkSession, options: Namespace) -> Lake:
-    settings = load_settings(options.settings)
-    if getattr(options, "threshold", None) is not None:
-        settings = replace(settings, failure_threshold=options.threshold)
-    return Lake(spark, settings)
-
-
-def _run(spark: SparkSession, options: Namespace) -> int:
+def _run(lake: Lake, options: Namespace) -> int:
     """Run the stages in order; exit with status 1 if the quality gate fails."""
-    reports = run_chain(_lake(spark, options), options.first, options.last)
-    report_rows(spark, reports).show()
+    reports = run_chain(lake, options.first, options.last)
+    report_rows(lake.spark, reports).show()
     return 0 if all(report.status == SUCCESS for report in reports) else 1
 
 
-def _adopt(spark: SparkSession, options: Namespace) -> int:
+def _adopt(lake: Lake, options: Namespace) -> int:
     """Take over Silver, its watermark and the tracker from a data folder."""
-    lake = _lake(spark, options)
     for adopt in (adoption.adopt_silver, adoption.adopt_silver_watermark, adoption.adopt_tracker):
         adopt(lake, options.data_dir)
     return 0
 
 
-def _correct(spark: SparkSession, options: Namespace) -> int:
+def _correct(lake: Lake, options: Namespace) -> int:
     """Merge Parquet corrections in Bronze layout into Silver."""
-    merge_corrections(_lake(spark, options), spark.read.parquet(options.path))
+    merge_corrections(lake, lake.spark.read.parquet(options.path))
     return 0
 
 
-def _release(spark: SparkSession, options: Namespace) -> DataFrame:
+def _release(lake: Lake, options: Namespace) -> DataFrame:
     """Return quarantined rows to Bronze if repairing their type makes them valid."""
-    return release_repaired(_lake(spark, options)).groupBy("released", "remaining_reason").count()
+    return release_repaired(lake).groupBy("released", "remaining_reason").count()
 
 
-def _compact(spark: SparkSession, options: Namespace) -> int:
-    """Merge the small files of all tables and print the paths that are no longer needed."""
-    for table in _lake(spark, options).tables():
+def _compact(lake: Lake, options: Namespace) -> int:
+    """Merge the small files of the lake's tables, or of one stream's, and print the paths no longer needed."""
+    tables = open_job(lake, options.stream).tables if options.stream else lake.tables()
+    for table in tables:
         table.compact()
         for path in table.stale_folders() + table.stale_pointers():
             print(path)
     return 0
 
 
-def _stream(spark: SparkSession, options: Namespace) -> int:
+def _stream(lake: Lake, options: Namespace) -> int:
     """Run a streaming job: once over what has arrived, or at an interval until it is stopped."""
-    start_stream(_lake(spark, options), options.name, options.source, options.interval).awaitTermination()
+    start_stream(lake, options.name, options.source, options.interval).awaitTermination()
     return 0
 
 
-def _monitor(spark: SparkSession, options: Namespace) -> DataFrame:
+def _monitor(lake: Lake, options: Namespace) -> DataFrame:
     """Show what a streaming monitor has stored so far."""
-    return open_job(_lake(spark, options), options.name).result()
+    return open_job(lake, options.name).result()
 
 
-def _backtest(spark: SparkSession, options: Namespace) -> DataFrame:
+def _backtest(lake: Lake, options: Namespace) -> DataFrame:
     """Replay the stored history through a streaming monitor, apart from the live one."""
-    return backtest(_lake(spark, options), options.name, options.instalments)
-
+    return backtest(lake, options.name, options.instalments)
 
-def _analyse(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run a quality check, fraud detector or estimate on the installation's tables."""
-    period = Period(_lake(spark, options), options.first_day, options.last_day)
-    return store_analysis(period, options.name) if options.store else analyse(period, options.name)
 
-
-def _files(spark: SparkSession, options: Namespace) -> DataFrame:
+def _files(lake: Lake, options: Namespace) -> DataFrame:
     """Show the outcome of each landing file's last load."""
-    return file_outcomes(_lake(spark, options)).orderBy(F.desc("modification_time"))
+    return file_outcomes(lake).orderBy(F.desc("modification_time"))
 
 
-def _history(spark: SparkSession, options: Namespace) -> DataFrame:
+def _history(lake: Lake, options: Namespace) -> DataFrame:
     """Show the audit events with their metrics, newest first."""
-    return run_history(_lake(spark, options)).orderBy(F.desc("audit_timestamp"))
+    return run_history(lake).orderBy(F.desc("audit_timestamp"))
 
 
-def _report(spark: SparkSession, options: Namespace) -> DataFrame:
+def _report(lake: Lake, options: Namespace) -> DataFrame:
     """Show a standing report."""
-    register_lake(_lake(spark, options))
-    return REPORTS[options.name](spark)
+    register_lake(lake)
+    return REPORTS[options.name](lake.spark)
 
 
-def _dashboard(spark: SparkSession, options: Namespace) -> DataFrame:
+def _dashboard(lake: Lake, options: Namespace) -> DataFrame:
     """Show the data of a dashboard panel."""
-    register_lake(_lake(spark, options))
-    return PANELS[options.name](spark, options.days)
+    register_lake(lake)
+    return PANELS[options.name](lake.spark, options.days)
 
 
-def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
+def _sql(lake: Lake, options: Namespace) -> DataFrame:
     """Run SQL over bronze_transactions, silver_transactions and gold_fraud_daily_summary."""
-    register_lake(_lake(spark, options))
-    return run_sql(spark, options.text)
+    register_lake(lake)
+    return run_sql(lake.spark, options.text)
 
 
-def _query(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run a named query over a data folder; this needs no settings file."""
-    return named_queries()[options.name](spark, options.data_dir)
+def _analyse(lake: Lake, options: Namespace) -> DataFrame:
+    """Run a quality check, fraud detector or estimate on the installation's tables."""
+    period = Period(lake, options.first_day, options.last_day)
+    return store_analysis(period, options.name) if options.store else analyse(period, options.name)
 
 
 class _Commands:
-    """Adds subcommands that are described by the docstrings of their handlers."""
+    """Adds subcommands, by default described by the docstrings of their handlers."""
 
     def __init__(self, parser: ArgumentParser) -> None:
-        self._subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+        self._subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add(self, name: str, handler: Handler, summary: str | None = None) -> ArgumentParser:
+    def add(self, name: str, handler: Handler | None, summary: str | None = None) -> ArgumentParser:
         summary = summary or handler.__doc__
         command = self._subparsers.add_parser(
             name, help=summary, description=summary, formatter_class=RawDescriptionHelpFormatter
@@ -174,8 +179,8 @@ class _Commands:
         command.set_defaults(handler=handler)
         return command
 
-    def add_with_rows(self, name: str, handler: Handler) -> ArgumentParser:
-        command = self.add(name, handler)
+    def add_with_rows(self, name: str, handler: Handler | None, summary: str | None = None) -> ArgumentParser:
+        command = self.add(name, handler, summary)
         output = command.add_mutually_exclusive_group()
         output.add_argument("--csv", metavar="FOLDER", help="export all rows to this new folder as CSV")
         output.add_argument("--parquet", metavar="FOLDER", help="export all rows to this new folder as Parquet")
@@ -208,13 +213,13 @@ def _add_stage_commands(commands: _Commands) -> None:
     commands.add("adopt", _adopt).add_argument("data_dir")
     commands.add("correct", _correct).add_argument("path")
     commands.add_with_rows("release", _release)
-    commands.add("compact", _compact)
+    commands.add("compact", _compact).add_argument("--stream", choices=STREAMS, help="a stream that is not running")
 
 
 def _add_stream_commands(commands: _Commands) -> None:
     stream = commands.add("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--source", metavar="FOLDER", help="where Parquet files arrive; by default the landing folder")
+    stream.add_argument("--source", metavar="FOLDER", help="where Parquet files arrive, if not the usual input")
     stream.add_argument("--interval", help="such as '1 minute'")
     commands.add_with_rows("monitor", _monitor).add_argument("name", choices=MONITORS)
     trial = commands.add_with_rows("backtest", _backtest)
@@ -238,7 +243,7 @@ def _add_question_commands(commands: _Commands) -> None:
     analysis.add_argument("--last-day", type=date.fromisoformat, metavar="YYYY-MM-DD", help="by default the latest")
     analysis.add_argument("--store", action="store_true", help="keep the result as the table <root>/analyses/<name>")
 
-    query = commands.add_with_rows("query", _query)
+    query = commands.add_with_rows("query", None, "Run a named query over a data folder; this needs no settings file.")
     query.epilog = describe(named_queries())
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of those listed below")
     query.add_argument("data_dir")

@@ -1,8 +1,8 @@
 """A fraud probability from a payment's own fields. The fixed risk score can't serve for that: it contains the label.
 
-The fields are reduced to a few coarse traits, so that any number of payments folds into a bounded table of trait
-combinations and their counts. Training is one aggregation over the payments; the logistic regression then iterates
-over that small table and finds the same optimum as it would over the rows.
+The fields are reduced to a few coarse traits, so that any number of payments folds into a table of at most 22,000
+trait combinations and their counts. Training is one aggregation over the payments; the logistic regression then
+iterates over that small table and finds the same optimum as it would over the rows.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.risk import is_fraud, is_labelled
+from paystrata.sources.scratch import materialize
 
 # SQL, so that the saved model carries its own preparation. No trait is ever null, and each has few values.
 _TRAITS = {
@@ -43,8 +44,10 @@ def train_fraud_model(payments: DataFrame, regularization: float = 1e-3) -> Pipe
     prior = payments.sparkSession.range(2).select(F.col("id").cast("int").alias("isfraud"), F.lit(0.5).alias("count"))
     # In a fixed order the sums of the fit, and so the probabilities, don't depend on how the payments are stored.
     cells = counts.unionByName(prior, allowMissingColumns=True).repartition(1).sortWithinPartitions(*_TRAITS, "isfraud")
+    # MLlib evaluates its input several times; written out, the cells spare it further passes over the payments.
+    examples = PipelineModel(encode).transform(materialize(cells, "trait-counts"))
     regression = LogisticRegression(labelCol="isfraud", weightCol="count", regParam=regularization, tol=1e-4)
-    return PipelineModel([describe, *encode, regression.fit(PipelineModel(encode).transform(cells))])
+    return PipelineModel([describe, *encode, regression.fit(examples)])
 
 
 def with_fraud_probability(payments: DataFrame, model: PipelineModel) -> DataFrame:

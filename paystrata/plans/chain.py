@@ -32,6 +32,8 @@ def run_chain(lake: Lake, first: str = "bronze", last: str = "gold") -> list[Sta
     After a failed gate the remaining stages are reported as SKIPPED. An error in a stage is audited and raised.
     """
     names = list(STAGES)
+    if names.index(first) > names.index(last):
+        raise ValueError(f"The {first} stage comes after {last}")
     reports: list[StageReport] = []
     for name in names[names.index(first) : names.index(last) + 1]:
         proceed = all(report.status == SUCCESS for report in reports)

@@ -41,6 +41,7 @@ class Settings:
         evolve_silver: Whether a merge may add columns to Silver, or lack some that it has.
         gold_scope: See `GoldScope`.
         max_bytes_per_batch: How much of a backlog a stream reads in one micro-batch; by default all of it.
+        spark: Spark properties for the session that the command line starts.
     """
 
     root: str
@@ -55,6 +56,7 @@ class Settings:
     evolve_silver: bool = True
     gold_scope: GoldScope = GoldScope.TOUCHED_DAYS
     max_bytes_per_batch: int | None = None
+    spark: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         checked_threshold(self.failure_threshold)

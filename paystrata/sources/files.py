@@ -34,6 +34,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+
+
 def list_entries(spark: SparkSession, folder: str) -> list[Entry]:
     """What lies directly in a folder."""
     system, location = _resolve(spark, folder)

@@ -33,6 +33,8 @@ MAX_PARTITIONS_PER_TASK = 4
 
 # Spark's default, INT96, has no usable statistics; with these, a watermark filter skips the files of earlier loads.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# Opening a file takes time however small it is, so even a small write over many days is worth several tasks.
+_PARTITIONED_WRITE_SETTINGS = {**_WRITE_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 # A few months of day folders are listed directly; beyond that Spark lists them in a job.
 _READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -169,7 +171,8 @@ class Draft:
         elif table.partition_by and not clustered:
             rows = rows.hint("rebalance", table.partition_by)
         write = f"write=w{uuid.uuid4().hex}"
-        with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
+        settings = _PARTITIONED_WRITE_SETTINGS if table.partition_by else _WRITE_SETTINGS
+        with scoped_settings(rows.sparkSession, settings):
             rows.write.parquet(f"{table.path}/{write}", partitionBy=table.partition_by)
         self._added += _folders_of(table, write)
 
@@ -201,10 +204,15 @@ def partition_values(rows: DataFrame, column: str) -> list[str | None]:
 
 
 def is_clustered(rows: DataFrame, column: str) -> bool:
-    """Whether the tasks of a file scan meet few values of a column each. Only that column is read to find out."""
+    """Whether a file scan can be written as it is: its tasks fill the cluster and meet few values of a column each.
+
+    Only that column is read to find out.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     meetings = rows.select(F.spark_partition_id().alias("task"), column).distinct()
-    files_needed, tasks, values = meetings.agg(F.count("*"), F.max("task") + 1, F.approx_count_distinct(column)).first()
-    return files_needed <= values + MAX_PARTITIONS_PER_TASK * (tasks or 0)
+    sizes = [F.count("*"), F.approx_count_distinct("task"), F.approx_count_distinct(column)]
+    files_needed, tasks, values = meetings.agg(*sizes).first()
+    return tasks >= cores / 2 and files_needed <= values + MAX_PARTITIONS_PER_TASK * tasks
 
 
 def _scan(table: Table, folders: list[str], schema: StructType) -> DataFrame:

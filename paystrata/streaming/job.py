@@ -34,6 +34,7 @@ class StreamJob(ABC):
     Attributes:
         input_layout: The columns that the job needs of its stream.
         output_mode: Which rows of `transform` make up a micro-batch.
+        tables: The tables in `folder`.
     """
 
     input_layout: ClassVar[StructType] = BRONZE
@@ -42,6 +43,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.tables: list[Table] = []
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -73,7 +75,8 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
     def _table(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema, partition_by)
+        self.tables.append(Table(self.spark, f"{self.folder}/{name}", schema, partition_by))
+        return self.tables[-1]
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint: batch numbers of a fresh checkpoint aren't mistaken for replays.

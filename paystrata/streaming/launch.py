@@ -75,6 +75,7 @@ def start_stream(lake: Lake, name: str, source: str | None = None, interval: str
         source = lake.settings.payment_feed
         if source is None:
             raise ValueError(f"The {name} stream needs a source folder, or a payment feed in the settings")
+        files.make_folder(lake.spark, source)
     job = open_job(lake, name)
     if source is None:
         return job.start(lake.landing.stream(lake.spark, batch_bytes), interval)

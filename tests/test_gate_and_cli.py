@@ -16,6 +16,7 @@ from paystrata.plans.runlog import record_metrics
 from paystrata.schemas import VALIDATION_METRICS
 from paystrata.settings import GoldScope, Settings, load_settings
 from paystrata.sources.records import from_records
+from paystrata.streaming.launch import open_job
 from tests.builders import csv_line, drop_file, load_time, values
 
 
@@ -144,3 +145,22 @@ def test_monitors_and_analyses_answer_from_the_installation(cli, landing, capsys
         capsys.readouterr()
         assert cli(*command) == 0
         assert "612345" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("arguments", [["--settings", "missing.toml", "gold"], ["gate", "--threshold", "7"]])
+def test_unusable_settings_end_with_another_status_than_a_failed_gate(cli, capsys, arguments):
+    with pytest.raises(SystemExit) as stopped:
+        cli(*arguments)
+    assert stopped.value.code == 2 and "unusable settings" in capsys.readouterr().err
+
+
+def test_a_stream_continues_after_its_tables_were_compacted(cli, lake, landing, capsys):
+    for number in (1, 2):
+        drop_file(landing, number, [csv_line(step=number)])
+    cli("stream", "validate")
+    capsys.readouterr()
+    cli("compact", "--stream", "validate")
+    assert len(capsys.readouterr().out.splitlines()) == 4
+    drop_file(landing, 3, [csv_line(step=3)])
+    cli("stream", "validate")
+    assert values(open_job(lake, "validate").result(), "row_count") == [1, 1, 1]

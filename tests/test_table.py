@@ -169,6 +169,7 @@ def test_a_merge_fails_if_the_table_changed_while_it_was_prepared(spark, table):
 
 
 def test_rows_count_as_clustered_only_if_each_task_meets_few_partitions(spark):
-    numbers = spark.range(6_000, numPartitions=6)
+    cores = max(spark.sparkContext.defaultParallelism, 4)
+    numbers = spark.range(cores * 1_000, numPartitions=cores)
     assert is_clustered(numbers.withColumn("day", F.floor(F.col("id") / 100)), "day")
     assert not is_clustered(numbers.withColumn("day", F.col("id") % 60), "day")
