@@ -92,7 +92,9 @@ _OF_A_PERIOD: dict[str, Callable[[Period], DataFrame]] = {
         period.bronze, period.rules, period.lake.settings.failure_threshold
     ),
     "collateral_drops": lambda period: reconciliation.collateral_rows(period.bronze, period.rules),
-    "layer_reconciliation": lambda period: reconciliation.row_fates(period.bronze, period.rules),
+    "layer_reconciliation": lambda period: reconciliation.row_fates(
+        period.bronze, period.rules, period.lake.settings.precedence
+    ),
     "transaction_id_audit": lambda period: reconciliation.doubtful_ids(period.bronze),
     "resent_loads": lambda period: reconciliation.load_overlaps(period.bronze),
     "gold_stale_days": lambda period: reconciliation.stale_days(period.gold, period.silver),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paystrata.fraud.balances import ledger_entries
 from paystrata.functions.clock import day_number, event_date
-from paystrata.functions.money import cents, total
+from paystrata.functions.money import cents, total, total_cents
 from paystrata.functions.risk import HIGH_VALUE_LIMIT, has_type, is_between_accounts, is_fraud
 
 
@@ -46,14 +46,14 @@ def pass_through_days(
     moves = payments.where(has_type("TRANSFER", "CASH_OUT") & (F.col("amount") > 0) & is_between_accounts())
     sent = F.col("side") == "sender"
     flows = (
-        ledger_entries(moves)
+        ledger_entries(moves.withColumn("cents", cents(F.col("amount"))))
         .where(sent | has_type("TRANSFER"))
         .groupBy("account_id", event_date().alias("event_date"), "side", "counterparty_id")
-        .agg(F.sum(cents(F.col("amount"))).alias("cents"))
+        .agg(total_cents(F.col("cents")).alias("cents"))
     )
     days = flows.groupBy("account_id", "event_date").agg(
-        F.sum(F.when(~sent, F.col("cents"))).alias("inflow_cents"),
-        F.sum(F.when(sent, F.col("cents"))).alias("outflow_cents"),
+        total_cents(F.when(~sent, F.col("cents"))).alias("inflow_cents"),
+        total_cents(F.when(sent, F.col("cents"))).alias("outflow_cents"),
         F.count_if(~sent).alias("payers"),
         F.count_if(sent).alias("payees"),
     )

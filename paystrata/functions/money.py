@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 _EXACT_TYPE = "decimal(26,10)"
 _EXACT_LIMIT = 1e16
 _WHOLE_CENT_LIMIT = 1e13
+_LARGEST_LONG = 2**63 - 1
 
 
 def as_decimal(amount: Column) -> Column:
@@ -27,6 +28,11 @@ def cents(amount: Column) -> Column:
     return F.when(is_whole, nearest.cast("long")).otherwise(F.round(as_decimal(amount) * 100).cast("long"))
 
 
+def total_cents(positive_cents: Column) -> Column:
+    """Aggregate: the sum of whole cents. Absurd amounts that overflow 64 bits give the largest value, not an error."""
+    return F.coalesce(F.try_sum(positive_cents), F.when(F.count(positive_cents) > 0, _LARGEST_LONG))
+
+
 def total(amount: Column) -> Column:
     """Aggregate: the unrounded sum of the non-null amounts, 0 if there are none."""
     return F.coalesce(F.sum(amount), F.lit(0.0))

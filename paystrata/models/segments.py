@@ -58,7 +58,8 @@ class Segmentation(NamedTuple):
         if not any(deviations):
             return unsegmented
         points = senders.select(array_to_vector(F.array(*unsegmented._point())).alias("features"))
-        model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points)
+        # The default block solver fails if it finds fewer centres than it was asked for.
+        model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, solver="row").fit(points)
         return cls(means, deviations, sorted(centre.tolist() for centre in model.clusterCenters()))
 
     @classmethod

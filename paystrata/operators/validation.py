@@ -51,14 +51,19 @@ def validation_counts(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> list[
     ]
 
 
-def survivors(bronze: DataFrame, rules: Rules = STANDARD_RULES, precedence: Sequence[str] = LATEST_LOAD) -> DataFrame:
-    """One row for each transaction id that occurs on no invalid row.
+def deciding_rows(
+    bronze: DataFrame, rules: Rules = STANDARD_RULES, precedence: Sequence[str] = LATEST_LOAD
+) -> DataFrame:
+    """The row that decides each transaction id's fate, with `is_invalid`: an invalid one if any, else the latest.
 
-    Invalid rows outrank all others, so an id's best row is valid only if all its rows are. Dropping tainted ids and
-    removing duplicates thus share one shuffle and need no join.
+    Letting invalid rows outrank all others makes dropping tainted ids and removing duplicates share one shuffle.
     """
-    judged = bronze.withColumn("is_invalid", is_invalid(rules))
-    return latest_per_id(judged, ("is_invalid", *precedence)).where(~F.col("is_invalid")).drop("is_invalid")
+    return latest_per_id(bronze.withColumn("is_invalid", is_invalid(rules)), ("is_invalid", *precedence))
+
+
+def survivors(bronze: DataFrame, rules: Rules = STANDARD_RULES, precedence: Sequence[str] = LATEST_LOAD) -> DataFrame:
+    """The latest row of each transaction id that occurs on no invalid row."""
+    return deciding_rows(bronze, rules, precedence).where(~F.col("is_invalid")).drop("is_invalid")
 
 
 def as_silver(bronze: DataFrame, processed_at: Column) -> DataFrame:

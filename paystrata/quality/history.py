@@ -34,22 +34,27 @@ def restated_days(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     Value is compared in whole cents, so a payment that is merely sent again restates nothing. Days that are new
     altogether are not listed: nobody has seen their figures yet.
     """
-    figures = {"payments": F.lit(1), "frauds": F.col("isfraud"), "cents": cents(F.col("amount"))}
+    figures = ("payments", "frauds", "cents")
+    entry = F.struct("ingestion_date", "isfraud", "amount")
+    merges = incoming.select("transaction_id", entry.alias("new")).join(
+        stored.select("transaction_id", entry.alias("old")), "transaction_id", "left"
+    )
+    movements = merges.select(F.stack(F.lit(2), F.lit(1), "new", F.lit(-1), "old").alias("sign", "entry"))
 
-    def entries(payments: DataFrame, before: int, after: int) -> DataFrame:
-        signs = {"before": before, "after": after}
-        signed = [
-            (F.zeroifnull(value).cast("long") * sign).alias(f"{name}_{moment}")
-            for name, value in figures.items()
-            for moment, sign in signs.items()
-        ]
-        return payments.select("ingestion_date", *signed)
+    def daily_sums(entries: DataFrame, suffix: str) -> DataFrame:
+        values = (F.lit(1), F.col("isfraud"), cents(F.col("amount")))
+        sums = [F.try_sum(F.col("sign") * F.zeroifnull(value).cast("long")) for value in values]
+        days = entries.groupBy("ingestion_date").agg(*sums)
+        return days.toDF("ingestion_date", *(f"{name}_{suffix}" for name in figures))
 
-    replaced = stored.join(incoming, "transaction_id", "left_semi")
-    ledger = entries(stored, 1, 1).union(entries(replaced, 0, -1)).union(entries(incoming, 0, 1))
-    days = ledger.groupBy("ingestion_date").agg(*(F.sum(name).alias(name) for name in ledger.columns[1:]))
-    changes = [F.col(f"{name}_before") != F.col(f"{name}_after") for name in figures]
-    return days.where((F.col("payments_before") > 0) & F.greatest(*changes))
+    before = daily_sums(stored.withColumn("sign", F.lit(1)), "before")
+    changes = daily_sums(movements.select("sign", "entry.*"), "change")
+    return (
+        before.join(changes, "ingestion_date")
+        .where(F.greatest(*(F.col(f"{name}_change") != 0 for name in figures)))
+        .withColumns({f"{name}_after": F.try_add(f"{name}_before", f"{name}_change") for name in figures})
+        .select("ingestion_date", *(f"{name}_{moment}" for name in figures for moment in ("before", "after")))
+    )
 
 
 def version_history(bronze: DataFrame) -> DataFrame:

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.identity import ID_FIELDS, transaction_id
 from paystrata.functions.money import total
 from paystrata.functions.risk import indicator, is_fraud
 from paystrata.functions.rules import STANDARD_RULES, Rules, is_invalid
-from paystrata.operators.dedupe import row_rank
+from paystrata.operators.dedupe import LATEST_LOAD
 from paystrata.operators.joins import attach
-from paystrata.operators.validation import valid_rows
+from paystrata.operators.validation import deciding_rows, valid_rows
 from paystrata.schemas import SUCCESS
 
-_TALLY = {"row_count": "long", "absolute_amount": "double", "fraud_rows": "long"}
-
 
 def collateral_rows(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Valid rows that Silver discards only because an invalid row shares their id.
@@ -31,57 +31,35 @@ def collateral_rows(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFra
     return rows.withColumn("arrived_later", F.col("ingestion_timestamp") > F.col("last_bad_load")).drop("last_bad_load")
 
 
-def row_fates(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+def row_fates(bronze: DataFrame, rules: Rules = STANDARD_RULES, precedence: Sequence[str] = LATEST_LOAD) -> DataFrame:
     """Rows, money and frauds per day and fate under a full Silver load.
 
     A row is INVALID itself, COLLATERAL to an invalid row with its id, the one copy KEPT, or a DUPLICATE of that.
-    The copies of an id are folded into one row per day before they meet, so a flood of copies burdens no one task.
+    Copies that count alike are folded into one row before they meet the verdict on their id.
     """
-    invalid, size = F.col("is_invalid"), F.abs("amount")
-
-    def tally(counted: Column) -> Column:
-        return _tally(F.count_if(counted), total(F.when(counted, size)), F.count_if(counted & is_fraud()))
-
-    id_days = (
-        bronze.withColumn("is_invalid", is_invalid(rules))
-        .groupBy("transaction_id", "ingestion_date")
-        .agg(
-            tally(invalid).alias("invalid"),
-            tally(~invalid).alias("valid"),
-            F.max(row_rank(bronze.columns)).alias("best"),
-        )
-    )
-    best_first = Window.partitionBy("transaction_id").orderBy(F.desc("best"))
-    all_days = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    judged = id_days.withColumns(
-        {"is_tainted": F.max("invalid.row_count").over(all_days) > 0, "has_best": F.row_number().over(best_first) == 1}
+    figures = F.struct("ingestion_date", F.abs("amount").alias("size"), is_fraud().alias("is_fraud"))
+    verdicts = deciding_rows(bronze, rules, precedence).select(
+        "transaction_id", F.col("is_invalid").alias("is_tainted"), figures.alias("kept_figures")
     )
+    alike = bronze.groupBy("transaction_id", is_invalid(rules).alias("is_invalid"), figures.alias("figures")).count()
 
-    keeps = F.col("has_best") & ~F.col("is_tainted")
-    kept = (
-        indicator(keeps),
-        F.zeroifnull(F.when(keeps, F.abs("best.amount"))),
-        indicator(keeps & (F.col("best.isfraud") == 1)),
-    )
-    rest = (F.col("valid")[name] - part for name, part in zip(_TALLY, kept))
-    fates = F.stack(
-        F.lit(3),
-        *(F.lit("INVALID"), F.col("invalid")),
-        *(F.lit("KEPT"), _tally(*kept)),
-        *(F.when(F.col("is_tainted"), "COLLATERAL").otherwise("DUPLICATE"), _tally(*rest)),
-    )
+    kept = indicator(~F.col("is_tainted") & (F.col("figures") == F.col("kept_figures"))).cast("long")
+    dropped_as = F.when(F.col("is_invalid"), "INVALID").when(F.col("is_tainted"), "COLLATERAL").otherwise("DUPLICATE")
+    fates = F.stack(F.lit(2), F.lit("KEPT"), kept, dropped_as, F.col("count") - kept).alias("fate", "rows")
+    rows = F.col("rows")
     return (
-        judged.select("ingestion_date", fates.alias("fate", "tally"))
-        .where(F.col("tally.row_count") > 0)
+        attach(alike, verdicts, "transaction_id")
+        .select("figures.*", fates)
+        .where(rows > 0)
         .groupBy("ingestion_date", "fate")
-        .agg(*(F.sum(F.col("tally")[name]).alias(name) for name in _TALLY))
+        .agg(
+            F.sum(rows).alias("row_count"),
+            total(rows * F.col("size")).alias("absolute_amount"),
+            F.sum(rows * indicator(F.col("is_fraud"))).alias("fraud_rows"),
+        )
     )
 
 
-def _tally(*values: Column) -> Column:
-    return F.struct(*(value.cast(kind).alias(name) for value, (name, kind) in zip(values, _TALLY.items())))
-
-
 def doubtful_ids(bronze: DataFrame) -> DataFrame:
     """Stored ids that don't stand for exactly one payment, so that deduplication and merges would go wrong.
 
@@ -149,17 +127,17 @@ def load_overlaps(bronze: DataFrame) -> DataFrame:
     """
     load = ["source_file", "ingestion_timestamp"]
     own_load = F.struct(F.col("ingestion_timestamp").alias("first_loaded"), F.col("source_file").alias("first_file"))
-    sightings = bronze.select("transaction_id", *load).distinct()
-    repeated = (
-        sightings.groupBy("transaction_id")
-        .agg(F.min(own_load).alias("first"), F.count("*").alias("loads"))
-        .where(F.col("loads") > 1)
-    )
-    overlaps = (
-        attach(sightings, repeated, "transaction_id")
-        .where(F.col("first") != own_load)
-        .groupBy(*load, "first.first_file", "first.first_loaded")
+    # Both windows see at most one row per load, however many copies of a payment there are.
+    origins = (
+        bronze.select("transaction_id", *load)
+        .distinct()
+        .withColumn("first", F.min(own_load).over(Window.partitionBy("transaction_id")))
+        .groupBy(*load, "first")
         .agg(F.count("*").alias("resent_payments"))
+        .withColumn("payments", F.sum("resent_payments").over(Window.partitionBy(*load)))
+    )
+    return (
+        origins.where(F.col("first") != own_load)
+        .select(*load, "first.first_file", "first.first_loaded", "resent_payments", "payments")
+        .withColumn("resent_share", F.col("resent_payments") / F.col("payments"))
     )
-    sizes = sightings.groupBy(*load).agg(F.count("transaction_id").alias("payments"))
-    return overlaps.join(sizes, load).withColumn("resent_share", F.col("resent_payments") / F.col("payments"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.clock import event_date, event_time
-from paystrata.functions.money import cents, total
+from paystrata.functions.money import cents, total, total_cents
 from paystrata.functions.risk import has_type, is_fraud
 from paystrata.operators.upsert import upsert
 from paystrata.schemas import ACCEPTED, DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, columns_of, layout
@@ -78,24 +78,25 @@ class DailyLimit(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         outflows = stream.where(has_type("PAYMENT", "TRANSFER", "CASH_OUT", "DEBIT") & (F.col("amount") > 0))
-        return outflows.select("sender_id", event_date().alias("event_date"), "step", "amount")
+        amount = cents(F.col("amount"))
+        return outflows.select("sender_id", event_date().alias("event_date"), "step", amount.alias("cents"))
 
     def commit(self, rows: DataFrame, batch: Batch) -> None:
         sender_day = ["sender_id", "event_date"]
         hourly = rows.groupBy(*sender_day, "step").agg(
-            F.sum(cents(F.col("amount"))).alias("cents"), F.count("*").alias("txn_count")
+            total_cents(F.col("cents")).alias("cents"), F.count("*").alias("txn_count")
         )
         self._outflows.append(hourly, batch)
 
         days = partition_values(rows, "event_date")
-        so_far = F.sum("cents").over(Window.partitionBy(*sender_day).orderBy("step"))
+        so_far = F.sum(F.col("cents").cast("decimal(20,0)")).over(Window.partitionBy(*sender_day).orderBy("step"))
         breaches = (
             self._outflows.read(days)
             .join(rows.select(*sender_day).distinct(), sender_day, "left_semi")
             .withColumn("is_over", so_far > self.limit_cents)
             .groupBy(*sender_day)
             .agg(
-                F.sum("cents").alias("outflow_cents"),
+                total_cents(F.col("cents")).alias("outflow_cents"),
                 F.sum("txn_count").alias("txn_count"),
                 F.min(F.when(F.col("is_over"), F.col("step"))).alias("crossed_step"),
             )

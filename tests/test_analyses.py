@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
+from random import Random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from paystrata.analyses import ANALYSES, Period, analyse, store_analysis
 from paystrata.plans import adoption
@@ -12,7 +15,7 @@ from paystrata.plans.bronze import run_bronze
 from paystrata.plans.chain import run_chain
 from paystrata.plans.silver import run_silver
 from paystrata.registry import named_queries
-from paystrata.schemas import PAYMENT
+from paystrata.schemas import DOUBLE, PAYMENT
 from paystrata.sources.datasets import dataset_path, read_dataset
 from paystrata.statements import statement, statement_files
 from tests.builders import bronze_of, bronze_row, csv_line, day, drop_file, drop_parts, values
@@ -42,6 +45,35 @@ def test_an_adopted_export_gives_the_results_of_the_queries_of_the_same_name(spa
         list(pool.map(compare, sorted(set(ANALYSES) - TESTED_ON_THEIR_OWN)))
 
 
+def test_absurd_numbers_stop_no_analysis(spark, lake):
+    # Made-up values at the ends of their types, which the row rules let through.
+    numbers = [math.nan, math.inf, 1e300, 9e15, 9e15, 9e15, 5e-324, None]
+    steps, flags = [-(2**31), 2**31 - 2, 2**31 - 1], [0, 1, 1, 2**31 - 1]
+    random = Random(2)
+    rows = [
+        bronze_row(
+            str(number),
+            step=random.choice(steps),
+            type=random.choice(["TRANSFER", "TRANSFER", "CASH_OUT", "PAYMENT"]),
+            **{name: random.choice("abc") for name in ("nameorig", "namedest")},
+            **{field.name: random.choice(numbers) for field in PAYMENT if field.dataType == DOUBLE},
+            **{name: random.choice(flags) for name in ("isfraud", "isflaggedfraud")},
+        )
+        for number in range(600)
+    ]
+    lake.bronze.append(bronze_of(spark, rows))
+    assert [report.records_out for report in run_chain(lake, first="silver")] == [600, None, 1]
+
+    def failure(name):
+        try:
+            analyse(Period(lake), name).write.format("noop").mode("overwrite").save()
+        except PySparkException as error:
+            return f"{name}: {error.getCondition()}"
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        assert [message for message in pool.map(failure, ANALYSES) if message] == []
+
+
 def test_health_is_read_from_the_files_that_are_still_to_be_loaded(lake, landing):
     assert analyse(Period(lake), "landing_file_health").isEmpty()
     drop_file(landing, 1, [csv_line()])
