@@ -4,4 +4,8 @@ Daily CSV files become a Bronze table of raw rows, a Silver table of validated a
 of daily fraud measures. Reports, quality checks, fraud detectors, streams and models work on those tables.
 """
 
+import logging
+
 __version__ = "0.1.0"
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

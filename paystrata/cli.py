@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.analyses import ANALYSES, Period, analyse, store_analysis
-from paystrata.plans import adoption
-from paystrata.plans.bronze import file_outcomes
+from paystrata.plans.adoption import adopt_export
+from paystrata.plans.bronze import file_outcomes, reoffer_replaced_files
 from paystrata.plans.chain import STAGES, report_rows, run_chain
+from paystrata.plans.gate import enforce_gate
+from paystrata.plans.gold import run_gold
 from paystrata.plans.lake import Lake
 from paystrata.plans.release import release_repaired
 from paystrata.plans.runlog import run_history
@@ -88,12 +90,22 @@ def _run(lake: Lake, options: Namespace) -> int:
 
 
 def _adopt(lake: Lake, options: Namespace) -> int:
-    """Take over Silver, its watermark and the tracker from a data folder."""
-    for adopt in (adoption.adopt_silver, adoption.adopt_silver_watermark, adoption.adopt_tracker):
-        adopt(lake, options.data_dir)
+    """Take over Silver and the bookkeeping tables from a data folder."""
+    print("Adopted", ", ".join(adopt_export(lake, options.data_dir)))
     return 0
 
 
+def _reload(lake: Lake, options: Namespace) -> DataFrame:
+    """Have the next run load again the files that were replaced after they were loaded."""
+    return reoffer_replaced_files(lake)
+
+
+def _rebuild_gold(lake: Lake, options: Namespace) -> DataFrame:
+    """Summarise every day of Silver anew, if the quality gate passes."""
+    enforce_gate(lake)
+    return report_rows(lake.spark, [run_gold(lake, rebuild=True)])
+
+
 def _correct(lake: Lake, options: Namespace) -> int:
     """Merge Parquet corrections in Bronze layout into Silver."""
     merge_corrections(lake, lake.spark.read.parquet(options.path))
@@ -213,6 +225,8 @@ def _add_stage_commands(commands: _Commands) -> None:
     commands.add("adopt", _adopt).add_argument("data_dir")
     commands.add("correct", _correct).add_argument("path")
     commands.add_with_rows("release", _release)
+    commands.add_with_rows("reload", _reload)
+    commands.add_with_rows("rebuild-gold", _rebuild_gold)
     commands.add("compact", _compact).add_argument("--stream", choices=STREAMS, help="a stream that is not running")
 
 

@@ -11,7 +11,7 @@ from paystrata.operators.increments import GOLD_INCREMENT, SILVER_INCREMENT, Inc
 from paystrata.plans.lake import Lake
 from paystrata.plans.runlog import write_watermark
 from paystrata.settings import Settings
-from paystrata.sources.datasets import read_dataset, read_silver
+from paystrata.sources.datasets import has_dataset, read_dataset, read_silver
 from paystrata.sources.scratch import new_folder
 from paystrata.sources.table import Table, is_clustered
 
@@ -21,6 +21,27 @@ def scratch_lake(spark: SparkSession, **settings: Any) -> Lake:
     return Lake(spark, Settings(root=new_folder(spark, "lake"), **settings))
 
 
+def adopt_export(lake: Lake, data_dir: str) -> list[str]:
+    """Take over those tables that the export has, and name them.
+
+    Gold is not among them: its first run builds it from all of Silver. Nor is Bronze, which the `bronze_archive`
+    setting reads where it lies.
+    """
+    steps = {
+        "silver_payments": adopt_silver,
+        "layer_watermarks": adopt_silver_watermark,
+        "file_tracker": adopt_tracker,
+        "validation_metrics": adopt_metrics,
+        "run_audit": adopt_audit,
+    }
+    exported = [name for name in steps if has_dataset(lake.spark, data_dir, name)]
+    if not exported:
+        raise FileNotFoundError(f"{data_dir} holds none of {', '.join(steps)}")
+    for name in exported:
+        steps[name](lake, data_dir)
+    return exported
+
+
 def adopt_silver(lake: Lake, data_dir: str) -> None:
     """Store the exported Silver history, scored and partitioned by day. An export in date order isn't shuffled."""
     history = read_silver(lake.spark, data_dir)
@@ -32,6 +53,16 @@ def adopt_tracker(lake: Lake, data_dir: str) -> None:
     _unused(lake.tracker).append(read_dataset(lake.spark, data_dir, "file_tracker"))
 
 
+def adopt_metrics(lake: Lake, data_dir: str) -> None:
+    """Take over the metrics, so that the gate judges the export's last Silver run until there is a newer one."""
+    _unused(lake.metrics).append(read_dataset(lake.spark, data_dir, "validation_metrics"))
+
+
+def adopt_audit(lake: Lake, data_dir: str) -> None:
+    """Take over the log of earlier runs."""
+    _unused(lake.audit).append(read_dataset(lake.spark, data_dir, "run_audit"))
+
+
 def adopt_silver_watermark(lake: Lake, data_dir: str) -> None:
     """Continue Silver from where the export left off. Without this, the first Silver run reads all of Bronze."""
     _adopt_watermark(lake.silver_watermark, SILVER_INCREMENT, data_dir)

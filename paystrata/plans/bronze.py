@@ -30,7 +30,7 @@ from paystrata.plans.runlog import (
     now,
     record_audit,
 )
-from paystrata.schemas import DATE, FAILED, FILE_TRACKER, STARTED, SUCCESS, TEXT, TIMESTAMP, layout
+from paystrata.schemas import DATE, FAILED, FILE_TRACKER, REPLACED, STARTED, SUCCESS, TEXT, TIMESTAMP, layout
 from paystrata.sources.landing import as_bronze
 from paystrata.sources.records import from_micros, from_records
 
@@ -80,6 +80,7 @@ def run_bronze(lake: Lake, progress: Progress = log_progress) -> StageReport:
     holding up the others. No file is appended twice, wherever a run stops.
     """
     attempts = _new_attempts(lake)
+    logger.info("%d files to load from %s", len(attempts), lake.landing.path)
     if not attempts:
         return StageReport("bronze", SUCCESS, 0, 0)
     _resume_interrupted(lake, attempts)
@@ -90,6 +91,8 @@ def run_bronze(lake: Lake, progress: Progress = log_progress) -> StageReport:
     row_counts = _row_counts(lake, attempts)
     for attempt in attempts:
         attempt.settle(row_counts.get(attempt.uri_name, 0))
+        if attempt.error:
+            logger.warning("Run %s did not load %s: %s", attempt.run_id, attempt.file_path, attempt.error)
     record_audit(lake, [attempt.audit_event() for attempt in attempts])
     _track(lake, attempts)
     return StageReport("bronze", SUCCESS, len(attempts), sum(attempt.row_count for attempt in attempts))
@@ -101,6 +104,30 @@ def file_outcomes(lake: Lake) -> DataFrame:
     return lake.tracker.read().join(events, "run_id", "left").drop("run_id", "ingestion_timestamp")
 
 
+def reoffer_replaced_files(lake: Lake) -> DataFrame:
+    """Have the next run load again the files that have changed since they were loaded; return their tracker rows.
+
+    Bronze keeps the earlier load. In Silver, the later copy of each payment wins.
+    """
+    tracker = lake.tracker.read()
+    listed = lake.landing.list_files(lake.spark).select("file_path", "mod_time")
+    has_changed = (F.col("status") == SUCCESS) & (F.col("mod_time") > F.col("modification_time"))
+    replaced = (
+        tracker.join(listed, "file_path")
+        .where(has_changed)
+        .withColumns({"status": F.lit(REPLACED), "ingestion_timestamp": F.lit(now())})
+        .select(*FILE_TRACKER.names)
+    )
+    _update_tracker(lake, replaced)
+    return replaced
+
+
+def next_load_time(lake: Lake) -> datetime:
+    """A time after all stored loads. Parquet statistics answer this without a row being read."""
+    stamps = lake.bronze_rows().select("ingestion_timestamp").union(lake.silver_watermark.read())
+    return later_than(latest_stamp(stamps.where(F.col("ingestion_timestamp") >= now()), "ingestion_timestamp"))
+
+
 def _new_attempts(lake: Lake) -> list[_Attempt]:
     """The files to load, with load times that rise with their paths."""
     zone = lake.landing
@@ -113,12 +140,6 @@ def _new_attempts(lake: Lake) -> list[_Attempt]:
     return [_Attempt(**file.asDict(), ingestion_timestamp=first + rank * TICK) for rank, file in enumerate(new_files)]
 
 
-def next_load_time(lake: Lake) -> datetime:
-    """A time after all stored loads. Parquet statistics answer this without a row being read."""
-    stamps = lake.bronze_rows().select("ingestion_timestamp").union(lake.silver_watermark.read())
-    return later_than(latest_stamp(stamps.where(F.col("ingestion_timestamp") >= now()), "ingestion_timestamp"))
-
-
 def _resume_interrupted(lake: Lake, attempts: list[_Attempt]) -> None:
     """Recognise files whose rows reached Bronze in a run that stopped before it could mark them as loaded."""
     unfinished = {attempt.file_path: attempt for attempt in attempts if attempt.previous_status}
@@ -141,7 +162,6 @@ def _append(lake: Lake, attempts: list[_Attempt]) -> None:
         lake.bronze.append(rows, clustered=True)
     except (PySparkException, Py4JJavaError) as error:
         if len(attempts) == 1:
-            logger.error("Could not load %s: %s", attempts[0].file_path, error)
             attempts[0].error = str(error)
         else:
             middle = len(attempts) // 2
@@ -170,5 +190,8 @@ def _lineage(lake: Lake, attempts: list[_Attempt]) -> DataFrame:
 
 
 def _track(lake: Lake, attempts: list[_Attempt]) -> None:
-    entries = from_records(lake.spark, map(asdict, attempts), FILE_TRACKER)
+    _update_tracker(lake, from_records(lake.spark, map(asdict, attempts), FILE_TRACKER))
+
+
+def _update_tracker(lake: Lake, entries: DataFrame) -> None:
     lake.tracker.overwrite(upsert(lake.tracker.read(), entries, ["file_path"]).hint("rebalance"))

@@ -29,21 +29,24 @@ from paystrata.settings import GoldScope
 from paystrata.sources.table import Batch, Table
 
 
-def run_gold(lake: Lake, silver: DataFrame | None = None, progress: Progress = log_progress) -> StageReport:
+def run_gold(
+    lake: Lake, silver: DataFrame | None = None, progress: Progress = log_progress, rebuild: bool = False
+) -> StageReport:
     """Rewrite the days that changed since the watermark; report payments summarised and days written.
 
-    `silver` stands in for the lake's own Silver table where scored payments are kept elsewhere.
+    `silver` stands in for the lake's own Silver table where scored payments are kept elsewhere. With `rebuild`, the
+    watermark is ignored and every day summarised anew, which repairs stale days.
     """
     with audited_run(lake, "gold") as run_id:
         silver = lake.silver.read() if silver is None else silver
-        watermark = read_watermark(lake.gold_watermark)
+        watermark = None if rebuild else read_watermark(lake.gold_watermark)
         pending = GOLD_INCREMENT.locate(silver, watermark)
         if pending is None:
             record_audit(lake, [AuditEvent(run_id, "gold", SUCCESS, 0, "No Silver rows since the watermark")])
             return StageReport("gold", SUCCESS, 0, 0)
 
         days, payments = pending.days, pending.rows
-        if lake.settings.gold_scope == GoldScope.TOUCHED_DAYS:
+        if rebuild or lake.settings.gold_scope == GoldScope.TOUCHED_DAYS:
             days = sorted({*days, *_days_touched_by_merges(lake, watermark)})
             payments = silver.where(is_one_of_days(days))
         processed_at = now()

@@ -91,6 +91,7 @@ def record_metrics(lake: Lake, run_id: str, metric_type: str, batch: Batch | Non
 
 def record_validation(lake: Lake, run_id: str, total: int, invalid: int, batch: Batch | None = None) -> None:
     """Append the metrics by which the quality gate judges a validation of `total` rows, at least one."""
+    logger.info("Run %s found %d of %d rows invalid", run_id, invalid, total)
     counts = {"total_records": total, "valid_records": total - invalid, "invalid_records": invalid}
     record_metrics(lake, run_id, "silver", batch, failure_rate=invalid / total, **counts)
 
@@ -136,8 +137,11 @@ def run_history(lake: Lake) -> DataFrame:
 def audited_run(lake: Lake, layer: str) -> Iterator[str]:
     """Give a stage a run id, and leave a FAILED audit event if it ends in an error."""
     run_id = new_run_id()
+    logger.info("Run %s of %s started", run_id, layer)
     try:
         yield run_id
     except Exception as error:
+        logger.error("Run %s of %s failed: %s", run_id, layer, error)
         record_audit(lake, [AuditEvent(run_id, layer, FAILED, error_message=str(error))])
         raise
+    logger.info("Run %s of %s finished", run_id, layer)

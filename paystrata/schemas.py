@@ -144,3 +144,4 @@ RUN_AUDIT = layout(
 
 # Statuses of files and stages in the tracker, the audit and run reports.
 STARTED, SUCCESS, FAILED, SKIPPED = "STARTED", "SUCCESS", "FAILED", "SKIPPED"
+REPLACED = "REPLACED"

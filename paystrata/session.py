@@ -7,32 +7,50 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # One merchant or sender can own a large share of all payments: split its join partition even where that
     # costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-LOCAL_SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.ui.showConsoleProgress": "false",
+_CLUSTER_DEFAULTS = {
+    # Shuffles start wide enough for a few terabytes and are merged to this size, which also gives files a good one.
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16384",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Most of a payment's bytes are its hex id, which snappy cannot shrink and zstd halves.
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
+_LOCAL_DEFAULTS = {"spark.sql.shuffle.partitions": "8"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the default settings; without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("paystrata").config(map=DEFAULT_SETTINGS)
-    if master:
-        builder = builder.master(master)
-    if master and master.startswith("local"):
-        builder = builder.config(map=LOCAL_SETTINGS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    """A session for the jobs; without `master`, the one given to spark-submit applies.
+
+    SQL properties that `settings` or spark-submit set take precedence over the defaults.
+    """
+    builder = SparkSession.builder.appName("paystrata").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in (_SQL_DEFAULTS | (_LOCAL_DEFAULTS if is_local(spark) else _CLUSTER_DEFAULTS)).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager

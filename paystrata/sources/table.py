@@ -34,7 +34,7 @@ MAX_PARTITIONS_PER_TASK = 4
 # Spark's default, INT96, has no usable statistics; with these, a watermark filter skips the files of earlier loads.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # Opening a file takes time however small it is, so even a small write over many days is worth several tasks.
-_PARTITIONED_WRITE_SETTINGS = {**_WRITE_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+_REBALANCE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 # A few months of day folders are listed directly; beyond that Spark lists them in a job.
 _READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -164,14 +164,13 @@ class Draft:
         Rows are rebalanced by partition, which gives a quiet day one file and spreads a busy one over as many tasks
         as it needs. `clustered` promises that each task meets only a few partitions anyway, and saves that shuffle.
         """
-        table = self._table
+        table, settings = self._table, _WRITE_SETTINGS
         self._schema = _widen(self._schema, rows.schema)
         if rows.isLocal():
             rows = rows.coalesce(1)
         elif table.partition_by and not clustered:
-            rows = rows.hint("rebalance", table.partition_by)
+            rows, settings = rows.hint("rebalance", table.partition_by), settings | _REBALANCE_SETTINGS
         write = f"write=w{uuid.uuid4().hex}"
-        settings = _PARTITIONED_WRITE_SETTINGS if table.partition_by else _WRITE_SETTINGS
         with scoped_settings(rows.sparkSession, settings):
             rows.write.parquet(f"{table.path}/{write}", partitionBy=table.partition_by)
         self._added += _folders_of(table, write)

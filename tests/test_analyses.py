@@ -16,7 +16,7 @@ from paystrata.plans.chain import run_chain
 from paystrata.plans.silver import run_silver
 from paystrata.registry import named_queries
 from paystrata.schemas import DOUBLE, PAYMENT
-from paystrata.sources.datasets import dataset_path, read_dataset
+from paystrata.sources.datasets import dataset_path
 from paystrata.statements import statement, statement_files
 from tests.builders import bronze_of, bronze_row, csv_line, day, drop_file, drop_parts, values
 from tests.comparison import assert_matches_sql
@@ -27,11 +27,8 @@ TESTED_ON_THEIR_OWN = {"landing_file_health", "gold_stale_days"}
 
 def test_an_adopted_export_gives_the_results_of_the_queries_of_the_same_name(spark, awkward_dir):
     lake = adoption.scratch_lake(spark, bronze_archive=dataset_path(awkward_dir, "bronze_payments"))
-    adoption.adopt_silver(lake, awkward_dir)
-    adoption.adopt_tracker(lake, awkward_dir)
-    adoption.adopt_silver_watermark(lake, awkward_dir)
+    adoption.adopt_export(lake, awkward_dir)
     adoption.adopt_gold_watermark(lake, awkward_dir)
-    lake.audit.append(read_dataset(spark, awkward_dir, "run_audit"))
 
     def compare(name):
         result = analyse(Period(lake), name)

@@ -1,11 +1,12 @@
 from __future__ import annotations
 
+import os
 from datetime import UTC, date, datetime
 
 import pytest
 
 from paystrata.operators.increments import latest_stamp
-from paystrata.plans.bronze import file_outcomes, run_bronze
+from paystrata.plans.bronze import file_outcomes, reoffer_replaced_files, run_bronze
 from paystrata.plans.drills import rehearse_bronze_restart
 from paystrata.plans.runlog import Stopped, stop_after, write_watermark
 from paystrata.schemas import PAYMENT, TEXT, layout
@@ -13,7 +14,7 @@ from paystrata.sources.landing import COMPLETION_MARKER, LandingZone
 from paystrata.sources.payment_csv import parse_lines, read_payment_files
 from paystrata.sources.records import from_records
 from tests.awkward_data import ODD_LINES
-from tests.builders import csv_line, day, drop_file, drop_parts, values
+from tests.builders import csv_line, day, drop_file, drop_parts, file_name, values
 
 
 def test_file_names_give_real_dates_only(spark):
@@ -144,3 +145,16 @@ def test_the_restart_drill_finds_every_row_once(lake, landing):
     drop_file(landing, 1, [csv_line(), csv_line(), csv_line(step=2)])
     outcome = rehearse_bronze_restart(lake)
     assert values(outcome, *outcome.columns[1:]) == [("SUCCESS", 3, 2, 3, 0)]
+
+
+def test_a_replaced_file_is_loaded_again_only_on_request(lake, landing):
+    drop_file(landing, 1, [csv_line(step=1)])
+    drop_file(landing, 2, [csv_line(step=2)])
+    os.utime(landing / file_name(2), (1, 1))
+    run_bronze(lake)
+    drop_file(landing, 2, [csv_line(step=3)])
+    assert run_bronze(lake).records_in == 0
+    assert values(reoffer_replaced_files(lake), "file_name", "status") == [(file_name(2), "REPLACED")]
+    run_bronze(lake)
+    assert values(lake.bronze.read(), "step") == [1, 2, 3]
+    assert reoffer_replaced_files(lake).isEmpty()

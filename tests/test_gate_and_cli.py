@@ -17,7 +17,7 @@ from paystrata.schemas import VALIDATION_METRICS
 from paystrata.settings import GoldScope, Settings, load_settings
 from paystrata.sources.records import from_records
 from paystrata.streaming.launch import open_job
-from tests.builders import csv_line, drop_file, load_time, values
+from tests.builders import csv_line, drop_file, load_time, silver_of, silver_row, values
 
 
 def metrics(spark, *runs):
@@ -114,6 +114,15 @@ def test_an_export_is_adopted_once(cli, lake, awkward_dir):
         cli("adopt", awkward_dir)
 
 
+def test_a_partitioned_export_in_mixed_case_is_adopted_and_answers_sql_in_that_case(spark, cli, tmp_path, capsys):
+    exported = silver_of(spark, [silver_row("a", isfraud=1)]).withColumnsRenamed({"isfraud": "isFraud"})
+    exported.write.parquet(str(tmp_path / "export" / "silver_payments.parquet"), partitionBy="ingestion_date")
+    assert cli("adopt", str(tmp_path / "export")) == cli("rebuild-gold") == 0
+    joined = "silver_transactions JOIN gold_fraud_daily_summary USING (ingestion_date)"
+    cli("sql", f"SELECT concat_ws('/', ingestion_date, isFraud, risk_score, total_frauds) FROM {joined};")
+    assert "2024-03-01/1/5/1" in capsys.readouterr().out
+
+
 def test_streams_start_by_name(cli, lake, landing):
     drop_file(landing, 1, [csv_line(), csv_line(), csv_line(amount="0")])
     assert cli("stream", "silver") == 0

@@ -104,6 +104,8 @@ def test_only_whole_days_keep_gold_right_when_a_payment_moves(open_lake, scope,
     rewritten = lake.gold.read().where(F.col("gold_processed_timestamp") == refresh.processed_at)
     assert values(rewritten, "ingestion_date") == [day(2), day(4)]
     assert not lake.quarantine.exists()
+    run_gold(lake, rebuild=True)
+    assert stale_days(lake.gold.read(), lake.silver.read()).isEmpty()
 
 
 def test_corrections_widen_silver_and_quarantine_only_with_schema_evolution(spark, open_lake):
