@@ -8,18 +8,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paystrata.sketches.merging import in_merge_groups
+
 PERCENT_LEVELS = (25, 50, 75, 95, 99)
+# At this size a KLL sketch takes about 200 KB, and 99 of 100 ranks are off by less than 0.04% of the rows.
+KLL_SIZE = 8192
 
 
-def amount_percentiles(payments: DataFrame, levels: Sequence[int] = PERCENT_LEVELS, accuracy: int = 5_000) -> DataFrame:
-    """Per payment type and level, an actual amount whose rank is off by about 1 / `accuracy` of the rows at most."""
-    per_type = (
-        payments.where(F.col("amount").isNotNull())
-        .groupBy("transaction_type")
-        .agg(
-            F.count("*").alias("amount_rows"),
-            F.percentile_approx("amount", [level / 100 for level in levels], accuracy).alias("amounts"),
-        )
+def amount_percentiles(payments: DataFrame, levels: Sequence[int] = PERCENT_LEVELS) -> DataFrame:
+    """Per payment type and level, an actual amount of nearly that rank. NaN counts as an infinite amount."""
+    amounts = payments.where(F.col("amount").isNotNull())
+    parts = in_merge_groups(amounts, "transaction_type").agg(
+        F.count("*").alias("rows"),
+        F.kll_sketch_agg_double(F.nanvl("amount", F.lit(math.inf)), KLL_SIZE).alias("sketch"),
+    )
+    ranks = F.lit([level / 100 for level in levels])
+    per_type = parts.groupBy("transaction_type").agg(
+        F.sum("rows").alias("amount_rows"),
+        F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", KLL_SIZE), ranks).alias("amounts"),
     )
     estimates = per_type.select("*", F.posexplode("amounts").alias("position", "approx_amount"))
     percent_level = F.lit(list(levels))[F.col("position")].alias("percent_level")
@@ -32,9 +38,16 @@ def heavy_receivers(bronze: DataFrame, min_share: float = 0.002) -> DataFrame:
     The frequent-items sketch tracks enough receivers to be off by under a quarter of `min_share`, so the cut is made
     midway between the two limits.
     """
-    cut = 0.75 * min_share
-    reported, tracked = math.ceil(2 / min_share), math.ceil(20 / min_share)
-    frequent = F.call_function("approx_top_k", F.col("namedest"), F.lit(reported), F.lit(tracked))
-    summary = bronze.where(F.col("namedest").isNotNull()).agg(frequent.alias("top"), F.count("*").alias("total_rows"))
-    receivers = summary.select(F.inline("top").alias("receiver_id", "approx_rows"), "total_rows")
-    return receivers.where(F.col("approx_rows") >= cut * F.col("total_rows"))
+    reported, tracked = F.lit(math.ceil(2 / min_share)), F.lit(math.ceil(20 / min_share))
+    parts = in_merge_groups(bronze.where(F.col("namedest").isNotNull())).agg(
+        F.count("*").alias("rows"),
+        F.call_function("approx_top_k_accumulate", F.col("namedest"), tracked).alias("sketch"),
+    )
+    # Grouping by a constant, unlike a global aggregate, never makes the empty sketch that Spark fails to serialise.
+    merged = parts.groupBy(F.lit(True)).agg(
+        F.sum("rows").alias("total_rows"),
+        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+    )
+    most_frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), reported)
+    receivers = merged.select(F.inline(most_frequent).alias("receiver_id", "approx_rows"), "total_rows")
+    return receivers.where(F.col("approx_rows") >= 0.75 * min_share * F.col("total_rows"))

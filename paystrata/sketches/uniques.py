@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from paystrata.operators.upsert import upsert
 from paystrata.schemas import DATE, LONG, layout
+from paystrata.sketches.merging import in_merge_groups
 from paystrata.sources.table import Table
 
 # 2**14 registers: at most 16 KiB per sketch and a standard error of 0.8%.
@@ -16,18 +19,24 @@ LOG_REGISTERS = 14
 _DAILY_SKETCH = layout(ingestion_date=DATE, rows=LONG, senders=BinaryType())
 
 
-def _sketch(*columns: str) -> Column:
-    """Hashing first lets one sketch count combinations of columns, and the empty text, which it would ignore."""
-    return F.hll_sketch_agg(F.xxhash64(*columns), LOG_REGISTERS)
+def _daily_sketches(payments: DataFrame, **counted: Sequence[str]) -> DataFrame:
+    """Each day's `rows` and, under each given name, a sketch of the distinct values of its columns.
+
+    Hashing first lets one sketch count combinations of columns, and the empty text, which it would ignore.
+    """
+    sketches = [F.hll_sketch_agg(F.xxhash64(*columns), LOG_REGISTERS).alias(name) for name, columns in counted.items()]
+    parts = in_merge_groups(payments, "ingestion_date").agg(F.count("*").alias("rows"), *sketches)
+    merged = [F.hll_union_agg(name).alias(name) for name in counted]
+    return parts.groupBy("ingestion_date").agg(F.sum("rows").alias("rows"), *merged)
 
 
 def daily_uniques(payments: DataFrame) -> DataFrame:
     """Each day's exact number of payments and estimated numbers of senders, receivers and ordered pairs of both."""
-    return payments.groupBy("ingestion_date").agg(
-        F.count("*").alias("total_transactions"),
-        F.hll_sketch_estimate(_sketch("sender_id")).alias("approx_senders"),
-        F.hll_sketch_estimate(_sketch("receiver_id")).alias("approx_receivers"),
-        F.hll_sketch_estimate(_sketch("sender_id", "receiver_id")).alias("approx_pairs"),
+    counted = {"senders": ["sender_id"], "receivers": ["receiver_id"], "pairs": ["sender_id", "receiver_id"]}
+    return _daily_sketches(payments, **counted).select(
+        "ingestion_date",
+        F.col("rows").alias("total_transactions"),
+        *(F.hll_sketch_estimate(name).alias(f"approx_{name}") for name in counted),
     )
 
 
@@ -39,7 +48,7 @@ class SenderSketches:
 
     def refresh(self, payments: DataFrame) -> None:
         """Sketch anew the days in `payments`, which must hold each of them whole. Other days keep their sketches."""
-        days = payments.groupBy("ingestion_date").agg(F.count("*").alias("rows"), _sketch("sender_id").alias("senders"))
+        days = _daily_sketches(payments, senders=["sender_id"])
         self.table.overwrite(upsert(self.table.read(), days, ["ingestion_date"]))
 
     def rolling_senders(self) -> DataFrame:

@@ -57,6 +57,8 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark):
         ("fraud_trend_analysis", {"ingestion_date", "isfraud", "amount"}),
         ("dashboard_fraud_split", {"ingestion_date", "isfraud"}),
         ("dashboard_day_options", {"ingestion_date"}),
+        ("approx_heavy_receivers", {"namedest"}),
+        ("approx_amount_quantiles", {"transaction_type", "amount"}),
     ],
 )
 def test_reports_scan_once_and_only_what_they_show(spark, sample_dir, name, columns):

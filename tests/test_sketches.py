@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paystrata.sketches import queries
-from paystrata.sketches.distributions import heavy_receivers
+from paystrata.sketches.distributions import PERCENT_LEVELS, amount_percentiles, heavy_receivers
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir", "empty_dir"])
@@ -79,3 +79,11 @@ def test_heavy_receivers_among_far_more_receivers_than_the_sketch_holds(spark):
     receiver = F.when(number % 500 == 1, "just heavy").when(number % 3 == 0, "hot").otherwise(number.cast("string"))
     rows = spark.range(400_000, numPartitions=7).select(receiver.alias("namedest"))
     assert_heavy(heavy_receivers(rows).collect(), rows.toArrow().to_pandas().namedest.value_counts())
+
+
+def test_quantiles_of_far_more_amounts_than_the_sketch_holds(spark):
+    count = 2_000_000
+    shuffled = (F.col("id") * 7_919 % count + 1).cast("double").alias("amount")
+    rows = spark.range(count, numPartitions=40).select(F.lit("PAYMENT").alias("transaction_type"), shuffled)
+    estimates = {row.percent_level: row.approx_amount for row in amount_percentiles(rows).collect()}
+    assert estimates == {level: pytest.approx(count * level / 100, abs=0.001 * count) for level in PERCENT_LEVELS}
