@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,10 @@ from paystrata.sources.table import Draft, SchemaMismatch, Table
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_ENTRY = 64
 
+# Pruning works with ranges of this many values, for steps a week, as long as they make a filter of modest size.
+_RANGE_WIDTH = 168
+_MAX_RANGES = 100
+
 
 class AmbiguousMatch(ValueError):
     """Several source rows match one stored row, so the outcome of an upsert would depend on their order."""
@@ -43,6 +49,7 @@ def prepare_merge(
     evolve: bool = False,
     only_if_greater: Column | None = None,
     clustered: bool = False,
+    prune_by: str | None = None,
 ) -> Merge:
     """Write the files of an `upsert` into a partitioned table; committing the result makes them visible.
 
@@ -56,6 +63,8 @@ def prepare_merge(
         evolve: As for `upsert`.
         only_if_greater: If given, a stored row is replaced only by one on which this expression is greater.
         clustered: Whether the source rows fall into so few partitions that they need not be rebalanced.
+        prune_by: An integer column, never null, in which rows with equal keys are known to agree. Matches are then
+            sought only near the source's values, and Parquet statistics skip the rest of the table.
 
     Raises:
         AmbiguousMatch: Several source rows match one stored row.
@@ -68,7 +77,7 @@ def prepare_merge(
         return merge
 
     if _lacking_columns(source, target, evolve) or only_if_greater is not None:
-        matches = _find_matches(table, target, source.select(*keys))
+        matches = _find_matches(table, _near(target, source, prune_by), source.select(*keys))
         matched = _filtered_by_keys(table.read(matches.partitions), matches.keys, "left_semi")
         merge.add(_merged_rows(source, matched, keys, evolve, only_if_greater), clustered)
         written = merge.added_rows()
@@ -76,7 +85,7 @@ def prepare_merge(
         # No stored value survives a match, so the source is written first and its keys are read from those files.
         merge.add(_merged_rows(source, target, keys, evolve), clustered)
         written = merge.added_rows()
-        matches = _find_matches(table, target, written.select(*keys))
+        matches = _find_matches(table, _near(target, written, prune_by), written.select(*keys))
     merge.inserted = _filtered_by_keys(written, matches.keys, "left_anti")
 
     if matches.partitions:
@@ -125,6 +134,17 @@ def _find_matches(table: Table, target: DataFrame, source_keys: DataFrame) -> _M
     return _Matches(matched_keys, [partition.value for partition in partitions], is_small)
 
 
+def _near(target: DataFrame, source: DataFrame, column: str | None) -> DataFrame:
+    """The target rows in those ranges of the column that hold source rows; all rows if the ranges are too many."""
+    if column is None:
+        return target
+    ranges = source.select(F.floor(F.col(column) / _RANGE_WIDTH) * _RANGE_WIDTH).distinct().take(_MAX_RANGES + 1)
+    if len(ranges) > _MAX_RANGES:
+        return target
+    in_range = (F.col(column).between(start, start + _RANGE_WIDTH - 1) for (start,) in ranges)
+    return target.where(reduce(operator.or_, in_range, F.lit(False)))
+
+
 def _filtered_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(keys, keys.columns, how).select(*rows.columns)
 

@@ -101,6 +101,7 @@ def merge_into_silver(
         evolve=lake.settings.evolve_silver,
         only_if_greater=only_if_greater,
         clustered=clustered,
+        prune_by="step" if lake.settings.ids_are_hashes else None,
     )
     if lake.silver.exists():
         # The days are noted first: once the merge is committed, nothing tells which days the moved payments left.

@@ -37,14 +37,14 @@ def high_risk_payments(spark: SparkSession, min_score: int = HIGH_RISK_SCORE) ->
     """Every payment that scores at least `min_score`, riskiest and then largest first.
 
     A global sort reads its input twice, first to choose ranges. After the rebalance that is the few selected rows,
-    not Silver.
+    not Silver. The id comes last in the order so that many equal payments can fall into several ranges.
     """
     return (
         spark.table(SILVER_TABLE)
         .where(F.col("risk_score") >= min_score)
         .select("transaction_id", "sender_id", "receiver_id", "amount", "transaction_type", "risk_score")
         .hint("rebalance")
-        .orderBy(F.desc("risk_score"), F.desc("amount"))
+        .orderBy(F.desc("risk_score"), F.desc("amount"), "transaction_id")
     )
 
 

@@ -38,6 +38,9 @@ class Settings:
         failure_threshold: Highest share of invalid rows that the quality gate lets through.
         rules: The row rules.
         precedence: Columns that decide first between copies of one payment.
+        ids_are_hashes: Whether every id is the hash of its payment, as it is for all rows loaded from CSV files.
+            Copies then share their step, and a merge searches only the weeks of its own payments, not all of Silver.
+            Before setting it for adopted rows or corrections, check them with `transaction_id_audit`.
         evolve_silver: Whether a merge may add columns to Silver, or lack some that it has.
         gold_scope: See `GoldScope`.
         max_bytes_per_batch: How much of a backlog a stream reads in one micro-batch; by default all of it.
@@ -53,6 +56,7 @@ class Settings:
     failure_threshold: float = DEFAULT_THRESHOLD
     rules: Rules = STANDARD_RULES
     precedence: Sequence[str] = LATEST_LOAD
+    ids_are_hashes: bool = False
     evolve_silver: bool = True
     gold_scope: GoldScope = GoldScope.TOUCHED_DAYS
     max_bytes_per_batch: int | None = None

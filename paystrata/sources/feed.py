@@ -14,8 +14,6 @@ from paystrata.schemas import TEXT, layout
 from paystrata.sources import files
 from paystrata.sources.scratch import unique_name
 
-_PENDING, _CONFIRMED = "_PENDING", "_CONFIRMED"
-
 
 @contextmanager
 def published(payments: DataFrame, feed: str) -> Iterator[None]:
@@ -25,12 +23,13 @@ def published(payments: DataFrame, feed: str) -> Iterator[None]:
     its block has ended, and payments that lie in a pending subfolder are not written a second time.
     """
     spark = payments.sparkSession
-    pending = [files.literal_path(f"{feed}/{name}") for name in files.folders_containing(spark, feed, _PENDING)]
+    pending = [files.literal_path(f"{feed}/{name}") for name in files.matching_names(spark, f"{feed}/_pending", "*")]
     if pending:
         known = spark.read.schema(layout(transaction_id=TEXT)).parquet(*pending)
         payments = payments.join(known, "transaction_id", "left_anti")
-    folder = f"{feed}/{unique_name('merge')}"
-    files.write_text(spark, f"{folder}/{_PENDING}", "")
-    payments.write.mode("append").parquet(folder)
+    name = unique_name("merge")
+    files.make_folder(spark, f"{feed}/{name}")
+    files.write_text(spark, f"{feed}/_pending/{name}", "")
+    payments.write.mode("append").parquet(f"{feed}/{name}")
     yield
-    files.publish(spark, f"{folder}/{_PENDING}", f"{folder}/{_CONFIRMED}")
+    files.publish(spark, f"{feed}/_pending/{name}", f"{feed}/{name}/_CONFIRMED")

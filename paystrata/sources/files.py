@@ -56,11 +56,6 @@ def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in _glob(spark, folder, pattern)]
 
 
-def folders_containing(spark: SparkSession, folder: str, name: str) -> list[str]:
-    """The names of those subfolders of a folder that hold a file of the given name."""
-    return [status.getPath().getParent().getName() for status in _glob(spark, folder, f"*/{literal_path(name)}")]
-
-
 def last_matching_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The alphabetically last of `matching_names`, found without fetching the others."""
     matches = _glob(spark, folder, pattern)

@@ -173,3 +173,17 @@ def test_rows_count_as_clustered_only_if_each_task_meets_few_partitions(spark):
     numbers = spark.range(cores * 1_000, numPartitions=cores)
     assert is_clustered(numbers.withColumn("day", F.floor(F.col("id") / 100)), "day")
     assert not is_clustered(numbers.withColumn("day", F.col("id") % 60), "day")
+
+
+@pytest.mark.parametrize("steps", [[-1, 0, 167, 168, 9_000, 2**31 - 1, -(2**31)], range(0, 30_000, 200), []])
+def test_pruning_by_step_finds_every_match(spark, table, steps):
+    table.append(bronze_of(spark, [bronze_row(f"at {step}", step=step) for step in steps]))
+    source = bronze_of(spark, [bronze_row(f"at {step}", 2, step=step, isfraud=1) for step in steps])
+    prepare_merge(table, source, KEY, prune_by="step").commit()
+    assert values(table.read(), "isfraud") == [0, 0, 0] + [1] * len(steps)
+
+
+def test_pruning_by_step_does_not_look_at_other_weeks(spark, table):
+    source = bronze_of(spark, [bronze_row("a", 9, step=5_000)])
+    assert prepare_merge(table, source, KEY).partitions == [str(day(1)), str(day(9))]
+    assert prepare_merge(table, source, KEY, prune_by="step").partitions == [str(day(9))]
