@@ -14,7 +14,7 @@ from paystrata.functions.rules import Rules
 from paystrata.graph import communities, cycles, ranking, rings, tracing
 from paystrata.models import anomalies, segments, weights
 from paystrata.operators import dedupe, gate, validation
-from paystrata.operators.increments import GOLD_INCREMENT, SILVER_INCREMENT
+from paystrata.operators.increments import GOLD_INCREMENT
 from paystrata.plans.lake import Lake
 from paystrata.plans.runlog import AuditEvent, audited_run, read_watermark, record_audit
 from paystrata.quality import history, landing, profiling, quarantine, reconciliation, runs
@@ -58,12 +58,12 @@ class Period:
 
 def _next_merge(lake: Lake) -> DataFrame:
     """The rows that the next Silver run would merge."""
-    increment = SILVER_INCREMENT.of(lake.bronze_rows(), read_watermark(lake.silver_watermark))
+    increment = lake.silver_increment.of(lake.bronze_rows(), read_watermark(lake.silver_watermark))
     return validation.survivors(increment, lake.settings.rules, lake.settings.precedence)
 
 
 def _backlogs(lake: Lake) -> DataFrame:
-    silver = SILVER_INCREMENT.backlog(lake.bronze_rows(), read_watermark(lake.silver_watermark))
+    silver = lake.silver_increment.backlog(lake.bronze_rows(), read_watermark(lake.silver_watermark))
     return silver.union(GOLD_INCREMENT.backlog(lake.silver.read(), read_watermark(lake.gold_watermark)))
 
 

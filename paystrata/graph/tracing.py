@@ -12,6 +12,9 @@ from paystrata.graph.links import neighbours, transfers_between_accounts
 from paystrata.operators.joins import attach, attach_within
 from paystrata.sources.scratch import materialize
 
+# A search that compares with all earlier levels folds them into one this often, so that its plans stay small.
+_MAX_SEPARATE_LEVELS = 8
+
 
 def distances_to_fraud(payments: DataFrame) -> DataFrame:
     """For every account on a transfer, the fewest transfers, in any direction, to a receiver of a fraudulent one.
@@ -56,15 +59,17 @@ def trace_funds(payments: DataFrame, max_hours: int = 24) -> DataFrame:
 def _stolen_arrivals(origins: DataFrame, transfers: DataFrame, max_hours: int) -> DataFrame:
     """Every account and hour at which stolen money arrives by transfer, with the shortest chain that brings it.
 
-    The search needs no transaction ids, which are most of a payment's bytes, and parallel transfers fold into one.
+    The passes read a narrow copy of the transfers: they need no transaction ids, which are most of a payment's bytes.
     """
     arrival = ["receiver_id", "step"]
-    first = origins.groupBy(*arrival, "hops").agg(F.min("origin_id").alias("origin_id"))
-    levels = [materialize(first, "level")]
+    links = materialize(transfers.select("sender_id", *arrival), "links")
+    levels = [materialize(origins.groupBy(*arrival, "hops").agg(F.min("origin_id").alias("origin_id")), "level")]
     while not levels[-1].isEmpty():
-        reached = _following(transfers, levels[-1], max_hours).groupBy(*arrival).agg(_shortest_chain())
-        new = reached.select(*arrival, "chain.*").join(reduce(DataFrame.union, levels), arrival, "left_anti")
-        levels.append(materialize(new, "level"))
+        reached = _following(links, levels[-1], max_hours).groupBy(*arrival).agg(_shortest_chain())
+        seen = reduce(DataFrame.union, levels)
+        if len(levels) == _MAX_SEPARATE_LEVELS:
+            levels = [materialize(seen, "levels")]
+        levels.append(materialize(reached.select(*arrival, "chain.*").join(seen, arrival, "left_anti"), "level"))
     return reduce(DataFrame.union, levels)
 
 

@@ -76,7 +76,7 @@ class Increment:
         )
 
 
-# Silver reads the load on its watermark again, in case that load had not finished; merging it twice is harmless.
+# By default Silver reads the load on its watermark again, in case that load had not finished.
 SILVER_INCREMENT = Increment("silver", "ingestion_timestamp", inclusive=True)
 GOLD_INCREMENT = Increment("gold", "silver_processing_timestamp", inclusive=False)
 

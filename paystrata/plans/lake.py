@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from paystrata import schemas
+from paystrata.operators.increments import SILVER_INCREMENT, Increment
 from paystrata.settings import Settings
 from paystrata.sources.landing import LandingZone
 from paystrata.sources.table import Table
@@ -43,6 +46,11 @@ class Lake:
             raise ValueError("This needs a landing folder in the settings")
         return self.settings.landing
 
+    @property
+    def silver_increment(self) -> Increment:
+        """How Silver reads Bronze under these settings."""
+        return replace(SILVER_INCREMENT, inclusive=self.settings.reread_last_load)
+
     def tables(self) -> list[Table]:
         """The layers and all bookkeeping tables."""
         return [value for value in vars(self).values() if isinstance(value, Table)]

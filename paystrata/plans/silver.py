@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import nullcontext
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def run_silver(lake: Lake, progress: Progress = log_progress) -> StageReport:
     """
     with audited_run(lake, "silver") as run_id:
         watermark = read_watermark(lake.silver_watermark)
-        pending = SILVER_INCREMENT.locate(lake.bronze_rows(), watermark)
+        pending = lake.silver_increment.locate(lake.bronze_rows(), watermark)
         if pending is None:
             return StageReport("silver", SUCCESS, 0, 0)
 
@@ -70,13 +71,12 @@ def quarantine(lake: Lake, bronze: DataFrame, since: datetime | None = None) ->
 
     `since` promises that no row was loaded earlier, which spares the comparison with older quarantine files.
     """
+    known = [SILVER_INCREMENT.of(table.read(), since) for table in (lake.quarantine, lake.released) if table.exists()]
     with cached(quarantine_rows(bronze, lake.settings.rules)) as invalid:
-        count, new = invalid.count(), invalid
-        for table in (lake.quarantine, lake.released):
-            if table.exists():
-                known = SILVER_INCREMENT.of(table.read(), since).unionByName(invalid.limit(0), allowMissingColumns=True)
-                new = new.subtract(known.select(*invalid.columns))
-        if count and (new is invalid or not new.isEmpty()):
+        count = invalid.count()
+        new = reduce(_without, known, invalid)
+        has_new = not new.isEmpty() if known else count > 0
+        if has_new:
             lake.quarantine.append(new)
     return count
 
@@ -114,3 +114,8 @@ def merge_into_silver(
     with published(merge.inserted, feed) if feed else nullcontext():
         merge.commit(batch)
     return processed_at
+
+
+def _without(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that `others` doesn't hold, compared in the columns of `rows`; one that `others` lacks is null."""
+    return rows.subtract(others.unionByName(rows.limit(0), allowMissingColumns=True).select(*rows.columns))

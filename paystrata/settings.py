@@ -38,6 +38,9 @@ class Settings:
         failure_threshold: Highest share of invalid rows that the quality gate lets through.
         rules: The row rules.
         precedence: Columns that decide first between copies of one payment.
+        reread_last_load: Whether Silver processes the load on its watermark once more. That guards against a Bronze
+            writer whose loads appear bit by bit, which this one's don't. It costs a second merge of that load, and
+            undoes corrections made to it since.
         ids_are_hashes: Whether every id is the hash of its payment, as it is for all rows loaded from CSV files.
             Copies then share their step, and a merge searches only the weeks of its own payments, not all of Silver.
             Before setting it for adopted rows or corrections, check them with `transaction_id_audit`.
@@ -56,6 +59,7 @@ class Settings:
     failure_threshold: float = DEFAULT_THRESHOLD
     rules: Rules = STANDARD_RULES
     precedence: Sequence[str] = LATEST_LOAD
+    reread_last_load: bool = True
     ids_are_hashes: bool = False
     evolve_silver: bool = True
     gold_scope: GoldScope = GoldScope.TOUCHED_DAYS

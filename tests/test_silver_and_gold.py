@@ -161,3 +161,14 @@ def test_the_feed_gets_each_payment_once_also_when_a_merge_fails_to_commit(spark
     assert sorted(pd.read_parquet(feed).transaction_id) == ["a", "b", "c"]
     start_stream(lake, "sessions").awaitTermination()
     assert values(open_job(lake, "sessions").result(), "first_step", "last_step", "txn_count") == [(1, 3, 3)]
+
+
+@pytest.mark.parametrize(("reread", "rows_read", "label"), [(True, 2, 0), (False, 1, 1)])
+def test_only_without_rereading_does_a_correction_to_the_last_load_last(spark, open_lake, reread, rows_read, label):
+    lake = open_lake(reread_last_load=reread)
+    load(lake, bronze_row("a", 1))
+    run_silver(lake)
+    merge_corrections(lake, bronze_of(spark, [bronze_row("a", 2, isfraud=1)]))
+    load(lake, bronze_row("b", 3))
+    assert run_silver(lake).records_in == rows_read
+    assert values(lake.silver.read(), "transaction_id", "isfraud") == [("a", label), ("b", 0)]
