@@ -7,40 +7,12 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.money import total
 from paystrata.functions.risk import is_fraud
+from paystrata.graph.components import connected_components
 from paystrata.graph.links import neighbours, transfers_between_accounts
 from paystrata.operators.joins import attach
 from paystrata.sources.scratch import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """A `component` label for every `account_id` of symmetric links; the label is one of the component's accounts.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Each account merges into the neighbour,
-    or itself, that a fresh hash ranks first, and the graph of merged accounts is contracted again until no link is
-    left. It shrinks by a constant factor each time, so even one long chain takes only logarithmically many passes.
-    """
-    merges: list[DataFrame] = []
-    links = materialize(links, "links")
-    while not merges or not links.isEmpty():
-        lots = [F.struct(F.xxhash64(F.lit(len(merges)), name), F.col(name).alias("id")) for name in links.columns]
-        merged_into = links.groupBy("account_id").agg(F.min(F.least(*lots))["id"].alias("component"))
-        merges.append(merged_into)
-        # Renaming one end and swapping the ends, twice over, renames both.
-        for _ in range(2):
-            links = attach(links, merged_into, "account_id").select(
-                F.col("neighbour_id").alias("account_id"), F.col("component").alias("neighbour_id")
-            )
-        links = materialize(links.where(F.col("account_id") != F.col("neighbour_id")).distinct(), "links")
-
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        later = labels.toDF("component", "final")
-        labels = attach(earlier, later, "component", "left").select(
-            "account_id", F.coalesce("final", "component").alias("component")
-        )
-    return labels
-
-
 def ring_members(payments: DataFrame) -> DataFrame:
     """Every account on a fraudulent transfer, with its ring's smallest id, size, transfers and money."""
     frauds = transfers_between_accounts(payments).where(is_fraud())
