@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paystrata.fraud.balances import ledger_entries
 from paystrata.functions.clock import day_number, event_date
-from paystrata.functions.money import cents, total, total_cents
+from paystrata.functions.money import cents, reported_cents, total
 from paystrata.functions.risk import HIGH_VALUE_LIMIT, has_type, is_between_accounts, is_fraud
 
 
@@ -49,15 +49,17 @@ def pass_through_days(
         ledger_entries(moves.withColumn("cents", cents(F.col("amount"))))
         .where(sent | has_type("TRANSFER"))
         .groupBy("account_id", event_date().alias("event_date"), "side", "counterparty_id")
-        .agg(total_cents(F.col("cents")).alias("cents"))
+        .agg(F.sum(F.col("cents")).alias("cents"))
     )
     days = flows.groupBy("account_id", "event_date").agg(
-        total_cents(F.when(~sent, F.col("cents"))).alias("inflow_cents"),
-        total_cents(F.when(sent, F.col("cents"))).alias("outflow_cents"),
+        F.sum(F.when(~sent, F.col("cents"))).alias("inflow_cents"),
+        F.sum(F.when(sent, F.col("cents"))).alias("outflow_cents"),
         F.count_if(~sent).alias("payers"),
         F.count_if(sent).alias("payees"),
     )
-    inflow = F.col("inflow_cents").cast("decimal(20,0)")
+    inflow = F.col("inflow_cents")
     passes_on = F.abs(F.col("outflow_cents") - inflow) * 100 <= inflow * tolerance_percent
-    alerts = days.where((F.col("inflow_cents") > min_inflow * 100) & passes_on)
+    alerts = days.where((inflow > min_inflow * 100) & passes_on).withColumns(
+        {name: reported_cents(F.col(name)) for name in ("inflow_cents", "outflow_cents")}
+    )
     return alerts.withColumn("alert_days", F.count("*").over(Window.partitionBy("account_id")))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.money import total
-from paystrata.functions.risk import is_fraud, is_labelled, risk_score, score_before_label
+from paystrata.functions.risk import full_risk_score, is_fraud, is_labelled, risk_score, score_before_label
 
 SCORE_THRESHOLDS = (0, 2, 4, 6, 8, 10)
 
@@ -68,7 +68,7 @@ def review_queue(payments: DataFrame, length: int = 20) -> DataFrame:
     """
     amount = F.col("amount")
     worst_first = F.struct(
-        (-F.col("risk_score").cast("long")).alias("lower_score"),
+        (-full_risk_score()).alias("lower_score"),
         F.when(F.isnan(amount), 0).when(amount.isNotNull(), 1).otherwise(2).alias("amount_class"),
         (-amount).alias("smaller_amount"),
         "transaction_id",
@@ -78,7 +78,7 @@ def review_queue(payments: DataFrame, length: int = 20) -> DataFrame:
     )
     senders = (
         payments.withColumn("risk_score", risk_score())
-        .where(F.col("risk_score").isNotNull())
+        .where(full_risk_score().isNotNull())
         .groupBy("ingestion_date", "sender_id")
         .agg(F.min(worst_first).alias("worst"), F.count("*").alias("sender_rows"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystrata.functions.money import cents
+from paystrata.functions.money import cents, reported_cents
 from paystrata.functions.risk import has_type
 
 # Merchant accounts start with this letter; the payment system reports no balances for them.
@@ -32,6 +32,7 @@ def unbalanced_sides(payments: DataFrame) -> DataFrame:
         .withColumn("expected_cents", cents(F.col("opening")) + direction * cents(F.col("amount")))
         .withColumn("gap_cents", cents(F.col("closing")) - F.col("expected_cents"))
         .where(F.col("gap_cents") != 0)
+        .withColumns({name: reported_cents(F.col(name)) for name in ("expected_cents", "gap_cents")})
         .select("transaction_id", "side", "account_id", "expected_cents", "gap_cents")
     )
 
@@ -50,6 +51,5 @@ def continuity_breaks(payments: DataFrame) -> DataFrame:
         {f"previous_{name}": F.lag(name).over(in_time) for name in ("step", "transaction_id", "closing")}
     )
     gap = cents(F.col("opening")) - cents(F.col("previous_closing"))
-    return pairs.select(
-        "account_id", "step", "transaction_id", "previous_step", "previous_transaction_id", gap.alias("gap_cents")
-    ).where(F.col("gap_cents") != 0)
+    breaks = pairs.where(gap != 0).withColumn("gap_cents", reported_cents(gap))
+    return breaks.select("account_id", "step", "transaction_id", "previous_step", "previous_transaction_id", "gap_cents")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paystrata.functions.clock import hours
-from paystrata.functions.money import cents, total_cents
+from paystrata.functions.money import cents
 from paystrata.functions.risk import HIGH_VALUE_LIMIT, has_type, is_between_accounts, is_fraud
 from paystrata.operators.joins import attach
 from paystrata.operators.running import with_earlier_totals
@@ -23,15 +23,15 @@ def unusual_amounts(payments: DataFrame, factor: int = 5, min_history: int = 5)
     """
     priced = payments.where(F.col("amount") >= 0.01).withColumn("cents", cents(F.col("amount")))
     hourly = priced.groupBy("sender_id", "step").agg(
-        F.count("cents").alias("rows"), total_cents(F.col("cents")).alias("hour_cents"), F.max("cents").alias("cents")
+        F.count("cents").alias("rows"), F.sum("cents").alias("hour_cents"), F.max("cents").alias("cents")
     )
     histories = hourly.withColumns(
         {
             "history_rows": F.sum("rows").over(_earlier_steps()),
-            "history_cents": F.sum(F.col("hour_cents").cast("decimal(20,0)")).over(_earlier_steps()),
+            "history_cents": F.sum("hour_cents").over(_earlier_steps()),
         }
     )
-    stands_out = F.col("cents").cast("decimal(19,0)") * F.col("history_rows") > factor * F.col("history_cents")
+    stands_out = F.col("cents") * F.col("history_rows") > factor * F.col("history_cents")
     # Only the hours whose largest payment stands out need to meet the payments again.
     suspect_hours = histories.where((F.col("history_rows") >= min_history) & stands_out).drop("cents")
     mean = F.col("history_cents").cast("double") / F.col("history_rows") / 100

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.clock import hours
+from paystrata.functions.money import rounded_sum_of_parts, summable_parts
 from paystrata.functions.risk import HIGH_VALUE_LIMIT, has_type
 from paystrata.operators.joins import attach
 
@@ -18,8 +19,9 @@ def trailing_activity(payments: DataFrame, span: int = 24) -> DataFrame:
     less exits.
     """
     step = F.col("step")
+    ordinary, huge = map(F.sum, summable_parts(F.col("amount")))
     pair_hours = payments.groupBy("sender_id", "receiver_id", hours().alias("step")).agg(
-        F.count("*").alias("rows"), F.sum("amount").alias("amount"), F.max("amount").alias("largest")
+        F.count("*").alias("rows"), ordinary.alias("ordinary"), huge.alias("huge"), F.max("amount").alias("largest")
     )
     pair = Window.partitionBy("sender_id", "receiver_id").orderBy("step")
     runs = pair_hours.withColumns(
@@ -28,32 +30,36 @@ def trailing_activity(payments: DataFrame, span: int = 24) -> DataFrame:
             "leaves": F.coalesce(F.lead(step).over(pair) - step >= span, F.lit(True)),
         }
     )
-    no_amount = F.lit(None).cast("double")
+    sums = ("rows", "ordinary", "huge", "change")
     events = F.stack(
         F.lit(2),
-        *(step, "rows", "amount", "largest", F.col("enters").cast("long")),
-        *(step + span, F.lit(0).cast("long"), no_amount, no_amount, -F.col("leaves").cast("long")),
+        *(step, "rows", "ordinary", "huge", F.col("enters").cast("long"), "largest"),
+        *(step + span, F.lit(0).cast("long"), F.lit(None), F.lit(None), -F.col("leaves").cast("long"), F.lit(None)),
     )
     hourly = (
-        runs.select("sender_id", events.alias("step", "rows", "amount", "largest", "change"))
+        runs.select("sender_id", events.alias("step", *sums, "largest"))
         .where((F.col("rows") > 0) | (F.col("change") != 0))
         .groupBy("sender_id", "step")
-        .agg(*(F.sum(name).alias(name) for name in ("rows", "amount", "change")), F.max("largest").alias("largest"))
+        .agg(*(F.sum(name).alias(name) for name in sums), F.max("largest").alias("largest"))
     )
 
     timeline = Window.partitionBy("sender_id").orderBy("step")
     trailing = timeline.rangeBetween(1 - span, 0)
+    ordinary, huge = (F.zeroifnull(F.sum(name).over(trailing)) for name in ("ordinary", "huge"))
     windows = hourly.select(
         "sender_id",
         "step",
         F.col("rows").alias("step_rows"),
         F.sum("rows").over(trailing).alias("window_rows"),
-        F.zeroifnull(F.sum("amount").over(trailing)).alias("window_amount"),
+        ordinary.alias("ordinary"),
+        huge.alias("huge"),
         F.max("largest").over(trailing).alias("largest_amount"),
         F.min(F.when(F.col("rows") > 0, step)).over(trailing).cast("int").alias("first_step"),
         F.sum("change").over(timeline).alias("receivers"),
     )
-    return windows.where(F.col("step_rows") > 0).withColumn("step", step.try_cast("int"))
+    parts = F.col("ordinary"), F.col("huge")
+    amounts = {"window_amount": parts[0] + parts[1], "rounded_amount": rounded_sum_of_parts(*parts)}
+    return windows.where(F.col("step_rows") > 0).withColumns({"step": step.try_cast("int"), **amounts}).drop(*parts)
 
 
 def payment_velocity(payments: DataFrame) -> DataFrame:
@@ -63,7 +69,7 @@ def payment_velocity(payments: DataFrame) -> DataFrame:
         *rows.columns,
         F.col("step_rows").alias("txns_1h"),
         F.col("window_rows").alias("txns_24h"),
-        F.round("window_amount", 2).alias("amount_24h"),
+        F.col("rounded_amount").alias("amount_24h"),
         F.col("largest_amount").alias("max_amount_24h"),
         F.col("receivers").alias("receivers_24h"),
     )

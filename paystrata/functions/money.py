@@ -1,7 +1,8 @@
 """Money arithmetic.
 
 Amounts are stored as doubles. Wherever a result is rounded or compared exactly, an amount counts at the decimal
-value that it prints as, so 1.005 rounds up although the nearest double lies just below it.
+value that it prints as, so 1.005 rounds up although the nearest double lies just below it. No amount is ever left out
+or clamped for its size: a figure that cannot be stated stops the job with an error that names it.
 """
 
 from __future__ import annotations
@@ -9,28 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EXACT_TYPE = "decimal(26,10)"
-_EXACT_LIMIT = 1e16
+_CENTS = "decimal(28,0)"
 _WHOLE_CENT_LIMIT = 1e13
-_LARGEST_LONG = 2**63 - 1
-
-
-def as_decimal(amount: Column) -> Column:
-    """The decimal value of an amount; null for NaN, infinities and magnitudes from 1e16."""
-    return amount.try_cast(_EXACT_TYPE)
+# Doubles this large are whole numbers, so they need no decimal to be rounded rightly.
+_FRACTION_LIMIT = 1e16
 
 
 def cents(amount: Column) -> Column:
-    """An amount in whole cents, rounded half up; null where it has no decimal value."""
+    """An amount in whole cents, rounded half up, as a decimal. Null unless finite; from 1e26 an error."""
     nearest = F.rint(amount * 100)
-    # Nearly all amounts are whole cents already and skip the far slower conversion to a decimal.
+    # Nearly all amounts are whole cents already and skip the far slower conversion through their text.
     is_whole = (nearest / 100 == amount) & (F.abs(amount) < _WHOLE_CENT_LIMIT)
-    return F.when(is_whole, nearest.cast("long")).otherwise(F.round(as_decimal(amount) * 100).cast("long"))
+    rounded = F.coalesce((amount.try_cast("decimal(28,2)") * 100).cast(_CENTS), _too_large("amount", amount))
+    return F.when(is_whole, nearest.cast("long").cast(_CENTS)).when(F.abs(amount) < float("inf"), rounded)
 
 
-def total_cents(positive_cents: Column) -> Column:
-    """Aggregate: the sum of whole cents. Absurd amounts that overflow 64 bits give the largest value, not an error."""
-    return F.coalesce(F.try_sum(positive_cents), F.when(F.count(positive_cents) > 0, _LARGEST_LONG))
+def reported_cents(exact_cents: Column) -> Column:
+    """Cents as the 64-bit number that results show; an error if they don't fit."""
+    narrowed = F.coalesce(exact_cents.try_cast("long"), _too_large("number of cents", exact_cents))
+    return F.when(exact_cents.isNotNull(), narrowed)
 
 
 def total(amount: Column) -> Column:
@@ -38,25 +36,41 @@ def total(amount: Column) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0.0))
 
 
+def summable_parts(amount: Column) -> tuple[Column, Column]:
+    """An amount as a decimal or, if it is huge or NaN, as a double; the other part is null. Sum each on its own."""
+    is_ordinary = F.abs(amount) < _FRACTION_LIMIT
+    return F.when(is_ordinary, amount.try_cast("decimal(26,10)")), F.when(~is_ordinary, amount)
+
+
+def rounded_sum_of_parts(ordinary: Column, huge: Column) -> Column:
+    """The sums of the two `summable_parts` together, rounded half up to cents; null if both are."""
+    return _either_or_sum(F.round(ordinary, 2).cast("double"), huge)
+
+
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     """The exact fraction of an integer or decimal and a count, rounded half up to two decimals."""
-    doubled = F.abs(numerator).cast("decimal(33,10)") * 200 + denominator
-    hundredths = F.call_function("div", doubled, F.nullif(denominator, F.lit(0)) * 2)
-    return F.when(numerator < 0, -hundredths).otherwise(hundredths) / 100
+    size, count = F.abs(numerator).cast("decimal(37,10)"), F.nullif(denominator, F.lit(0)).cast("long")
+    rest = size % count
+    whole = ((size - rest).cast("decimal(27,0)") / count).cast("decimal(27,0)")
+    rounded = whole + F.call_function("div", rest * 200 + count, count * 2).cast("decimal(3,0)") / 100
+    return F.when(numerator < 0, -rounded).otherwise(rounded).cast("double")
 
 
 def rounded_total(amount: Column) -> Column:
     """Aggregate: the sum of the non-null amounts, rounded half up to cents, whatever order they are added in."""
-    exact = F.round(F.sum(as_decimal(amount)), 2).cast("double")
-    return F.when(_all_exact(amount), exact).otherwise(F.sum(amount))
+    return rounded_sum_of_parts(*map(F.sum, summable_parts(amount)))
 
 
 def rounded_mean(amount: Column) -> Column:
     """Aggregate: the mean of the non-null amounts, rounded half up to cents."""
-    exact = rounded_ratio(F.sum(as_decimal(amount)), F.count(amount))
-    return F.when(_all_exact(amount), exact).otherwise(F.avg(amount))
+    ordinary, huge = map(F.sum, summable_parts(amount))
+    exact = rounded_ratio(F.zeroifnull(ordinary) + F.zeroifnull(huge).try_cast("decimal(26,0)"), F.count(amount))
+    return F.coalesce(exact, F.round(F.avg(amount), 2))
+
+
+def _either_or_sum(one: Column, other: Column) -> Column:
+    return F.coalesce(one + other, one, other)
 
 
-def _all_exact(amount: Column) -> Column:
-    """Whether every amount of a group has a decimal value. A NaN must show in the result, not vanish from it."""
-    return F.max(F.abs(amount)) < _EXACT_LIMIT
+def _too_large(what: str, value: Column) -> Column:
+    return F.raise_error(F.concat(F.lit(f"Too large to count in cents: the {what} "), value.cast("string")))

@@ -66,9 +66,14 @@ def score_before_label() -> Column:
     )
 
 
+def full_risk_score() -> Column:
+    """0 to 15 for flags of 0 or 1, null if a flag is missing. It has 64 bits, so filter and sort by this one."""
+    return FRAUD_POINTS * F.col("isfraud").cast("long") + score_before_label()
+
+
 def risk_score() -> Column:
-    """0 to 15 for flags of 0 or 1. Null if a flag is missing, or so absurd that the score leaves 32 bits."""
-    return (FRAUD_POINTS * F.col("isfraud").cast("long") + score_before_label()).try_cast("int")
+    """The score as tables store and show it: null also where absurd flags take it beyond 32 bits."""
+    return full_risk_score().try_cast("int")
 
 
 def with_risk_features(payments: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystrata.functions.money import cents
+from paystrata.functions.money import cents, reported_cents
 from paystrata.schemas import CORRECTABLE_FIELDS
 
 
@@ -42,8 +42,8 @@ def restated_days(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     movements = merges.select(F.stack(F.lit(2), F.lit(1), "new", F.lit(-1), "old").alias("sign", "entry"))
 
     def daily_sums(entries: DataFrame, suffix: str) -> DataFrame:
-        values = (F.lit(1), F.col("isfraud"), cents(F.col("amount")))
-        sums = [F.try_sum(F.col("sign") * F.zeroifnull(value).cast("long")) for value in values]
+        values = (F.lit(1), F.col("isfraud").cast("long"), cents(F.col("amount")))
+        sums = [F.sum(F.col("sign") * F.zeroifnull(value)) for value in values]
         days = entries.groupBy("ingestion_date").agg(*sums)
         return days.toDF("ingestion_date", *(f"{name}_{suffix}" for name in figures))
 
@@ -52,7 +52,8 @@ def restated_days(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return (
         before.join(changes, "ingestion_date")
         .where(F.greatest(*(F.col(f"{name}_change") != 0 for name in figures)))
-        .withColumns({f"{name}_after": F.try_add(f"{name}_before", f"{name}_change") for name in figures})
+        .withColumns({f"{name}_after": F.col(f"{name}_before") + F.col(f"{name}_change") for name in figures})
+        .withColumns({name: reported_cents(F.col(name)) for name in ("cents_before", "cents_after")})
         .select("ingestion_date", *(f"{name}_{moment}" for name in figures for moment in ("before", "after")))
     )
 

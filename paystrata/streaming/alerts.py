@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paystrata.functions.clock import event_date
-from paystrata.functions.risk import HIGH_RISK_SCORE, has_type, is_fraud, risk_score
+from paystrata.functions.risk import HIGH_RISK_SCORE, full_risk_score, has_type, is_fraud, risk_score
 from paystrata.functions.rules import STANDARD_RULES, Rules
 from paystrata.models.classifier import with_fraud_probability
 from paystrata.operators.joins import attach, attach_within
@@ -52,7 +52,7 @@ class HighRiskAlerts(AggregatingJob):
         # micro-batch and the same on a replay, so an alert is new exactly if it was first seen when it was last seen.
         scored = valid_payments(stream, self.rules).withColumn("risk_score", risk_score())
         return (
-            scored.where(F.col("risk_score") >= self.min_score)
+            scored.where(full_risk_score() >= self.min_score)
             .withColumn("seen_at", F.current_timestamp())
             .groupBy(*_ALERT.names[:-1])
             .agg(F.min("seen_at").alias("raised_at"), F.max("seen_at").alias("seen_at"))

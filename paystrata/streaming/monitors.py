@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.clock import event_date, event_time
-from paystrata.functions.money import cents, total, total_cents
+from paystrata.functions.money import cents, reported_cents, total
 from paystrata.functions.risk import has_type, is_fraud
 from paystrata.operators.upsert import upsert
 from paystrata.schemas import ACCEPTED, DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, columns_of, layout
@@ -84,19 +84,20 @@ class DailyLimit(StreamJob):
     def commit(self, rows: DataFrame, batch: Batch) -> None:
         sender_day = ["sender_id", "event_date"]
         hourly = rows.groupBy(*sender_day, "step").agg(
-            total_cents(F.col("cents")).alias("cents"), F.count("*").alias("txn_count")
+            reported_cents(F.sum("cents")).alias("cents"), F.count("*").alias("txn_count")
         )
         self._outflows.append(hourly, batch)
 
         days = partition_values(rows, "event_date")
-        so_far = F.sum(F.col("cents").cast("decimal(20,0)")).over(Window.partitionBy(*sender_day).orderBy("step"))
+        outflow = F.sum(F.col("cents").cast("decimal(20,0)"))
+        so_far = outflow.over(Window.partitionBy(*sender_day).orderBy("step"))
         breaches = (
             self._outflows.read(days)
             .join(rows.select(*sender_day).distinct(), sender_day, "left_semi")
             .withColumn("is_over", so_far > self.limit_cents)
             .groupBy(*sender_day)
             .agg(
-                total_cents(F.col("cents")).alias("outflow_cents"),
+                reported_cents(outflow).alias("outflow_cents"),
                 F.sum("txn_count").alias("txn_count"),
                 F.min(F.when(F.col("is_over"), F.col("step"))).alias("crossed_step"),
             )

@@ -42,7 +42,7 @@ def test_an_adopted_export_gives_the_results_of_the_queries_of_the_same_name(spa
         list(pool.map(compare, sorted(set(ANALYSES) - TESTED_ON_THEIR_OWN)))
 
 
-def test_absurd_numbers_stop_no_analysis(spark, lake):
+def test_absurd_numbers_stop_only_what_counts_cents_and_with_a_plain_message(spark, lake):
     # Made-up values at the ends of their types, which the row rules let through.
     numbers = [math.nan, math.inf, 1e300, 9e15, 9e15, 9e15, 5e-324, None]
     steps, flags = [-(2**31), 2**31 - 2, 2**31 - 1], [0, 1, 1, 2**31 - 1]
@@ -65,10 +65,16 @@ def test_absurd_numbers_stop_no_analysis(spark, lake):
         try:
             analyse(Period(lake), name).write.format("noop").mode("overwrite").save()
         except PySparkException as error:
-            return f"{name}: {error.getCondition()}"
+            return name if "Too large to count in cents" in str(error) else f"{name}: {error.getCondition()}"
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        assert [message for message in pool.map(failure, ANALYSES) if message] == []
+        assert set(pool.map(failure, ANALYSES)) - {None} == {
+            "amount_outliers",
+            "balance_mismatches",
+            "gold_restatements",
+            "mule_accounts",
+            "transfer_cashout_match",
+        }
 
 
 def test_health_is_read_from_the_files_that_are_still_to_be_loaded(lake, landing):

@@ -6,6 +6,7 @@ from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from random import Random
 
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from paystrata.functions import clock, money
@@ -100,8 +101,10 @@ def test_cents_round_the_decimal_value_half_up(spark):
     amounts += [round(random.uniform(0, 10 ** random.randrange(15)), random.choice([2, 3])) for _ in range(2000)]
     expected = [int((Decimal(repr(amount)) * 100).quantize(1, ROUND_HALF_UP)) for amount in amounts]
     assert evaluate(spark, money.cents(F.col("amount")), [{"amount": amount} for amount in amounts]) == expected
-    unpriced = [{"amount": amount} for amount in (None, math.nan, math.inf, 1e300)]
-    assert evaluate(spark, money.cents(F.col("amount")), unpriced) == [None] * 4
+    unpriced = [{"amount": amount} for amount in (None, math.nan, math.inf)]
+    assert evaluate(spark, money.cents(F.col("amount")), unpriced) == [None] * 3
+    with pytest.raises(PySparkException, match="Too large to count in cents"):
+        evaluate(spark, money.cents(F.col("amount")), [{"amount": 1e300}])
 
 
 def test_rounded_aggregates_are_exact_and_show_a_nan(spark):
