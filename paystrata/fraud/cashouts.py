@@ -4,7 +4,8 @@ A plain join would pair every transfer to a busy account with every cash-out fro
 cells by account, hour and amount band, where the bands grow geometrically and are just narrower than the range of
 amounts that a cash-out accepts. That range is then the top end of the cash-out's own band plus the bottom ends of
 the next one or two, and an end of a cell is a running aggregate over its amounts. A cash-out so costs at most one
-row per hour and band, however many transfers match it.
+row per hour and band, however many transfers match it. A cell is read in ranges of amounts, with one row per range
+to carry the totals onward, so that a crowded one is shared among many tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from paystrata.functions.clock import hours
 from paystrata.functions.money import cents
 from paystrata.functions.risk import has_type, is_between_accounts
 from paystrata.operators.joins import attach, attach_within
+from paystrata.sources.scratch import materialize
 
 _CELL = ["account_id", "transfer_step", "band"]
 _WITHDRAWAL = ["account_id", "cashout_step", "cashout_cents"]
@@ -42,6 +44,7 @@ def match_cashouts(payments: DataFrame, max_hours: int = 24, min_percent: int =
         .agg(F.count("*").alias("transfers"), F.min(transfer).alias("transfer"))
         .withColumn("band", _band(F.col("cents"), min_percent))
     )
+    arrivals = materialize(arrivals, "arrivals")
     cashouts = priced.where(has_type("CASH_OUT")).select(
         F.col("transaction_id").alias("cashout_id"),
         F.col("sender_id").alias("account_id"),
@@ -49,11 +52,11 @@ def match_cashouts(payments: DataFrame, max_hours: int = 24, min_percent: int =
         F.col("cents").alias("cashout_cents"),
         F.col("amount").alias("cashout_amount"),
     )
-    probes = _probes(cashouts.select(*_WITHDRAWAL).distinct(), arrivals, max_hours, min_percent)
+    probes = materialize(_probes(cashouts.select(*_WITHDRAWAL).distinct(), arrivals, max_hours, min_percent), "probes")
 
     hours_between = (F.col("cashout_step") - F.col("transfer_step")).cast("int").alias("hours_between")
     matches = (
-        _answer(probes, arrivals)
+        _answer(probes, arrivals, _range_cents(max_hours, min_percent))
         .groupBy(*_WITHDRAWAL)
         .agg(F.sum("transfers").alias("candidates"), F.min(F.struct(hours_between, "transfer.*")).alias("best"))
     )
@@ -69,16 +72,26 @@ def match_cashouts(payments: DataFrame, max_hours: int = 24, min_percent: int =
     )
 
 
-def _band(amount_cents: Column, min_percent: int) -> Column:
+def _band_width(min_percent: int) -> float:
     """Amounts in one band differ by less than the accepted ratio; the 1% margin absorbs floating-point error."""
-    width = 0.99 * math.log(100 / min_percent)
-    return F.floor(F.log(F.when(amount_cents == 0, min_percent / 200).otherwise(amount_cents)) / width)
+    return 0.99 * math.log(100 / min_percent)
+
+
+def _band(amount_cents: Column, min_percent: int) -> Column:
+    size = F.when(amount_cents == 0, min_percent / 200).otherwise(amount_cents)
+    return F.floor(F.log(size) / _band_width(min_percent))
+
+
+def _range_cents(max_hours: int, min_percent: int) -> Column:
+    """The width at which a band has as many ranges as a range can have probes, one for each cent and hour."""
+    band_cents = F.exp(F.col("band") * _band_width(min_percent)) * (100 / min_percent - 1)
+    return F.ceil(F.sqrt(band_cents / (max_hours + 1)))
 
 
 def _probes(withdrawals: DataFrame, arrivals: DataFrame, max_hours: int, min_percent: int) -> DataFrame:
     """One row per withdrawal and occupied cell in its reach, telling from which end and how far to read the cell."""
     own = F.col("cashout_cents")
-    largest = F.call_function("div", own.cast("decimal(20,0)") * 100, F.lit(min_percent))
+    largest = F.floor(own * 100 / min_percent)
     reach = withdrawals.where(own.isNotNull()).select(
         "*",
         largest.alias("largest"),
@@ -93,13 +106,23 @@ def _probes(withdrawals: DataFrame, arrivals: DataFrame, max_hours: int, min_per
     )
 
 
-def _answer(probes: DataFrame, arrivals: DataFrame) -> DataFrame:
+def _answer(probes: DataFrame, arrivals: DataFrame, range_cents: Column) -> DataFrame:
     """The probes that reach any transfer, with the number of those transfers and the first by id."""
     ends = F.stack(F.lit(2), F.lit(True), -F.col("cents"), F.lit(False), F.col("cents")).alias("from_top", "position")
-    amounts = arrivals.select(*_CELL, "transfers", "transfer", ends)
-    so_far = Window.partitionBy(*_CELL, "from_top").orderBy("position")
-    return (
-        amounts.unionByName(probes, allowMissingColumns=True)
-        .withColumns({"transfers": F.sum("transfers").over(so_far), "transfer": F.min("transfer").over(so_far)})
-        .where(F.col("cashout_step").isNotNull() & (F.col("transfers") > 0))
+    amounts = attach(arrivals, probes.select(*_CELL).distinct(), _CELL, "left_semi").select("*", ends).drop("cents")
+    rows = amounts.unionByName(probes, allowMissingColumns=True)
+    rows = rows.withColumn("range", F.floor(F.col("position").cast("double") / range_cents))
+    end, part = [*_CELL, "from_top"], [*_CELL, "from_top", "range"]
+
+    earlier = Window.partitionBy(*end).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rows.groupBy(*part)
+        .agg(F.sum("transfers").alias("carried"), F.min("transfer").alias("first"))
+        .withColumns({"carried": F.sum("carried").over(earlier), "first": F.min("first").over(earlier)})
     )
+    so_far = Window.partitionBy(*part).orderBy("position")
+    totals = {
+        "transfers": F.zeroifnull("carried") + F.zeroifnull(F.sum("transfers").over(so_far)),
+        "transfer": F.least("first", F.min("transfer").over(so_far)),
+    }
+    return rows.join(carried, part).withColumns(totals).where(F.col("cashout_step").isNotNull() & (F.col("transfers") > 0))

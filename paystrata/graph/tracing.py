@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +12,11 @@ from pyspark.sql import functions as F
 from paystrata.functions.risk import has_type, is_between_accounts, is_fraud
 from paystrata.graph.links import neighbours, transfers_between_accounts
 from paystrata.operators.joins import attach, attach_within
-from paystrata.sources.scratch import materialize
+from paystrata.sources.files import literal_path
+from paystrata.sources.scratch import materialize, new_folder, store
 
-# A search that compares with all earlier levels folds them into one this often, so that its plans stay small.
-_MAX_SEPARATE_LEVELS = 8
+# After this many levels a search drops the links that lead to them, and need not look at these levels again.
+_LEVELS_PER_PRUNING = 4
 
 
 def distances_to_fraud(payments: DataFrame) -> DataFrame:
@@ -24,17 +27,14 @@ def distances_to_fraud(payments: DataFrame) -> DataFrame:
     transfers = transfers_between_accounts(payments)
     links = materialize(neighbours(transfers), "links")
     seeds = transfers.where(is_fraud()).select(F.col("receiver_id").alias("account_id")).distinct()
-    levels = [materialize(seeds.withColumns({"hops": F.lit(0), "nearest_seed": F.col("account_id")}), "level")]
-    while not levels[-1].isEmpty():
-        reached = (
-            attach(links, levels[-1], "account_id")
-            .groupBy(F.col("neighbour_id").alias("account_id"))
-            .agg(F.lit(len(levels)).alias("hops"), F.min("nearest_seed").alias("nearest_seed"))
-        )
-        # Links run both ways, so a neighbour that was seen before lies in one of the last two levels.
-        seen = reduce(DataFrame.union, levels[-2:])
-        levels.append(materialize(reached.join(seen, "account_id", "left_anti"), "level"))
-    return links.select("account_id").distinct().join(reduce(DataFrame.union, levels), "account_id", "left")
+    start = seeds.withColumns({"hops": F.lit(0), "nearest_seed": F.col("account_id")})
+
+    def advance(open_links: DataFrame, level: DataFrame) -> DataFrame:
+        reached = attach(open_links, level.withColumnRenamed("account_id", "neighbour_id"), "neighbour_id")
+        return reached.groupBy("account_id").agg(F.min("hops") + 1, F.min("nearest_seed")).toDF(*level.columns)
+
+    distances = _breadth_first(start, links, ["account_id"], advance)
+    return links.select("account_id").distinct().join(distances, "account_id", "left")
 
 
 def trace_funds(payments: DataFrame, max_hours: int = 24) -> DataFrame:
@@ -63,14 +63,30 @@ def _stolen_arrivals(origins: DataFrame, transfers: DataFrame, max_hours: int) -
     """
     arrival = ["receiver_id", "step"]
     links = materialize(transfers.select("sender_id", *arrival), "links")
-    levels = [materialize(origins.groupBy(*arrival, "hops").agg(F.min("origin_id").alias("origin_id")), "level")]
-    while not levels[-1].isEmpty():
-        reached = _following(links, levels[-1], max_hours).groupBy(*arrival).agg(_shortest_chain())
-        seen = reduce(DataFrame.union, levels)
-        if len(levels) == _MAX_SEPARATE_LEVELS:
-            levels = [materialize(seen, "levels")]
-        levels.append(materialize(reached.select(*arrival, "chain.*").join(seen, arrival, "left_anti"), "level"))
-    return reduce(DataFrame.union, levels)
+    start = origins.groupBy(*arrival, "hops").agg(F.min("origin_id").alias("origin_id"))
+
+    def advance(open_links: DataFrame, level: DataFrame) -> DataFrame:
+        reached = _following(open_links, level, max_hours)
+        return reached.groupBy(*arrival).agg(_shortest_chain()).select(*arrival, "chain.*")
+
+    return _breadth_first(start, links, arrival, advance)
+
+
+def _breadth_first(
+    start: DataFrame, links: DataFrame, node: list[str], advance: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """All levels of a search to any depth, as one scan. A link names the node that it leads to in the columns `node`."""
+    spark = start.sparkSession
+    folder = new_folder(spark, "levels")
+    level, recent = store(start, f"{folder}/0"), []
+    for depth in count(1):
+        if level.isEmpty():
+            return spark.read.schema(start.schema).parquet(literal_path(folder), recursiveFileLookup=True)
+        recent.append(level.select(*node))
+        settled = reduce(DataFrame.union, recent)
+        if len(recent) == _LEVELS_PER_PRUNING:
+            links, recent = materialize(attach(links, settled, node, "left_anti"), "links"), []
+        level = store(advance(links, level).join(settled, node, "left_anti"), f"{folder}/{depth}")
 
 
 def _following(moves: DataFrame, arrivals: DataFrame, max_hours: int) -> DataFrame:

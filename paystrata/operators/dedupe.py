@@ -29,9 +29,7 @@ def latest_per_id(rows: DataFrame, precedence: Sequence[str] = LATEST_LOAD, **me
 
 def latest_copies(bronze: DataFrame) -> DataFrame:
     """The latest copy of each payment, valid or not, and how often, in how many files and since when it arrived."""
-    return latest_per_id(
-        bronze,
-        copies=F.count("*"),
-        file_count=F.count_distinct("source_file"),
-        first_seen=F.min("ingestion_timestamp"),
-    )
+    latest = latest_per_id(bronze, copies=F.count("*"), first_seen=F.min("ingestion_timestamp"))
+    # A distinct count beside the others would send whole rows through a second shuffle.
+    files = bronze.groupBy("transaction_id").agg(F.count_distinct("source_file").alias("file_count"))
+    return latest.join(files, "transaction_id").select(*bronze.columns, "copies", "file_count", "first_seen")

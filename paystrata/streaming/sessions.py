@@ -39,7 +39,8 @@ class SenderSessions(StreamJob):
 
     def result(self) -> DataFrame:
         """The sessions so far, open ones included. One of at least `burst_size` payments is a burst."""
-        sessions = _with_first_step(self._activity.read(), self._current_starts()).groupBy("sender_id", "first_step")
+        starts = _current_starts(self._earlier_starts.read())
+        sessions = _with_first_step(self._activity.read(), starts).groupBy("sender_id", "first_step")
         return sessions.agg(
             F.max("step").alias("last_step"),
             F.sum("txn_count").alias("txn_count"),
@@ -54,8 +55,9 @@ class SenderSessions(StreamJob):
             .agg(F.count("*").alias("txn_count"), F.sum("amount").alias("amount"))
             .withColumn("event_date", event_date())
         )
-        starts = self._current_starts()
-        with cached(self._placed_spans(rows, starts)) as spans:
+        senders = rows.select("sender_id").distinct()
+        starts = _current_starts(attach(self._earlier_starts.read(), senders, "sender_id", "left_semi"))
+        with cached(self._placed_spans(rows, senders, starts)) as spans:
             # Starts are written first. A replay then finds the sessions joined already and gives the same labels.
             if self._activity.exists():
                 self._earlier_starts.append(_moved_labels(spans.where("is_stored"), starts), batch)
@@ -64,13 +66,10 @@ class SenderSessions(StreamJob):
             )
             self._activity.append(attach(arrived, labels, ["sender_id", "step"]).select(*_ACTIVITY.names), batch)
 
-    def _current_starts(self) -> DataFrame:
-        return self._earlier_starts.read().groupBy("sender_id", "label").agg(F.min("first_step").alias("first_step"))
-
-    def _placed_spans(self, rows: DataFrame, starts: DataFrame) -> DataFrame:
+    def _placed_spans(self, rows: DataFrame, senders: DataFrame, starts: DataFrame) -> DataFrame:
         """The batch's active hours, and the stored sessions whose start they move, each with its `session_start`."""
         nearby = self._activity.read(days_within_reach(rows, self.max_gap))
-        concerned = attach(nearby, rows.select("sender_id").distinct(), "sender_id", "left_semi")
+        concerned = attach(nearby, senders, "sender_id", "left_semi")
         stored = _with_first_step(concerned, starts).select(
             "sender_id", "first_step", "step", F.lit(True).alias("is_stored")
         )
@@ -89,6 +88,10 @@ class SenderSessions(StreamJob):
         )
 
 
+def _current_starts(moves: DataFrame) -> DataFrame:
+    return moves.groupBy("sender_id", "label").agg(F.min("first_step").alias("first_step"))
+
+
 def _with_first_step(activity: DataFrame, starts: DataFrame) -> DataFrame:
     """Add the step at which each row's session starts by now."""
     joined = attach(activity, starts, ["sender_id", "label"], "left")
