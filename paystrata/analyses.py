@@ -87,7 +87,9 @@ _OF_THE_LAKE: dict[str, Callable[[Lake], DataFrame]] = {
 _OF_A_PERIOD: dict[str, Callable[[Period], DataFrame]] = {
     "rule_violations": lambda period: validation.violations(period.bronze, period.rules),
     "quarantine_reason_daily": lambda period: quarantine.daily_rule_failures(period.bronze, period.rules),
-    "candidate_rule_impact": lambda period: quarantine.rule_impact(period.bronze, rules=period.rules),
+    "candidate_rule_impact": lambda period: quarantine.rule_impact(
+        period.bronze, rules=period.rules, precedence=period.lake.settings.precedence
+    ),
     "batch_validation_metrics": lambda period: gate.load_verdicts(
         period.bronze, period.rules, period.lake.settings.failure_threshold
     ),

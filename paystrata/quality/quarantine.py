@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from paystrata.functions.identity import transaction_id
 from paystrata.functions.money import total
 from paystrata.functions.risk import is_fraud
 from paystrata.functions.rules import CANDIDATE_RULES, STANDARD_RULES, Rules, is_invalid, validation_reason
+from paystrata.operators.dedupe import LATEST_LOAD, row_rank
 
 
 def daily_rule_failures(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -31,22 +33,26 @@ def daily_rule_failures(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> Dat
     return days.select("ingestion_date", F.inline("rules"))
 
 
-def rule_impact(bronze: DataFrame, candidates: Rules = CANDIDATE_RULES, rules: Rules = STANDARD_RULES) -> DataFrame:
+def rule_impact(
+    bronze: DataFrame,
+    candidates: Rules = CANDIDATE_RULES,
+    rules: Rules = STANDARD_RULES,
+    precedence: Sequence[str] = LATEST_LOAD,
+) -> DataFrame:
     """What adding each candidate alone to `rules` would do, so that a new rule doesn't trip the gate by surprise.
 
     `newly_invalid_rows` are valid now and break the candidate; `added_failure_share` is their share of all rows.
-    `payments_lost` counts the ids that reach Silver now and no longer would, and `frauds_lost` those of them that
-    are labelled as fraud on such a row.
+    `payments_lost` counts the ids that reach Silver now and no longer would, and `frauds_lost` those of them whose
+    copy in Silver is labelled as fraud, whichever copy breaks the rule.
     """
     invalid = is_invalid(rules)
-    catches = {}
-    for number, candidate in enumerate(candidates):
-        catches[f"rows_{number}"] = F.count_if(candidate.broken() & ~invalid)
-        catches[f"frauds_{number}"] = F.count_if(candidate.broken() & ~invalid & is_fraud())
+    # The columns after the label cannot decide between copies whose labels differ.
+    kept_copy = F.max(row_rank(bronze.columns[: bronze.columns.index("isfraud") + 1], precedence))
     ids = bronze.groupBy("transaction_id").agg(
         F.count("*").alias("copies"),
         F.bool_and(~invalid).alias("survives"),
-        *(count.alias(name) for name, count in catches.items()),
+        kept_copy["isfraud"].alias("isfraud"),
+        *(F.count_if(rule.broken() & ~invalid).alias(f"rows_{number}") for number, rule in enumerate(candidates)),
     )
     impacts = [
         F.struct(
@@ -54,7 +60,7 @@ def rule_impact(bronze: DataFrame, candidates: Rules = CANDIDATE_RULES, rules: R
             F.zeroifnull(F.sum(f"rows_{number}")).alias("newly_invalid_rows"),
             (F.sum(f"rows_{number}") / F.sum("copies")).alias("added_failure_share"),
             F.count_if(F.col("survives") & (F.col(f"rows_{number}") > 0)).alias("payments_lost"),
-            F.count_if(F.col("survives") & (F.col(f"frauds_{number}") > 0)).alias("frauds_lost"),
+            F.count_if(F.col("survives") & (F.col(f"rows_{number}") > 0) & is_fraud()).alias("frauds_lost"),
         )
         for number, candidate in enumerate(candidates)
     ]

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.identity import ID_FIELDS, transaction_id
 from paystrata.functions.money import total
-from paystrata.functions.risk import indicator, is_fraud
+from paystrata.functions.risk import indicator, is_fraud, with_risk_features
 from paystrata.functions.rules import STANDARD_RULES, Rules, is_invalid
 from paystrata.operators.dedupe import LATEST_LOAD
 from paystrata.operators.joins import attach
+from paystrata.operators.summary import daily_summary
 from paystrata.operators.validation import deciding_rows, valid_rows
-from paystrata.schemas import SUCCESS
+from paystrata.schemas import DOUBLE, GOLD, SUCCESS
 
 
 def collateral_rows(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -81,20 +82,33 @@ def doubtful_ids(bronze: DataFrame) -> DataFrame:
     )
 
 
-def stale_days(gold: DataFrame, silver: DataFrame) -> DataFrame:
-    """The days whose Gold row is MISSING, is ORPHANED, or DIFFERS from Silver in its payment or fraud count."""
-    stored = gold.select("ingestion_date", "total_transactions", "total_frauds").toDF(
-        "ingestion_date", "gold_rows", "gold_frauds"
-    )
-    actual = silver.groupBy("ingestion_date").agg(
-        F.count("*").alias("silver_rows"), F.sum("isfraud").alias("silver_frauds")
-    )
-    finding = (
-        F.when(F.col("gold_rows").isNull(), "MISSING")
-        .when(F.col("silver_rows").isNull(), "ORPHANED")
-        .when(F.expr("(gold_rows, gold_frauds) != (silver_rows, silver_frauds)"), "DIFFERS")
+def stale_days(gold: DataFrame, silver: DataFrame, tolerance: float = 1e-11) -> DataFrame:
+    """The days whose Gold row is MISSING, is ORPHANED, or DIFFERS from Silver, with the `differing_measures`.
+
+    All measures are compared. Sums of doubles depend on their order, so they may differ by the relative `tolerance`.
+    """
+    labels = ("ingestion_date", "gold_processed_timestamp", "year_month")
+    measures = sorted(name for name in GOLD.names if name not in labels)
+    stored = gold.select("ingestion_date", F.struct(*measures).alias("gold"))
+    actual = daily_summary(with_risk_features(silver), F.lit(None)).select(
+        "ingestion_date", F.struct(*measures).alias("silver")
     )
-    return stored.join(actual, "ingestion_date", "full").withColumn("finding", finding).dropna(subset="finding")
+
+    def agrees(name: str) -> Column:
+        one, other = F.col("gold")[name], F.col("silver")[name]
+        if GOLD[name].dataType != DOUBLE:
+            return one.eqNullSafe(other)
+        return one.eqNullSafe(other) | (F.abs(F.try_divide(one, other) - 1) <= tolerance).eqNullSafe(True)
+
+    differing = F.concat_ws(",", *(F.when(~agrees(name), name) for name in measures))
+    finding = F.when(F.col("gold").isNull(), "MISSING").when(F.col("silver").isNull(), "ORPHANED").otherwise("DIFFERS")
+    counts = [
+        F.col(side)[measure].alias(f"{side}_{name}")
+        for side in ("gold", "silver")
+        for name, measure in (("rows", "total_transactions"), ("frauds", "total_frauds"))
+    ]
+    days = stored.join(actual, "ingestion_date", "full").where(differing != "")
+    return days.select("ingestion_date", *counts, finding.alias("finding"), differing.alias("differing_measures"))
 
 
 def tracker_findings(tracker: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -119,7 +133,7 @@ def tracker_findings(tracker: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def load_overlaps(bronze: DataFrame) -> DataFrame:
-    """For each load, how many of its payments were first delivered by which other load.
+    """One row per load: how many of its payments an earlier load delivered first, and which delivered most of them.
 
     The tracker knows files by their path alone, so a delivery that comes again under another name is loaded again.
     It shows here with a `resent_share` near 1. A payment counts towards the first load that had it, by time and
@@ -127,17 +141,26 @@ def load_overlaps(bronze: DataFrame) -> DataFrame:
     """
     load = ["source_file", "ingestion_timestamp"]
     own_load = F.struct(F.col("ingestion_timestamp").alias("first_loaded"), F.col("source_file").alias("first_file"))
-    # Both windows see at most one row per load, however many copies of a payment there are.
+    # The window sees at most one row per load, however many copies of a payment there are.
     origins = (
         bronze.select("transaction_id", *load)
         .distinct()
         .withColumn("first", F.min(own_load).over(Window.partitionBy("transaction_id")))
         .groupBy(*load, "first")
-        .agg(F.count("*").alias("resent_payments"))
-        .withColumn("payments", F.sum("resent_payments").over(Window.partitionBy(*load)))
+        .agg(F.count("*").alias("shared"))
     )
-    return (
-        origins.where(F.col("first") != own_load)
-        .select(*load, "first.first_file", "first.first_loaded", "resent_payments", "payments")
-        .withColumn("resent_share", F.col("resent_payments") / F.col("payments"))
+    is_resent = F.col("first") != own_load
+    loads = origins.groupBy(*load).agg(
+        F.sum("shared").alias("payments"),
+        F.sum(F.when(is_resent, F.col("shared")).otherwise(0)).alias("resent_payments"),
+        F.min(F.when(is_resent, F.struct((-F.col("shared")).alias("fewer"), "first.*", "shared"))).alias("main"),
+    )
+    return loads.select(
+        *load,
+        "payments",
+        "resent_payments",
+        (F.col("resent_payments") / F.col("payments")).alias("resent_share"),
+        F.col("main.first_file").alias("main_source_file"),
+        F.col("main.first_loaded").alias("main_source_loaded"),
+        F.col("main.shared").alias("main_source_payments"),
     )
