@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -34,6 +35,10 @@ _CLUSTER_DEFAULTS = {
 
 _LOCAL_DEFAULTS = {"spark.sql.shuffle.partitions": "8"}
 
+# Per session and setting: the caller's own value, followed by those of the blocks that are open on any thread.
+_scopes: dict[tuple[str, str], list[str | None]] = {}
+_scopes_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs; without `master`, the one given to spark-submit applies.
@@ -55,15 +60,25 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block and leave the caller's session as it was."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply SQL settings for the length of a block and leave the caller's session as it was.
+
+    Blocks on several threads may overlap, as those of two streams do: a setting holds until the last of them ends.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _scopes_lock:
+        for key, value in settings.items():
+            _scopes.setdefault((session, key), [spark.conf.get(key, None)]).append(value)
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _scopes_lock:
+            for key, value in settings.items():
+                original, *held = _scopes.pop((session, key))
+                held.remove(value)
+                if held:
+                    _scopes[session, key] = [original, *held]
+                if (remaining := held[-1] if held else original) is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, remaining)
