@@ -6,28 +6,30 @@ import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.analyses import ANALYSES, Period, analyse, store_analysis
 from paystrata.plans.adoption import adopt_export
-from paystrata.plans.bronze import file_outcomes, reoffer_replaced_files
+from paystrata.plans.bronze import BronzeWriteError, file_outcomes, reoffer_replaced_files
 from paystrata.plans.chain import STAGES, report_rows, run_chain
 from paystrata.plans.gate import enforce_gate
 from paystrata.plans.gold import run_gold
 from paystrata.plans.lake import Lake
+from paystrata.plans.recall import LOAD, recall_and_report
 from paystrata.plans.release import release_repaired
 from paystrata.plans.runlog import run_history
 from paystrata.plans.silver import merge_corrections
 from paystrata.registry import describe, named_queries
 from paystrata.reports import analyst, dashboard
 from paystrata.reports.catalog import register_lake, run_sql
-from paystrata.schemas import SUCCESS
+from paystrata.schemas import BRONZE, SUCCESS, columns_of
 from paystrata.session import build_session
 from paystrata.settings import Settings, load_settings
 from paystrata.sources.export import export_csv
+from paystrata.sources.records import from_records
 from paystrata.streaming.launch import MONITORS, STREAMS, backtest, open_job, start_stream
 
 REPORTS = {
@@ -50,7 +52,7 @@ Handler = Callable[[Lake, Namespace], DataFrame | int]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 1 after a failed gate, 2 for bad arguments or settings."""
+    """Run one command and return the exit status: 1 after a failed gate or load, 2 for bad arguments or settings."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -83,8 +85,12 @@ def _deliver(rows: DataFrame, options: Namespace) -> int:
 
 
 def _run(lake: Lake, options: Namespace) -> int:
-    """Run the stages in order; exit with status 1 if the quality gate fails."""
-    reports = run_chain(lake, options.first, options.last)
+    """Run the stages in order; exit with status 1 if Bronze cannot be written or the quality gate fails."""
+    try:
+        reports = run_chain(lake, options.first, options.last)
+    except BronzeWriteError as error:
+        logging.getLogger(__name__).error("%s; the next run tries the files again", error)
+        return 1
     report_rows(lake.spark, reports).show()
     return 0 if all(report.status == SUCCESS for report in reports) else 1
 
@@ -117,6 +123,18 @@ def _release(lake: Lake, options: Namespace) -> DataFrame:
     return release_repaired(lake).groupBy("released", "remaining_reason").count()
 
 
+def _recall(lake: Lake, options: Namespace) -> DataFrame:
+    """Withdraw loads from every layer and bring back the payments that they overwrote."""
+    loads = [{"source_file": path, "ingestion_timestamp": datetime.fromisoformat(time)} for path, time in options.load]
+    return recall_and_report(lake, from_records(lake.spark, loads, columns_of(BRONZE, *LOAD)))
+
+
+def _publish(lake: Lake, options: Namespace) -> int:
+    """Show the three layers under their names in the namespace of the settings; later runs keep them current."""
+    lake.publish()
+    return 0
+
+
 def _compact(lake: Lake, options: Namespace) -> int:
     """Merge the small files of the lake's tables, or of one stream's, and print the paths no longer needed."""
     tables = open_job(lake, options.stream).tables if options.stream else lake.tables()
@@ -225,6 +243,10 @@ def _add_stage_commands(commands: _Commands) -> None:
     commands.add("adopt", _adopt).add_argument("data_dir")
     commands.add("correct", _correct).add_argument("path")
     commands.add_with_rows("release", _release)
+    commands.add_with_rows("recall", _recall).add_argument(
+        "--load", nargs=2, action="append", required=True, metavar=("FILE", "TIME"), help="load time in ISO form, UTC"
+    )
+    commands.add("publish", _publish)
     commands.add_with_rows("reload", _reload)
     commands.add_with_rows("rebuild-gold", _rebuild_gold)
     commands.add("compact", _compact).add_argument("--stream", choices=STREAMS, help="a stream that is not running")

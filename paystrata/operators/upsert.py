@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -10,12 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.sources.scratch import materialize
-from paystrata.sources.table import Draft, SchemaMismatch, Table
+from paystrata.sources.scratch import materialize, materialize_measured
+from paystrata.sources.table import Draft, SchemaMismatch, Table, partition_values
 
-# Matched keys are broadcast while they measure no more than this, each with its entry in a hash table.
+# Keys or their hashes are broadcast while they measure no more than this, each with its entry in a hash table.
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_ENTRY = 64
+_BYTES_PER_HASH = 32
 
 # Pruning works with ranges of this many values, for steps a week, as long as they make a filter of modest size.
 _RANGE_WIDTH = 168
@@ -37,9 +39,13 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], evolve: bo
 
 
 class Merge(Draft):
-    """An upsert whose files are written but not yet visible. `inserted` are the source rows that matched nothing."""
+    """An upsert whose files are written but not yet visible.
+
+    `inserted` are the source rows that matched nothing, and `matched` the keys of those that replace a stored row.
+    """
 
     inserted: DataFrame
+    matched: DataFrame
 
 
 def prepare_merge(
@@ -73,20 +79,26 @@ def prepare_merge(
     merge, target = Merge(table), table.read()
     if not table.exists():
         merge.add(_merged_rows(source, target, keys, evolve), clustered)
-        merge.inserted = merge.added_rows()
+        merge.inserted, merge.matched = merge.added_rows(), target.select(*keys)
         return merge
 
     if _lacking_columns(source, target, evolve) or only_if_greater is not None:
-        matches = _find_matches(table, _near(target, source, prune_by), source.select(*keys))
-        matched = _filtered_by_keys(table.read(matches.partitions), matches.keys, "left_semi")
-        merge.add(_merged_rows(source, matched, keys, evolve, only_if_greater), clustered)
+        source, size = materialize_measured(source, "merge-source", count=F.count("*"))
+        matches = _find_matches(table, _near(target, source, prune_by), source.select(*keys), size["count"])
+        stored = _filtered_by_keys(table.read(matches.partitions), matches.keys, "left_semi")
+        if only_if_greater is not None and matches.partitions:
+            # A row that loses changes nothing, so it must not cost its day a rewrite.
+            losers = materialize(_outranked(source, stored, keys, only_if_greater), "merge-losers")
+            source = _filtered_by_keys(source, losers, "left_anti")
+            matches = _stored_matches(table, _filtered_by_keys(matches.rows, losers, "left_anti"), keys)
+        merge.add(_merged_rows(source, stored, keys, evolve), clustered)
         written = merge.added_rows()
     else:
         # No stored value survives a match, so the source is written first and its keys are read from those files.
-        merge.add(_merged_rows(source, target, keys, evolve), clustered)
+        size = merge.add(_merged_rows(source, target, keys, evolve), clustered, count=F.count("*"))
         written = merge.added_rows()
-        matches = _find_matches(table, _near(target, written, prune_by), written.select(*keys))
-    merge.inserted = _filtered_by_keys(written, matches.keys, "left_anti")
+        matches = _find_matches(table, _near(target, written, prune_by), written.select(*keys), size["count"])
+    merge.inserted, merge.matched = _filtered_by_keys(written, matches.keys, "left_anti"), matches.keys
 
     if matches.partitions:
         # Behind a broadcast, the other rows of these partitions go from file to file without a shuffle.
@@ -112,26 +124,52 @@ def merge_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -
 class _Matches(NamedTuple):
     """The keys that a source shares with a table, and the partitions in which the table holds them."""
 
+    rows: DataFrame
     keys: DataFrame
     partitions: list[str | None]
     is_broadcast: bool
 
 
-def _find_matches(table: Table, target: DataFrame, source_keys: DataFrame) -> _Matches:
+def _find_matches(table: Table, target: DataFrame, source_keys: DataFrame, source_rows: int) -> _Matches:
     keys = source_keys.columns
-    stored_keys = target.select(*keys, F.col(table.partition_by).alias("partition"))
-    matched = materialize(stored_keys.join(source_keys.groupBy(*keys).count(), keys), "merge-matches")
-    entry_bytes = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ENTRY
-    partitions = (
-        matched.groupBy(F.col("partition").cast("string").alias("value"))
-        .agg(F.max("count").alias("most_source_rows"), F.sum(entry_bytes).alias("key_bytes"))
-        .collect()
+    stored_keys = target.select(*keys, F.col(table.partition_by).cast("string").alias("partition"))
+    matched = _likely_matches(stored_keys, source_keys, source_rows).join(source_keys.groupBy(*keys).count(), keys)
+    return _stored_matches(table, matched, keys)
+
+
+def _likely_matches(stored_keys: DataFrame, source_keys: DataFrame, source_rows: int) -> DataFrame:
+    """Thin the stored keys by 8-byte hashes of the source's, so that those of a whole table are never shuffled.
+
+    Hashes that are few enough are broadcast to the scan. Otherwise the hashes alone are shuffled, to find the
+    partitions that hold a match; these have to be rewritten anyway.
+    """
+    digest = F.xxhash64(*source_keys.columns).alias("digest")
+    stored, wanted = stored_keys.select("*", digest), source_keys.select(digest)
+    if source_rows * _BYTES_PER_HASH <= MAX_BROADCAST_BYTES:
+        return stored.join(wanted.hint("broadcast"), "digest", "left_semi").drop("digest")
+    partitions = partition_values(stored.join(wanted, "digest", "left_semi"), "partition")
+    return stored_keys.where(F.col("partition").isin(partitions) | F.col("partition").isNull())
+
+
+def _outranked(source: DataFrame, stored: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
+    """The keys of the source rows that rank no higher than the stored row."""
+    pairs = source.select(*keys, rank.alias("new")).join(stored.select(*keys, rank.alias("old")), list(keys))
+    return pairs.where(F.col("old") >= F.col("new")).select(*keys)
+
+
+def _stored_matches(table: Table, matched: DataFrame, keys: Sequence[str]) -> _Matches:
+    matched, found = materialize_measured(
+        matched,
+        "merge-matches",
+        homes=F.to_json(F.collect_set(F.array("partition"))),
+        ambiguous=F.count_if(F.col("count") > 1),
+        key_bytes=F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ENTRY),
     )
-    if any(partition.most_source_rows > 1 for partition in partitions):
+    if found["ambiguous"]:
         raise AmbiguousMatch(f"Several source rows match one row of {table.path} on {', '.join(keys)}")
-    is_small = sum(partition.key_bytes for partition in partitions) <= MAX_BROADCAST_BYTES
+    is_small = (found["key_bytes"] or 0) <= MAX_BROADCAST_BYTES
     matched_keys = F.broadcast(matched.select(*keys)) if is_small else matched.select(*keys)
-    return _Matches(matched_keys, [partition.value for partition in partitions], is_small)
+    return _Matches(matched, matched_keys, [partition for (partition,) in json.loads(found["homes"])], is_small)
 
 
 def _near(target: DataFrame, source: DataFrame, column: str | None) -> DataFrame:
@@ -156,23 +194,9 @@ def _lacking_columns(source: DataFrame, target: DataFrame, evolve: bool) -> list
     return lacking
 
 
-def _merged_rows(
-    source: DataFrame, target: DataFrame, keys: Sequence[str], evolve: bool, rank: Column | None = None
-) -> DataFrame:
+def _merged_rows(source: DataFrame, target: DataFrame, keys: Sequence[str], evolve: bool) -> DataFrame:
     """The row that the merge stores for each source row, in the columns that the target has afterwards."""
     columns = target.columns + [name for name in source.columns if evolve and name not in target.columns]
-    if not _lacking_columns(source, target, evolve) and rank is None:
-        return source.select(*columns)
-
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        ranks = [] if rank is None else [rank.alias(f"{name}_rank")]
-        return rows.select(*keys, F.struct(*rows.columns).alias(name), *ranks)
-
-    stored_row_stays = F.lit(False) if rank is None else F.col("old_rank") >= F.col("new_rank")
-
-    def value(name: str) -> Column:
-        stored = F.col("old")[name] if name in target.columns else F.lit(None)
-        return F.when(stored_row_stays, stored).otherwise(F.col("new")[name]) if name in source.columns else stored
-
-    pairs = packed(source, "new").join(packed(target, "old"), list(keys), "left")
-    return pairs.select(*(value(name).alias(name) for name in columns))
+    if lacking := _lacking_columns(source, target, evolve):
+        source = source.join(target.select(*keys, *lacking), list(keys), "left")
+    return source.select(*columns)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paystrata.functions.risk import with_risk_features
 from paystrata.functions.rules import STANDARD_RULES, Rules, broken_rule_names, is_invalid, validation_reason
 from paystrata.operators.dedupe import LATEST_LOAD, latest_per_id
+from paystrata.operators.validators import Validator, combine_findings
 from paystrata.schemas import PAYMENT, SILVER_NAMES
 
 
@@ -34,9 +35,15 @@ def valid_payments(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFram
     return valid_rows(bronze, rules).withColumnsRenamed(SILVER_NAMES)
 
 
-def quarantine_rows(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The distinct invalid rows. Exact copies collapse; copies from different loads don't."""
-    return invalid_rows(bronze, rules).distinct()
+def quarantine_rows(
+    bronze: DataFrame, rules: Rules = STANDARD_RULES, validators: Sequence[Validator] = ()
+) -> DataFrame:
+    """The distinct invalid rows with all their reasons. Exact copies collapse; copies from different loads don't."""
+    if not validators:
+        return invalid_rows(bronze, rules).distinct()
+    findings = combine_findings([violations(bronze, rules), *(validate(bronze) for validate in validators)])
+    reasons = F.concat_ws(",", F.sort_array(F.collect_set("validation_reason")))
+    return findings.groupBy(*bronze.columns).agg(reasons.alias("validation_reason"))
 
 
 def validation_counts(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> list[Column]:

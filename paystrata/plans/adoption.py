@@ -11,7 +11,7 @@ from paystrata.operators.increments import GOLD_INCREMENT, SILVER_INCREMENT, Inc
 from paystrata.plans.lake import Lake
 from paystrata.plans.runlog import write_watermark
 from paystrata.settings import Settings
-from paystrata.sources.datasets import has_dataset, read_dataset, read_silver
+from paystrata.sources.datasets import has_dataset, read_bronze, read_dataset, read_silver
 from paystrata.sources.scratch import new_folder
 from paystrata.sources.table import Table, is_clustered
 
@@ -42,6 +42,12 @@ def adopt_export(lake: Lake, data_dir: str) -> list[str]:
     return exported
 
 
+def adopt_bronze(lake: Lake, data_dir: str) -> None:
+    """Copy the exported Bronze rows into the lake, for jobs that must change or publish them."""
+    rows = read_bronze(lake.spark, data_dir)
+    _unused(lake.bronze).append(rows, clustered=is_clustered(rows, "ingestion_date"))
+
+
 def adopt_silver(lake: Lake, data_dir: str) -> None:
     """Store the exported Silver history, scored and partitioned by day. An export in date order isn't shuffled."""
     history = read_silver(lake.spark, data_dir)

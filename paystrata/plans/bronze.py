@@ -41,6 +41,12 @@ EMPTY_FILE = "Empty file"
 INVALID_NAME = "Invalid file naming format: {}"
 
 _LINEAGE = layout(uri_name=TEXT, file_path=TEXT, ingestion_date=DATE, ingestion_timestamp=TIMESTAMP)
+# Spark's error conditions for input that is missing or unreadable.
+_READ_ERRORS = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
+
+
+class BronzeWriteError(OSError):
+    """Bronze could not be written. The tracker lists the files as FAILED, so the next run tries them again."""
 
 
 @dataclass
@@ -60,14 +66,8 @@ class _Attempt:
     error: str | None = None
     in_bronze: bool = False
 
-    def settle(self, row_count: int) -> None:
-        """Decide the outcome. A file with rows but no date stays STARTED: it is waiting to be renamed."""
-        if row_count == 0:
-            self.status, self.error = FAILED, self.error or EMPTY_FILE
-        elif self.ingestion_date is None:
-            self.error = INVALID_NAME.format(self.file_name)
-        else:
-            self.status, self.row_count = SUCCESS, row_count
+    def fail(self, error: object) -> None:
+        self.status, self.error = FAILED, str(error).partition("\n\tat ")[0]
 
     def audit_event(self) -> AuditEvent:
         return AuditEvent(self.run_id, "bronze", FAILED if self.error else SUCCESS, self.row_count, self.error)
@@ -77,7 +77,8 @@ def run_bronze(lake: Lake, progress: Progress = log_progress) -> StageReport:
     """Append the rows of new files to Bronze; report files attempted and rows loaded.
 
     A file that is empty, badly named or unreadable is recorded as such and tried again by the next run, without
-    holding up the others. No file is appended twice, wherever a run stops.
+    holding up the others. If Bronze cannot be written, that is recorded for every file and then raised. No file is
+    appended twice, wherever a run stops.
     """
     attempts = _new_attempts(lake)
     logger.info("%d files to load from %s", len(attempts), lake.landing.path)
@@ -85,16 +86,14 @@ def run_bronze(lake: Lake, progress: Progress = log_progress) -> StageReport:
         return StageReport("bronze", SUCCESS, 0, 0)
     _resume_interrupted(lake, attempts)
     _track(lake, attempts)
-    _append(lake, [attempt for attempt in attempts if attempt.ingestion_date and not attempt.in_bronze])
+    loadable = [attempt for attempt in attempts if not attempt.in_bronze and _is_loadable(lake, attempt)]
+    try:
+        _append(lake, loadable)
+    except Exception as error:
+        _settle(lake, attempts, write_error=error)
+        raise BronzeWriteError(f"Could not write to {lake.bronze.path}") from error
     progress("bronze")
-
-    row_counts = _row_counts(lake, attempts)
-    for attempt in attempts:
-        attempt.settle(row_counts.get(attempt.uri_name, 0))
-        if attempt.error:
-            logger.warning("Run %s did not load %s: %s", attempt.run_id, attempt.file_path, attempt.error)
-    record_audit(lake, [attempt.audit_event() for attempt in attempts])
-    _track(lake, attempts)
+    _settle(lake, attempts)
     return StageReport("bronze", SUCCESS, len(attempts), sum(attempt.row_count for attempt in attempts))
 
 
@@ -152,8 +151,20 @@ def _resume_interrupted(lake: Lake, attempts: list[_Attempt]) -> None:
             unfinished[path].in_bronze = True
 
 
+def _is_loadable(lake: Lake, attempt: _Attempt) -> bool:
+    """Note what is wrong with a file. One with rows but no date stays STARTED: it is waiting to be renamed."""
+    try:
+        if not lake.landing.has_rows(lake.spark, attempt.file_name):
+            attempt.fail(EMPTY_FILE)
+        elif attempt.ingestion_date is None:
+            attempt.error = INVALID_NAME.format(attempt.file_name)
+    except Py4JJavaError as error:
+        attempt.fail(error)
+    return attempt.error is None
+
+
 def _append(lake: Lake, attempts: list[_Attempt]) -> None:
-    """Append the files together. If that fails, halve the group until the files at fault stand alone."""
+    """Append the files together. If one cannot be read, halve the group until it stands alone; raise other errors."""
     if not attempts:
         return
     try:
@@ -161,22 +172,34 @@ def _append(lake: Lake, attempts: list[_Attempt]) -> None:
         rows = as_bronze(payments.join(_lineage(lake, attempts), "uri_name"), F.col("ingestion_timestamp"))
         lake.bronze.append(rows, clustered=True)
     except (PySparkException, Py4JJavaError) as error:
+        if not any(f"[{condition}" in str(error) for condition in _READ_ERRORS):
+            raise
         if len(attempts) == 1:
-            attempts[0].error = str(error)
+            attempts[0].fail(error)
         else:
             middle = len(attempts) // 2
             _append(lake, attempts[:middle])
             _append(lake, attempts[middle:])
+    else:
+        for attempt in attempts:
+            attempt.in_bronze = True
 
 
-def _row_counts(lake: Lake, attempts: list[_Attempt]) -> dict[str, int]:
-    """Rows per file, taken from what Bronze really holds. Only files without a date have their text counted."""
-    stored = _stored_loads(lake, attempts).join(_lineage(lake, attempts), ["file_path", "ingestion_timestamp"])
-    counts = stored.select("uri_name", "count")
-    undated = [attempt.file_name for attempt in attempts if attempt.ingestion_date is None]
-    if undated:
-        counts = counts.union(lake.landing.count_rows(lake.spark, undated))
-    return dict(counts.collect())
+def _settle(lake: Lake, attempts: list[_Attempt], write_error: Exception | None = None) -> None:
+    """Record every outcome in the audit and the tracker, with row counts taken from what Bronze really holds."""
+    row_counts = {}
+    if stored := [attempt for attempt in attempts if attempt.in_bronze]:
+        loads = _stored_loads(lake, stored).select("file_path", F.unix_micros("ingestion_timestamp"), "count")
+        row_counts = {(path, from_micros(micros)): count for path, micros, count in loads.collect()}
+    for attempt in attempts:
+        if row_count := row_counts.get((attempt.file_path, attempt.ingestion_timestamp)):
+            attempt.status, attempt.row_count = SUCCESS, row_count
+            continue
+        if attempt.error is None:
+            attempt.fail(write_error or EMPTY_FILE)
+        logger.warning("Run %s did not load %s: %s", attempt.run_id, attempt.file_path, attempt.error)
+    record_audit(lake, [attempt.audit_event() for attempt in attempts])
+    _track(lake, attempts)
 
 
 def _stored_loads(lake: Lake, attempts: Iterable[_Attempt]) -> DataFrame:
@@ -194,4 +217,4 @@ def _track(lake: Lake, attempts: list[_Attempt]) -> None:
 
 
 def _update_tracker(lake: Lake, entries: DataFrame) -> None:
-    lake.tracker.overwrite(upsert(lake.tracker.read(), entries, ["file_path"]).hint("rebalance"))
+    lake.tracker.overwrite(upsert(lake.tracker.read(), entries, ["file_path"]).coalesce(1))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,4 +42,4 @@ def run_chain(lake: Lake, first: str = "bronze", last: str = "gold") -> list[Sta
 
 def report_rows(spark: SparkSession, reports: Iterable[StageReport]) -> DataFrame:
     """One row per stage: its status, what it read and produced, and the failure rate that the gate saw."""
-    return from_records(spark, map(asdict, reports), _REPORT)
+    return from_records(spark, map(vars, reports), _REPORT)

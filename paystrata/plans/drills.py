@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.money import total
 from paystrata.operators.gate import FAIL, PASS
-from paystrata.plans.bronze import run_bronze
+from paystrata.plans.bronze import BronzeWriteError, run_bronze
 from paystrata.plans.chain import run_chain
 from paystrata.plans.lake import Lake
 from paystrata.plans.runlog import Stopped, read_watermark, stop_after
 from paystrata.plans.silver import run_silver
 from paystrata.schemas import BRONZE, SUCCESS
+from paystrata.sources import files
+from paystrata.sources.scratch import unique_name
 
 
 def rehearse_bronze_restart(lake: Lake) -> DataFrame:
@@ -49,6 +51,30 @@ def rehearse_bronze_restart(lake: Lake) -> DataFrame:
     )
 
 
+def rehearse_bronze_outage(lake: Lake) -> DataFrame:
+    """Load the new files once while Bronze cannot be written, and once more when it can.
+
+    The result has one row per attempt and file: what the tracker says afterwards, the rows in Bronze, and whether the
+    run ended in an error. For the outage, Bronze's path leads into a plain file.
+    """
+    spark, settings = lake.spark, lake.settings
+    obstacle = f"{settings.root}/{unique_name('outage')}"
+    files.write_text(spark, obstacle, "")
+    unwritable = Lake(spark, replace(settings, paths={**settings.paths, "bronze": f"{obstacle}/bronze"}))
+    offered = lake.landing.new_files(lake.landing.list_files(spark), lake.tracker.read()).select("file_path")
+
+    attempts = []
+    for number, installation in enumerate((unwritable, lake), start=1):
+        report = None
+        with suppress(BronzeWriteError):
+            report = run_bronze(installation)
+        stored = lake.bronze.read().groupBy(F.col("source_file").alias("file_path")).count()
+        outcomes = offered.join(lake.tracker.read(), "file_path").join(stored, "file_path", "left")
+        figures = "row_count", F.zeroifnull("count").alias("bronze_rows"), F.lit(report is None).alias("run_failed")
+        attempts.append(outcomes.select(F.lit(number).alias("attempt"), "file_path", "status", *figures))
+    return reduce(DataFrame.union, attempts)
+
+
 def rehearse_silver_restart(lake: Lake) -> DataFrame:
     """Stop Silver after its merge, before its watermark moves, and run it again.
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.sql import Row
+from pyspark.sql import functions as F
+
 from paystrata.operators.gate import PASS, gate_verdict
 from paystrata.plans.lake import Lake
-from paystrata.plans.runlog import StageReport
+from paystrata.plans.runlog import AuditEvent, StageReport, new_run_id, record_audit
 from paystrata.schemas import FAILED, SUCCESS
 
 logger = logging.getLogger(__name__)
@@ -17,14 +20,29 @@ class QualityGateError(RuntimeError):
 
 
 def run_gate(lake: Lake) -> StageReport:
-    """Judge the metrics that the latest Silver run stored. Without any, the gate passes with a warning."""
-    threshold = lake.settings.failure_threshold
-    latest = gate_verdict(lake.metrics.read(), threshold).first()
-    if latest.run_id is None:
-        logger.warning("No Silver metrics in %s: the gate passes without a check", lake.metrics.path)
+    """Judge the metrics that the latest Silver run stored, and audit the verdict. Without any, the gate passes.
+
+    Gold summarises all of Silver's new rows, so a pass also lets through what a failed verdict before it had held
+    back. The audit and the log say so; `recall_loads` withdraws such rows.
+    """
+    latest, threshold = _latest_verdict(lake), lake.settings.failure_threshold
+    status, message = SUCCESS, None
     if latest.verdict != PASS:
-        logger.error("Run %s has failure rate %s; the threshold is %s", latest.run_id, latest.failure_rate, threshold)
-    return StageReport("gate", SUCCESS if latest.verdict == PASS else FAILED, failure_rate=latest.failure_rate)
+        share = f"{latest.invalid_records} of {latest.total_records}"
+        status, message = FAILED, f"{share} rows are invalid, against a threshold of {threshold}"
+        logger.error("Run %s has failure rate %s: %s", latest.run_id, latest.failure_rate, message)
+    elif latest.run_id is None:
+        logger.warning("No Silver metrics in %s: the gate passes without a check", lake.metrics.path)
+    elif failure := _standing_failure(lake):
+        message = f"Unless they were recalled, Gold now gets the rows that this verdict held back: {failure}"
+        logger.warning(message)
+    record_audit(lake, [AuditEvent(new_run_id(), "gate", status, latest.total_records or 0, message)])
+    return StageReport("gate", status, failure_rate=latest.failure_rate)
+
+
+def is_closed(lake: Lake) -> bool:
+    """Whether the gate would fail now."""
+    return _latest_verdict(lake).verdict != PASS
 
 
 def enforce_gate(lake: Lake) -> None:
@@ -33,3 +51,13 @@ def enforce_gate(lake: Lake) -> None:
     if report.status == FAILED:
         rate = "is unknown" if report.failure_rate is None else f"of {report.failure_rate:.4f} is too high"
         raise QualityGateError(f"The failure rate {rate}; the threshold is {lake.settings.failure_threshold}")
+
+
+def _latest_verdict(lake: Lake) -> Row:
+    return gate_verdict(lake.metrics.read().coalesce(1), lake.settings.failure_threshold).first()
+
+
+def _standing_failure(lake: Lake) -> str | None:
+    """The message of the previous verdict, if that was a failure."""
+    previous = lake.audit.read().where(F.col("layer") == "gate").orderBy(F.desc("audit_timestamp")).first()
+    return previous.error_message if previous and previous.status == FAILED else None

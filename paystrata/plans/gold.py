@@ -26,7 +26,7 @@ from paystrata.plans.runlog import (
 )
 from paystrata.schemas import SUCCESS
 from paystrata.settings import GoldScope
-from paystrata.sources.table import Batch, Table
+from paystrata.sources.table import Batch, Draft, Table
 
 
 def run_gold(
@@ -50,22 +50,26 @@ def run_gold(
             days = sorted({*days, *_days_touched_by_merges(lake, watermark)})
             payments = silver.where(is_one_of_days(days))
         processed_at = now()
-        replace_days(lake.gold, daily_summary(payments, F.lit(processed_at)), days)
+        payment_count, day_count = replace_days(lake.gold, daily_summary(payments, F.lit(processed_at)), days)
         progress("gold")
 
-        written = lake.gold.read(months_of(days)).where(is_one_of_days(days))
-        payment_count, day_count = written.agg(F.sum("total_transactions"), F.count("*")).first()
         write_watermark(lake.gold_watermark, pending.newest)
         record_metrics(lake, run_id, "gold", total_records=payment_count, aggregated_records=day_count)
         record_audit(lake, [AuditEvent(run_id, "gold", SUCCESS, day_count)])
         return StageReport("gold", SUCCESS, payment_count, day_count, processed_at=processed_at)
 
 
-def replace_days(gold: Table, summary: DataFrame, days: Sequence[date], batch: Batch | None = None) -> None:
-    """Upsert the given days, rewriting only their months. A day that `summary` lacks is removed."""
-    months = months_of(days)
-    other_days = gold.read(months).where(~is_one_of_days(days))
-    gold.overwrite(other_days.unionByName(summary), months, batch)
+def replace_days(gold: Table, summary: DataFrame, days: Sequence[date], batch: Batch | None = None) -> tuple[int, int]:
+    """Upsert the given days, rewriting only their months, and count the payments and days that `summary` holds.
+
+    A day that `summary` lacks is removed.
+    """
+    months, is_new, draft = months_of(days), is_one_of_days(days), Draft(gold)
+    rows = gold.read(months).where(~is_new).unionByName(summary)
+    draft.drop(months)
+    written = draft.add(rows, payments=F.sum(F.when(is_new, F.col("total_transactions"))), days=F.count_if(is_new))
+    draft.commit(batch)
+    return written["payments"] or 0, written["days"]
 
 
 def _days_touched_by_merges(lake: Lake, watermark: datetime | None) -> list[date]:

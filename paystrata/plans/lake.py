@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,6 +13,12 @@ from paystrata.operators.increments import SILVER_INCREMENT, Increment
 from paystrata.settings import Settings
 from paystrata.sources.landing import LandingZone
 from paystrata.sources.table import Table
+from paystrata.sources.views import publish_view
+
+# The table names that analysts use.
+BRONZE_TABLE = "bronze_transactions"
+SILVER_TABLE = "silver_transactions"
+GOLD_TABLE = "gold_fraud_daily_summary"
 
 
 class Lake:
@@ -20,16 +27,18 @@ class Lake:
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         overrides = dict(settings.paths)
 
-        def table(name: str, schema: StructType, partition_by: str | None = None) -> Table:
-            return Table(spark, overrides.pop(name, f"{settings.root}/{name}"), schema, partition_by)
+        def table(name: str, schema: StructType, partition_by: str | None = None, view: str | None = None) -> Table:
+            publish = partial(publish_view, namespace=settings.namespace, name=view, home=f"{settings.root}/catalog")
+            path = overrides.pop(name, f"{settings.root}/{name}")
+            return Table(spark, path, schema, partition_by, publish if view and settings.namespace else None)
 
         self.spark = spark
         self.settings = settings
-        self.bronze = table("bronze", schemas.BRONZE, "ingestion_date")
+        self.bronze = table("bronze", schemas.BRONZE, "ingestion_date", BRONZE_TABLE)
         self.quarantine = table("quarantine", schemas.QUARANTINE)
         self.released = table("released", schemas.QUARANTINE)
-        self.silver = table("silver", schemas.SILVER, "ingestion_date")
-        self.gold = table("gold", schemas.GOLD, "year_month")
+        self.silver = table("silver", schemas.SILVER, "ingestion_date", SILVER_TABLE)
+        self.gold = table("gold", schemas.GOLD, "year_month", GOLD_TABLE)
         self.tracker = table("tracker", schemas.FILE_TRACKER)
         self.silver_watermark = table("silver_watermark", schemas.WATERMARK)
         self.gold_watermark = table("gold_watermark", schemas.WATERMARK)
@@ -55,9 +64,20 @@ class Lake:
         """The layers and all bookkeeping tables."""
         return [value for value in vars(self).values() if isinstance(value, Table)]
 
+    def publish(self) -> None:
+        """Show the three stored layers in the settings' namespace now. Every later write does so by itself."""
+        if self.settings.namespace is None:
+            raise ValueError("This needs a namespace in the settings")
+        for layer in (self.bronze, self.silver, self.gold):
+            layer.after_commit(layer)
+
     def bronze_rows(self) -> DataFrame:
         """All of Bronze: the archive, if there is one, and what has been loaded since."""
         loaded = self.bronze.read()
         if self.settings.bronze_archive is None:
             return loaded
-        return loaded.unionByName(self.spark.read.parquet(self.settings.bronze_archive), allowMissingColumns=True)
+        return loaded.unionByName(self._archive, allowMissingColumns=True)
+
+    @cached_property
+    def _archive(self) -> DataFrame:
+        return self.spark.read.parquet(self.settings.bronze_archive)

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.functions.risk import with_risk_features
-from paystrata.operators.gate import DEFAULT_THRESHOLD, load_verdicts
+from paystrata.operators.gate import DEFAULT_THRESHOLD, FAIL, load_verdicts
 from paystrata.operators.increments import GOLD_INCREMENT
-from paystrata.plans.adoption import adopt_silver, adopt_silver_watermark, scratch_lake
+from paystrata.operators.validators import conflicting_copies, label_conflicts
+from paystrata.plans.adoption import adopt_bronze, adopt_silver, adopt_silver_watermark, scratch_lake
 from paystrata.plans.chain import run_chain
 from paystrata.plans.drills import rehearse_gate_resume, rehearse_silver_restart
 from paystrata.plans.gold import run_gold
-from paystrata.plans.lake import Lake
+from paystrata.plans.lake import BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE, Lake
+from paystrata.plans.recall import recall_and_report
 from paystrata.plans.runlog import record_load_metrics, run_history
 from paystrata.plans.silver import merge_corrections, quarantine, run_silver
 from paystrata.settings import GoldScope
 from paystrata.sources.datasets import dataset_path, read_bronze, read_dataset, read_silver
-from paystrata.sources.scratch import materialize
+from paystrata.sources.files import literal_path
+from paystrata.sources.scratch import materialize, unique_name
 from paystrata.sources.table import is_clustered
 
 
@@ -53,9 +58,10 @@ def silver_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after the Bronze backlog was merged, and whether each row was updated, inserted or kept."""
     lake = _lake_with_backlog(spark, data_dir)
-    known = lake.silver.read().select("transaction_id", F.lit("UPDATE").alias("merge_action"))
     report = run_silver(lake)
     silver = lake.silver.read()
+    updated = silver.limit(0) if report.updated is None else report.updated
+    known = updated.select("transaction_id", F.lit("UPDATE").alias("merge_action"))
     is_merged = F.col("silver_processing_timestamp").eqNullSafe(report.processed_at)
     merged = silver.where(is_merged).join(known, "transaction_id", "left").fillna({"merge_action": "INSERT"})
     kept = silver.where(~is_merged).withColumn("merge_action", F.lit("KEEP"))
@@ -75,6 +81,15 @@ def silver_merge_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver.read().drop("silver_processing_timestamp")
 
 
+def silver_table_validators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine after a Silver run that also rejects conflicting copies and labels, with what Silver holds per id."""
+    validators = conflicting_copies, partial(label_conflicts, accepted=read_silver(spark, data_dir))
+    lake = _lake_with_backlog(spark, data_dir, validators=validators)
+    run_silver(lake)
+    held = lake.silver.read().select("transaction_id", F.col("ingestion_timestamp").alias("silver_ingestion_timestamp"))
+    return lake.quarantine.read().join(held, "transaction_id", "left")
+
+
 def gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold as a first run builds it from all of Silver."""
     lake = scratch_lake(spark)
@@ -115,12 +130,48 @@ def stage_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_history(lake).drop("run_id", "audit_timestamp")
 
 
-def _lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
-    return scratch_lake(spark, bronze_archive=dataset_path(data_dir, "bronze_payments"))
+def medallion_load_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What withdrawing every load that fails the gate on its own does to each day of each layer."""
+    lake = scratch_lake(spark)
+    adopt_bronze(lake, data_dir)
+    run_silver(lake)
+    run_gold(lake)
+    return recall_and_report(lake, load_verdicts(lake.bronze.read()).where(F.col("verdict") == FAIL))
 
 
-def _lake_with_backlog(spark: SparkSession, data_dir: str) -> Lake:
-    lake = _lake_with_bronze(spark, data_dir)
+def catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals of the published layers, as a session that knows only their names sees them around a run."""
+    namespace = unique_name("payments").replace("-", "_")
+    lake = scratch_lake(spark, namespace=namespace)
+    for adopt in (adopt_bronze, adopt_silver, adopt_silver_watermark):
+        adopt(lake, data_dir)
+    run_gold(lake)
+    lake.publish()
+    before = _read_by_name(spark, namespace, f"{lake.settings.root}/before")
+    run_silver(lake)
+    run_gold(lake)
+    after = _read_by_name(spark, namespace, f"{lake.settings.root}/after")
+    return before.select(F.lit(1).alias("phase"), "*").union(after.select(F.lit(2), "*"))
+
+
+def _read_by_name(spark: SparkSession, namespace: str, folder: str) -> DataFrame:
+    payments, days = ("isfraud", "amount"), ("total_frauds", "total_transaction_value")
+    statements = [
+        f"SELECT '{name}' AS table_name, ingestion_date, count(*) AS row_count, sum({frauds}) AS frauds, "
+        f"sum({value}) AS total_value FROM {namespace}.{name} GROUP BY ingestion_date"
+        for name, (frauds, value) in {BRONZE_TABLE: payments, SILVER_TABLE: payments, GOLD_TABLE: days}.items()
+    ]
+    totals = spark.newSession().sql(" UNION ALL ".join(statements))
+    totals.write.parquet(folder)
+    return spark.read.schema(totals.schema).parquet(literal_path(folder))
+
+
+def _lake_with_bronze(spark: SparkSession, data_dir: str, **settings: object) -> Lake:
+    return scratch_lake(spark, bronze_archive=dataset_path(data_dir, "bronze_payments"), **settings)
+
+
+def _lake_with_backlog(spark: SparkSession, data_dir: str, **settings: object) -> Lake:
+    lake = _lake_with_bronze(spark, data_dir, **settings)
     adopt_silver(lake, data_dir)
     adopt_silver_watermark(lake, data_dir)
     return lake

@@ -19,6 +19,8 @@ def release_repaired(lake: Lake) -> DataFrame:
     """
     quarantined = lake.quarantine.read()
     repairs = with_repairs(quarantined, lake.settings.rules)
+    if lake.settings.validators:
+        repairs = _still_held_by_validators(repairs, [rule.name for rule in lake.settings.rules])
     released = repairs.where("released")
     if released.isEmpty():
         return repairs
@@ -35,3 +37,13 @@ def release_repaired(lake: Lake) -> DataFrame:
     lake.released.append(released.select(*quarantined.columns))
     lake.quarantine.overwrite(repairs.where("NOT released").select(*quarantined.columns))
     return repairs
+
+
+def _still_held_by_validators(repairs: DataFrame, rule_names: list[str]) -> DataFrame:
+    """A repair answers only the row rules. What a validator found keeps the row in quarantine."""
+    findings = F.array_except(F.split("validation_reason", ","), F.lit(rule_names).cast("array<string>"))
+    remaining = F.nullif(F.concat_ws(",", "remaining_reason", findings), F.lit(""))
+    new_id = F.when(remaining.isNull(), F.col("new_transaction_id"))
+    return repairs.withColumns(
+        {"remaining_reason": remaining, "released": remaining.isNull(), "new_transaction_id": new_id}
+    )

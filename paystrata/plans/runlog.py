@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from paystrata.operators.increments import latest_stamp
 from paystrata.plans.lake import Lake
-from paystrata.schemas import FAILED, RUN_AUDIT, SUCCESS, VALIDATION_METRICS, WATERMARK
-from paystrata.sources.records import from_records
+from paystrata.schemas import FAILED, SUCCESS, VALIDATION_METRICS
 from paystrata.sources.table import Batch, Table
 
 logger = logging.getLogger(__name__)
@@ -48,7 +47,10 @@ def stop_after(last_table: str) -> Progress:
 
 @dataclass(frozen=True)
 class StageReport:
-    """What a stage read, produced and decided. `processed_at` is the stamp on the Silver or Gold rows it wrote."""
+    """What a stage read, produced and decided.
+
+    `processed_at` is the stamp on the Silver or Gold rows it wrote; `updated` are the ids whose Silver row it replaced.
+    """
 
     stage: str
     status: str
@@ -56,6 +58,7 @@ class StageReport:
     records_out: int | None = None
     failure_rate: float | None = None
     processed_at: datetime | None = None
+    updated: DataFrame | None = None
 
 
 def new_run_id() -> str:
@@ -80,13 +83,13 @@ def read_watermark(table: Table) -> datetime | None:
 
 def write_watermark(table: Table, stamp: datetime) -> None:
     """Replace a layer's watermark. Call it only once the rows up to `stamp` are committed."""
-    table.overwrite(from_records(table.spark, [{"last_processed_timestamp": stamp}], WATERMARK))
+    table.record([{"last_processed_timestamp": stamp}], replace=True)
 
 
 def record_metrics(lake: Lake, run_id: str, metric_type: str, batch: Batch | None = None, **figures: float) -> None:
     """Append one row to the metrics table; `figures` fill its columns by name and the others stay null."""
     record = {"run_id": run_id, "metric_type": metric_type, "created_timestamp": now(), **figures}
-    lake.metrics.append(from_records(lake.spark, [record], VALIDATION_METRICS), batch)
+    lake.metrics.record([record], batch)
 
 
 def record_validation(lake: Lake, run_id: str, total: int, invalid: int, batch: Batch | None = None) -> None:
@@ -123,8 +126,7 @@ class AuditEvent:
 
 def record_audit(lake: Lake, events: Iterable[AuditEvent]) -> None:
     """Append events to the audit table under the installation's job name."""
-    records = [{"job_name": lake.settings.job_name, **asdict(event)} for event in events]
-    lake.audit.append(from_records(lake.spark, records, RUN_AUDIT))
+    lake.audit.record({"job_name": lake.settings.job_name, **asdict(event)} for event in events)
 
 
 def run_history(lake: Lake) -> DataFrame:

@@ -9,9 +9,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paystrata.functions.identity import transaction_id
 from paystrata.operators.increments import SILVER_INCREMENT
 from paystrata.operators.upsert import prepare_merge
 from paystrata.operators.validation import as_silver, quarantine_rows, survivors
+from paystrata.plans.gate import is_closed
 from paystrata.plans.lake import Lake
 from paystrata.plans.runlog import (
     AuditEvent,
@@ -25,10 +27,9 @@ from paystrata.plans.runlog import (
     record_validation,
     write_watermark,
 )
-from paystrata.schemas import SUCCESS, TOUCHED_DAYS
+from paystrata.schemas import SUCCESS
 from paystrata.sources.feed import published
-from paystrata.sources.records import from_records
-from paystrata.sources.scratch import cached
+from paystrata.sources.scratch import materialize_measured
 from paystrata.sources.table import MAX_PARTITIONS_PER_TASK, Batch
 
 
@@ -36,18 +37,18 @@ def run_silver(lake: Lake, progress: Progress = log_progress) -> StageReport:
     """Process the Bronze rows since the watermark; report rows read and valid rows.
 
     The watermark moves only after quarantine and Silver are written, and writing either again changes nothing, so
-    a run that stops anywhere can simply be repeated. An empty increment writes nothing at all.
+    a run that stops anywhere can simply be repeated. An empty increment writes nothing at all. Nor does a run that
+    finds nothing new behind a failed gate: the metrics of the last load alone would replace those of the poor batch.
     """
     with audited_run(lake, "silver") as run_id:
         watermark = read_watermark(lake.silver_watermark)
         pending = lake.silver_increment.locate(lake.bronze_rows(), watermark)
-        if pending is None:
+        if pending is None or (pending.newest == watermark and is_closed(lake)):
             return StageReport("silver", SUCCESS, 0, 0)
 
-        invalid = quarantine(lake, pending.rows, since=watermark)
+        invalid, accepted = quarantine(lake, pending.rows, since=watermark)
         progress("quarantine")
-        accepted = survivors(pending.rows, lake.settings.rules, lake.settings.precedence)
-        processed_at = merge_into_silver(lake, accepted, clustered=len(pending.days) <= MAX_PARTITIONS_PER_TASK)
+        processed_at, updated = merge_into_silver(lake, accepted, clustered=len(pending.days) <= MAX_PARTITIONS_PER_TASK)
         progress("silver")
 
         # Metrics come before the watermark: a stop between the two must not let a poor batch slip past the gate.
@@ -55,30 +56,31 @@ def run_silver(lake: Lake, progress: Progress = log_progress) -> StageReport:
         write_watermark(lake.silver_watermark, pending.newest)
         valid = pending.row_count - invalid
         record_audit(lake, [AuditEvent(run_id, "silver", SUCCESS, valid)])
-        return StageReport("silver", SUCCESS, pending.row_count, valid, processed_at=processed_at)
+        return StageReport("silver", SUCCESS, pending.row_count, valid, processed_at=processed_at, updated=updated)
 
 
 def merge_corrections(lake: Lake, corrections: DataFrame) -> None:
     """Clean and merge rows that come from outside Bronze, perhaps in another layout. The watermark stays put."""
     with audited_run(lake, "silver") as run_id:
-        invalid = quarantine(lake, corrections)
-        merge_into_silver(lake, survivors(corrections, lake.settings.rules, lake.settings.precedence))
+        invalid, accepted = quarantine(lake, corrections)
+        merge_into_silver(lake, accepted)
         record_audit(lake, [AuditEvent(run_id, "silver", SUCCESS, corrections.count() - invalid)])
 
 
-def quarantine(lake: Lake, bronze: DataFrame, since: datetime | None = None) -> int:
-    """Count the distinct invalid rows, and append those that have never been in quarantine, if there are any.
+def quarantine(lake: Lake, bronze: DataFrame, since: datetime | None = None) -> tuple[int, DataFrame]:
+    """Append the invalid rows that have never been in quarantine; return the distinct ones' number and the survivors.
 
     `since` promises that no row was loaded earlier, which spares the comparison with older quarantine files.
     """
+    settings = lake.settings
     known = [SILVER_INCREMENT.of(table.read(), since) for table in (lake.quarantine, lake.released) if table.exists()]
-    with cached(quarantine_rows(bronze, lake.settings.rules)) as invalid:
-        count = invalid.count()
-        new = reduce(_without, known, invalid)
-        has_new = not new.isEmpty() if known else count > 0
-        if has_new:
-            lake.quarantine.append(new)
-    return count
+    found = quarantine_rows(bronze, settings.rules, settings.validators)
+    invalid, figures = materialize_measured(found, "invalid", count=F.count("*"))
+    new = reduce(_without, known, invalid)
+    if figures["count"] and not (known and new.isEmpty()):
+        lake.quarantine.append(new)
+    accepted = survivors(bronze, settings.rules, settings.precedence)
+    return figures["count"], accepted.join(invalid, "transaction_id", "left_anti") if settings.validators else accepted
 
 
 def merge_into_silver(
@@ -87,13 +89,15 @@ def merge_into_silver(
     only_if_greater: Column | None = None,
     batch: Batch | None = None,
     clustered: bool = False,
-) -> datetime:
-    """Upsert accepted Bronze rows, one per id, and return their new stamp.
+) -> tuple[datetime, DataFrame]:
+    """Upsert accepted Bronze rows, one per id; return their new stamp and the ids of the rows that they replaced.
 
     The affected days are noted for Gold, and payments that Silver has not seen before go to the feed, if there is
     one. See `prepare_merge` for `only_if_greater` and `clustered`.
     """
     processed_at = later_than(read_watermark(lake.gold_watermark))
+    if lake.settings.ids_are_hashes:
+        accepted = _with_checked_ids(accepted)
     merge = prepare_merge(
         lake.silver,
         as_silver(accepted, F.lit(processed_at)),
@@ -109,11 +113,18 @@ def merge_into_silver(
             {"ingestion_date": date.fromisoformat(day), "silver_processing_timestamp": processed_at}
             for day in merge.partitions
         ]
-        lake.touched_days.append(from_records(lake.spark, days, TOUCHED_DAYS))
+        lake.touched_days.record(days)
     feed = lake.settings.payment_feed
     with published(merge.inserted, feed) if feed else nullcontext():
         merge.commit(batch)
-    return processed_at
+    return processed_at, merge.matched
+
+
+def _with_checked_ids(rows: DataFrame) -> DataFrame:
+    """Fail on an id that isn't its payment's hash: its stored copy may lie in a week that the merge won't search."""
+    stated = F.col("transaction_id")
+    refusal = F.raise_error(F.concat(F.lit("ids_are_hashes is set, but this id is not its payment's hash: "), stated))
+    return rows.withColumn("transaction_id", F.when(stated == transaction_id(), stated).otherwise(refusal))
 
 
 def _without(rows: DataFrame, others: DataFrame) -> DataFrame:

@@ -8,6 +8,11 @@ SELECT 'wallet_daily' AS job_name, 'silver' AS layer, 'SUCCESS' AS status,
 FROM outcome
 WHERE total > 0
 UNION ALL
+SELECT 'wallet_daily', 'gate', if(verdict = 'PASS', 'SUCCESS', 'FAILED'), total,
+       if(verdict = 'PASS', NULL, format('{} of {} rows are invalid, against a threshold of 0.05', quarantined_rows, total)),
+       NULL, NULL, NULL, NULL, NULL
+FROM outcome
+UNION ALL
 SELECT 'wallet_daily', 'gold', 'SUCCESS', gold_days, if(gold_days = 0, 'No Silver rows since the watermark', NULL),
        nullif(gold_transactions, 0), NULL, NULL, NULL, nullif(gold_days, 0)
 FROM outcome

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.functions.money import rounded_mean, rounded_ratio, rounded_total
-from paystrata.functions.risk import HIGH_RISK_SCORE
-from paystrata.reports.catalog import GOLD_TABLE, SILVER_TABLE
+from paystrata.functions.risk import HIGH_RISK_SCORE, full_risk_score
+from paystrata.plans.lake import GOLD_TABLE, SILVER_TABLE
 
 
 def daily_kpis(spark: SparkSession) -> DataFrame:
@@ -39,12 +39,14 @@ def high_risk_payments(spark: SparkSession, min_score: int = HIGH_RISK_SCORE) ->
     A global sort reads its input twice, first to choose ranges. After the rebalance that is the few selected rows,
     not Silver. The id comes last in the order so that many equal payments can fall into several ranges.
     """
+    score = F.coalesce("risk_score", full_risk_score()).alias("score")
     return (
         spark.table(SILVER_TABLE)
-        .where(F.col("risk_score") >= min_score)
-        .select("transaction_id", "sender_id", "receiver_id", "amount", "transaction_type", "risk_score")
+        .select("transaction_id", "sender_id", "receiver_id", "amount", "transaction_type", "risk_score", score)
+        .where(F.col("score") >= min_score)
         .hint("rebalance")
-        .orderBy(F.desc("risk_score"), F.desc("amount"), "transaction_id")
+        .orderBy(F.desc("score"), F.desc("amount"), "transaction_id")
+        .drop("score")
     )
 
 

@@ -7,12 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paystrata.plans.lake import Lake
-
-# The table names that analysts use.
-BRONZE_TABLE = "bronze_transactions"
-SILVER_TABLE = "silver_transactions"
-GOLD_TABLE = "gold_fraud_daily_summary"
+from paystrata.plans.lake import BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE, Lake
 
 
 def register_tables(

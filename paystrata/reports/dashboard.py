@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.money import total
 from paystrata.operators.summary import MEASURES
-from paystrata.reports.catalog import GOLD_TABLE
+from paystrata.plans.lake import GOLD_TABLE
 from paystrata.sources.export import export_csv, read_export
 
 Days = Sequence[str] | None

@@ -6,10 +6,12 @@ import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import StrEnum
+from pkgutil import resolve_name
 
 from paystrata.functions.rules import STANDARD_RULES, Rule, Rules
 from paystrata.operators.dedupe import LATEST_LOAD
 from paystrata.operators.gate import DEFAULT_THRESHOLD, checked_threshold
+from paystrata.operators.validators import Validator
 from paystrata.sources.landing import LandingZone
 
 
@@ -34,16 +36,18 @@ class Settings:
             and are read where they lie.
         payment_feed: Folder to which Silver also writes each payment when it first accepts it. The monitors over
             accepted payments follow it.
+        namespace: Where in the shared catalog the stored Bronze, Silver and Gold are published; by default nowhere.
         job_name: Name under which runs appear in the audit.
         failure_threshold: Highest share of invalid rows that the quality gate lets through.
         rules: The row rules.
+        validators: Checks over a whole batch that the Silver stage applies beside the row rules.
         precedence: Columns that decide first between copies of one payment.
         reread_last_load: Whether Silver processes the load on its watermark once more. That guards against a Bronze
             writer whose loads appear bit by bit, which this one's don't. It costs a second merge of that load, and
             undoes corrections made to it since.
         ids_are_hashes: Whether every id is the hash of its payment, as it is for all rows loaded from CSV files.
             Copies then share their step, and a merge searches only the weeks of its own payments, not all of Silver.
-            Before setting it for adopted rows or corrections, check them with `transaction_id_audit`.
+            A merge refuses rows that break this promise. Check adopted rows with `transaction_id_audit` first.
         evolve_silver: Whether a merge may add columns to Silver, or lack some that it has.
         gold_scope: See `GoldScope`.
         max_bytes_per_batch: How much of a backlog a stream reads in one micro-batch; by default all of it.
@@ -55,9 +59,11 @@ class Settings:
     paths: Mapping[str, str] = field(default_factory=dict)
     bronze_archive: str | None = None
     payment_feed: str | None = None
+    namespace: str | None = None
     job_name: str = "wallet_daily"
     failure_threshold: float = DEFAULT_THRESHOLD
     rules: Rules = STANDARD_RULES
+    validators: Sequence[Validator] = ()
     precedence: Sequence[str] = LATEST_LOAD
     reread_last_load: bool = True
     ids_are_hashes: bool = False
@@ -71,7 +77,10 @@ class Settings:
 
 
 def load_settings(path: str) -> Settings:
-    """Read a TOML file of `Settings` attributes. Entries of its `[rules]` table add to the standard rules."""
+    """Read a TOML file of `Settings` attributes.
+
+    Entries of its `[rules]` table add to the standard rules, and `validators` names functions as "module:function".
+    """
     with open(path, "rb") as file:
         values = tomllib.load(file)
     if "landing" in values:
@@ -80,4 +89,8 @@ def load_settings(path: str) -> Settings:
         values["gold_scope"] = GoldScope(values["gold_scope"])
     conditions = {rule.name: rule.condition for rule in STANDARD_RULES} | values.get("rules", {})
     values["rules"] = tuple(Rule(name, condition) for name, condition in conditions.items())
+    try:
+        values["validators"] = tuple(map(resolve_name, values.get("validators", ())))
+    except (ImportError, AttributeError) as error:
+        raise ValueError(f"unknown validator: {error}") from error
     return Settings(**values)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -34,6 +36,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def uri_path(spark: SparkSession, path: str) -> str:
+    """The absolute path without scheme and host, escaped as in the paths that Spark reports in `_metadata`."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().getRawPath()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether what lies at the path is a folder."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     system, location = _resolve(spark, path)
@@ -83,12 +97,31 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+@contextmanager
+def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
+    """The lines of a file, fetched one by one, for looking at its beginning. Unlike a scan, this takes any name."""
+    system, location = _resolve(spark, path)
+    if is_instance_of(spark.sparkContext._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        # It cannot name the checksum file of a file with a colon in its name.
+        system = system.getRawFileSystem()
+    stream, java_io = system.open(location), spark._jvm.java.io
+    try:
+        yield iter(java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8")).readLine, None)
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a new file; an existing one is an error."""
+    """Create a new UTF-8 file; an existing one is an error."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a new small file; an existing one is an error."""
     system, location = _resolve(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from paystrata.functions.identity import transaction_id
 from paystrata.schemas import LONG, PAYMENT, SUCCESS, TEXT, layout
 from paystrata.sources import files
 from paystrata.sources.arrivals import file_stream_reader
-from paystrata.sources.payment_csv import count_payment_rows, read_payment_files, stream_payment_files
+from paystrata.sources.payment_csv import read_payment_files, stream_payment_files
 from paystrata.sources.records import from_records
 
 # What Spark and Hadoop writers put into a folder once all its parts are there.
@@ -47,15 +48,15 @@ class LandingZone:
         if self.path.rstrip("/").endswith(self.suffix):
             raise ValueError(f"The landing folder must not be named like a payment file: {self.path}")
 
-    def is_payment_file(self) -> Column:
+    def is_payment_file(self, file_path: Column | None = None) -> Column:
         """Whether `file_path` lies directly in the folder, contains the marker and ends in the suffix."""
-        path = F.col("file_path")
+        path = F.col("file_path") if file_path is None else file_path
         in_folder = path.startswith(self._folder) & (F.locate("/", path, len(self._folder) + 1) == 0)
         return in_folder & path.contains(self.marker) & path.endswith(self.suffix)
 
-    def file_date(self) -> Column:
+    def file_date(self, file_name: Column | str = "file_name") -> Column:
         """What is left of `file_name` without prefix and suffix, as a yyyyMMdd date; null if it is no real date."""
-        digits = F.replace(F.replace("file_name", F.lit(self.prefix)), F.lit(self.suffix))
+        digits = F.replace(F.replace(file_name, F.lit(self.prefix)), F.lit(self.suffix))
         iso = F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2))
         return F.when(digits.rlike(r"\A(?!0000)\d{8}\z"), iso.try_cast("date"))
 
@@ -66,7 +67,7 @@ class LandingZone:
         records = [
             {"file_path": self._folder + name, "file_name": name, "mod_time": modified, "uri_name": uri_name}
             for name, uri_name, modified, is_file in files.list_entries(spark, self.path)
-            if is_file or files.exists(spark, f"{self.path}/{name}/{COMPLETION_MARKER}")
+            if is_file or self._is_complete(spark, name)
         ]
         return from_records(spark, records, _LISTING)
 
@@ -95,21 +96,40 @@ class LandingZone:
         )
         return lines.withColumn("uri_name", self._uri_name())
 
-    def count_rows(self, spark: SparkSession, file_names: Sequence[str]) -> DataFrame:
-        """The `count` of rows per `uri_name`. Files that have none, or are unreadable, are absent."""
-        parts = count_payment_rows(spark, self._paths(file_names))
-        return parts.groupBy(self._uri_name().alias("uri_name")).agg(F.sum("count").alias("count"))
+    def has_rows(self, spark: SparkSession, file_name: str) -> bool:
+        """Whether any line after a header is not blank. Only the beginning of the file is read."""
+        path = f"{self.path}/{file_name}"
+        parts = [path]
+        if files.is_folder(spark, path):
+            entries = files.list_entries(spark, path)
+            parts = [f"{path}/{part.name}" for part in entries if part.is_file and not part.name.startswith(("_", "."))]
+        for part in parts:
+            with files.open_lines(spark, part) as lines:
+                if any(islice((line for line in lines if line.strip(" ")), 1, None)):
+                    return True
+        return False
+
+    def unfinished_folders(self, spark: SparkSession) -> list[str]:
+        """The `file_path` of each folder that is named like a file and has no completion marker yet."""
+        folders = [name for name, _, _, is_file in files.list_entries(spark, self.path) if not is_file]
+        named = (name for name in folders if name.endswith(self.suffix))
+        return [self._folder + name for name in named if not self._is_complete(spark, name)]
 
     def stream(self, spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """Bronze rows for all payment files, and parts of them, as they land. Names without a date are passed over."""
-        pattern = f"{files.literal_path(self.path)}/*{files.literal_path(self.suffix)}"
-        payments = (
-            stream_payment_files(file_stream_reader(spark, max_bytes_per_batch), pattern)
-            .withColumn("file_name", F.url_decode(F.replace(self._uri_name(), F.lit("+"), F.lit("%2B"))))
-            .withColumns({"file_path": F.concat(F.lit(self._folder), "file_name"), "ingestion_date": self.file_date()})
-            .where(self.is_payment_file() & F.col("ingestion_date").isNotNull())
-        )
-        return as_bronze(payments, F.current_timestamp())
+        """Bronze rows for all payment files as they land. Nested files and names without a date are passed over.
+
+        Spark's file source cannot see completion markers, so the parts of a folder come as each of them lands.
+        """
+        root = files.uri_path(spark, self.path).rstrip("/") + "/"
+        below = F.split(F.substr(F.regexp_replace("file_uri", r"\A[^/]*(//[^/]*)?", ""), F.lit(len(root) + 1)), "/")
+        name = F.url_decode(F.replace(below[0], F.lit("+"), F.lit("%2B")))
+        path, day = F.concat(F.lit(self._folder), name), self.file_date(name)
+        wanted = (F.size(below) <= 2) & self.is_payment_file(path) & day.isNotNull()
+        payments = stream_payment_files(lambda: file_stream_reader(spark, max_bytes_per_batch), self.path, wanted)
+        return as_bronze(payments.withColumns({"file_path": path, "ingestion_date": day}), F.current_timestamp())
+
+    def _is_complete(self, spark: SparkSession, folder_name: str) -> bool:
+        return files.exists(spark, f"{self.path}/{folder_name}/{COMPLETION_MARKER}")
 
     @property
     def _folder(self) -> str:

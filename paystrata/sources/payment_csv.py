@@ -6,7 +6,7 @@ own field null: a malformed line is still a row, and the row rules decide about
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -33,19 +33,12 @@ def is_blank(line: Column) -> Column:
 
 def read_payment_files(spark: SparkSession, paths: Sequence[str], keep_corrupt: bool = False) -> DataFrame:
     """The payments of CSV files with a header line, each with the escaped path of its file in `file_uri`."""
-    return _scan(spark.read, [literal_path(path) for path in paths], keep_corrupt)
+    return _scan(lambda: spark.read, [literal_path(path) for path in paths], F.lit(True), keep_corrupt)
 
 
-def count_payment_rows(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The `count` of rows per `file_uri`, without typing them. Files that have none, or are unreadable, are absent."""
-    reader = spark.read.schema(PAYMENT).options(header=True, ignoreMissingFiles=True, ignoreCorruptFiles=True)
-    rows = reader.csv([literal_path(path) for path in paths])
-    return rows.groupBy(F.col("_metadata.file_path").alias("file_uri")).count()
-
-
-def stream_payment_files(reader: DataStreamReader, pattern: str) -> DataFrame:
-    """Like `read_payment_files`, for the files that match a glob pattern now or later."""
-    return _scan(reader, pattern, keep_corrupt=False)
+def stream_payment_files(new_reader: Callable[[], DataStreamReader], folder: str, wanted: Column) -> DataFrame:
+    """Like `read_payment_files`, for files below a folder now or later. Only those whose `file_uri` is `wanted` are opened."""
+    return _scan(new_reader, literal_path(folder), wanted, keep_corrupt=False)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -55,10 +48,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return _typed(lines.select("*", F.inline(F.array(fields))), lines.columns, F.col("line"))
 
 
-def _scan(reader: DataFrameReader | DataStreamReader, paths: str | list[str], keep_corrupt: bool) -> DataFrame:
-    text = reader.schema(_AS_TEXT).options(header=True, **_OPTIONS).csv(paths)
-    named = text.withColumn("file_uri", F.col("_metadata.file_path"))
-    rows = _typed(named, ["file_uri"], F.to_csv(F.struct(*PAYMENT.names), _REJOINING))
+def _scan(
+    new_reader: Callable[[], DataFrameReader | DataStreamReader], paths: str | list[str], wanted: Column, keep_corrupt: bool
+) -> DataFrame:
+    def of_wanted_files(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("file_uri", F.col("_metadata.file_path")).where(wanted)
+
+    fields = of_wanted_files(new_reader().schema(_AS_TEXT).options(header=True, **_OPTIONS).csv(paths))
+    rows = _typed(fields, ["file_uri"], F.to_csv(F.struct(*PAYMENT.names), _REJOINING))
+    # Only the CSV reader can tell a file's header from a copy of it further down, but it takes lines of nothing but
+    # tabs or other control characters for blank. Those are invalid rows, so a plain text scan fetches them.
+    line = F.col("line")
+    lines = of_wanted_files(new_reader().text(paths)).withColumnRenamed("value", "line")
+    overlooked = lines.where((line < "!") & line.rlike(r"\A[\x00-\x20]*\z") & ~is_blank(line))
+    rows = rows.unionByName(parse_lines(overlooked).drop("line"))
     return rows if keep_corrupt else rows.drop(CORRUPT_RECORD)
 
 

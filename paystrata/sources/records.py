@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +24,13 @@ def from_records(spark: SparkSession, records: Iterable[Mapping[str, Any]], sche
     return spark.createDataFrame(table, schema)
 
 
+def as_parquet(records: Iterable[Mapping[str, Any]], schema: StructType) -> bytes:
+    """The content of a Parquet file of the records."""
+    content = pa.BufferOutputStream()
+    pq.write_table(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), content)
+    return content.getvalue().to_pybytes()
+
+
 def from_micros(micros: int | None) -> datetime | None:
     """The instant of a `unix_micros` value. Collected timestamps are naive local times, ambiguous once a year."""
     return None if micros is None else _EPOCH + timedelta(microseconds=micros)

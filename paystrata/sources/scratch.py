@@ -6,8 +6,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from paystrata.session import is_local
 from paystrata.sources.files import literal_path
@@ -44,6 +45,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, purpose))
 
 
+def materialize_measured(rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, with aggregates of the rows that the write observes on its way instead of a second job."""
+    seen = Observation()
+    return materialize(rows.observe(seen, *(value.alias(name) for name, value in measures.items())), purpose), seen.get
+
+
 def store(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read from there."""
     rows.write.parquet(folder)

@@ -15,18 +15,18 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paystrata.session import scoped_settings
 from paystrata.sources import files
-from paystrata.sources.records import from_records
+from paystrata.sources.records import as_parquet, from_records
 
 # A writing task opens one file per partition that it meets. Up to this many, a shuffle costs more than it saves.
 MAX_PARTITIONS_PER_TASK = 4
@@ -37,7 +37,7 @@ _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _REBALANCE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 # A few months of day folders are listed directly; beyond that Spark lists them in a job.
 _READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class SchemaMismatch(ValueError):
@@ -73,18 +73,25 @@ class _Pointer:
         files.write_text(table.spark, unfinished, json.dumps(asdict(self)))
         files.publish(table.spark, unfinished, f"{table.path}/_pointers/{self.version:010d}.json")
 
+    def columns(self, before_first_write: StructType) -> StructType:
+        return StructType.fromJson(self.schema) if self.schema else before_first_write
+
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.stream_id, -1) >= batch.number
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. `schema` is what reading shows before the first write; afterwards the written columns count."""
+    """A stored table. `schema` is what reading shows before the first write; afterwards the written columns count.
+
+    `after_commit` is told of every change that has become visible.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str | None = None
+    after_commit: Callable[[Table], None] | None = None
 
     def exists(self) -> bool:
         """Whether anything, if only an empty set of rows, has been committed."""
@@ -98,12 +105,21 @@ class Table:
         """The values of the partition column that have rows, as text."""
         return sorted(_Pointer.latest(self).folders)
 
+    def stored_schema(self) -> StructType:
+        """The columns that reading shows."""
+        return _Pointer.latest(self).columns(self.schema)
+
+    def live_folders(self) -> list[tuple[str, str]]:
+        """The write and the partition, as text, of each folder that holds current rows."""
+        folders = _Pointer.latest(self).folders
+        return [(folder.partition("/")[0].removeprefix("write="), key) for key in folders for folder in folders[key]]
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, or those of the given partitions only. Older rows are null in columns added later."""
         pointer = _Pointer.latest(self)
         keys = pointer.folders if partitions is None else _keys(partitions)
         folders = [folder for key in keys for folder in pointer.folders.get(key, ())]
-        return _scan(self, folders, StructType.fromJson(pointer.schema) if pointer.schema else self.schema)
+        return _scan(self, folders, pointer.columns(self.schema))
 
     def append(self, rows: DataFrame, batch: Batch | None = None, clustered: bool = False) -> None:
         """Add rows, as `Draft.add` describes."""
@@ -122,6 +138,15 @@ class Table:
             draft.add(rows)
             draft.commit(batch)
 
+    def record(self, records: Iterable[Mapping[str, Any]], batch: Batch | None = None, replace: bool = False) -> None:
+        """Append a few bookkeeping records to an unpartitioned table, or `replace` its rows with them."""
+        if not self.holds(batch):
+            draft = Draft(self)
+            if replace:
+                draft.drop()
+            draft.add_records(records)
+            draft.commit(batch)
+
     def compact(self) -> list[str]:
         """Rewrite into files of even size the partitions that appends have spread over several folders; name them."""
         scattered = sorted(key for key, folders in _Pointer.latest(self).folders.items() if len(folders) > 1)
@@ -149,7 +174,7 @@ class Draft:
     def __init__(self, table: Table) -> None:
         self._table = table
         self._base = _Pointer.latest(table)
-        self._schema = StructType.fromJson(self._base.schema) if self._base.schema else StructType()
+        self._schema = self._base.columns(StructType())
         self._added: list[tuple[str, str]] = []
         self._dropped: set[str] = set()
 
@@ -158,8 +183,8 @@ class Draft:
         """The partitions that gain or lose rows, as text."""
         return sorted(self._dropped.union(key for key, _ in self._added))
 
-    def add(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Write rows. Columns match by name: new ones widen the table and missing ones are null.
+    def add(self, rows: DataFrame, clustered: bool = False, **measures: Column) -> dict[str, Any]:
+        """Write rows and return their aggregate `measures`. New columns widen the table and missing ones are null.
 
         Rows are rebalanced by partition, which gives a quiet day one file and spreads a busy one over as many tasks
         as it needs. `clustered` promises that each task meets only a few partitions anyway, and saves that shuffle.
@@ -170,10 +195,20 @@ class Draft:
             rows = rows.coalesce(1)
         elif table.partition_by and not clustered:
             rows, settings = rows.hint("rebalance", table.partition_by), settings | _REBALANCE_SETTINGS
-        write = f"write=w{uuid.uuid4().hex}"
+        write, seen = _new_write(), Observation()
+        if measures:
+            rows = rows.observe(seen, *(value.alias(name) for name, value in measures.items()))
         with scoped_settings(rows.sparkSession, settings):
             rows.write.parquet(f"{table.path}/{write}", partitionBy=table.partition_by)
         self._added += _folders_of(table, write)
+        return seen.get if measures else {}
+
+    def add_records(self, records: Iterable[Mapping[str, Any]]) -> None:
+        """Write a few records in the table's own layout. They are at hand already, and not worth a job."""
+        table, write = self._table, _new_write()
+        self._schema = _widen(self._schema, table.schema)
+        files.write_bytes(table.spark, f"{table.path}/{write}/records.parquet", as_parquet(records, table.schema))
+        self._added += _folders_of(table, write)
 
     def added_rows(self) -> DataFrame:
         """What `add` has written, read back from the files."""
@@ -195,6 +230,8 @@ class Draft:
             folders.setdefault(key, []).append(folder)
         batches = base.batches | ({batch.stream_id: batch.number} if batch else {})
         _Pointer(base.version + 1, self._schema.jsonValue(), folders, batches).publish(self._table)
+        if self._table.after_commit:
+            self._table.after_commit(self._table)
 
 
 def partition_values(rows: DataFrame, column: str) -> list[str | None]:
@@ -205,8 +242,10 @@ def partition_values(rows: DataFrame, column: str) -> list[str | None]:
 def is_clustered(rows: DataFrame, column: str) -> bool:
     """Whether a file scan can be written as it is: its tasks fill the cluster and meet few values of a column each.
 
-    Only that column is read to find out.
+    Only that column is read to find out, and nothing for a single file, which is always worth dealing out anew.
     """
+    if len(rows.inputFiles()) == 1:
+        return False
     cores = rows.sparkSession.sparkContext.defaultParallelism
     meetings = rows.select(F.spark_partition_id().alias("task"), column).distinct()
     sizes = [F.count("*"), F.approx_count_distinct("task"), F.approx_count_distinct(column)]
@@ -214,6 +253,10 @@ def is_clustered(rows: DataFrame, column: str) -> bool:
     return tasks >= cores / 2 and files_needed <= values + MAX_PARTITIONS_PER_TASK * tasks
 
 
+def _new_write() -> str:
+    return f"write=w{uuid.uuid4().hex}"
+
+
 def _scan(table: Table, folders: list[str], schema: StructType) -> DataFrame:
     if not folders:
         return from_records(table.spark, [], schema)
@@ -231,7 +274,7 @@ def _folders_of(table: Table, write: str) -> list[tuple[str, str]]:
 
 
 def _keys(partitions: Iterable[object]) -> list[str]:
-    return sorted({_NULL_PARTITION if value is None else str(value) for value in partitions})
+    return sorted({NULL_PARTITION if value is None else str(value) for value in partitions})
 
 
 def _widen(stored: StructType, incoming: StructType) -> StructType:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from paystrata.functions.clock import is_one_of_days
 from paystrata.functions.money import total
@@ -11,14 +13,15 @@ from paystrata.functions.risk import with_risk_features
 from paystrata.functions.rules import is_invalid
 from paystrata.operators.dedupe import latest_per_id, row_rank
 from paystrata.operators.summary import combine_totals, daily_accounts, daily_totals, summary_from_parts
-from paystrata.operators.validation import invalid_rows, quarantine_rows, valid_rows
+from paystrata.operators.validation import invalid_rows, valid_rows
+from paystrata.plans.bronze import next_load_time
 from paystrata.plans.gold import replace_days
 from paystrata.plans.lake import Lake
 from paystrata.plans.runlog import now, record_validation
 from paystrata.plans.silver import merge_into_silver
-from paystrata.schemas import ACCEPTED, BRONZE, PAYMENT, SILVER, SILVER_NAMES, columns_of
+from paystrata.schemas import ACCEPTED, BRONZE, LONG, PAYMENT, SILVER, SILVER_NAMES, columns_of, layout
 from paystrata.sources.records import from_records
-from paystrata.sources.table import Batch
+from paystrata.sources.table import Batch, partition_values
 from paystrata.streaming.job import StreamJob
 
 
@@ -31,13 +34,46 @@ class LakeJob(StreamJob):
 
 
 class FileIngest(LakeJob):
-    """Append the rows of `LandingZone.stream` to Bronze, each file once. The checkpoint replaces the tracker."""
+    """Append the rows of `LandingZone.stream` to Bronze, each file once. The checkpoint replaces the tracker.
+
+    The parts of an unfinished folder wait in a table of the job's own. They move to Bronze at the first start or
+    micro-batch after the folder's completion marker has appeared.
+    """
+
+    def __init__(self, lake: Lake, folder: str) -> None:
+        super().__init__(lake, folder)
+        self._waiting = self._table("waiting", StructType([*BRONZE, *layout(batch=LONG)]))
 
     def result(self) -> DataFrame:
         return self.lake.bronze.read()
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        self._admit_finished_folders()
+        return super().start(stream, interval)
+
     def commit(self, rows: DataFrame, batch: Batch) -> None:
-        self.lake.bronze.append(rows, batch, clustered=True)
+        if self._waiting.holds(batch):
+            # A replay must divide the rows as before, even if a marker has appeared since.
+            unfinished = partition_values(self._waiting.read().where(F.col("batch") == batch.number), "source_file")
+        else:
+            unfinished = self.lake.landing.unfinished_folders(self.spark)
+        must_wait = F.col("source_file").isin(unfinished) if unfinished else F.lit(False)
+        if unfinished:
+            self._waiting.append(rows.where(must_wait).withColumn("batch", F.lit(batch.number).cast(LONG)), batch)
+        self.lake.bronze.append(rows.where(~must_wait), batch, clustered=True)
+        self._admit_finished_folders()
+
+    def _admit_finished_folders(self) -> None:
+        """Bronze takes each folder's waiting rows as a batch of their own, and so only once."""
+        if not self._waiting.exists():
+            return
+        lake, waiting = self.lake, self._waiting.read()
+        listed = lake.landing.list_files(self.spark).select(F.col("file_path").alias("source_file"))
+        for path in partition_values(waiting.join(listed, "source_file", "left_semi"), "source_file"):
+            if not lake.bronze.holds(admission := Batch(f"{self.folder} {path}", 0)):
+                stamps = dict.fromkeys(("ingestion_timestamp", "processing_timestamp"), F.lit(next_load_time(lake)))
+                rows = waiting.where(F.col("source_file") == path).drop("batch").withColumns(stamps)
+                lake.bronze.append(rows, admission, clustered=True)
 
 
 class ValidateAndRoute(LakeJob):
@@ -69,7 +105,8 @@ class ValidateAndRoute(LakeJob):
 class SilverUpsert(LakeJob):
     """Merge Bronze rows into Silver so that the latest valid copy of a payment wins, whenever it arrives.
 
-    Unlike in the Silver stage, an invalid row takes no other row with it: that would depend on batch boundaries.
+    Unlike in the Silver stage, an invalid row takes no other row with it, and each copy of it goes to quarantine:
+    anything else would depend on batch boundaries.
     """
 
     def result(self) -> DataFrame:
@@ -79,7 +116,7 @@ class SilverUpsert(LakeJob):
         lake, settings = self.lake, self.lake.settings
         if lake.silver.holds(batch):
             return
-        lake.quarantine.append(quarantine_rows(rows, settings.rules), batch)
+        lake.quarantine.append(invalid_rows(rows, settings.rules), batch)
         latest = latest_per_id(valid_rows(rows, settings.rules), settings.precedence)
         rank = row_rank([SILVER_NAMES.get(name, name) for name in BRONZE.names], settings.precedence)
         merge_into_silver(lake, latest, only_if_greater=rank, batch=batch)
