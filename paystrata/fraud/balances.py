@@ -51,5 +51,5 @@ def continuity_breaks(payments: DataFrame) -> DataFrame:
         {f"previous_{name}": F.lag(name).over(in_time) for name in ("step", "transaction_id", "closing")}
     )
     gap = cents(F.col("opening")) - cents(F.col("previous_closing"))
-    breaks = pairs.where(gap != 0).withColumn("gap_cents", reported_cents(gap))
-    return breaks.select("account_id", "step", "transaction_id", "previous_step", "previous_transaction_id", "gap_cents")
+    entries = "account_id", "step", "transaction_id", "previous_step", "previous_transaction_id"
+    return pairs.where(gap != 0).select(*entries, reported_cents(gap).alias("gap_cents"))

@@ -125,4 +125,5 @@ def _answer(probes: DataFrame, arrivals: DataFrame, range_cents: Column) -> Data
         "transfers": F.zeroifnull("carried") + F.zeroifnull(F.sum("transfers").over(so_far)),
         "transfer": F.least("first", F.min("transfer").over(so_far)),
     }
-    return rows.join(carried, part).withColumns(totals).where(F.col("cashout_step").isNotNull() & (F.col("transfers") > 0))
+    answered = rows.join(carried, part).withColumns(totals)
+    return answered.where(F.col("cashout_step").isNotNull() & (F.col("transfers") > 0))

@@ -75,7 +75,7 @@ def _stolen_arrivals(origins: DataFrame, transfers: DataFrame, max_hours: int) -
 def _breadth_first(
     start: DataFrame, links: DataFrame, node: list[str], advance: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
-    """All levels of a search to any depth, as one scan. A link names the node that it leads to in the columns `node`."""
+    """All levels of a search to any depth, as one scan. The columns `node` of a link say where it leads."""
     spark = start.sparkSession
     folder = new_folder(spark, "levels")
     level, recent = store(start, f"{folder}/0"), []

@@ -33,7 +33,7 @@ def conflicting_copies(batch: DataFrame) -> DataFrame:
 
 
 def label_conflicts(batch: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Rows whose fraud label contradicts that of the `accepted` payment with their id. A missing label contradicts none."""
+    """Rows whose fraud label differs from that of the `accepted` payment with their id, neither being null."""
     labels = accepted.select("transaction_id", F.col("isfraud").alias("accepted_label"))
     rows = batch.join(labels, "transaction_id").where(F.col("isfraud") != F.col("accepted_label"))
     return rows.select(*batch.columns, F.lit("LABEL_CONFLICT").alias("validation_reason"))

@@ -48,7 +48,8 @@ def run_silver(lake: Lake, progress: Progress = log_progress) -> StageReport:
 
         invalid, accepted = quarantine(lake, pending.rows, since=watermark)
         progress("quarantine")
-        processed_at, updated = merge_into_silver(lake, accepted, clustered=len(pending.days) <= MAX_PARTITIONS_PER_TASK)
+        few_days = len(pending.days) <= MAX_PARTITIONS_PER_TASK
+        processed_at, updated = merge_into_silver(lake, accepted, clustered=few_days)
         progress("silver")
 
         # Metrics come before the watermark: a stop between the two must not let a poor batch slip past the gate.

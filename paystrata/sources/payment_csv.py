@@ -37,7 +37,7 @@ def read_payment_files(spark: SparkSession, paths: Sequence[str], keep_corrupt:
 
 
 def stream_payment_files(new_reader: Callable[[], DataStreamReader], folder: str, wanted: Column) -> DataFrame:
-    """Like `read_payment_files`, for files below a folder now or later. Only those whose `file_uri` is `wanted` are opened."""
+    """Like `read_payment_files`, for the files below a folder, now or later, whose `file_uri` is `wanted`."""
     return _scan(new_reader, literal_path(folder), wanted, keep_corrupt=False)
 
 
@@ -49,7 +49,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def _scan(
-    new_reader: Callable[[], DataFrameReader | DataStreamReader], paths: str | list[str], wanted: Column, keep_corrupt: bool
+    new_reader: Callable[[], DataFrameReader | DataStreamReader],
+    paths: str | list[str],
+    wanted: Column,
+    keep_corrupt: bool,
 ) -> DataFrame:
     def of_wanted_files(rows: DataFrame) -> DataFrame:
         return rows.withColumn("file_uri", F.col("_metadata.file_path")).where(wanted)

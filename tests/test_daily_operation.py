@@ -6,7 +6,6 @@ from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from paystrata.cli import main
 from paystrata.operators.validators import combine_findings, conflicting_copies, label_conflicts
@@ -167,7 +166,10 @@ def test_a_recall_removes_restores_and_releases_payments(spark, open_lake, tmp_p
         run_chain(lake, first="silver")
 
     report = recall_and_report(lakes[0], bronze_of(spark, poor))
-    assert values(report, *report.columns) == [(day(1), 0, 1, 0, 1, 1, 2, 0, 200.0), (day(2), 4, 0, 1, 0, 0, *[None] * 3)]
+    assert values(report, *report.columns) == [
+        (day(1), 0, 1, 0, 1, 1, 2, 0, 200.0),
+        (day(2), 4, 0, 1, 0, 0, None, None, None),
+    ]
     with pytest.raises(Stopped):
         recall_loads(lakes[1], bronze_of(spark, poor), stop_after("silver"))
     for lake in lakes:

@@ -6,6 +6,7 @@ from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from random import Random
 
+import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 

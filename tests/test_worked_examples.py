@@ -63,7 +63,8 @@ def test_each_threshold_alerts_from_its_own_score_up(spark):
 
 
 def test_a_payment_to_oneself_counts_in_both_roles_but_as_one_fraud(spark):
-    rows = [transfer("1", "A", "A", 1, isfraud=1), transfer("2", "A", "B", 24), transfer("3", "B", "A", 25, amount=None)]
+    rows = [transfer("1", "A", "A", 1, isfraud=1), transfer("2", "A", "B", 24)]
+    rows.append(transfer("3", "B", "A", 25, amount=None))
     assert all_values(account_profiles(silver_of(spark, rows))) == [
         ("A", 2, 2, 200.0, 100.0, 1, 1, 25, 2, 1),
         ("B", 1, 1, 0.0, 100.0, 1, 24, 25, 2, 0),
@@ -75,8 +76,8 @@ def test_a_mule_passes_on_90_to_110_percent_of_a_large_inflow(spark):
     rows = []
     for name, (inflow, outflow) in (flows | {"small": (2e5, 2e5)}).items():
         rows += [transfer(f"to {name}", "A", name, 24, amount=inflow), cashout(name, name, 1, amount=float(outflow))]
-    found = pass_through_days(silver_of(spark, rows))
-    assert values(found, "account_id", "outflow_cents", "alert_days") == [("high", 33_000_000, 1), ("low", 27_000_000, 1)]
+    found = values(pass_through_days(silver_of(spark, rows)), "account_id", "outflow_cents", "alert_days")
+    assert found == [("high", 33_000_000, 1), ("low", 27_000_000, 1)]
 
 
 def test_balances_move_by_the_amount_and_the_other_way_for_a_cash_in(spark):
@@ -173,14 +174,14 @@ def test_hours_of_the_day_count_from_step_one(spark):
 
 def test_a_spike_is_more_than_twice_a_baseline_of_three_days(spark):
     days = {1: "0000", 2: "1000", 3: "1100", 4: "1100", 9: "1111"}
-    rows = [silver_row(f"{load} {n}", load, isfraud=int(bit)) for load, bits in days.items() for n, bit in enumerate(bits)]
+    rows = [silver_row(f"{load} {n}", load, isfraud=int(bit)) for load in days for n, bit in enumerate(days[load])]
     found = values(daily_fraud_spikes(silver_of(spark, rows)), "ingestion_date", "baseline_rate", "is_spike")
     assert [row[1:] for row in found] == [(None, False), (0.0, False), (1 / 8, False), (1 / 4, False), (5 / 12, True)]
 
 
 def test_a_payment_arrives_with_its_first_copy(spark):
     march_first = 60 * 24 + 1
-    rows = [bronze_row(name, load, step=march_first) for name, load in [("a", 1), ("a", 5), ("b", 3), ("c", 0), ("d", 3)]]
+    rows = [bronze_row(name, load, step=march_first) for name, load in zip("aabcd", (1, 5, 3, 0, 3))]
     delays = arrival_delays(bronze_of(spark, [*rows, bronze_row("timeless", step=None)]))
     assert all_values(delays) == [(date(2024, 3, 1), *figures) for figures in [(-1, 1, 0.25), (0, 1, 0.5), (2, 2, 1.0)]]
 
@@ -188,7 +189,8 @@ def test_a_payment_arrives_with_its_first_copy(spark):
 def test_failure_streaks_count_repeated_events_once(spark):
     outcomes = [(1, "FAILED"), (1, "FAILED"), (2, "SUCCESS"), (2, "FAILED"), (3, "KILLED")]
     event = {"run_id": "r", "job_name": "job", "layer": "gold", "records_processed": 7}
-    audit = from_records(spark, [event | {"audit_timestamp": load_time(n), "status": s} for n, s in outcomes], RUN_AUDIT)
+    events = [event | {"audit_timestamp": load_time(number), "status": status} for number, status in outcomes]
+    audit = from_records(spark, events, RUN_AUDIT)
     figures = "attempts", "failures", "records_processed", "longest_failure_streak", "open_failures"
     assert values(stage_reliability(audit), *figures) == [(4, 3, 7, 2, 1)]
 
