@@ -8,5 +8,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Functions that run in tasks travel with the job, so the executors need this package's dependencies but not the package.
+# Functions that run in tasks travel with the job, so executors need this package's dependencies but not the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

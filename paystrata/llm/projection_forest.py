@@ -24,7 +24,7 @@ class Forest:
 
     @classmethod
     def grow(cls, sample: np.ndarray, trees: int, min_leaf_rows: int, seed: int) -> Forest:
-        """Halve the sample again and again across the line between two of its points, while both halves are large enough."""
+        """Keep halving the sample across the line between two of its points, while both halves are large enough."""
         random = np.random.default_rng(seed)
         normals, offsets, children, leaf_count = [], [], [], 0
 
@@ -72,7 +72,7 @@ class Forest:
             yield ~node
 
     def leaves_for_recall(self, sample: np.ndarray, neighbours: int, recall: float) -> int:
-        """How many leaves a search must visit to find that share of the true neighbours, by brute force on the sample."""
+        """How many leaves a search must visit to find that share of the neighbours that brute force finds."""
         leaves, needed = self.leaves_of(sample), [len(self.roots)]
         for query in sample[:_TRIAL_QUERIES]:
             differences = sample - query

@@ -1,4 +1,4 @@
-"""Each corpus operator on the whole of its table in a data folder, with its result reduced to columns worth comparing."""
+"""Each corpus operator on the whole of its table in a data folder, with texts and ids reduced to digests."""
 
 from __future__ import annotations
 
@@ -27,7 +27,8 @@ def hilbert_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place in eight shards of equal row counts, along a curve through source, language and size."""
     content = F.coalesce("text", F.lit("")).cast("binary")
     measures = (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
-    metadata = materialize(read_dataset(spark, sf_dir, "documents").select("doc_id", "source", "lang", *measures), "sizes")
+    documents = read_dataset(spark, sf_dir, "documents")
+    metadata = materialize(documents.select("doc_id", "source", "lang", *measures), "sizes")
     sharded = assign_shards(metadata, ["source", "lang", "size"], shards=8, ties=["text_crc32", "doc_id"])
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "curve_index")

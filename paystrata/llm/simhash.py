@@ -83,7 +83,8 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, bucket
     linked = materialize(distinct.join(components, "fingerprint"), "linked")
     leaders = linked.groupBy("component").agg(F.min("leader").alias("leader"))
     merged = attach(linked.drop("leader"), leaders, "component").select(distinct.columns)
-    return attach(rows, distinct.union(merged).groupBy("fingerprint").agg(F.min("leader").alias("leader")), "fingerprint")
+    settled = distinct.union(merged).groupBy("fingerprint").agg(F.min("leader").alias("leader"))
+    return attach(rows, settled, "fingerprint")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

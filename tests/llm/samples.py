@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -15,8 +16,8 @@ ODD_TEXTS = [
     " \t\r\n\v\f",
     "one",
     "two words",
-    "no break inside \x1c\x00 words\x85too",
-    "İstanbul STRAẞE 😀 漢字 é",
+    "no\xa0break\u2003inside \x1c\x00 words\x85too",
+    "İstanbul STRAẞE 😀 漢字 e\u0301",
     "x" * 70_000,
     "12 345 !!! ###",
     "la " * 400,
@@ -39,5 +40,10 @@ def documents(spark: SparkSession, texts: list[str | None], ids: list[int | None
     return spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string").coalesce(3)
 
 
+def column_by_id(data_dir: str, table: str, column: str) -> dict:
+    rows = pq.read_table(f"{data_dir}/{table}.parquet")
+    return dict(zip(rows[0].to_pylist(), rows[column].to_pylist()))
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

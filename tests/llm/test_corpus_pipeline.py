@@ -14,7 +14,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     passage, clean = prose(500, 60), {at: prose(at, 150) for at in range(40)}
     # Made-up cases: no letters, a script that nobody taught, two copies, and a passage that two later texts quote.
     planted = {50: None, 51: "1234", 52: "язык которого нет " * 9, 53: clean[1], 54: clean[2].upper()}
-    planted |= {55: f"{prose(501, 100)} {passage}", 56: f"{passage}\n{prose(502, 100)}", 57: passage, None: prose(503, 9000)}
+    planted |= {55: f"{prose(501, 100)} {passage}", 56: f"{passage}\n{prose(502, 100)}", 57: passage}
+    planted[None] = prose(503, 9000)
     rows = [
         (at, text, None if at in planted else "xx", [None, "a", "b"][(at or 0) % 3], text and len(text))
         for at, text in (clean | planted).items()

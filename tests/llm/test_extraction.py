@@ -5,14 +5,13 @@ from __future__ import annotations
 import html
 import re
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from paystrata.llm import queries
 from paystrata.llm.extraction import example_pages, extract_main_text, train_block_tree
 from paystrata.llm.html_blocks import text_blocks
-from tests.llm.samples import plan_of, prose
+from tests.llm.samples import column_by_id, plan_of, prose
 
 LONG, LONGER, ASIDE = (" ".join(prose(seed, words).split()) for seed, words in ((1, 30), (2, 70), (3, 35)))
 MENU = '<ul><li><a href="/a">First</a></li><li><a href="/b">Second item</a></li></ul>'
@@ -21,7 +20,7 @@ LAYOUTS = [
     f"<header>Site</header><nav>{MENU}</nav><main>{BODY}</main><aside><p>{ASIDE}</p></aside><footer>{ASIDE}</footer>",
     f'<div class="cookieBanner">{ASIDE}</div><div id="story">{BODY}<div class="user-comments"><p>{ASIDE}</div></div>',
     f"<article>{BODY}<form><p>{ASIDE}</p><button>Send</button></form><aside>{ASIDE}</aside></article><p>{ASIDE}</p>",
-    f'<div>{MENU}</div><div>{BODY}</div><div>{MENU}</div><div>All rights reserved</div>',
+    f"<div>{MENU}</div><div>{BODY}</div><div>{MENU}</div><div>All rights reserved</div>",
     f'<body class="sidebar-left"><form><div class="page with-sidebar">{MENU}<div id="main">{BODY}</div></div></form>',
     f'<article>{BODY}<p hidden>{ASIDE}</p><div style="display: none">x</div><svg><text>y</text></svg></article>',
 ]
@@ -66,7 +65,8 @@ def test_null_empty_repeated_and_long_pages(spark, tree):
 
 
 def test_other_labels_give_another_tree(spark):
-    only_links = spark.createDataFrame([(MENU + BODY, "First\n\nSecond item"), (None, None)], "html string, main_text string")
+    labelled = [(MENU + BODY, "First\n\nSecond item"), (None, None)]
+    only_links = spark.createDataFrame(labelled, "html string, main_text string")
     assert extracted(spark, train_block_tree(only_links), [BODY + MENU]) == ["First\n\nSecond item"]
 
 
@@ -80,5 +80,5 @@ def test_the_query_returns_the_article_of_every_page(spark, sample_dir):
         parts = re.split("</?(?:p|h1)>", re.sub("<br?>", "", re.search("(?s)<article>(.*)</article>", page)[1]))
         return "\n\n".join(" ".join(html.unescape(part).split()) for part in parts if part.strip())
 
-    expected = {page["page_id"]: article(page["html"]) for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()}
+    expected = {page_id: article(page) for page_id, page in column_by_id(sample_dir, "pages", "html").items()}
     assert {row.page_id: row.text for row in queries.main_text(spark, sample_dir).collect()} == expected

@@ -4,14 +4,13 @@ import math
 from collections import Counter
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from paystrata.llm import queries
 from paystrata.llm.kneser_ney import count_grams, cross_entropies, estimate_models
 from paystrata.llm.language import identify_language, train_language_models
-from tests.llm.samples import documents, plan_of, prose
+from tests.llm.samples import column_by_id, documents, plan_of, prose
 
 SYLLABLES = {"north": "sch ung ei ten keit ach pf ber", "south": "ción ado ña ll ue ra mente os"}
 LABELLED = "lang string, text string"
@@ -75,7 +74,7 @@ def test_filtering_on_the_verdict_scores_each_text_once(spark, models):
     assert plan_of(kept).count("ArrowEvalPython") == 1 and kept.collect() == []
 
 
-@pytest.mark.parametrize(("rows", "language"), [([], "und"), ([("only", "few words")], "only"), ([("mute", "")], "mute")])
+@pytest.mark.parametrize(("rows", "language"), [([], "und"), ([("one", "few words")], "one"), ([("nil", "")], "nil")])
 def test_next_to_no_training_rejects_only_texts_without_letters(spark, rows, language):
     learned = train_language_models(spark.createDataFrame(rows, LABELLED))
     found = identify_language(documents(spark, ["words", "?"]), learned).orderBy("doc_id").collect()
@@ -83,7 +82,7 @@ def test_next_to_no_training_rejects_only_texts_without_letters(spark, rows, lan
 
 
 def test_the_query_is_right_on_held_out_documents(spark, sample_dir):
-    truth = {row["doc_id"]: row["lang"] for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
+    truth = column_by_id(sample_dir, "documents", "lang")
     rows = queries.language_id(spark, sample_dir).collect()
     held_out = [row for row in rows if row.held_out]
     assert len(rows) == len(truth) and 0.15 < len(held_out) / len(rows) < 0.25

@@ -46,8 +46,9 @@ def test_the_query_takes_each_target_to_the_word(spark, sample_dir):
 
 def test_the_mix_of_odd_rows_holds_the_planned_words_however_they_are_partitioned(spark):
     texts = [*ODD_TEXTS, *(prose(seed, 10 + seed) for seed in range(90)), prose(0, 20_000)]
-    rows = [(at or None, text, ["é", "Z", None, "a", "😀", "￿"][at % 6]) for at, text in enumerate(texts)]
-    given = spark.createDataFrame([*rows, (500, None, "blank")], SCHEMA).withColumns({"size": F.lit(""), "_plan": F.lit(1)})
+    rows = [(at or None, text, ["é", "Z", None, "a", "😀", "\uffff"][at % 6]) for at, text in enumerate(texts)]
+    given = spark.createDataFrame([*rows, (500, None, "blank")], SCHEMA)
+    given = given.withColumns({"size": F.lit(""), "_plan": F.lit(1)})
     plan = plan_mix(given, (5, 2, 1), 1.5)
     planned = plan.orderBy("doc_id").collect()
     targets = plain_targets(totals(planned, lambda row: len(split_words(row.text))))
@@ -76,7 +77,7 @@ def test_totals_and_positions_carry_across_ranges(spark):
     with scoped_settings(spark, MANY_RANGES):
         summed = with_total_before(rows, "source", ["id"], "id", "before").orderBy("id").collect()
         numbered, count = with_position(rows, ["source"], "position")
-    assert [row.before for row in summed] == [sum(n for n in range(at) if (n % 3 > 0) == (at % 3 > 0)) for at in range(600)]
+    assert all(row.before == sum(one.id for one in summed[: row.id] if one.source == row.source) for row in summed)
     assert [row.source for row in numbered.orderBy("position").collect()] == ["rare"] * 200 + [None] * 400
     assert count == 600 and len(numbered.inputFiles()) > 2
     assert sorted(row.position for row in numbered.collect()) == list(range(600))

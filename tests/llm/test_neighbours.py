@@ -36,7 +36,8 @@ def test_rows_outside_the_sample_and_copies_in_many_tiles_are_all_found(spark):
     vectors = np.random.default_rng(0).normal(size=(3000, 8))
     vectors[::3] = vectors[0]
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
-    rows = nearest_neighbours(build_index(table, sample_rows=600), table.where("vec_id % 10 = 0"), tile_rows=90).collect()
+    index = build_index(table, sample_rows=600)
+    rows = nearest_neighbours(index, table.where("vec_id % 10 = 0"), tile_rows=90).collect()
     assert recall_of(rows, np.arange(3000), vectors) >= 0.95
     assert sorted(row.vec_id for row in rows if row.query_id == 300) == list(range(0, 30, 3))
 

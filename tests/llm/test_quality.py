@@ -6,7 +6,6 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from paystrata.llm import quality_ranking as ranking
 from paystrata.llm import queries
 from paystrata.llm.quality_rules import DecisionList, apply_quality_rules, cover, learn_quality_rules
 from paystrata.llm.thresholds import Condition, Examples
-from tests.llm.samples import ODD_TEXTS, documents, plan_of, prose, split_words
+from tests.llm.samples import ODD_TEXTS, column_by_id, documents, plan_of, prose, split_words
 
 LABELS = "doc_id long, quality int"
 
@@ -33,10 +32,6 @@ def counts_of(row):
     return row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words, row.base_failed
 
 
-def column_by_id(data_dir, table, column):
-    return {row["doc_id"]: row[column] for row in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()}
-
-
 def test_counts_of_odd_texts_equal_plain_python(spark):
     half_repeated = " ".join([*map(str, range(26)), *"abcdefghijklm" * 2])
     texts = [*ODD_TEXTS, "a a a", "a a a a", "a b c x a b c", "l\n \n \nl\nl\r\nl", half_repeated, prose(1, 60_000)]
@@ -87,7 +82,8 @@ def test_the_rules_query_counts_exactly_and_keeps_the_good_documents(spark, samp
     rows = queries.quality_rules(spark, sample_dir).collect()
     assert {row.doc_id: counts_of(row) for row in rows} == {at: plain_counts(text) for at, text in texts.items()}
     assert not any(row.kept for row in rows if row.base_failed)
-    assert np.mean([row.kept == quality[row.doc_id] for row in rows if row.doc_id in quality and not row.base_failed]) > 0.98
+    judged = [row for row in rows if row.doc_id in quality and not row.base_failed]
+    assert np.mean([row.kept == quality[row.doc_id] for row in judged]) > 0.98
 
 
 def test_learned_rules_hold_on_documents_that_they_have_not_seen(spark, sample_dir):
@@ -127,4 +123,5 @@ def test_the_scores_query_is_right_on_held_out_documents(spark, sample_dir):
     quality = column_by_id(sample_dir, "labels", "quality")
     rows = queries.quality_scores(spark, sample_dir).collect()
     assert len(rows) == len(column_by_id(sample_dir, "documents", "text"))
-    assert np.mean([row.predicted == quality[row.doc_id] for row in rows if row.held_out and row.doc_id in quality]) > 0.97
+    held_out = [row for row in rows if row.held_out and row.doc_id in quality]
+    assert np.mean([row.predicted == quality[row.doc_id] for row in held_out]) > 0.97

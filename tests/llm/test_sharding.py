@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paystrata.llm import queries
 from paystrata.llm.sharding import assign_shards, hilbert_index, write_shards
+from tests.llm.samples import column_by_id
 
 
 def assert_equal_runs_along_the_curve(rows, shards):
@@ -28,7 +29,7 @@ def test_the_curve_visits_every_cell_once_in_steps_of_one(spark, dimensions, bit
 
 
 def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
-    rows = spark.range(4096).withColumns({"x": F.pow(F.col("id") % 64, 4), "y": F.format_string("%02d", F.expr("id div 64"))})
+    rows = spark.range(4096).selectExpr("id", "pow(id % 64, 4) AS x", "format_string('%02d', id div 64) AS y")
     write_shards(assign_shards(rows, ["x", "y"], 16), str(tmp_path / "shards"))
     files = [pq.read_table(path).to_pydict() for path in tmp_path.glob("shards/shard=*/*.parquet")]
     assert sorted(number for file in files for number in file["id"]) == list(range(4096))
@@ -54,7 +55,7 @@ def test_fewer_rows_than_shards(spark, count):
 
 def test_the_query_shards_every_document(spark, sample_dir):
     rows = queries.hilbert_shards(spark, sample_dir).collect()
-    texts = {row["doc_id"]: row["text"].encode() for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
+    texts = {doc_id: text.encode() for doc_id, text in column_by_id(sample_dir, "documents", "text").items()}
     expected = sorted((doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items())
     assert sorted(row[:3] for row in rows) == expected
     assert_equal_runs_along_the_curve(rows, 8)

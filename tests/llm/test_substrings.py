@@ -33,13 +33,15 @@ def tangled_texts():
     for seed in range(120):
         parts = [prose(1000 + seed, chance.randrange(30))]
         for passage in chance.sample(passages, 2):
-            start = chance.randrange(40)
-            parts += [chance.choice([" ", "\n", " \t"]).join(passage[start : start + chance.randint(17, 45)]), str(seed)]
+            start, space = chance.randrange(40), chance.choice([" ", "\n", " \t"])
+            parts += [space.join(passage[start : start + chance.randint(17, 45)]), str(seed)]
         texts.append(" ".join(parts))
     return [*texts, *ODD_TEXTS, *texts[20:30], prose(7, 30_000) + " " + prose(7, 500)]
 
 
-@pytest.mark.parametrize(("window", "anchor", "group_bytes"), [(20, 6, 16 << 20), (20, 3, 4096), (5, 9, 8192), (1, 1, 65536)])
+@pytest.mark.parametrize(
+    ("window", "anchor", "group_bytes"), [(20, 6, 16 << 20), (20, 3, 4096), (5, 9, 8192), (1, 1, 65536)]
+)
 def test_removal_equals_brute_force_however_the_suffixes_are_grouped(spark, window, anchor, group_bytes):
     texts = tangled_texts()
     rows = remove_repeats(documents(spark, texts), window, anchor, group_bytes).orderBy("doc_id").collect()
@@ -60,8 +62,9 @@ def test_what_stays_keeps_its_white_space(spark):
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     given = documents(spark, ["a b c", "a b c", "a b c d", "a b c e", "u v w"], [5, 5, None, 9, 9])
     rows = remove_repeats(given.withColumns({"_key": F.lit("mine"), "n_words": F.lit("old")}), 3).collect()
-    found = sorted((row.text, row.doc_id, row.n_words, row["_key"]) for row in rows)
-    assert found == [*[("a b c", 5, 3, "mine")] * 2, ("d", None, 4, "mine"), ("e", 9, 4, "mine"), ("u v w", 9, 3, "mine")]
+    found = sorted((row.text, row.doc_id, row.n_words) for row in rows)
+    assert found == [("a b c", 5, 3), ("a b c", 5, 3), ("d", None, 4), ("e", 9, 4), ("u v w", 9, 3)]
+    assert {row["_key"] for row in rows} == {"mine"}
 
 
 def test_an_empty_table_stays_empty(spark):
