@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,19 @@ _SHARED_BYTES = 36 << 20
 _ENCODED_BYTES = 64 << 10
 # Bytes that white space may begin with in UTF-8: the controls and the space, then the leads of U+0085 to U+3000.
 _MAY_START_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_PUNCTUATION = b".,;:!?\n"
+_MARKER = re.compile(r"<[\w|/]+>")
+_PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+")
+# A byte-level vocabulary spells each byte as its Latin-1 character, or with one from U+0100 on if that is invisible.
+_STAND_INS = dict(zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], count(0x100)))
 
 
 class TextEncoder:
     """Encodes texts exactly as the tokenizer does without added special tokens, but each distinct word only once.
 
-    A byte-level tokenizer starts afresh at every space that is followed by something other than white space, so a
-    text's ids are those of its words end to end. Any other kind of tokenizer is given whole texts.
+    A byte-level tokenizer starts afresh at a space that something other than white space follows, and at punctuation
+    after a letter. So a text's ids are those of its words end to end, and a word of plain letters can go straight to
+    the tokenizer's model. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -32,14 +39,16 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        by_words = (
+        self._by_words = (
             self._tokenizer.normalizer is None
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
-            and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+            and not splitter.add_prefix_space
+            and all(_MARKER.fullmatch(token.content) and not (token.lstrip or token.rstrip) for token in added)
         )
-        self._starts_word = np.full(256, by_words)
-        self._starts_word[[*_MAY_START_SPACE, *(token.content.encode()[0] for token in added)]] = False
+        self._tokenize_word = self._tokenizer.model.tokenize
+        self._may_follow_space = np.ones(256, bool)
+        self._may_follow_space[[*_MAY_START_SPACE, ord("<")]] = False
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn. A null text has none."""
@@ -57,7 +66,11 @@ class TextEncoder:
     def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         data, offsets = batches.text_bytes(texts)
         starts = np.zeros(len(data) + 1, bool)
-        starts[:-2] = (data[:-1] == ord(" ")) & self._starts_word[data[1:]]
+        if self._by_words:
+            starts[:-2] = (data[:-1] == ord(" ")) & self._may_follow_space[data[1:]]
+            after_letter = (data[:-1] | 0x20) - np.uint8(ord("a")) < 26
+            for mark in _PUNCTUATION:
+                starts[1:-1] |= after_letter & (data[1:] == mark)
         starts[offsets] = True
         cuts = np.flatnonzero(starts)
         return batches.cut_bytes(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
@@ -65,8 +78,13 @@ class TextEncoder:
     def _encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.zeros(0, np.uint32)], []
         for part in batches.text_slices(words, _ENCODED_BYTES):
-            strings = [word.decode(errors="replace") for word in words[part].to_pylist()]
-            encoded = [one.ids for one in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+            encoded = list(map(self._encode_word, words[part].to_pylist()))
             ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
             lengths += map(len, encoded)
         return np.concatenate(ids), batches.offsets_of(np.array(lengths, np.int64))
+
+    def _encode_word(self, word: bytes) -> list[int]:
+        text = word.decode(errors="replace")
+        if self._by_words and _PLAIN_WORD.fullmatch(text):
+            return [token.id for token in self._tokenize_word(word.decode("latin-1").translate(_STAND_INS))]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids

@@ -20,7 +20,7 @@ from paystrata.llm.packing import Piece, assemble_sequences, fill_sequences, pac
 from paystrata.llm.tokens import TextEncoder
 from tests.llm.samples import ODD_TEXTS, documents, plan_of, prose
 
-FRAGMENTS = [*" \n\t\x0b\x1c\x85\xa0 　.<7é漢😀", " ", " ", "  ", "'s", "'", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x0b\x1c\x85\xa0\u2003\u3000.,!<7éíЯ×漢😀", " ", " ", "  ", "'s", "'", "word", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
