@@ -22,7 +22,10 @@ from paystrata.llm.html_blocks import Block, text_blocks
 from paystrata.llm.thresholds import Condition, Examples
 
 _SEPARATOR = "\n\n"
-_BLOCKS = pa.list_(pa.struct(zip(Block._fields, [pa.string(), pa.int64(), pa.float64(), *[pa.bool_()] * 4])))
+# The tree asks these first. Counts and densities mean different things where the markup speaks and where it doesn't,
+# and a small table is too little to find that out by itself.
+_FIRST_QUESTIONS = (Condition("in_furniture", True, 0.5), Condition("in_article", True, 0.5))
+_BLOCKS = pa.list_(pa.struct(zip(Block._fields, [pa.string(), pa.int64(), *[pa.float64()] * 2, *[pa.bool_()] * 4])))
 
 
 class Tree(NamedTuple):
@@ -71,6 +74,7 @@ def _described_blocks(html: Column) -> Column:
                 "in_furniture": block["in_furniture"],
                 "in_article": block["in_article"],
                 "page_article_share": article_share,
+                "box_weight": block["box_weight"],
                 "heading": block["heading"],
                 "in_paragraph": block["in_paragraph"],
             }
@@ -89,7 +93,7 @@ def _article_share(blocks: Column) -> Column:
     """How much of the text outside furniture the page marks as its article; little if it has no such marks."""
     plain = F.filter(blocks, lambda block: ~block["in_furniture"])
     marked = F.filter(plain, lambda block: block["in_article"])
-    in_article, in_all = (F.aggregate(some["words"], F.lit(0.0), lambda total, n: total + n) for some in (marked, plain))
+    in_article, in_all = (F.aggregate(some["words"], F.lit(0.0), lambda a, b: a + b) for some in (marked, plain))
     return in_article / F.greatest(in_all, F.lit(1.0))
 
 
@@ -98,8 +102,8 @@ def _cut_pages(pages: pa.Array) -> pa.Array:
     return pa.array([text_blocks((html or b"").decode(errors="replace")) for html in sources], _BLOCKS)
 
 
-def _grow(examples: Examples, depth: int) -> Tree | bool:
-    """Split where the Gini impurity falls most, as in CART."""
+def _grow(examples: Examples, depth: int, first: tuple[Condition, ...] = _FIRST_QUESTIONS) -> Tree | bool:
+    """Split by the `first` questions, and then where the Gini impurity falls most, as in CART."""
     positives, negatives = examples.labels.sum(), (~examples.labels).sum()
 
     def impurity(yes: np.ndarray, no: np.ndarray) -> np.ndarray:
@@ -108,10 +112,11 @@ def _grow(examples: Examples, depth: int) -> Tree | bool:
     def gain(yes: np.ndarray, no: np.ndarray) -> np.ndarray:
         return impurity(positives, negatives) - impurity(yes, no) - impurity(positives - yes, negatives - no)
 
-    if not (depth and positives and negatives and (condition := examples.best_condition(gain))):
+    first = tuple(question for question in first if len(set(question.holds(examples.features))) == 2)
+    if not (depth and positives and negatives and (condition := first[0] if first else examples.best_condition(gain))):
         return bool(positives >= negatives)
     holds = condition.holds(examples.features)
-    branches = _grow(examples.where(holds), depth - 1), _grow(examples.where(~holds), depth - 1)
+    branches = [_grow(examples.where(side), depth - 1, first) for side in (holds, ~holds)]
     return branches[0] if branches[0] == branches[1] else Tree(condition, *branches)
 
 

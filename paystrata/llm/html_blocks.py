@@ -5,36 +5,43 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
 # Kinds of elements in the HTML standard.
 _INLINE = set(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
-    "small source span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s "
+    "samp small source span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_RAW_TEXT = "script style title textarea noscript iframe noembed noframes".split()
+_RAW_TEXT = set("script style title textarea noscript iframe noembed noframes".split())
 _UNSEEN = set("template svg select datalist button canvas object audio video".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_CLOSED_BY_SIBLING = set("p li dt dd td th tr option a".split())
+_CLOSED_BY_SIBLING = set("li dt dd td th tr option a".split())
+_CONTAINERS = set("div section article main td center".split())
+_WITHIN_BLOCK = _INLINE | _RAW_TEXT | _UNSEEN | {""}
 
 # Elements, and words of class names, ids and roles, with which authors mark the parts of a page.
-_FURNITURE_TAGS = set("nav header footer aside form menu dialog".split())
+_FURNITURE_TAGS = set("nav header footer aside menu dialog".split())
 _FURNITURE_WORDS = set(
-    "ad ads adsense advert adverts advertisement advertising alertdialog banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr header "
-    "legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
-    "related replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
+    "ad ads adsense advert adverts advertisement advertising alertdialog banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer "
+    "gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "recommended related replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
 _ARTICLE_WORDS = set("article articlebody content entry main post story".split())
 # Class names that describe a page or a topic and not the element that bears them, such as "has-sidebar".
-_DESCRIPTIVE = re.compile(r"\S*\b(?:has|with|no|is|category|tag|layout|and)[-_]\S*|\S*-(?:open|closed|enabled)\b")
+_DESCRIPTIVE = re.compile(r"\b(?:has|with|no|is|category|tag|layout|and)[-_]|-(?:open|closed|enabled)\b")
 
 _MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)""",
-    re.DOTALL,
+    r"""
+    < (/?) ([a-zA-Z][^\s/>]*+) ( (?: =\s*+"[^"]*+" | =\s*+'[^']*+' | [^>=]++ | = )*+ ) >?
+    | <!-- (?: -?> | .*? (?: --!?> | \Z ) )
+    | < [!?/] [^>]*+ >?
+    """,
+    re.DOTALL | re.VERBOSE,
 )
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
@@ -44,19 +51,45 @@ _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
 class Block(NamedTuple):
-    """The text between two block-level tags, with what the elements around it say about it."""
+    """The text between two block-level tags, with what the elements around it say about it.
+
+    `box_weight` compares the unlinked words of the box that the block shares with others to those of the fullest box.
+    """
 
     text: str
     words: int
     link_density: float
+    box_weight: float
     heading: bool
     in_paragraph: bool
     in_article: bool
     in_furniture: bool
 
 
+@dataclass(eq=False)
+class _Box:
+    """A container element, and whether it holds none, one or several blocks."""
+
+    parent: _Box | None = None
+    blocks: int = 0
+
+    def count_block(self) -> None:
+        box = self
+        while box and box.blocks < 2:
+            box.blocks, box = box.blocks + 1, box.parent
+
+    def shared(self) -> _Box:
+        box = self
+        while box.blocks < 2 and box.parent:
+            box = box.parent
+        return box
+
+
 class _Element(NamedTuple):
-    tag: str = ""
+    """An open element and what holds inside it."""
+
+    tag: str
+    box: _Box
     unseen: bool = False
     link: bool = False
     heading: bool = False
@@ -68,20 +101,37 @@ class _Element(NamedTuple):
 
 def text_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space reduced to single spaces."""
-    blocks = []
+    found = []
     for runs in _runs_by_block(html):
         if words := "".join(text for text, _ in runs).split():
             sized = [(len(text.strip()), element) for text, element in runs]
             linked = sum(size for size, element in sized if element.link) / sum(size for size, _ in sized)
             main = max(sized, key=lambda run: run[0])[1]
-            place = main.heading, main.paragraph, main.article, main.furniture or main.in_form
-            blocks.append(Block(" ".join(words), len(words), linked, *place))
-    return blocks
+            main.box.count_block()
+            found.append((words, linked, main, main.furniture or main.in_form))
+
+    weights = Counter()
+    for words, linked, main, furniture in found:
+        weights[main.box.shared()] += 0 if furniture else len(words) * (1 - linked)
+    fullest = max(weights.values(), default=0) or 1
+    return [
+        Block(
+            " ".join(words),
+            len(words),
+            linked,
+            weights[main.box.shared()] / fullest,
+            main.heading,
+            main.paragraph,
+            main.article,
+            furniture,
+        )
+        for words, linked, main, furniture in found
+    ]
 
 
 def _runs_by_block(html: str) -> Iterator[list[tuple[str, _Element]]]:
     """For each block, its runs of text with the innermost element around each."""
-    stack, open_tags, runs = [_Element()], Counter(), []
+    stack, open_tags, runs = [_Element("", _Box())], Counter(), []
 
     def close(tag: str) -> None:
         while open_tags[tag]:
@@ -95,13 +145,14 @@ def _runs_by_block(html: str) -> Iterator[list[tuple[str, _Element]]]:
             runs.append((unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text, stack[-1]))
         if tag == "br":
             runs.append((" ", stack[-1]))
-        elif runs and tag and not (tag in _INLINE or tag in _RAW_TEXT_END or tag in _UNSEEN or stack[-1].unseen):
+        ends_block = tag not in _WITHIN_BLOCK and not stack[-1].unseen
+        if ends_block and runs:
             yield runs
             runs = []
         if closing:
             close(tag)
         elif tag and tag not in _VOID and not (tag in _UNSEEN and attributes.endswith("/")):
-            if tag not in _INLINE and tag not in _RAW_TEXT_END and tag not in _UNSEEN and not stack[-1].unseen:
+            if ends_block:
                 close("p")
             if tag == stack[-1].tag and tag in _CLOSED_BY_SIBLING:
                 close(tag)
@@ -111,19 +162,19 @@ def _runs_by_block(html: str) -> Iterator[list[tuple[str, _Element]]]:
 
 
 def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
-    """The text before each tag, whether the tag closes, its name (empty for comments and the end) and its attributes."""
+    """For each tag: the text before it, whether it closes, its name and attributes. Comments have no name."""
     position = 0
     while found := _MARKUP.search(html, position):
         closing, tag, attributes = found.groups("")
         yield html[position : found.start()], bool(closing), (tag := tag.lower()), attributes
         position = found.end()
-        if tag in _RAW_TEXT_END and not closing and not attributes.endswith("/"):
+        if tag in _RAW_TEXT and not closing and not attributes.endswith("/"):
             position = _RAW_TEXT_END[tag].search(html, position).start()
     yield html[position:], False, "", ""
 
 
 def _enter(parent: _Element, tag: str, attribute_text: str) -> _Element:
-    """What holds inside an element. Furniture stays furniture throughout, unless the page's main part lies in it."""
+    """Furniture stays furniture throughout, unless the page's main part lies in it. A form may wrap the article."""
     names, hidden, is_main = set(), False, tag == "main"
     if attribute_text and tag not in ("html", "body"):
         attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
@@ -131,21 +182,22 @@ def _enter(parent: _Element, tag: str, attribute_text: str) -> _Element:
         is_main |= attributes.get("role") == "main"
         if tag not in _HEADINGS:
             labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-            labels = " ".join(label for label in labels.split() if not _DESCRIPTIVE.match(label))
+            labels = " ".join(label for label in labels.split() if not _DESCRIPTIVE.search(label))
             names = {part.lower() for part in _NAME_PART.findall(labels)}
 
     article = is_main or tag == "article" or not names.isdisjoint(_ARTICLE_WORDS)
     marks = (names & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
-    if parent.article or article:
+    if parent.article or not names.isdisjoint(_ARTICLE_WORDS - {"main", "content"}):
         # An article's own header holds its title.
         marks.discard("header")
     return _Element(
         tag,
+        box=_Box(parent.box) if tag in _CONTAINERS else parent.box,
         unseen=parent.unseen or hidden or tag in _UNSEEN,
-        link=tag == "a" and "href" in attribute_text.lower() or parent.link,
-        heading=parent.heading and tag in _INLINE or tag in _HEADINGS,
+        link=parent.link or (tag == "a" and "href" in attribute_text.lower()),
+        heading=tag in _HEADINGS or (parent.heading and tag in _INLINE),
         paragraph=parent.paragraph or tag == "p",
         article=parent.article or article,
-        furniture=not is_main and (parent.furniture or bool(marks - {"form"})),
-        in_form=tag == "form" or parent.in_form and not article,
+        furniture=not is_main and (parent.furniture or bool(marks)),
+        in_form=tag == "form" or (parent.in_form and not article),
     )

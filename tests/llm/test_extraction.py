@@ -21,6 +21,7 @@ LAYOUTS = [
     f'<div class="cookieBanner">{ASIDE}</div><div id="story">{BODY}<div class="user-comments"><p>{ASIDE}</div></div>',
     f"<article>{BODY}<form><p>{ASIDE}</p><button>Send</button></form><aside>{ASIDE}</aside></article><p>{ASIDE}</p>",
     f"<div>{MENU}</div><div>{BODY}</div><div>{MENU}</div><div>All rights reserved</div>",
+    f"<div>{ASIDE}</div><div>{BODY}</div><div><h3>Talk</h3><p>{ASIDE}</p><p>Me too.</p></div><div>Imprint</div>",
     f'<body class="sidebar-left"><form><div class="page with-sidebar">{MENU}<div id="main">{BODY}</div></div></form>',
     f'<article>{BODY}<p hidden>{ASIDE}</p><div style="display: none">x</div><svg><text>y</text></svg></article>',
 ]
