@@ -4,16 +4,20 @@ Each stage is a function of the session, the documents that its predecessor kept
 written as Parquet to the shared folder and read from there, so no stage is computed again when an executor is lost.
 All but the last return the columns that they were given. Nulls, empty and long texts, repeated rows and empty tables
 are treated as each stage's operator describes.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.llm import corpus, language, mixing, packing, simhash, substrings
+from paystrata.session import build_session
 from paystrata.sources.scratch import materialize
 
 
@@ -68,3 +72,9 @@ def _through(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], *input
     result = operator(docs.select("doc_id", "text", *inputs, others))
     renewed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return result.select(*(renewed.get(name, F.col("others")[name]).alias(name) for name in docs.columns))
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
