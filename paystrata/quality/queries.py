@@ -42,7 +42,7 @@ def tracker_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads that repeat the payments of an earlier load, also under another file name."""
+    """For each load, how many of its payments came earlier, and which load brought most of them."""
     return load_overlaps(read_bronze(spark, data_dir))
 
 
