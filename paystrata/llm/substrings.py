@@ -89,7 +89,8 @@ def _repeated_spans(texts: DataFrame, shape: _Shape, group_bytes: int) -> DataFr
     """Overlapping word ranges that together cover every window with an earlier occurrence."""
     crowded, groups = _plan_prefixes(texts, shape, group_bytes)
     deal = partial(_deal_suffixes, shape=shape, crowded=crowded, groups=groups)
-    subtrees = texts.mapInArrow(deal, "group long, leaves int, block binary").groupBy("group")
+    dealt = texts.mapInArrow(deal, "group int, leaves int, block binary")
+    subtrees = dealt.repartitionById(groups, "group").groupBy("group")
     findings = materialize(subtrees.applyInArrow(lambda blocks: _search_group(blocks, shape), _FINDINGS), "repeats")
 
     # Under a salted prefix each group knows only its own first occurrence of a window. All but the very first go.
@@ -174,31 +175,41 @@ def _deal_suffixes(
     """
     is_crowded = np.zeros(1 << _SLOT_BITS, bool)
     is_crowded[crowded] = True
-    compress = zstandard.ZstdCompressor(level=1).compress
-    for part in (batch[at] for batch in stream for at in batches.text_slices(batch["text"], _SLICE_BYTES)):
-        anchors = _Anchors(part["text"], shape)
-        route, salted = np.zeros(len(anchors.at), np.uint64), np.ones(len(anchors.at), bool)
-        for prefix in anchors.prefixes(anchors.at):
-            route[salted] = prefix[salted]
-            salted &= is_crowded[_slots(prefix)]
-        route[salted] += anchors.salt
-        group = (scramble(route) % np.uint64(groups)).astype(np.int64)
-
-        document = np.searchsorted(anchors.words.firsts, anchors.at, "right") - 1
-        keys = [part[name].to_numpy()[document] for name in ("ordinal", "text_hash")]
-        reach = [anchors.at - anchors.words.firsts[document], anchors.at - anchors.first, anchors.stop - anchors.at]
-        leaves = np.rec.fromarrays([*keys, *reach, salted], dtype=_LEAF)
-
-        data, offsets = anchors.words.spaced()
-        spaced = data.tobytes()
-        order = np.argsort(group, kind="stable")
-        runs = batches.run_offsets(group[order])
-        blocks = []
-        for own in (order[start:stop] for start, stop in pairwise(runs)):
-            stretches = map(slice, offsets[anchors.first[own]].tolist(), offsets[anchors.stop[own]].tolist())
-            blocks.append(compress(b"".join([leaves[own].tobytes(), *map(spaced.__getitem__, stretches)])))
-        columns = [group[order[runs[:-1]]], np.diff(runs).astype(np.int32), pa.array(blocks, pa.binary())]
-        yield pa.record_batch(columns, ["group", "leaves", "block"])
+    for batch in stream:
+        for part in batches.text_slices(batch["text"], _SLICE_BYTES):
+            yield _blocks_by_group(batch[part], shape, is_crowded, groups)
+
+
+def _blocks_by_group(texts: pa.RecordBatch, shape: _Shape, is_crowded: np.ndarray, groups: int) -> pa.RecordBatch:
+    anchors = _Anchors(texts["text"], shape)
+    route, salted = np.zeros(len(anchors.at), np.uint64), np.ones(len(anchors.at), bool)
+    for prefix in anchors.prefixes(anchors.at):
+        route[salted] = prefix[salted]
+        salted &= is_crowded[_slots(prefix)]
+    route[salted] += anchors.salt
+    group = (scramble(route) % np.uint64(groups)).astype(np.int32)
+
+    document = np.searchsorted(anchors.words.firsts, anchors.at, "right") - 1
+    keys = [texts[name].to_numpy()[document] for name in ("ordinal", "text_hash")]
+    reach = [anchors.at - anchors.words.firsts[document], anchors.at - anchors.first, anchors.stop - anchors.at]
+    leaves = np.rec.fromarrays([*keys, *reach, salted], dtype=_LEAF)
+
+    data, offsets = anchors.words.spaced()
+    spaced, compress = data.tobytes(), zstandard.ZstdCompressor(level=1).compress
+    order = np.argsort(group, kind="stable")
+    runs = batches.run_offsets(group[order])
+
+    def block(own: np.ndarray) -> bytes:
+        stretches = map(slice, offsets[anchors.first[own]].tolist(), offsets[anchors.stop[own]].tolist())
+        return compress(b"".join([leaves[own].tobytes(), *map(spaced.__getitem__, stretches)]))
+
+    packed, ends = bytearray(), [0]
+    for start, stop in pairwise(runs):
+        packed += block(order[start:stop])
+        ends.append(len(packed))
+    blocks = batches.cut_bytes(np.frombuffer(packed, np.uint8), np.array(ends)).cast(pa.binary())
+    sizes = np.diff(runs).astype(np.int32)
+    return pa.record_batch({"group": group[order[runs[:-1]]], "leaves": sizes, "block": blocks})
 
 
 def _unpack(blocks: pa.Table) -> tuple[np.ndarray, bytearray]:
