@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.llm.columns import unused_name, word_count
@@ -89,7 +89,7 @@ def _with_targets(sources: DataFrame, budget_share: float, max_epochs: float) ->
 
 def _with_cuts(sources: DataFrame, sizes: DataFrame) -> DataFrame:
     """Add each source's whole `epochs`, the `key` on which the next one ends, and the `cut_words` taken there."""
-    budget: Column = F.round("target").cast("long")
+    budget = F.round("target").cast("long")
     budgets = sources.withColumns({"group": F.struct("source"), "budget": budget}).withColumns(
         {"epochs": F.expr("budget div greatest(source_size, 1)"), "rest": F.expr("budget % greatest(source_size, 1)")}
     )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.llm import batches
@@ -44,17 +44,17 @@ def with_features(documents: DataFrame) -> DataFrame:
     return documents.withColumn("features", batches.text_function(_features, "array<double>")("text"))
 
 
-def preferences_from_labels(labels: DataFrame, max_rows: int = 20_000, rounds: int = 3, seed: int = 0) -> DataFrame:
+def preferences_from_labels(labels: DataFrame, max_rows: int = 20_000, draws: int = 3, seed: int = 0) -> DataFrame:
     """Pairs of a good `winner_id` and a poor `loser_id`, among at most `max_rows` labelled documents.
 
-    In each round every document meets one or, in the rarer class, a few random opponents; never all of them.
+    In each draw every document meets one or, in the rarer class, a few random opponents; never all of them.
     """
     ids = verdicts(labels).orderBy(F.xxhash64("doc_id"))
     good, poor = (ids.where(F.col("good") == side).limit(max_rows // 2).toArrow()["doc_id"] for side in (True, False))
     pairs = max(len(good), len(poor)) if len(good) and len(poor) else 0
     random = np.random.default_rng(seed)
-    draws = [np.concatenate([random.permutation(pairs) for _ in range(rounds)]) for _ in range(2)]
-    winners, losers = (side.take(draw % max(len(side), 1)) for side, draw in zip((good, poor), draws))
+    orders = [np.concatenate([random.permutation(pairs) for _ in range(draws)]) for _ in range(2)]
+    winners, losers = (side.take(order % max(len(side), 1)) for side, order in zip((good, poor), orders))
     table = pa.table({"winner_id": winners.cast(pa.int64()), "loser_id": losers.cast(pa.int64())})
     return labels.sparkSession.createDataFrame(table if pairs else [], "winner_id long, loser_id long")
 
@@ -110,7 +110,7 @@ def with_quality_score(rated: DataFrame, threshold: float) -> DataFrame:
 
 def _cuts(rated: DataFrame) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """The merits at which the rows can be parted; for each the width of its `gap` and the rows and labels below it."""
-    merit: Column = F.least(F.greatest("merit", F.lit(-_MERIT_LIMIT)), F.lit(_MERIT_LIMIT))
+    merit = F.least(F.greatest("merit", F.lit(-_MERIT_LIMIT)), F.lit(_MERIT_LIMIT))
     counts = {"rows": F.count("*"), "good": F.count_if("good"), "poor": F.count_if(~F.col("good"))}
     histogram = rated.groupBy(F.floor(merit * _STEPS).alias("step")).agg(*(n.alias(name) for name, n in counts.items()))
     histogram = histogram.toArrow().sort_by("step")

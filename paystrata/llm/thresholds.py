@@ -34,10 +34,10 @@ class Examples(NamedTuple):
 
     @classmethod
     def sample(cls, rows: DataFrame, max_rows: int) -> Examples:
-        """The at most `max_rows` rows of a `features` struct and a `label` that hash lowest, on all their columns."""
+        """Of the distinct rows, which have a `features` struct and a `label`, the `max_rows` that hash lowest."""
         names = rows.schema["features"].dataType.names
-        drawn = rows.orderBy(F.xxhash64(*rows.columns)).limit(max_rows).select("label", "features.*").collect()
-        table = np.array(drawn, float).reshape(-1, len(names) + 1).T
+        drawn = rows.distinct().orderBy(F.xxhash64(*rows.columns)).limit(max_rows)
+        table = np.array(drawn.select("label", "features.*").collect(), float).reshape(-1, len(names) + 1).T
         return cls(dict(zip(names, table[1:])), table[0] == 1)
 
     def where(self, chosen: np.ndarray) -> Examples:

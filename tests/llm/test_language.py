@@ -1,3 +1,5 @@
+"""The languages and texts here are made up for the tests."""
+
 from __future__ import annotations
 
 import math
@@ -59,7 +61,7 @@ def test_known_languages_are_named_and_others_rejected(spark, models):
     north, south = (prose(99, 40, syllables) for syllables in SYLLABLES.values())
     mostly_south = f"{north} " * 2000 + f"{south} " * 9000
     foreign = ["это совсем другой язык, которого никто не учил", prose(1, 50, "xy qwo zzi jv wyk")]
-    texts = [north, north.upper(), south, south, mostly_south, *foreign, None, "", "12 ... ́ 😀"]
+    texts = [north, north.upper(), south, south, mostly_south, *foreign, None, "", "12 ... \u0301 😀"]
     given = documents(spark, texts).withColumns({"score": F.lit("old"), "_fields": F.lit(1)})
     rows = identify_language(given, models).orderBy("doc_id").collect()
     assert [row.lang_pred for row in rows[:5]] == ["north", "north", "south", "south", "south"]
