@@ -58,10 +58,11 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 3, bucket_limit: int = 2048
 ) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`, one with its smallest id, with all its columns."""
-    key = unused_name(documents, "key")
+    # As plain columns, unlike as a struct, the key lets dropping repeated rows and the join share one shuffle.
+    key = {unused_name(documents, part): document_key()[part] for part in ("ordinal", "text_hash")}
     grouped = _grouped(documents, shingle_words, max_distance, bucket_limit)
-    leaders = grouped.where(F.col("key") == F.col("leader.key")).select(F.col("key").alias(key)).distinct()
-    return documents.withColumn(key, document_key()).dropDuplicates([key]).join(leaders, key).drop(key)
+    leaders = grouped.where(F.col("key") == F.col("leader.key")).select("key.*").toDF(*key).distinct()
+    return documents.withColumns(key).dropDuplicates(list(key)).join(leaders, list(key), "left_semi").drop(*key)
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, bucket_limit: int = 2048) -> DataFrame:
