@@ -28,6 +28,7 @@ from paystrata.llm.batches import Words, scramble
 from paystrata.llm.columns import document_key, unused_name, with_fields
 from paystrata.llm.suffix_tree import SuffixTree
 from paystrata.operators.joins import attach
+from paystrata.session import scoped_settings
 from paystrata.sources.scratch import materialize
 
 _SLICE_BYTES = 6 << 20
@@ -36,6 +37,8 @@ _SLICE_BYTES = 6 << 20
 _SLOT_BITS = 24
 _PREFIXES_PER_GROUP = 8
 _TICKS_PER_PREFIX = 32
+# The suffixes are by far the largest shuffle. By default Spark would keep their files until it next collects garbage.
+_FREE_SHUFFLE_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _LEAF = np.dtype(
     [("ordinal", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("back", "<i2"), ("ahead", "<i2"), ("salted", "?")]
@@ -91,7 +94,8 @@ def _repeated_spans(texts: DataFrame, shape: _Shape, group_bytes: int) -> DataFr
     deal = partial(_deal_suffixes, shape=shape, crowded=crowded, groups=groups)
     dealt = texts.mapInArrow(deal, "group int, leaves int, block binary")
     subtrees = dealt.repartitionById(groups, "group").groupBy("group")
-    findings = materialize(subtrees.applyInArrow(lambda blocks: _search_group(blocks, shape), _FINDINGS), "repeats")
+    with scoped_settings(texts.sparkSession, _FREE_SHUFFLE_AT_ONCE):
+        findings = materialize(subtrees.applyInArrow(lambda blocks: _search_group(blocks, shape), _FINDINGS), "repeats")
 
     # Under a salted prefix each group knows only its own first occurrence of a window. All but the very first go.
     place = ["ordinal", "text_hash", "start"]
