@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _IN_WORD = np.ones(256, bool)
 _IN_WORD[list(b" \t\n\v\f\r")] = False
@@ -28,8 +28,9 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts of about `limit` bytes."""
-    return slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+    """Runs of whole texts of about `limit` bytes. Afterwards Arrow gives back the memory that work on them freed."""
+    yield from slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+    pa.default_memory_pool().release_unused()
 
 
 def text_function(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:

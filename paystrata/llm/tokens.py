@@ -53,17 +53,20 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn. A null text has none."""
         for part in batches.text_slices(texts, _SHARED_BYTES):
-            words, firsts = self._split(texts[part])
-            word_ids, bounds = self._encode_each(words.dictionary)
-            entries = words.indices.to_numpy()
-            for some in batches.text_slices(texts[part]):
-                cuts = firsts[some.start : some.stop + 1]
-                own = entries[cuts[0] : cuts[-1]]
-                lengths = bounds[own + 1] - bounds[own]
-                ids = word_ids[batches.ranges(bounds[own], lengths)]
-                yield from np.split(ids, batches.offsets_of(lengths)[cuts[1:-1] - cuts[0]])
+            yield from self._encode_together(texts[part])
 
-    def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    def _encode_together(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        words, firsts = zip(*(self._split(texts[some]) for some in batches.text_slices(texts)))
+        words = pa.chunked_array(words).dictionary_encode().chunks
+        word_ids, bounds = self._encode_each(words[0].dictionary)
+        for own, cuts in zip(words, firsts, strict=True):
+            entries = own.indices.to_numpy()
+            lengths = bounds[entries + 1] - bounds[entries]
+            ids = word_ids[batches.ranges(bounds[entries], lengths)]
+            yield from np.split(ids, batches.offsets_of(lengths)[cuts[1:]])[:-1]
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts' words and a last, empty one, with the number of each text's first word and of that last."""
         data, offsets = batches.text_bytes(texts)
         starts = np.zeros(len(data) + 1, bool)
         if self._by_words:
@@ -72,8 +75,8 @@ class TextEncoder:
             for mark in _PUNCTUATION:
                 starts[1:-1] |= after_letter & (data[1:] == mark)
         starts[offsets] = True
-        cuts = np.flatnonzero(starts)
-        return batches.cut_bytes(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+        cuts = np.append(np.flatnonzero(starts), len(data))
+        return batches.cut_bytes(data, cuts).cast(pa.binary()), np.searchsorted(cuts, offsets)
 
     def _encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.zeros(0, np.uint32)], []
