@@ -41,31 +41,43 @@ class DecisionList:
         return "\n".join([*(f"if {_wording(rule)}: reject" for rule in self.rules), "otherwise: keep"])
 
 
-def learn_quality_rules(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DecisionList:
+@dataclass(frozen=True)
+class BaseTest:
+    """The fixed rule that comes before all learned ones: too few words, or too many of them in repeats."""
+
+    min_words: int = 50
+    max_repeat_percent: int = 50
+
+    def failed(self, counts: Column) -> Column:
+        """Whether a struct of `text_counts` fails."""
+        n_words = counts["n_words"]
+        return (n_words < self.min_words) | (100 * counts["n_repeat_words"] > self.max_repeat_percent * n_words)
+
+
+def learn_quality_rules(
+    documents: DataFrame, labels: DataFrame, base: BaseTest = BaseTest(), max_rows: int = 20_000
+) -> DecisionList:
     """Learn from at most `max_rows` of the documents to which `labels` gives a `quality` of 0 or 1.
 
+    Those that the base test covers teach nothing: a rule stretched to catch them too would only cost good documents.
     `labelled_sample` says which labels count. Without poor examples the list is empty and keeps everything.
     """
-    features = bind(text_counts(F.col("text")), text_ratios).alias("features")
     labelled = labelled_sample(documents.select("doc_id", "text"), labels, max_rows)
-    return cover(Examples.sample(labelled.select("doc_id", features, (~F.col("good")).alias("label")), max_rows))
+    counts = F.col("counts")
+    uncovered = with_fields(labelled, F.struct(text_counts(F.col("text")).alias("counts"))).where(~base.failed(counts))
+    examples = uncovered.select("doc_id", text_ratios(counts).alias("features"), (~F.col("good")).alias("label"))
+    return cover(Examples.sample(examples, max_rows))
 
 
-def apply_quality_rules(
-    documents: DataFrame, rules: DecisionList, min_words: int = 50, max_repeat_percent: int = 50
-) -> DataFrame:
+def apply_quality_rules(documents: DataFrame, rules: DecisionList, base: BaseTest = BaseTest()) -> DataFrame:
     """Add the `text_counts`, `base_failed`, the learned `failed_rule` if any, and `kept`, which is true if neither.
 
-    A text fails the base test with fewer than `min_words` words or with over `max_repeat_percent` of them in repeats.
-    Null and empty texts thus fail, long ones are judged whole, and every row is judged by its text alone.
+    Null and empty texts fail the base test, long ones are judged whole, and every row is judged by its text alone.
     """
 
     def judged(counts: Column) -> Column:
-        n_words = counts["n_words"]
-        base_failed = (n_words < min_words) | (100 * counts["n_repeat_words"] > max_repeat_percent * n_words)
-        return counts.withField("base_failed", base_failed).withField(
-            "failed_rule", bind(text_ratios(counts), rules.first_match)
-        )
+        failed_rule = bind(text_ratios(counts), rules.first_match)
+        return counts.withField("base_failed", base.failed(counts)).withField("failed_rule", failed_rule)
 
     verdicts = with_fields(documents, bind(text_counts(F.col("text")), judged))
     return verdicts.withColumn("kept", ~F.col("base_failed") & F.col("failed_rule").isNull())

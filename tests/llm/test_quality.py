@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paystrata.llm import quality_ranking as ranking
 from paystrata.llm import queries
-from paystrata.llm.quality_rules import DecisionList, apply_quality_rules, cover, learn_quality_rules
+from paystrata.llm.quality_rules import BaseTest, DecisionList, apply_quality_rules, cover, learn_quality_rules
 from paystrata.llm.thresholds import Condition, Examples
 from tests.llm.samples import ODD_TEXTS, column_by_id, documents, plan_of, prose, split_words
 
@@ -52,7 +52,7 @@ def test_covering_finds_a_conjunction_and_a_plain_rule_despite_noise():
 
 def test_the_first_rule_that_matches_is_named_and_all_runs_in_one_native_pass(spark, sample_dir):
     rules = DecisionList(((Condition("capital_share", True, 0.5),), (Condition("symbols_per_word", True, 0.5),)))
-    rows = apply_quality_rules(documents(spark, ["LOUD#", "calm#", "calm"]), rules, min_words=1).collect()
+    rows = apply_quality_rules(documents(spark, ["LOUD#", "calm#", "calm"]), rules, BaseTest(min_words=1)).collect()
     expected = [("capital_share > 0.5", False), ("symbols_per_word > 0.5", False), (None, True)]
     assert [(row.failed_rule, row.kept) for row in rows] == expected
     plan = plan_of(apply_quality_rules(spark.read.parquet(f"{sample_dir}/documents.parquet"), rules).where("kept"))
@@ -69,6 +69,12 @@ def test_useless_labels_teach_nothing(spark, labels):
     assert [(row.score, row.predicted) for row in scored.collect()] == [(0.5, 1)] * 2
 
 
+def test_what_the_base_test_covers_needs_no_rule(spark):
+    given = documents(spark, [*(prose(seed, 80) for seed in range(6)), *(f"SPAM{seed} " * 80 for seed in range(6))])
+    labels = spark.createDataFrame([(at, int(at < 6)) for at in range(12)], LABELS)
+    assert learn_quality_rules(given, labels) == DecisionList() != learn_quality_rules(given, labels, BaseTest(0, 100))
+
+
 def test_empty_tables_stay_empty(spark):
     empty, labels = documents(spark, []), spark.createDataFrame([(1, 0), (2, 1)], LABELS)
     assert apply_quality_rules(empty, learn_quality_rules(empty, labels)).collect() == []
@@ -88,7 +94,7 @@ def test_the_rules_query_counts_exactly_and_keeps_the_good_documents(spark, samp
 
 def test_learned_rules_hold_on_documents_that_they_have_not_seen(spark, sample_dir):
     given, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
-    rules = learn_quality_rules(given, labels.where("doc_id % 2 = 0"))
+    rules = learn_quality_rules(given, labels.where("doc_id % 2 = 0"), BaseTest(0, 100))
     rows = apply_quality_rules(given.join(labels, "doc_id").where("doc_id % 2 = 1"), rules).collect()
     assert np.mean([(row.failed_rule is None) == row.quality for row in rows]) > 0.96
 
