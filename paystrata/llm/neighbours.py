@@ -80,7 +80,9 @@ def nearest_neighbours(
         chosen = [sorted(islice(forest.nearest_leaves(query), probes)) for query in _matrix(embeddings, size)]
         return pa.array(chosen, pa.list_(pa.int64()))
 
-    asked = materialize(_one_per_id(_usable(queries), size).withColumn("leaves", chosen_leaves("embedding")), "probes")
+    # A query is few bytes but much work, so sizing its partitions by bytes would leave most cores idle.
+    asked = _one_per_id(_usable(queries), size).repartition(queries.sparkSession.sparkContext.defaultParallelism)
+    asked = materialize(asked.withColumn("leaves", chosen_leaves("embedding")), "probes")
     loads = _leaf_loads(index.rows, forest)
     block_of = np.unique(batches.offsets_of(loads)[1:] // max(tile_rows // 2, 1), return_inverse=True)[1]
     rows, askers = _by_block(index.rows, block_of), _by_block(asked, block_of)
@@ -156,9 +158,15 @@ def _rerank(rows: pa.Table, queries: pa.Table, size: int, neighbours: int) -> pa
     asked = zip(queries["vec_id"].to_pylist(), _matrix(queries["embedding"], size), queries["leaves"].to_numpy())
     for query_id, query, chosen in asked:
         first = np.searchsorted(leaf, chosen)
-        candidates = np.unique(row[batches.ranges(first, np.searchsorted(leaf, chosen, "right") - first)])
-        candidates = candidates[ids[candidates] != query_id]
-        distances = np.sqrt(np.square(vectors[candidates] - query).sum(axis=1))
-        nearest = np.lexsort([ids[candidates], distances])[:neighbours]
+        in_leaves = np.zeros(len(ids), bool)
+        in_leaves[row[batches.ranges(first, np.searchsorted(leaf, chosen, "right") - first)]] = True
+        if not len(candidates := np.flatnonzero(in_leaves & (ids != query_id))):
+            continue
+        differences = vectors.take(candidates, axis=0)
+        differences -= query
+        distances = np.sqrt(np.einsum("ij,ij->i", differences, differences))
+        last = min(neighbours, len(distances)) - 1
+        near = np.flatnonzero(distances <= np.partition(distances, last)[last])
+        nearest = near[np.lexsort([ids[candidates[near]], distances[near]])[:neighbours]]
         found.append((np.full(len(nearest), query_id), ids[candidates[nearest]], distances[nearest]))
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
