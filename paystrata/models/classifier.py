@@ -8,14 +8,14 @@ iterates over that small table and finds the same optimum as it would over the r
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.risk import is_fraud, is_labelled
-from paystrata.sources.scratch import materialize
+from paystrata.sources.scratch import materialize, new_folder
 
 # SQL, so that the saved model carries its own preparation. No trait is ever null, and each has few values.
 _TRAITS = {
@@ -47,7 +47,10 @@ def train_fraud_model(payments: DataFrame, regularization: float = 1e-3) -> Pipe
     # MLlib evaluates its input several times; written out, the cells spare it further passes over the payments.
     examples = PipelineModel(encode).transform(materialize(cells, "trait-counts"))
     regression = LogisticRegression(labelCol="isfraud", weightCol="count", regParam=regularization, tol=1e-4)
-    return PipelineModel([describe, *encode, regression.fit(examples)])
+    # A freshly fitted model holds on to its session, which cannot be sent to tasks once it has observed any write.
+    fitted = new_folder(payments.sparkSession, "regression")
+    regression.fit(examples).save(fitted)
+    return PipelineModel([describe, *encode, LogisticRegressionModel.load(fitted)])
 
 
 def with_fraud_probability(payments: DataFrame, model: PipelineModel) -> DataFrame:

@@ -16,6 +16,7 @@ from paystrata.models.segments import Segmentation, sender_behaviour
 from paystrata.models.weights import fit_signal_weights
 from paystrata.operators.validation import valid_rows
 from paystrata.sources.datasets import dataset_path, read_bronze, read_silver
+from paystrata.sources.scratch import materialize_measured
 from paystrata.streaming.queries import stream_fraud_scoring
 from tests.builders import silver_of, silver_row, values
 
@@ -26,6 +27,11 @@ def roc_area(scores: pd.DataFrame) -> float:
     return (labelled.fraud_probability.rank()[frauds].mean() - (frauds.sum() + 1) / 2) / (~frauds).sum()
 
 
+def test_a_model_scores_in_a_session_that_has_observed_a_write(spark):
+    payments, _ = materialize_measured(silver_of(spark, [silver_row("a")]), "payments", count=F.count("*"))
+    assert len(with_fraud_probability(payments, train_fraud_model(payments)).collect()) == 1
+
+
 def test_the_classifier_ranks_later_fraud_high_and_saves_model_and_quality(spark, large_dir, tmp_path):
     scores = queries.fraud_classifier(spark, large_dir, folder=str(tmp_path)).toArrow().to_pandas()
     later = read_silver(spark, large_dir).where(F.col("ingestion_date") >= queries.FIRST_SCORED_DAY)
