@@ -117,7 +117,7 @@ def reoffer_replaced_files(lake: Lake) -> DataFrame:
         .withColumns({"status": F.lit(REPLACED), "ingestion_timestamp": F.lit(now())})
         .select(*FILE_TRACKER.names)
     )
-    _update_tracker(lake, replaced)
+    lake.tracker.overwrite(upsert(tracker, replaced, ["file_path"]).coalesce(1))
     return replaced
 
 
@@ -213,8 +213,7 @@ def _lineage(lake: Lake, attempts: list[_Attempt]) -> DataFrame:
 
 
 def _track(lake: Lake, attempts: list[_Attempt]) -> None:
-    _update_tracker(lake, from_records(lake.spark, map(asdict, attempts), FILE_TRACKER))
-
-
-def _update_tracker(lake: Lake, entries: DataFrame) -> None:
-    lake.tracker.overwrite(upsert(lake.tracker.read(), entries, ["file_path"]).coalesce(1))
+    """Upsert the attempts on `file_path`. Their paths are at hand, so a filter does the work of the join."""
+    others = lake.tracker.read().where(~F.col("file_path").isin([attempt.file_path for attempt in attempts]))
+    entries = from_records(lake.spark, map(asdict, attempts), FILE_TRACKER)
+    lake.tracker.overwrite(others.unionByName(entries).coalesce(1))
