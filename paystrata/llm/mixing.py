@@ -28,7 +28,7 @@ def plan_mix(
     """Add each document's `size` in words, its source's `source_size` and `target`, and the words `taken` from it.
 
     The sources share `budget_share` times all words by weight. `weights` maps sources to weights, 0 for those left
-    out, or lists weights that go round the sources in code-point order, null last. No target exceeds `max_epochs`
+    out, or lists weights that cycle through sources in code-point order, null last. No target exceeds `max_epochs`
     times its source's size; the excess goes to the other sources by weight. A source's taken words, repeats counted,
     are its target rounded to a whole word. Reruns agree, however the rows are partitioned.
 
