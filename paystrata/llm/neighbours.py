@@ -2,7 +2,7 @@
 
 Every vector is filed under its leaf in each tree, and every query picks the leaves that it wants to see. Neighbouring
 leaves form a block, and one task measures a block's rows against the queries that chose their leaves. A block with too
-many rows or queries, as around a vector with many copies, is cut into tiles, so nothing is capped.
+many rows or queries is cut into tiles, so nothing is capped.
 """
 
 from __future__ import annotations
@@ -71,7 +71,8 @@ def nearest_neighbours(
     """Each query's nearest rows found: `query_id`, `rank` from 1, `vec_id` and `score`, their Euclidean distance.
 
     Queries have the columns and rules of `build_index`, and none is matched with the row of its own id. Distances are
-    exact in double precision, and ties go to the smaller id. `tile_rows` bounds a task's rows and queries.
+    exact in double precision, and ties go to the smaller id. `tile_rows` bounds a task's rows and queries. A vector
+    with a great many copies costs a query no more than one with a few.
     """
     forest, probes, size = index.forest, index.probes, index.forest.normals.shape[1]
 
@@ -83,9 +84,10 @@ def nearest_neighbours(
     # A query is few bytes but much work, so sizing its partitions by bytes would leave most cores idle.
     asked = _one_per_id(_usable(queries), size).repartition(queries.sparkSession.sparkContext.defaultParallelism)
     asked = materialize(asked.withColumn("leaves", chosen_leaves("embedding")), "probes")
-    loads = _leaf_loads(index.rows, forest)
+    contenders = materialize(_first_copies(index.rows, neighbours + 1), "contenders")
+    loads = _leaf_loads(contenders, forest)
     block_of = np.unique(batches.offsets_of(loads)[1:] // max(tile_rows // 2, 1), return_inverse=True)[1]
-    rows, askers = _by_block(index.rows, block_of), _by_block(asked, block_of)
+    rows, askers = _by_block(contenders, block_of), _by_block(asked, block_of)
     row_parts = np.bincount(block_of, loads).astype(np.int64) // tile_rows + 1
     asking = dict(askers.groupBy("block").count().collect())
     query_parts = [asking.get(block, 0) // tile_rows + 1 for block in range(len(row_parts))]
@@ -114,6 +116,15 @@ def _one_per_id(usable: DataFrame, size: int) -> DataFrame:
     return usable.where(F.size("embedding") == size).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def _first_copies(rows: DataFrame, count: int) -> DataFrame:
+    """Of equal vectors, the `count` of smallest id. The others share their leaves and lose every tie to them.
+
+    Spark applies the limit in each task before the shuffle, so the copies of a hot vector never meet in one place.
+    """
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
     return np.asarray(pc.list_flatten(embeddings), np.float64).reshape(-1, size)
 

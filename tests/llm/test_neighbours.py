@@ -1,13 +1,16 @@
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from paystrata.llm import queries
-from paystrata.llm.neighbours import build_index, nearest_neighbours
+from paystrata.llm.neighbours import _first_copies, build_index, nearest_neighbours
 from paystrata.llm.projection_forest import Forest
+from tests.llm.samples import plan_of
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -42,6 +45,15 @@ def test_rows_outside_the_sample_and_copies_in_many_tiles_are_all_found(spark):
     assert sorted(row.vec_id for row in rows if row.query_id == 300) == list(range(0, 30, 3))
 
 
+def test_only_the_first_copies_of_a_vector_are_measured_and_each_task_drops_its_own(spark):
+    table = spark.range(500, numPartitions=4).selectExpr("id AS vec_id", "array(1D, id % 2) AS embedding")
+    contenders = _first_copies(table, 3)
+    assert sorted(row.vec_id for row in contenders.collect()) == list(range(6))
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of(contenders))
+    found = nearest_neighbours(build_index(table), table.where("vec_id IN (2, 499)"), neighbours=2).collect()
+    assert sorted(map(tuple, found)) == [(2, 1, 0, 0.0), (2, 2, 4, 0.0), (499, 1, 1, 0.0), (499, 2, 3, 0.0)]
+
+
 def test_clustered_vectors_need_few_leaves():
     chance = np.random.default_rng(0)
     vectors = chance.normal(size=(100, 32))[chance.integers(100, size=5000)] + 0.1 * chance.normal(size=(5000, 32))
