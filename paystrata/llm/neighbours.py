@@ -26,10 +26,14 @@ _MATCHES = "query_id long, vec_id long, score double"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The forest, the number of leaves that a search visits, and `rows` of `vec_id`, `embedding` and `leaves`."""
+    """The forest, the number of leaves that a search visits, and `rows` of `vec_id`, `embedding` and `leaves`.
+
+    `recall` is the share of their true neighbours among all rows that the trial queries find in that many leaves.
+    """
 
     forest: Forest
     probes: int
+    recall: float
     rows: DataFrame
 
 
@@ -39,12 +43,13 @@ def build_index(
     recall: float = 0.98,
     trees: int = 8,
     sample_rows: int = 20_000,
+    trial_queries: int = 200,
     seed: int = 0,
 ) -> VectorIndex:
     """Index every usable row of `vec_id` and `embedding` in a forest grown on at most `sample_rows` of them.
 
-    Searches visit as many leaves as it takes to reach `recall` against brute force within the sample: few where the
-    vectors cluster, many where they don't.
+    Searches visit as many leaves as it takes `trial_queries` random rows to reach `recall` against brute force over
+    the whole table: few where the vectors cluster or lie densely, many where they don't.
 
     A row takes no part if its id is null or its vector is null, zero, not of the most common length, or has a null or
     non-finite component. Of the rows that share an id, the one with the smallest vector stands for all.
@@ -53,8 +58,10 @@ def build_index(
     common = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     size = common["size"] if common else 1
     rows = materialize(_one_per_id(usable, size), "vectors")
-    sample = _matrix(rows.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(sample_rows).toArrow()["embedding"], size)
-    forest = Forest.grow(sample, trees, neighbours + 1, seed)
+    drawn = rows.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(trial_queries + sample_rows).toArrow()
+    # Unless the table is too small for both, the trial queries are rows that the forest has not seen.
+    trials, sample = drawn[:trial_queries], drawn[-sample_rows:]
+    forest = Forest.grow(_matrix(sample["embedding"], size), trees, neighbours + 1, seed)
 
     @F.arrow_udf("array<long>")
     def leaves(embeddings: pa.Array) -> pa.Array:
@@ -62,7 +69,9 @@ def build_index(
         return pa.FixedSizeListArray.from_arrays(found.ravel(), trees).cast(pa.list_(pa.int64()))
 
     filed = materialize(rows.withColumn("leaves", leaves("embedding")), "index")
-    return VectorIndex(forest, forest.leaves_for_recall(sample, neighbours, recall), filed)
+    visits = _visits_to_true_neighbours(forest, filed, trials, neighbours) or [trees]
+    probes = max(trees, int(np.quantile(visits, recall, method="higher")))
+    return VectorIndex(forest, probes, float(np.mean(np.array(visits) <= probes)), filed)
 
 
 def nearest_neighbours(
@@ -102,8 +111,30 @@ def nearest_neighbours(
         .applyInArrow(lambda found, asking: _rerank(found, asking, size, neighbours), _MATCHES)
     )
     distinct = matches.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")).alias("rank")
-    return distinct.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= neighbours)
+    return _ranked(distinct, neighbours).select("query_id", "rank", "vec_id", "score")
+
+
+def _ranked(matches: DataFrame, neighbours: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return matches.withColumn("rank", rank).where(F.col("rank") <= neighbours)
+
+
+def _visits_to_true_neighbours(forest: Forest, filed: DataFrame, trials: pa.Table, neighbours: int) -> list[int]:
+    """For each true neighbour of each trial query, found in one scan of all rows, the leaves it takes to reach it."""
+    size = forest.normals.shape[1]
+    queries = dict(zip(trials["vec_id"].to_pylist(), _matrix(trials["embedding"], size)))
+
+    def scan(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in stream:
+            ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["embedding"], size)
+            for query_id, query in queries.items():
+                at, scores = _nearest(query, np.flatnonzero(ids != query_id), ids, vectors, neighbours)
+                found = {"query_id": np.full(len(at), query_id), "vec_id": ids[at], "score": scores}
+                yield pa.record_batch(found | {"leaves": batch["leaves"].take(at)})
+
+    nearest = _ranked(filed.mapInArrow(scan, f"{_MATCHES}, leaves array<long>"), neighbours)
+    wanted = nearest.groupBy("query_id").agg(F.collect_list("leaves")).collect()
+    return [visits for query_id, leaves in wanted for visits in forest.visits_to_find(queries[query_id], leaves)]
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -171,13 +202,21 @@ def _rerank(rows: pa.Table, queries: pa.Table, size: int, neighbours: int) -> pa
         first = np.searchsorted(leaf, chosen)
         in_leaves = np.zeros(len(ids), bool)
         in_leaves[row[batches.ranges(first, np.searchsorted(leaf, chosen, "right") - first)]] = True
-        if not len(candidates := np.flatnonzero(in_leaves & (ids != query_id))):
-            continue
-        differences = vectors.take(candidates, axis=0)
-        differences -= query
-        distances = np.sqrt(np.einsum("ij,ij->i", differences, differences))
-        last = min(neighbours, len(distances)) - 1
-        near = np.flatnonzero(distances <= np.partition(distances, last)[last])
-        nearest = near[np.lexsort([ids[candidates[near]], distances[near]])[:neighbours]]
-        found.append((np.full(len(nearest), query_id), ids[candidates[nearest]], distances[nearest]))
+        at, scores = _nearest(query, np.flatnonzero(in_leaves & (ids != query_id)), ids, vectors, neighbours)
+        found.append((np.full(len(at), query_id), ids[at], scores))
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+
+
+def _nearest(
+    query: np.ndarray, candidates: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the `count` candidates nearest to the query, smaller ids first, and their exact distances."""
+    if not len(candidates):
+        return candidates, np.zeros(0)
+    differences = vectors.take(candidates, axis=0)
+    differences -= query
+    distances = np.sqrt(np.einsum("ij,ij->i", differences, differences))
+    last = min(count, len(distances)) - 1
+    near = np.flatnonzero(distances <= np.partition(distances, last)[last])
+    nearest = near[np.lexsort([ids[candidates[near]], distances[near]])[:count]]
+    return candidates[nearest], distances[nearest]

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 import numpy as np
 
 _SPLIT_ATTEMPTS = 8
-_TRIAL_QUERIES = 200
 
 
 @dataclass(frozen=True)
@@ -71,18 +70,14 @@ class Forest:
                 heapq.heappush(queue, (cost + margin * margin, other))
             yield ~node
 
-    def leaves_for_recall(self, sample: np.ndarray, neighbours: int, recall: float) -> int:
-        """How many leaves a search must visit to find that share of the neighbours that brute force finds."""
-        leaves, needed = self.leaves_of(sample), [len(self.roots)]
-        for query in sample[:_TRIAL_QUERIES]:
-            differences = sample - query
-            nearest = np.argsort(np.einsum("ij,ij->i", differences, differences))[1 : neighbours + 1]
-            missing = [set(own) for own in leaves[nearest].tolist()]
-            for visited, leaf in enumerate(self.nearest_leaves(query), 1):
-                needed += [visited for own in missing if leaf in own]
-                if not (missing := [own for own in missing if leaf not in own]):
-                    break
-        return max(len(self.roots), int(np.quantile(needed, recall, method="higher")))
+    def visits_to_find(self, query: np.ndarray, leaves: list[list[int]]) -> list[int]:
+        """After how many leaves a search meets each of some vectors, given by their own leaves; in ascending order."""
+        missing, visits = list(map(set, leaves)), []
+        for visited, leaf in enumerate(self.nearest_leaves(query), 1):
+            visits += [visited for own in missing if leaf in own]
+            if not (missing := [own for own in missing if leaf not in own]):
+                break
+        return visits
 
 
 def _median_plane(points: np.ndarray, least: int, random: np.random.Generator) -> tuple[np.ndarray, float] | None:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from paystrata.llm import queries
 from paystrata.llm.neighbours import _first_copies, build_index, nearest_neighbours
-from paystrata.llm.projection_forest import Forest
 from tests.llm.samples import plan_of
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -45,6 +44,15 @@ def test_rows_outside_the_sample_and_copies_in_many_tiles_are_all_found(spark):
     assert sorted(row.vec_id for row in rows if row.query_id == 300) == list(range(0, 30, 3))
 
 
+def test_the_stated_recall_is_that_against_all_rows_and_not_just_the_sample(spark):
+    vectors = np.random.default_rng(1).normal(size=(600, 6))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    index = build_index(table, recall=0.7, trees=1, sample_rows=300, trial_queries=600)
+    true = np.argsort(((vectors[:, None] - vectors) ** 2).sum(axis=2))[:, 1:11]
+    hits = sum(row.vec_id in true[row.query_id] for row in nearest_neighbours(index, table).collect())
+    assert 0.7 <= index.recall == pytest.approx(hits / true.size) and index.recall < 0.9
+
+
 def test_only_the_first_copies_of_a_vector_are_measured_and_each_task_drops_its_own(spark):
     table = spark.range(500, numPartitions=4).selectExpr("id AS vec_id", "array(1D, id % 2) AS embedding")
     contenders = _first_copies(table, 3)
@@ -54,11 +62,12 @@ def test_only_the_first_copies_of_a_vector_are_measured_and_each_task_drops_its_
     assert sorted(map(tuple, found)) == [(2, 1, 0, 0.0), (2, 2, 4, 0.0), (499, 1, 1, 0.0), (499, 2, 3, 0.0)]
 
 
-def test_clustered_vectors_need_few_leaves():
+def test_clustered_vectors_need_few_leaves(spark):
     chance = np.random.default_rng(0)
     vectors = chance.normal(size=(100, 32))[chance.integers(100, size=5000)] + 0.1 * chance.normal(size=(5000, 32))
-    forest = Forest.grow(vectors, 8, 11, 0)
-    assert forest.leaves_for_recall(vectors, 10, 0.98) < 0.02 * forest.leaf_count
+    index = build_index(spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA))
+    forest = index.forest
+    assert index.probes < 0.02 * forest.leaf_count
     order = list(forest.nearest_leaves(vectors[0]))
     assert sorted(order) == list(range(forest.leaf_count)) and set(order[:8]) == set(forest.leaves_of(vectors[:1])[0])
 
