@@ -59,27 +59,32 @@ class _Shape:
 
 
 def remove_repeats(
-    documents: DataFrame, window_words: int = 20, anchor_words: int = 6, group_bytes: int = 16 << 20
+    documents: DataFrame,
+    window_words: int = 20,
+    anchor_words: int = 6,
+    group_bytes: int = 16 << 20,
+    max_tasks: int = 65_536,
 ) -> DataFrame:
     """Remove from `text` each word in a run of `window_words` words that also starts earlier in the corpus.
 
     Earlier means in a document of smaller `doc_id` or before in the same one. Runs are judged on the input, not on
     what is left of it. Adds `n_words` (before), `n_removed` and `removed_spans`, the maximal runs of removed words as
-    positions from 0 with `stop` excluded. What stays keeps its white space. `anchor_words`, the longest prefix, and
-    `group_bytes`, the text that a task's trees are built from, change the cost and never the result.
+    positions from 0 with `stop` excluded. What stays keeps its white space. `anchor_words`, the longest prefix,
+    `group_bytes`, the text that a group's trees are built from, and `max_tasks` change the cost and never the result.
+    Where there are more groups than `max_tasks`, each task builds several, one after the other.
 
     A null or empty text has no words and stays as it is; a long one is treated whole. A null id comes after all
     others. Rows of equal id and text are one document and get the same result; different texts that share an id are
     ordered by their hash.
     """
-    if not 1 <= window_words < 2**15 or anchor_words < 1:
-        raise ValueError("window_words must lie between 1 and 32767, and anchor_words must be positive")
+    if not 1 <= window_words < 2**15 or min(anchor_words, group_bytes, max_tasks) < 1:
+        raise ValueError("window_words must lie between 1 and 32767, and the other sizes must be positive")
     shape = _Shape(window_words, min(anchor_words, window_words))
     texts = documents.select(document_key().alias("key"), "text").select("key.*", "text")
 
     key, spans = unused_name(documents, "key"), unused_name(documents, "spans")
     repeats = (
-        _repeated_spans(texts, shape, group_bytes)
+        _repeated_spans(texts, shape, group_bytes, max_tasks)
         .groupBy("ordinal", "text_hash")
         .agg(F.collect_set(F.shiftleft("start", 32) + F.col("stop")).alias(spans))
         .select(F.struct("ordinal", "text_hash").alias(key), spans)
@@ -88,12 +93,12 @@ def remove_repeats(
     return with_fields(marked, batches.text_function(_cut_spans, _CUT)("text", spans)).drop(key, spans)
 
 
-def _repeated_spans(texts: DataFrame, shape: _Shape, group_bytes: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, shape: _Shape, group_bytes: int, max_tasks: int) -> DataFrame:
     """Overlapping word ranges that together cover every window with an earlier occurrence."""
     crowded, groups = _plan_prefixes(texts, shape, group_bytes)
     deal = partial(_deal_suffixes, shape=shape, crowded=crowded, groups=groups)
     dealt = texts.mapInArrow(deal, "group int, leaves int, block binary")
-    subtrees = dealt.repartitionById(groups, "group").groupBy("group")
+    subtrees = dealt.repartitionById(min(groups, max_tasks), "group").groupBy("group")
     with scoped_settings(texts.sparkSession, _FREE_SHUFFLE_AT_ONCE):
         findings = materialize(subtrees.applyInArrow(lambda blocks: _search_group(blocks, shape), _FINDINGS), "repeats")
 

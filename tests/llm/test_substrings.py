@@ -52,6 +52,21 @@ def test_removal_equals_brute_force_however_the_suffixes_are_grouped(spark, wind
         assert row.n_removed or row.text == text
 
 
+def test_many_groups_share_few_tasks_and_lose_no_repeat(spark):
+    texts, context = tangled_texts(), spark.sparkContext
+    context.setJobGroup("few tasks", "")
+    try:
+        rows = remove_repeats(documents(spark, texts), group_bytes=2048, max_tasks=11).orderBy("doc_id").collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert [split_words(row.text) for row in rows] == kept_by_brute_force(texts, 20)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("few tasks") for stage in tracker.getJobInfo(job).stageIds]
+    widths = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    # One stage builds the trees, and a later one scans its files twice.
+    assert 11 in widths and max(widths) <= 2 * 11
+
+
 def test_what_stays_keeps_its_white_space(spark):
     texts = ["a b c", "x\ty\n\na b c  z ", "a b\nc q", "p  a b c\n", "a b c"]
     rows = remove_repeats(documents(spark, texts), 3).orderBy("doc_id").collect()
