@@ -5,7 +5,7 @@ written as Parquet to the shared folder and read from there, so no stage is comp
 All but the last return the columns that they were given. Nulls, empty and long texts, repeated rows and empty tables
 are treated as each stage's operator describes.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_FOLDER [WORK_FOLDER]
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from paystrata.llm import corpus, language, mixing, packing, simhash, substrings
 from paystrata.session import build_session
-from paystrata.sources.scratch import materialize
+from paystrata.sources import files
+from paystrata.sources.scratch import new_folder, store, unique_name
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,14 +59,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` of a data folder and return the packed pieces."""
-    docs = corpus.read_corpus(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the `documents` of a data folder and return the packed pieces.
+
+    The stages write below `work_folder`, by default a new one in the shared folder. Given that of an earlier run over
+    the same documents and settings, this one continues after the last stage that was finished there.
+    """
+    work_folder = work_folder or new_folder(spark, "pipeline")
+    docs, remaining = corpus.read_corpus(spark, sf_dir), STAGES
+    for done, (name, _) in enumerate(STAGES, 1):
+        if output := _finished_output(spark, f"{work_folder}/{name}"):
+            docs, remaining = spark.read.parquet(files.literal_path(output)), STAGES[done:]
+    for name, stage in remaining:
+        docs = store(stage(spark, docs, sf_dir), f"{work_folder}/{name}/{unique_name('attempt')}")
     return docs
 
 
+def _finished_output(spark: SparkSession, stage_folder: str) -> str | None:
+    """The folder of an attempt that Spark marked as complete. What a broken attempt left is passed over."""
+    attempts = (f"{stage_folder}/{name}" for name in sorted(files.matching_names(spark, stage_folder, "attempt-*")))
+    return next((attempt for attempt in attempts if files.exists(spark, f"{attempt}/_SUCCESS")), None)
+
+
 def _through(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], *inputs: str) -> DataFrame:
     """Let an operator drop, repeat or shorten documents. `n_chars` follows the text; other columns ride along."""
     others = F.struct("*").dropFields("text").alias("others")
@@ -75,6 +90,6 @@ def _through(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], *input
 
 
 if __name__ == "__main__":
-    if len(sys.argv) != 3:
+    if len(sys.argv) not in (3, 4):
         sys.exit(__doc__)
-    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
+    run(build_session(), sys.argv[1], *sys.argv[3:]).write.parquet(sys.argv[2])

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -46,3 +47,24 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_run_continues_after_the_last_finished_stage_and_ignores_a_broken_write(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, "text", "xx", "a", 4)], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    started = []
+
+    def marking(name):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            mark = F.raise_error("made-up outage") if started == ["one", "two"] else F.lit(name)
+            return docs.withColumn("text", F.concat_ws(" ", "text", mark))
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [marking(name) for name in ("one", "two", "three")])
+    folders = str(tmp_path), str(tmp_path / "work [1]")
+    with pytest.raises(Exception, match="made-up outage"):
+        corpus_pipeline.run(spark, *folders)
+    for _ in range(2):
+        assert [row.text for row in corpus_pipeline.run(spark, *folders).collect()] == ["text one two three"]
+    assert started == ["one", "two", "two", "three"]
