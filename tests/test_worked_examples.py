@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from datetime import date
+from math import log
 
+import pytest
 from pyspark.sql import functions as F
 
 from paystrata.fraud import cashouts
@@ -12,20 +14,30 @@ from paystrata.fraud.alerting import flag_confusion, threshold_backtest
 from paystrata.fraud.balances import continuity_breaks, unbalanced_sides
 from paystrata.fraud.habits import first_time_payees, known_receiver_fraud, repeated_charges, unusual_amounts
 from paystrata.fraud.velocity import split_sums
+from paystrata.functions.identity import transaction_id
 from paystrata.functions.risk import with_risk_features
 from paystrata.graph.communities import community_members
 from paystrata.graph.tracing import distances_to_fraud
 from paystrata.operators.dedupe import latest_copies
 from paystrata.operators.summary import daily_summary
 from paystrata.quality.history import field_changes, version_history
-from paystrata.quality.profiling import arrival_delays
+from paystrata.quality.profiling import amount_stability, arrival_delays, column_profile
 from paystrata.quality.quarantine import daily_rule_failures, rule_impact
-from paystrata.quality.reconciliation import collateral_rows, load_overlaps, row_fates, stale_days
+from paystrata.quality.reconciliation import (
+    collateral_rows,
+    doubtful_ids,
+    load_overlaps,
+    row_fates,
+    stale_days,
+    tracker_findings,
+)
 from paystrata.quality.runs import stage_reliability
 from paystrata.reports.breakdowns import daily_fraud_spikes, hourly_fraud_rates, month_type_rollup
 from paystrata.schemas import RUN_AUDIT
 from paystrata.sources.records import from_records
-from paystrata.streaming.alerts import CashoutPairing, WatchlistScreening, fraud_watchlist
+from paystrata.streaming.alerts import CashoutPairing, HighRiskAlerts, WatchlistScreening, fraud_watchlist
+from paystrata.streaming.lateness import LateRowRouting
+from paystrata.streaming.layers import GoldSummary, ValidateAndRoute
 from paystrata.streaming.monitors import DailyLimit, SlidingFraudRate
 from paystrata.streaming.replay import replay
 from tests.builders import bronze_of, bronze_row, cashout, day, load_time, silver_of, silver_row, transfer, values
@@ -242,6 +254,78 @@ def test_a_corrected_flag_makes_its_day_stale(spark):
     assert values(stale, "ingestion_date", "finding", "differing_measures") == [(day(1), "DIFFERS", measures)]
 
 
+def test_a_profile_tells_empty_from_null_and_measures_text_in_code_points(spark):
+    types = ["", None, "DEBIT", "DEBIT", "debit", "DÉBIT😀"]
+    rows = [bronze_row("same", type=kind, amount=n % 3 - 1.0, isfraud=None) for n, kind in enumerate(types)]
+    profile = {name: figures for _, name, *figures in column_profile(bronze_of(spark, rows)).collect()}
+    assert len(profile) == 11
+    assert profile["type"] == [6, 1, 4, 0.0, 6.0]
+    assert profile["amount"] == [6, 0, 3, -1.0, 1.0]
+    assert profile["isfraud"] == [6, 6, 0, None, None]
+
+
+def test_an_amount_on_a_limit_stays_in_the_lower_bin_and_a_cent_more_drifts(spark):
+    rows = [bronze_row("on", amount=100.0), bronze_row("above", 2, amount=100.01), bronze_row("zero", 2, amount=0.0)]
+    bronze = bronze_of(spark, [*rows, bronze_row("without a baseline", type="DEBIT")])
+    drift = amount_stability(bronze, silver_of(spark, [silver_row("usual", amount=1.0)]))
+    # Two bins swap the shares 1.5 / 4.5 and 0.5 / 4.5.
+    moved = pytest.approx(2 / 4.5 * log(3))
+    assert all_values(drift) == [(day(1), "PAYMENT", 1, 1, 0.0, False), (day(2), "PAYMENT", 1, 1, moved, True)]
+
+
+def test_each_file_gets_the_first_finding_that_applies(spark):
+    claims = [("absent", "SUCCESS", 0), ("failed", "FAILED", 0), ("ok", "SUCCESS", 2), ("short", "SUCCESS", 2)]
+    tracker = spark.createDataFrame([*claims, ("twice", "SUCCESS", 1)], ["file_path", "status", "row_count"])
+    loads = [("ok", 1), ("ok", 1), ("short", 1), ("twice", 1), ("twice", 2), ("unknown", 1), ("unknown", 2)]
+    bronze = bronze_of(spark, [bronze_row("id", load, source_file=path) for path, load in loads])
+    assert values(tracker_findings(tracker, bronze), "file_path", "bronze_rows", "loads", "finding") == [
+        ("absent", 0, 0, "ABSENT"),
+        ("failed", 0, 0, "UNFINISHED"),
+        ("ok", 2, 1, "OK"),
+        ("short", 1, 1, "COUNT_DIFFERS"),
+        ("twice", 2, 2, "RELOADED"),
+        ("unknown", 2, 2, "UNTRACKED"),
+    ]
+
+
+def test_a_null_on_either_side_makes_two_payments_share_an_id(spark):
+    sides = [("C1", None), (None, "C1"), (None, "C1"), ("C1", "M1"), ("C1", "M1")]
+    hashed = bronze_of(spark, [bronze_row("", nameorig=sender, namedest=receiver) for sender, receiver in sides])
+    bronze = hashed.withColumn("transaction_id", transaction_id()).union(bronze_of(spark, [bronze_row("no hash")] * 2))
+    found = values(doubtful_ids(bronze), "finding", "payments", "row_count", "mismatched_rows")
+    assert found == [("MISMATCH", 1, 2, 2), ("SHARED", 2, 3, 0)]
+
+
+def test_a_row_on_the_horizon_is_on_time_and_the_horizon_never_falls(spark, tmp_path):
+    steps = {1: [100, 1], 2: [28, 27, None], 3: [27, 500]}
+    rows = [bronze_row(f"{load} {step}", load, step=step) for load in steps for step in steps[load]]
+    routed = replay(LateRowRouting(spark, str(tmp_path)), bronze_of(spark, rows))
+    assert [figures for _, *figures in all_values(routed)] == [[None, 2, 0, 0], [28, 1, 1, 1], [28, 1, 1, 0]]
+
+
+def test_a_stream_routes_every_copy_and_spares_the_clean_twin_of_a_bad_row(spark, lake, tmp_path):
+    bad = {"amount": -5.0, "type": "payment"}
+    rows = [bronze_row("id"), bronze_row("id", amount=None), *(bronze_row("id", load, **bad) for load in (1, 2, 2))]
+    routed = replay(ValidateAndRoute(lake, str(tmp_path / "job")), bronze_of(spark, rows))
+    reasons = "INVALID_AMOUNT,INVALID_TRANSACTION_TYPE"
+    assert all_values(routed) == [(day(1), reasons, 1, 5.0), (day(1), "VALID", 2, 100.0), (day(2), reasons, 2, 10.0)]
+
+
+def test_a_sender_in_two_batches_of_a_day_counts_once_in_gold(spark, lake, tmp_path):
+    later = silver_row("later", 2, ingestion_date=day(1), receiver_id="M2", amount=50.0, isfraud=1)
+    gold = replay(GoldSummary(lake, str(tmp_path / "job")), silver_of(spark, [silver_row("first"), later]))
+    measures = "total_transactions", "unique_senders", "unique_receivers", "total_transaction_value", "avg_risk_score"
+    assert values(gold, *measures) == [(2, 1, 2, 150.0, 2.5)]
+
+
+def test_valid_rows_alert_from_a_score_of_seven_and_only_once(spark, tmp_path):
+    seven, six = {"type": "TRANSFER", "isfraud": 1}, {"type": "TRANSFER", "isflaggedfraud": 1}
+    rows = [bronze_row("seven", **seven), bronze_row("seven", 2, **seven), bronze_row("six", **six)]
+    bronze = bronze_of(spark, [*rows, bronze_row("invalid", amount=0.0, **seven)])
+    alerts = replay(HighRiskAlerts(spark, str(tmp_path)), bronze)
+    assert values(alerts, "transaction_id", "risk_score") == [("seven", 7)]
+
+
 def test_a_late_payment_moves_the_hour_in_which_the_limit_was_crossed(spark, tmp_path):
     rows = [
         silver_row("at the limit", step=5, amount=500_000.0),
