@@ -23,14 +23,16 @@ _CONTAINERS = set("div section article main td center".split())
 _WITHIN_BLOCK = _INLINE | _RAW_TEXT | _UNSEEN | {""}
 
 # Elements, and words of class names, ids and roles, with which authors mark the parts of a page.
-_FURNITURE_TAGS = set("nav header footer aside menu dialog".split())
-_FURNITURE_WORDS = set(
-    "ad ads adsense advert adverts advertisement advertising alertdialog banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer "
-    "gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
+_FURNITURE_TAGS = set("nav header footer aside menu dialog form".split())
+_ADVERT_WORDS = set("ad ads adsense advert adverts advertisement advertising".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    "alertdialog banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
+    "copyright dialog disclaimer discussion foot footer gdpr header legal login masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo recommended related replies reply respond share "
+    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Marks that also end up around a whole page, as the name of its layout or on an element that is never closed.
+_LAYOUT_MARKS = set("form header masthead menu nav navbar navigation side sidebar topbar".split())
 _ARTICLE_WORDS = set("article articlebody content entry main post story".split())
 # Class names that describe a page or a topic and not the element that bears them, such as "has-sidebar".
 _DESCRIPTIVE = re.compile(r"\b(?:has|with|no|is|category|tag|layout|and)[-_]|-(?:open|closed|enabled)\b")
@@ -48,6 +50,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
+# Thai, Lao, kana and Han are written without spaces. Two of their characters count as a word.
+_UNSPACED_WORD = re.compile(r"[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]{2}")
 
 
 class Block(NamedTuple):
@@ -86,7 +90,7 @@ class _Box:
 
 
 class _Element(NamedTuple):
-    """An open element and what holds inside it."""
+    """An open element and what holds inside it. `firm_marks` leave out the layout marks around an article."""
 
     tag: str
     box: _Box
@@ -96,37 +100,56 @@ class _Element(NamedTuple):
     paragraph: bool = False
     article: bool = False
     furniture: bool = False
-    in_form: bool = False
+    firm_marks: frozenset[str] = frozenset()
+
+
+class _Stretch(NamedTuple):
+    """A block before the rest of its page is known, with the element that holds most of its text."""
+
+    text: str
+    words: int
+    link_density: float
+    element: _Element
+
+    @property
+    def unlinked_words(self) -> float:
+        return self.words * (1 - self.link_density)
 
 
 def text_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space reduced to single spaces."""
-    found = []
+    stretches = list(_stretches(html))
+    in_furniture = _in_furniture(stretches)
+    weights = Counter()
+    for stretch, furniture in zip(stretches, in_furniture):
+        weights[stretch.element.box.shared()] += 0 if furniture else stretch.unlinked_words
+    fullest = max(weights.values(), default=0) or 1
+    return [
+        Block(*measures, weights[main.box.shared()] / fullest, main.heading, main.paragraph, main.article, furniture)
+        for (*measures, main), furniture in zip(stretches, in_furniture)
+    ]
+
+
+def _stretches(html: str) -> Iterator[_Stretch]:
     for runs in _runs_by_block(html):
         if words := "".join(text for text, _ in runs).split():
             sized = [(len(text.strip()), element) for text, element in runs]
             linked = sum(size for size, element in sized if element.link) / sum(size for size, _ in sized)
             main = max(sized, key=lambda run: run[0])[1]
             main.box.count_block()
-            found.append((words, linked, main, main.furniture or main.in_form))
+            text = " ".join(words)
+            unspaced = 0 if text.isascii() else len(_UNSPACED_WORD.findall(text))
+            yield _Stretch(text, len(words) + unspaced, linked, main)
 
-    weights = Counter()
-    for words, linked, main, furniture in found:
-        weights[main.box.shared()] += 0 if furniture else len(words) * (1 - linked)
-    fullest = max(weights.values(), default=0) or 1
-    return [
-        Block(
-            " ".join(words),
-            len(words),
-            linked,
-            weights[main.box.shared()] / fullest,
-            main.heading,
-            main.paragraph,
-            main.article,
-            furniture,
-        )
-        for words, linked, main, furniture in found
-    ]
+
+def _in_furniture(stretches: list[_Stretch]) -> list[bool]:
+    """Which blocks are furniture. Layout marks are void if they hide the only article and most of the text."""
+    free = [stretch for stretch in stretches if not stretch.element.furniture]
+    hidden = [stretch for stretch in stretches if stretch.element.furniture and not stretch.element.firm_marks]
+    free_words, hidden_words = (sum(stretch.unlinked_words for stretch in some) for some in (free, hidden))
+    if hidden_words > free_words and not any(stretch.element.article for stretch in free):
+        return [bool(stretch.element.firm_marks) for stretch in stretches]
+    return [stretch.element.furniture for stretch in stretches]
 
 
 def _runs_by_block(html: str) -> Iterator[list[tuple[str, _Element]]]:
@@ -174,7 +197,7 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
 
 
 def _enter(parent: _Element, tag: str, attribute_text: str) -> _Element:
-    """Furniture stays furniture throughout, unless the page's main part lies in it. A form may wrap the article."""
+    """Furniture stays furniture throughout, unless the page's main part lies in it. Inline adverts are cut."""
     names, hidden, is_main = set(), False, tag == "main"
     if attribute_text and tag not in ("html", "body"):
         attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
@@ -182,6 +205,8 @@ def _enter(parent: _Element, tag: str, attribute_text: str) -> _Element:
         is_main |= attributes.get("role") == "main"
         if tag not in _HEADINGS:
             labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
+            if tag not in _INLINE and (spoken := attributes.get("aria-label", "")).isalpha():
+                labels += f" {spoken}"
             labels = " ".join(label for label in labels.split() if not _DESCRIPTIVE.search(label))
             names = {part.lower() for part in _NAME_PART.findall(labels)}
 
@@ -190,14 +215,15 @@ def _enter(parent: _Element, tag: str, attribute_text: str) -> _Element:
     if parent.article or not names.isdisjoint(_ARTICLE_WORDS - {"main", "content"}):
         # An article's own header holds its title.
         marks.discard("header")
+    in_doubt = _LAYOUT_MARKS if tag == "article" else {"form"} if article else set()
     return _Element(
         tag,
         box=_Box(parent.box) if tag in _CONTAINERS else parent.box,
-        unseen=parent.unseen or hidden or tag in _UNSEEN,
+        unseen=parent.unseen or hidden or tag in _UNSEEN or (tag in _INLINE and bool(marks & _ADVERT_WORDS)),
         link=parent.link or (tag == "a" and "href" in attribute_text.lower()),
         heading=tag in _HEADINGS or (parent.heading and tag in _INLINE),
         paragraph=parent.paragraph or tag == "p",
         article=parent.article or article,
         furniture=not is_main and (parent.furniture or bool(marks)),
-        in_form=tag == "form" or (parent.in_form and not article),
+        firm_marks=frozenset() if is_main else (parent.firm_marks - in_doubt) | marks,
     )

@@ -24,6 +24,11 @@ LAYOUTS = [
     f"<div>{ASIDE}</div><div>{BODY}</div><div><h3>Talk</h3><p>{ASIDE}</p><p>Me too.</p></div><div>Imprint</div>",
     f'<body class="sidebar-left"><form><div class="page with-sidebar">{MENU}<div id="main">{BODY}</div></div></form>',
     f'<article>{BODY}<p hidden>{ASIDE}</p><div style="display: none">x</div><svg><text>y</text></svg></article>',
+    f'<div class="content-sidebar-wrap"><article>{BODY}</article><aside><article>{ASIDE}</article></aside></div>',
+    f"<header><h1>Site</h1><nav>{MENU}<article>{BODY}<footer>{ASIDE}</footer></article>",
+    f'<article>{BODY}</article><div class="sidebar"><article>{BODY}{BODY}</article></div>',
+    f'<article>{BODY}<form><div class="content"><p>{ASIDE}</p></div></form></article>',
+    f'<article>{BODY}<div aria-label="Advertisement"><p>{ASIDE}</p></div></article>',
 ]
 
 
@@ -46,9 +51,10 @@ def extracted(spark, tree, pages):
         ("<P title='x > y'>1 < 2 &amp;&nbsp;&#x41;&copy; &amp;lt;</P>", ["1 < 2 & A© &lt;"]),
         ('<script>var t="</p>";</SCRIPT ><!-- <p>no --><style>p{}</style>yes<!-- open', ["yes"]),
         ("<svg/>kept<template><p>not</p></template></div></div><p", ["kept"]),
+        ('<p>one <span class="ad">Buy <b>now</b></span> <span class="comment">two</span><p>x', ["one two", "x"]),
         ("<div>" * 50_000 + "deep &#" + "9" * 5000 + ";", ["deep �"]),
     ],
-    ids=["inline", "references", "unseen", "stray", "huge"],
+    ids=["inline", "references", "unseen", "stray", "advert", "huge"],
 )
 def test_blocks_of_untidy_markup(page, blocks):
     assert [block.text for block in text_blocks(page)] == blocks
@@ -58,6 +64,22 @@ def test_layouts_that_the_tree_has_not_seen(spark, tree):
     assert extracted(spark, tree, LAYOUTS) == [f"A title\n\n{LONG}\n\nShort one.\n\n{LONGER}"] * len(LAYOUTS)
 
 
+def test_a_paragraph_that_is_mostly_a_link_stays_within_its_article(spark, tree):
+    page = f'<article><p>{LONG}</p><p><a href="/x">Some linked words here</a> and two</p><p>{LONGER}</p></article>'
+    assert extracted(spark, tree, [page]) == [f"{LONG}\n\nSome linked words here and two\n\n{LONGER}"]
+
+
+def test_reader_comments_and_forms_do_not_stand_in_for_a_missing_article(spark, tree):
+    pages = [f'<section id="comments"><article>{BODY}</article></section>', f"<form>{BODY}</form>"]
+    assert extracted(spark, tree, pages) == ["", ""]
+
+
+def test_a_script_without_spaces_is_measured_by_its_characters(spark, tree):
+    paragraph = "这是一个很长的段落没有空格" * 9
+    page = f"<div>{MENU}</div><div><p>{paragraph}</p><p>{paragraph}</p></div><div>版权 所有 联系 我们</div>"
+    assert extracted(spark, tree, [page]) == [f"{paragraph}\n\n{paragraph}"]
+
+
 def test_null_empty_repeated_and_long_pages(spark, tree):
     long = "<article>" + f"<p>{LONG} 😀</p>" * 20_000
     whole = "\n\n".join([f"{LONG} 😀"] * 20_000)
