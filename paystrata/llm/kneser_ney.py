@@ -2,13 +2,17 @@
 
 Texts are read as lower-case letters and marks, with one space for each run of anything else. An n-gram travels as its
 code points in UTF-32, so Spark finds its context and its shorter endings with `substring`.
+
+Every counted n-gram is kept. Models that outgrow a broadcast stay in the shared folder, and a join on the hashes brings
+each block of texts the entries that it needs. The arithmetic is the same either way.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.llm import batches
+from paystrata.llm.columns import unused_name, with_fields
 from paystrata.sources.scratch import materialize
 
 _START, _SPACE = 0, ord(" ")
@@ -26,6 +31,9 @@ _SYMBOL_BYTES = 4
 # The chance of a character below the shortest n-grams, as if there were this many letters.
 _ALPHABET = 1 << 12
 _STRETCH = 1 << 21
+# The texts of one block ask for each entry once, so larger blocks shuffle less and take more of a task's memory.
+_BLOCK_BYTES = 4 << 20
+_ENTRY = "corpus int, hash long, is_context boolean, value double"
 
 
 class HashArray(NamedTuple):
@@ -49,6 +57,44 @@ class CharacterModel(NamedTuple):
     backoffs: HashArray
 
 
+class StoredModels(NamedTuple):
+    """Models of any size as a table of their chances and backoffs, with the number of n-grams of each `corpus`."""
+
+    entries: DataFrame
+    sizes: np.ndarray
+
+    def between(self, start: int, stop: int) -> StoredModels:
+        """The models from `start` up to `stop`, numbered from 0."""
+        own = self.entries.where(F.col("corpus").between(start, stop - 1))
+        return StoredModels(own.withColumn("corpus", F.col("corpus") - start), self.sizes[start:stop])
+
+    def load(self) -> list[CharacterModel]:
+        """The whole models in memory."""
+        entries = self.entries.toArrow()
+        return [_as_model(entries.filter(pc.field("corpus") == corpus)) for corpus in range(len(self.sizes))]
+
+
+class _Stretch(NamedTuple):
+    """Consecutive n-grams of some texts. `keys` has the hashes of the distinct ones and their contexts, by length."""
+
+    keys: list[tuple[np.ndarray, np.ndarray]]
+    is_character: np.ndarray
+    entry: np.ndarray
+    runs: np.ndarray
+    owners: np.ndarray
+
+    def sizes(self) -> np.ndarray:
+        """How many characters each of the `owners` has here."""
+        return np.add.reduceat(self.is_character[self.entry], self.runs, dtype=np.int64)
+
+    def bits(self, model: CharacterModel) -> np.ndarray:
+        """What those characters cost under a model."""
+        chance = np.full(len(self.is_character), 1 / _ALPHABET)
+        for gram, context in self.keys:
+            chance = model.chances.get(gram, 0.0) + model.backoffs.get(context, 1.0) * chance
+        return -np.add.reduceat((np.log2(chance) * self.is_character)[self.entry], self.runs)
+
+
 def count_grams(texts: DataFrame, order: int) -> DataFrame:
     """How often each `gram` of `order` characters occurs in the whole of every `text` of each integer `corpus`."""
     counted = texts.select(F.col("corpus").cast("int"), "text").mapInArrow(
@@ -57,28 +103,32 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
     return counted.groupBy("corpus", "gram").agg(F.sum("count").alias("count"))
 
 
-def estimate_models(counts: DataFrame, corpora: int, order: int, max_grams: int) -> list[CharacterModel]:
-    """A model for each corpus of `count_grams`, with at most `max_grams` n-grams in all of them together.
+def estimate_models(counts: DataFrame, corpora: int, order: int) -> StoredModels:
+    """A model for each corpus of `count_grams`, from all of its n-grams and regardless of the other corpora.
 
-    A shorter n-gram counts the distinct characters that precede it. If there are too many n-grams, the rarest are
-    left out and their mass goes to the shorter context, so every model stays a distribution.
+    A shorter n-gram counts the distinct characters that precede it.
     """
     length = F.octet_length("gram") / _SYMBOL_BYTES
     starts = F.explode(F.lit([1 + _SYMBOL_BYTES * skipped for skipped in range(order - 1)])).alias("start")
     endings = counts.select("corpus", "gram", starts).select("corpus", F.substr("gram", "start").alias("gram"))
     continued = endings.distinct().groupBy("corpus", F.substr("gram", F.lit(1 + _SYMBOL_BYTES)).alias("gram")).count()
     context = Window.partitionBy("corpus", F.substr("gram", F.lit(1), F.octet_length("gram") - _SYMBOL_BYTES))
-    described = {"length": length.cast("int"), "octave": F.ceil(F.log2("count")), "total": F.sum("count").over(context)}
+    described = {
+        "length": length.cast("int"),
+        "total": F.sum("count").over(context),
+        "followers": F.count("*").over(context),
+        "is_first": F.col("gram") == F.min("gram").over(context),
+    }
     grams = materialize(counts.unionByName(continued).withColumns(described), "grams")
 
-    # Octave 0 holds the n-grams seen once and octave 1 those seen twice, from which Ney's discount follows.
-    octaves = np.zeros((corpora, order + 1, 64))
-    for corpus, size, octave, count in grams.groupBy("corpus", "length", "octave").count().collect():
-        octaves[corpus, size, octave] = count
-    discounts = np.clip((octaves[..., 0] + 1) / (octaves[..., 0] + 2 * octaves[..., 1] + 2), 0.1, 0.9)
-    rarest = int((octaves.sum(axis=(0, 1))[::-1].cumsum() > max_grams).sum())
-    kept = grams.where(F.col("octave") >= rarest).drop("octave").toArrow()
-    return [_as_model(kept.filter(pc.field("corpus") == corpus), discounts[corpus]) for corpus in range(corpora)]
+    # Ney's discount follows from how many n-grams were seen once and how many twice.
+    tallies = np.zeros((3, corpora, order + 1), np.int64)
+    rare = (F.count_if(F.col("count") == times) for times in (1, 2))
+    for corpus, size, *tally in grams.groupBy("corpus", "length").agg(F.count("*"), *rare).collect():
+        tallies[:, corpus, size] = tally
+    distinct, once, twice = tallies
+    discounts = np.clip((once + 1) / (once + 2 * twice + 2), 0.1, 0.9)
+    return StoredModels(grams.mapInArrow(partial(_entry_batches, discounts=discounts), _ENTRY), distinct.sum(axis=1))
 
 
 def cross_entropies(texts: pa.Array, models: Sequence[CharacterModel], order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,33 +137,121 @@ def cross_entropies(texts: pa.Array, models: Sequence[CharacterModel], order: in
     A text without a letter has no characters and 0 bits.
     """
     bits, sizes = np.zeros((len(models), len(texts))), np.zeros(len(texts), np.int64)
+    for stretch in _stretches(texts, order):
+        sizes[stretch.owners] += stretch.sizes()
+        for total, model in zip(bits, models):
+            total[stretch.owners] += stretch.bits(model)
+    return (bits / np.maximum(sizes, 1)).T, sizes
+
+
+def with_verdicts(
+    documents: DataFrame,
+    models: list[CharacterModel] | StoredModels,
+    order: int,
+    judge: Callable[[np.ndarray, np.ndarray], pa.Array],
+    verdict_type: str,
+) -> DataFrame:
+    """Add the fields of the struct that `judge` makes of the `cross_entropies` of each `text`.
+
+    Loaded models travel to the texts. For stored ones the documents are first written to the shared folder, which
+    fixes the numbers of their rows and blocks.
+    """
+    if not isinstance(models, StoredModels):
+        judged = batches.text_function(lambda texts: judge(*cross_entropies(texts, models, order)), verdict_type)
+        return with_fields(documents, judged("text"))
+
+    row, block, verdict = (unused_name(documents, stem) for stem in ("row", "block", "verdict"))
+    numbered = documents.withColumn(row, F.monotonically_increasing_id())
+    numbered = materialize(numbered.withColumn(block, F.arrow_udf(_blocks, "long")("text", row)), "texts")
+    texts = numbered.select(F.col(row).alias("row"), F.col(block).alias("block"), "text")
+    wanted = texts.mapInArrow(partial(_wanted_batches, order=order), "block long, hash long")
+    # Both sides are far larger than the files by which the planner would judge them fit to broadcast.
+    found = wanted.join(models.entries.hint("merge"), "hash")
+    blocks = texts.withColumn("corpus", F.lit(-1)).unionByName(found, allowMissingColumns=True).repartition("block")
+    verdicts = blocks.sortWithinPartitions("block", "corpus").mapInArrow(
+        partial(_verdict_batches, corpora=len(models.sizes), order=order, judge=judge),
+        f"row long, verdict {verdict_type}",
+    )
+    return with_fields(numbered.join(verdicts.toDF(row, verdict), row), F.col(verdict)).drop(row, block, verdict)
+
+
+def _entry_batches(stream: Iterator[pa.RecordBatch], discounts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each n-gram's chance, and from the first n-gram of each context that context's backoff."""
+    for batch in stream:
+        for length in pc.unique(batch["length"]).to_pylist():
+            own = batch.filter(pc.equal(batch["length"], length))
+            symbols = batches.text_bytes(own["gram"])[0].view("<u4").reshape(-1, length)
+            corpus, count, total, followers, is_first = (
+                np.asarray(own[name]) for name in ("corpus", "count", "total", "followers", "is_first")
+            )
+            discount = discounts[corpus, length]
+            columns = {
+                "corpus": np.append(corpus, corpus[is_first]),
+                "hash": np.append(_hash(symbols), _hash(symbols[is_first, :-1])).view(np.int64),
+                "is_context": np.repeat([False, True], [len(own), is_first.sum()]),
+                "value": np.append((count - discount) / total, (discount * followers / total)[is_first]),
+            }
+            yield pa.record_batch(columns)
+
+
+def _as_model(entries: pa.Table) -> CharacterModel:
+    def hash_array(own: pa.Table) -> HashArray:
+        hashes = own["hash"].to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        return HashArray(hashes[order], own["value"].to_numpy()[order])
+
+    is_context = entries["is_context"]
+    return CharacterModel(hash_array(entries.filter(pc.invert(is_context))), hash_array(entries.filter(is_context)))
+
+
+def _blocks(texts: pa.Array, rows: pa.Array) -> pa.Array:
+    """Each text's block, which bears the number of its first row."""
+    parts = batches.text_slices(texts, _BLOCK_BYTES)
+    return pa.concat_arrays([pa.repeat(rows[part.start], part.stop - part.start) for part in parts])
+
+
+def _wanted_batches(stream: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    """The hashes that scoring each block looks up."""
+    for block, run in _runs(stream, "block"):
+        stretches = _stretches(pa.concat_arrays([part["text"] for part in run]), order)
+        hashes = [pc.unique(hashes.view(np.int64)) for stretch in stretches for key in stretch.keys for hashes in key]
+        wanted = pc.unique(pa.chunked_array(hashes, pa.int64()))
+        yield pa.record_batch({"block": pa.repeat(block, len(wanted)), "hash": wanted})
+
+
+def _verdict_batches(
+    stream: Iterator[pa.RecordBatch], corpora: int, order: int, judge: Callable[[np.ndarray, np.ndarray], pa.Array]
+) -> Iterator[pa.RecordBatch]:
+    """A block's texts come first and then its entries by corpus, so a task holds part of one model at a time."""
+    for _, block in _runs(stream, "block"):
+        parts = ((corpus, pa.Table.from_batches(run)) for corpus, run in _runs(block, "corpus"))
+        _, texts = next(parts)
+        stretches, sizes = list(_stretches(texts["text"].combine_chunks(), order)), np.zeros(len(texts), np.int64)
+        for stretch in stretches:
+            sizes[stretch.owners] += stretch.sizes()
+        # A corpus without a letter sends no entry, and finds all characters equally likely.
+        bits = np.tile(sizes * np.log2(_ALPHABET), (corpora, 1))
+        for corpus, entries in parts:
+            model, bits[corpus] = _as_model(entries), 0.0
+            for stretch in stretches:
+                bits[corpus, stretch.owners] += stretch.bits(model)
+        verdicts = judge((bits / np.maximum(sizes, 1)).T, sizes)
+        yield pa.record_batch({"row": texts["row"].combine_chunks(), "verdict": verdicts})
+
+
+def _runs(stream: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each run of rows that agree in a column, after its value, however the batches divide it."""
+    parts = (batch[a:b] for batch in stream for a, b in pairwise(batches.run_offsets(batch[column].to_numpy())))
+    return groupby(parts, lambda part: part[column][0].as_py())
+
+
+def _stretches(texts: pa.Array, order: int) -> Iterator[_Stretch]:
     for grams, owner in _grams(texts, order):
         entry, example = _distinct(_hash(grams))
         distinct = grams[example]
         keys = [(_hash(distinct[:, -size:]), _hash(distinct[:, -size:-1])) for size in range(1, order + 1)]
-        is_character = distinct[:, -1] != _START
         runs = batches.run_offsets(owner)[:-1]
-        sizes[owner[runs]] += np.add.reduceat(is_character[entry], runs, dtype=np.int64)
-        for total, model in zip(bits, models):
-            chance = np.full(len(distinct), 1 / _ALPHABET)
-            for gram, context in keys:
-                chance = model.chances.get(gram, 0.0) + model.backoffs.get(context, 1.0) * chance
-            total[owner[runs]] -= np.add.reduceat((np.log2(chance) * is_character)[entry], runs)
-    return (bits / np.maximum(sizes, 1)).T, sizes
-
-
-def _as_model(grams: pa.Table, discounts: np.ndarray) -> CharacterModel:
-    hashes, contexts, chances = [], [], []
-    for length, discount in enumerate(discounts[1:], 1):
-        own = grams.filter(pc.field("length") == length)
-        symbols = batches.text_bytes(own["gram"].combine_chunks())[0].view("<u4").reshape(-1, length)
-        hashes.append(_hash(symbols))
-        contexts.append(_hash(symbols[:, :-1]))
-        chances.append((own["count"].to_numpy() - discount) / own["total"].to_numpy())
-    order = np.argsort(np.concatenate(hashes))
-    hashes, contexts, chances = (np.concatenate(parts)[order] for parts in (hashes, contexts, chances))
-    contexts, context = np.unique(contexts, return_inverse=True)
-    return CharacterModel(HashArray(hashes, chances), HashArray(contexts, 1 - np.bincount(context, chances)))
+        yield _Stretch(keys, distinct[:, -1] != _START, entry, runs, owner[runs])
 
 
 def _count_batches(stream: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:

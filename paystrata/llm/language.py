@@ -7,15 +7,14 @@ show what the language costs; under the best of the other models, what a languag
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.llm import batches
-from paystrata.llm.columns import with_fields
-from paystrata.llm.kneser_ney import CharacterModel, count_grams, cross_entropies, estimate_models
+from paystrata.llm.kneser_ney import CharacterModel, StoredModels, count_grams, estimate_models, with_verdicts
 from paystrata.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -33,36 +32,20 @@ class LanguageModels:
 
     languages: list[str]
     order: int
-    models: list[CharacterModel]
+    models: list[CharacterModel] | StoredModels
     limits: np.ndarray
 
-    def judge(self, texts: pa.Array) -> pa.Array:
-        """The struct of columns that `identify_language` adds."""
-        bits, sizes = cross_entropies(texts, self.models, self.order)
-        # Two columns of infinite cost stand in where fewer than two languages are known.
-        bits = np.hstack([bits, np.full((len(texts), 2), np.inf)])
-        best, (lowest, second) = bits.argmin(axis=1), np.sort(bits, axis=1)[:, :2].T
-        known = (sizes > 0) & np.isfinite(lowest)
-        lowest, leeway = np.where(known, lowest, 0.0), _LEEWAY_BITS / np.sqrt(np.maximum(sizes, 1))
-        margin = np.append(self.limits, np.inf)[best] + leeway - lowest
-        rivals = np.exp2((lowest[:, None] - bits) * np.maximum(sizes, 1)[:, None]).sum(axis=1)
-        columns = {
-            "lang_pred": pa.array([*self.languages, UNDETERMINED]).take(np.where(known, best, len(self.languages))),
-            "score": np.where(known, (1 + np.tanh(margin)) / 2 / np.maximum(rivals, 1), 0.0),
-            "rejected": (sizes == 0) | (margin < 0),
-            "cross_entropy": pa.array(lowest, mask=~known),
-            "runner_up": pa.array(second, mask=~(known & np.isfinite(second))),
-        }
-        return pa.record_batch(columns).to_struct_array()
-
 
 def train_language_models(
-    labelled: DataFrame, order: int = 4, max_grams: int = 2_000_000, false_rejections: float = 0.001
+    labelled: DataFrame, order: int = 4, broadcast_grams: int = 2_000_000, false_rejections: float = 0.001
 ) -> LanguageModels:
     """Learn from the whole `text` of every row whose `lang` is not null; repeated rows count each.
 
-    `max_grams` bounds the models, as `estimate_models` says. A language's limit lies halfway between the usual cost of
-    its texts and their cost as a foreign language, or higher if more than `false_rejections` of them would exceed it.
+    Models of up to `broadcast_grams` n-grams together are loaded and sent to the tasks. Larger ones stay in the shared
+    folder and are joined to the texts, which costs more and gives the same verdicts.
+
+    A language's limit lies halfway between the usual cost of its texts and their cost as a foreign language, or higher
+    if more than `false_rejections` of them would exceed it.
     """
     if order < 2:
         raise ValueError("order must be at least 2")
@@ -79,11 +62,15 @@ def train_language_models(
     folds = count_grams(labelled.withColumn("corpus", F.when(aside, number).otherwise(number + len(languages))), order)
     corpora = F.explode(F.array_distinct(F.array("corpus", F.col("corpus") % len(languages))))
     counts = folds.withColumn("corpus", corpora).groupBy("corpus", "gram").agg(F.sum("count").alias("count"))
-    models = estimate_models(materialize(counts, "grams"), 2 * len(languages), order, max_grams)
+    stored = estimate_models(materialize(counts, "grams"), 2 * len(languages), order)
+
+    def models_from(first: int) -> list[CharacterModel] | StoredModels:
+        models = stored.between(first, first + len(languages))
+        return models.load() if models.sizes.sum() <= broadcast_grams else models
 
-    trial = LanguageModels(languages, order, models[len(languages) :], np.full(len(languages), np.inf))
+    trial = LanguageModels(languages, order, models_from(len(languages)), np.full(len(languages), np.inf))
     limits = _calibrate(trial, labelled.where(aside), false_rejections)
-    return replace(trial, models=models[: len(languages)], limits=limits)
+    return replace(trial, models=models_from(0), limits=limits)
 
 
 def identify_language(documents: DataFrame, models: LanguageModels) -> DataFrame:
@@ -95,7 +82,27 @@ def identify_language(documents: DataFrame, models: LanguageModels) -> DataFrame
     A text that is null or has no letter is "und", scores 0 and is rejected. Long texts are read whole, and only `text`
     is read. If no language was learned, every text is "und", but those with a letter are not rejected.
     """
-    return with_fields(documents, batches.text_function(models.judge, _VERDICT)("text"))
+    judge = partial(_judge, models.languages, models.limits)
+    return with_verdicts(documents, models.models, models.order, judge, _VERDICT)
+
+
+def _judge(languages: list[str], limits: np.ndarray, bits: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The struct of columns that `identify_language` adds."""
+    # Two columns of infinite cost stand in where fewer than two languages are known.
+    bits = np.hstack([bits, np.full((len(sizes), 2), np.inf)])
+    best, (lowest, second) = bits.argmin(axis=1), np.sort(bits, axis=1)[:, :2].T
+    known = (sizes > 0) & np.isfinite(lowest)
+    lowest, leeway = np.where(known, lowest, 0.0), _LEEWAY_BITS / np.sqrt(np.maximum(sizes, 1))
+    margin = np.append(limits, np.inf)[best] + leeway - lowest
+    rivals = np.exp2((lowest[:, None] - bits) * np.maximum(sizes, 1)[:, None]).sum(axis=1)
+    columns = {
+        "lang_pred": pa.array([*languages, UNDETERMINED]).take(np.where(known, best, len(languages))),
+        "score": np.where(known, (1 + np.tanh(margin)) / 2 / np.maximum(rivals, 1), 0.0),
+        "rejected": (sizes == 0) | (margin < 0),
+        "cross_entropy": pa.array(lowest, mask=~known),
+        "runner_up": pa.array(second, mask=~(known & np.isfinite(second))),
+    }
+    return pa.record_batch(columns).to_struct_array()
 
 
 def _calibrate(trial: LanguageModels, unseen: DataFrame, false_rejections: float) -> np.ndarray:

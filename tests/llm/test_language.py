@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from paystrata.llm import queries
 from paystrata.llm.kneser_ney import count_grams, cross_entropies, estimate_models
 from paystrata.llm.language import identify_language, train_language_models
-from tests.llm.samples import column_by_id, documents, plan_of, prose
+from tests.llm.samples import ODD_TEXTS, column_by_id, documents, plan_of, prose
 
 SYLLABLES = {"north": "sch ung ei ten keit ach pf ber", "south": "ción ado ña ll ue ra mente os"}
 LABELLED = "lang string, text string"
@@ -50,11 +51,42 @@ def plain_cross_entropy(training, text):
 def test_cross_entropies_equal_the_textbook_formula(spark):
     training, texts = ["the cat sat on the mat", "a cat ate the rat", "that hat"], ["the rat sat", "zebra", "t"]
     counts = count_grams(documents(spark, training).withColumn("corpus", F.lit(0)), 3)
-    bits, sizes = cross_entropies(pa.array(["The rat, SAT!", *texts[1:]]), estimate_models(counts, 1, 3, 1000), 3)
+    (model,) = estimate_models(counts, 1, 3).load()
+    bits, sizes = cross_entropies(pa.array(["The rat, SAT!", *texts[1:]]), [model], 3)
     assert bits[:, 0] == pytest.approx([plain_cross_entropy(training, text) for text in texts])
     assert sizes.tolist() == [12, 6, 2]
-    (pruned,) = estimate_models(counts, 1, 3, 20)
-    assert 0 < len(pruned.chances.hashes) <= 20 and (pruned.backoffs.values > 0).all()
+    padded = [f"^^{words} " for words in training]
+    grams = {text[end - size : end] for text in padded for end in range(3, len(text) + 1) for size in (1, 2, 3)}
+    assert len(model.chances.hashes) == len(grams) and (model.backoffs.values > 0).all()
+
+
+def test_small_languages_keep_their_verdicts_beside_one_of_millions_of_n_grams(spark):
+    small = [(lang, prose(seed, 12, syllables)) for lang, syllables in SYLLABLES.items() for seed in range(40)]
+    chance, letters = random.Random(0), [chr(0x4E00 + number) for number in range(5000)]
+    large = [("wide", "".join(chance.choices(letters, k=2000))) for _ in range(400)]
+    given = documents(spark, [prose(seed, 30, syllables) for syllables in SYLLABLES.values() for seed in (98, 99)])
+
+    def verdicts(rows):
+        found = identify_language(given, train_language_models(spark.createDataFrame(rows, LABELLED)))
+        return found.orderBy("doc_id").select("lang_pred", "rejected", "cross_entropy").collect()
+
+    alone = verdicts(small)
+    assert [(row.lang_pred, row.rejected) for row in alone] == [("north", False)] * 2 + [("south", False)] * 2
+    assert verdicts(small + large) == alone
+
+
+def test_models_too_large_to_broadcast_give_the_same_rows(spark):
+    rows = [(lang, prose(seed, 40, syllables)) for lang, syllables in SYLLABLES.items() for seed in range(30)]
+    labelled = spark.createDataFrame([*rows, ("nil", "")], LABELLED)
+    north, south = (prose(99, 40, syllables) for syllables in SYLLABLES.values())
+    texts = [north, south, south, f"{south} " * 16000, *ODD_TEXTS]
+    given = documents(spark, texts).withColumns({"score": F.lit("old"), "_row": F.lit(1), "block": F.lit(2)})
+    sent, stored = train_language_models(labelled), train_language_models(labelled, broadcast_grams=0)
+    expected, joined = identify_language(given, sent), identify_language(given, stored)
+    assert "Join" in plan_of(joined) and "Join" not in plan_of(expected)
+    assert stored.limits.tolist() == sent.limits.tolist() and joined.dtypes == expected.dtypes
+    assert sorted(joined.collect()) == sorted(expected.collect())
+    assert identify_language(documents(spark, []), stored).collect() == []
 
 
 def test_known_languages_are_named_and_others_rejected(spark, models):
