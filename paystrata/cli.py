@@ -136,12 +136,13 @@ def _publish(lake: Lake, options: Namespace) -> int:
 
 
 def _compact(lake: Lake, options: Namespace) -> int:
-    """Merge the small files of the lake's tables, or of one stream's, and print the paths no longer needed."""
+    """Merge the small files of the lake's tables, or of one stream's, by writing their rows anew."""
     tables = open_job(lake, options.stream).tables if options.stream else lake.tables()
     for table in tables:
-        table.compact()
-        for path in table.stale_folders() + table.stale_pointers():
-            print(path)
+        rows = table.read()
+        if len(rows.inputFiles()) > len(table.partitions()):
+            # `overwrite` itself rebalances the rows of a partitioned table.
+            table.overwrite(rows if table.partition_by else rows.hint("rebalance"))
     return 0
 
 

@@ -147,26 +147,6 @@ class Table:
             draft.add_records(records)
             draft.commit(batch)
 
-    def compact(self) -> list[str]:
-        """Rewrite into files of even size the partitions that appends have spread over several folders; name them."""
-        scattered = sorted(key for key, folders in _Pointer.latest(self).folders.items() if len(folders) > 1)
-        if scattered:
-            rows = self.read(scattered)
-            self.overwrite(rows if self.partition_by else rows.hint("rebalance"), scattered)
-        return scattered
-
-    def stale_folders(self) -> list[str]:
-        """Folders of superseded or failed writes. They may be expired while no job is using the table."""
-        live = {folder for folders in _Pointer.latest(self).folders.values() for folder in folders}
-        writes = files.matching_names(self.spark, self.path, "write=*")
-        stored = {folder for write in writes for _, folder in _folders_of(self, write)}
-        return [f"{self.path}/{folder}" for folder in sorted(stored - live)]
-
-    def stale_pointers(self) -> list[str]:
-        """All pointer files but the latest. They may be expired likewise, which keeps finding the latest quick."""
-        names = sorted(files.matching_names(self.spark, f"{self.path}/_pointers", "*.json"))
-        return [f"{self.path}/_pointers/{name}" for name in names[:-1]]
-
 
 class Draft:
     """Changes to a table that nobody sees until `commit` makes all of them visible at once."""

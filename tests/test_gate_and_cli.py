@@ -17,7 +17,7 @@ from paystrata.schemas import VALIDATION_METRICS
 from paystrata.settings import GoldScope, Settings, load_settings
 from paystrata.sources.records import from_records
 from paystrata.streaming.launch import open_job
-from tests.builders import csv_line, drop_file, load_time, silver_of, silver_row, values
+from tests.builders import bronze_of, bronze_row, csv_line, drop_file, load_time, silver_of, silver_row, values
 
 
 def metrics(spark, *runs):
@@ -163,13 +163,27 @@ def test_unusable_settings_end_with_another_status_than_a_failed_gate(cli, capsy
     assert stopped.value.code == 2 and "unusable settings" in capsys.readouterr().err
 
 
+def test_compaction_keeps_the_rows_and_deletes_nothing(spark, cli, lake):
+    one_write = bronze_of(spark, [bronze_row("a", 1), bronze_row("b", 1)]).repartitionByRange(2, "transaction_id")
+    lake.bronze.append(one_write, clustered=True)
+    for name in "cd":
+        lake.bronze.append(bronze_of(spark, [bronze_row(name, 2)]))
+    scattered = list(Path(lake.bronze.path).rglob("*.parquet"))
+    assert len(scattered) == 4 and cli("compact") == 0
+    merged = sorted(lake.bronze.read().inputFiles())
+    assert len(merged) == 2 and values(lake.bronze.read(), "transaction_id") == ["a", "b", "c", "d"]
+    assert all(path.is_file() for path in scattered) and not lake.silver.exists()
+    assert cli("compact") == 0 and sorted(lake.bronze.read().inputFiles()) == merged
+
+
 def test_a_stream_continues_after_its_tables_were_compacted(cli, lake, landing, capsys):
     for number in (1, 2):
         drop_file(landing, number, [csv_line(step=number)])
     cli("stream", "validate")
     capsys.readouterr()
     cli("compact", "--stream", "validate")
-    assert len(capsys.readouterr().out.splitlines()) == 4
+    assert capsys.readouterr().out == ""
+    assert all(len(table.read().inputFiles()) == len(table.partitions()) for table in open_job(lake, "validate").tables)
     drop_file(landing, 3, [csv_line(step=3)])
     cli("stream", "validate")
     assert values(open_job(lake, "validate").result(), "row_count") == [1, 1, 1]

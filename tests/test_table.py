@@ -74,15 +74,6 @@ def test_an_append_may_change_columns_but_not_their_types(spark, table):
         table.append(row.withColumn("step", F.lit("one")))
 
 
-def test_compaction_keeps_the_rows_and_deletes_nothing(spark, table):
-    table.append(bronze_of(spark, [bronze_row("d", 1)]))
-    assert table.stale_folders() == []
-    assert table.compact() == [str(day(1))]
-    assert values(table.read(), "transaction_id") == ["a", "b", "c", "d"]
-    assert len(table.read().inputFiles()) == 3
-    assert [Path(folder).is_dir() for folder in table.stale_folders()] == [True, True]
-
-
 def test_timestamps_are_stored_with_statistics_and_the_session_is_left_alone(spark, table):
     metadata = pq.read_metadata(next(Path(table.path).rglob("*.parquet")))
     assert metadata.row_group(0).column(BRONZE.names.index("ingestion_timestamp")).statistics.has_min_max
