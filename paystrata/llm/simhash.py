@@ -61,7 +61,7 @@ def drop_near_duplicates(
     # As plain columns, unlike as a struct, the key lets dropping repeated rows and the join share one shuffle.
     key = {unused_name(documents, part): document_key()[part] for part in ("ordinal", "text_hash")}
     grouped = _grouped(documents, shingle_words, max_distance, bucket_limit)
-    leaders = grouped.where(F.col("key") == F.col("leader.key")).select("key.*").toDF(*key).distinct()
+    leaders = grouped.where(F.col("key") == F.col("leader.key")).select("key.*").toDF(*key).distinct().hint("merge")
     return documents.withColumns(key).dropDuplicates(list(key)).join(leaders, list(key), "left_semi").drop(*key)
 
 
@@ -139,7 +139,9 @@ def _split_buckets(members: DataFrame, cuts: dict[int, list[int]]) -> DataFrame:
     # A variant stands for two segments at most, one with each value of the hidden bit, so this join cannot be skewed.
     signature = ["bucket", "mask", "wildcard", "variant"]
     hides_one = F.col("segment") == F.col("variant")
-    shared = variants.where(hides_one).select(signature).join(variants.where(~hides_one), signature, "left_semi")
+    # The planner sizes exploded rows like their input, a 64th of the truth, and would gather these on the driver.
+    hiding_zero = variants.where(~hides_one).hint("merge")
+    shared = variants.where(hides_one).select(signature).join(hiding_zero, signature, "left_semi")
     neighbours = materialize(shared, "variants").withColumn(
         "segment", F.explode(F.array("variant", F.col("variant").bitwiseXOR(F.col("wildcard"))))
     )

@@ -9,9 +9,10 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from paystrata.llm import queries
+from paystrata.llm import queries, simhash
 from paystrata.llm.simhash import drop_near_duplicates, fingerprint, link_fingerprints, near_duplicate_groups
-from tests.llm.samples import ODD_TEXTS, documents, prose, split_words
+from paystrata.sources.scratch import materialize
+from tests.llm.samples import ODD_TEXTS, documents, plan_of, prose, split_words
 
 
 def plain_fingerprint(text):
@@ -29,6 +30,18 @@ def first_reachable(fingerprints, max_distance):
     return labels.tolist()
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    plans = {}
+
+    def noting(rows, purpose):
+        plans[purpose] = plan_of(rows)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(simhash, "materialize", noting)
+    return plans
+
+
 def test_fingerprints_of_odd_texts(spark):
     texts = [*ODD_TEXTS, "Mixed CASE words here", prose(1, 20_000)]
     rows = documents(spark, texts).select("doc_id", fingerprint(F.col("text"))).orderBy("doc_id").collect()
@@ -60,6 +73,12 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert all(row.fingerprint == "mine" and row["_key"] == (row.text and len(row.text)) for row in kept)
 
 
+def test_dropping_copies_never_broadcasts_the_variants(spark, stored_plans):
+    kept = drop_near_duplicates(documents(spark, [prose(1, 3000), prose(1, 3000) + " more", prose(2, 100)]))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+    assert "Broadcast" not in stored_plans["variants"]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
