@@ -5,6 +5,9 @@ bit (Zhang et al., HmSearch, SSDBM 2013). Each distinct segment is indexed once
 place, and an equality join of these variants finds the segments one bit apart. The fingerprints of one segment, or of
 two such neighbours, form a bucket that is verified exactly. A bucket too large for that is cut again in the same way
 on the bits not used yet, so no link is lost and no task holds an unbounded group.
+
+The tables joined here grow with the corpus, and as hash tables they take many times the size of their files, by which
+the planner judges them. So they are always joined by sorting and merging, and never broadcast through the driver.
 """
 
 from __future__ import annotations
@@ -81,11 +84,11 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, bucket
     rows = materialize(documents.select("doc_id", document_key().alias("key"), signed), "fingerprints")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(F.struct("key", "doc_id")).alias("leader")), "copies")
     components = link_fingerprints(distinct.select("fingerprint"), max_distance, bucket_limit)
-    linked = materialize(distinct.join(components, "fingerprint"), "linked")
+    linked = materialize(distinct.join(components.hint("merge"), "fingerprint"), "linked")
     leaders = linked.groupBy("component").agg(F.min("leader").alias("leader"))
-    merged = attach(linked.drop("leader"), leaders, "component").select(distinct.columns)
+    merged = attach(linked.drop("leader"), leaders.hint("merge"), "component").select(distinct.columns)
     settled = distinct.union(merged).groupBy("fingerprint").agg(F.min("leader").alias("leader"))
-    return attach(rows, settled, "fingerprint")
+    return attach(rows, settled.hint("merge"), "fingerprint")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
@@ -111,7 +114,7 @@ def _bounded_buckets(fingerprints: DataFrame, segments: int, limit: int) -> Iter
     while masks:
         members = _split_buckets(pending, {mask: _cut_mask(mask, segments) for mask in masks})
         sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
-        members = materialize(attach(members, sizes, "bucket"), "buckets")
+        members = materialize(attach(members, sizes.hint("merge"), "bucket"), "buckets")
         too_large = (F.col("count") > limit) & (F.bit_count("unused") >= segments)
         yield members.where(~too_large).select("bucket", "fingerprint")
         pending = members.where(too_large).drop("count")
@@ -149,7 +152,7 @@ def _split_buckets(members: DataFrame, cuts: dict[int, list[int]]) -> DataFrame:
     def as_bucket(rows: DataFrame, *key: str) -> DataFrame:
         return rows.select("fingerprint", F.xxhash64("bucket", "mask", *key).alias("bucket"), "unused")
 
-    paired = attach(segments, neighbours, ["bucket", "mask", "segment"])
+    paired = attach(segments, neighbours.hint("merge"), ["bucket", "mask", "segment"])
     return as_bucket(segments, "segment").union(as_bucket(paired, "variant", "wildcard"))
 
 

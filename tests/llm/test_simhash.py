@@ -79,6 +79,12 @@ def test_dropping_copies_never_broadcasts_the_variants(spark, stored_plans):
     assert "Broadcast" not in stored_plans["variants"]
 
 
+def test_grouping_broadcasts_neither_fingerprints_nor_buckets(spark, stored_plans):
+    groups = near_duplicate_groups(documents(spark, [prose(1, 3000), prose(1, 3000) + " more", prose(2, 100)]))
+    assert sorted((row.doc_id, row.component_id) for row in groups.collect()) == [(0, 0), (1, 0), (2, 2)]
+    assert "Broadcast" not in stored_plans["variants"] + stored_plans["buckets"] + plan_of(groups)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
