@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paystrata.operators.sieve import digest_of, sift
 from paystrata.sources.scratch import materialize, materialize_measured
 from paystrata.sources.table import Draft, SchemaMismatch, Table, partition_values
 
@@ -133,22 +134,27 @@ class _Matches(NamedTuple):
 def _find_matches(table: Table, target: DataFrame, source_keys: DataFrame, source_rows: int) -> _Matches:
     keys = source_keys.columns
     stored_keys = target.select(*keys, F.col(table.partition_by).cast("string").alias("partition"))
-    matched = _likely_matches(stored_keys, source_keys, source_rows).join(source_keys.groupBy(*keys).count(), keys)
-    return _stored_matches(table, matched, keys)
+    stored_keys, source_keys = _likely_matches(stored_keys, source_keys, source_rows)
+    return _stored_matches(table, stored_keys.join(source_keys.groupBy(*keys).count(), keys), keys)
 
 
-def _likely_matches(stored_keys: DataFrame, source_keys: DataFrame, source_rows: int) -> DataFrame:
-    """Thin the stored keys by 8-byte hashes of the source's, so that those of a whole table are never shuffled.
+def _likely_matches(stored_keys: DataFrame, source_keys: DataFrame, source_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Thin the stored and the source's keys by 8-byte hashes, so that those of a whole table are never shuffled.
 
-    Hashes that are few enough are broadcast to the scan. Otherwise the hashes alone are shuffled, to find the
-    partitions that hold a match; these have to be rewritten anyway.
+    Hashes that are few enough are broadcast to the table's scan. Otherwise the hashes alone are shuffled, and those
+    that occur on both sides tell which partitions to read and which keys to compare.
     """
-    digest = F.xxhash64(*source_keys.columns).alias("digest")
-    stored, wanted = stored_keys.select("*", digest), source_keys.select(digest)
+    keys = source_keys.columns
+    stored, wanted = stored_keys.select("*", digest_of(keys)), source_keys.select(digest_of(keys))
     if source_rows * _BYTES_PER_HASH <= MAX_BROADCAST_BYTES:
-        return stored.join(wanted.hint("broadcast"), "digest", "left_semi").drop("digest")
-    partitions = partition_values(stored.join(wanted, "digest", "left_semi"), "partition")
-    return stored_keys.where(F.col("partition").isin(partitions) | F.col("partition").isNull())
+        return stored.join(wanted.hint("broadcast"), "digest", "left_semi").drop("digest"), source_keys
+    shared = materialize(stored.join(wanted, "digest", "left_semi").select("digest", "partition"), "merge-hashes")
+    stored_keys = _in_partitions(stored_keys, partition_values(shared, "partition"))
+    return sift(stored_keys, keys, shared).candidates, sift(source_keys, keys, shared).candidates
+
+
+def _in_partitions(keys: DataFrame, partitions: list[str | None]) -> DataFrame:
+    return keys.where(F.col("partition").isin(partitions) | F.col("partition").isNull())
 
 
 def _outranked(source: DataFrame, stored: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:

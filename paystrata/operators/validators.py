@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.joins import attach
+from paystrata.operators.sieve import digest_of, repeated_digests, sift
 from paystrata.schemas import PAYMENT
 
 Validator = Callable[[DataFrame], DataFrame]
@@ -25,15 +26,20 @@ def combine_findings(findings: Iterable[DataFrame]) -> DataFrame:
 
 def conflicting_copies(batch: DataFrame) -> DataFrame:
     """Rows whose load has another row with their id but other payment fields, so that neither can be trusted."""
-    copy = F.struct("transaction_id", "source_file", "ingestion_timestamp").alias("copy")
-    fields = F.struct(*PAYMENT.names)
-    disputed = batch.groupBy(copy).agg((F.min(fields) != F.max(fields)).alias("differ")).where("differ")
-    rows = attach(batch.select("*", copy), disputed, "copy", "left_semi")
+    keys = ["transaction_id", "source_file", "ingestion_timestamp"]
+    repeated = sift(batch, keys, repeated_digests(batch, keys)).candidates
+    copy, fields = F.struct(*keys).alias("copy"), F.struct(*PAYMENT.names)
+    disputed = repeated.groupBy(copy).agg((F.min(fields) != F.max(fields)).alias("differ")).where("differ")
+    rows = attach(repeated.select("*", copy), disputed, "copy", "left_semi")
     return rows.select(*batch.columns, F.lit("CONFLICTING_COPIES").alias("validation_reason"))
 
 
 def label_conflicts(batch: DataFrame, accepted: DataFrame) -> DataFrame:
     """Rows whose fraud label differs from that of the `accepted` payment with their id, neither being null."""
-    labels = accepted.select("transaction_id", F.col("isfraud").alias("accepted_label"))
-    rows = batch.join(labels, "transaction_id").where(F.col("isfraud") != F.col("accepted_label"))
+    key, differs = ["transaction_id"], F.col("isfraud") != F.col("accepted_label")
+    labels = accepted.select(*key, F.col("isfraud").alias("accepted_label"))
+    # Hashes and labels alone tell which few ids are worth comparing in full.
+    pairs = batch.select(digest_of(key), "isfraud").join(labels.select(digest_of(key), "accepted_label"), "digest")
+    suspects, labels = (sift(side, key, pairs.where(differs)).candidates for side in (batch, labels))
+    rows = suspects.join(labels, key).where(differs)
     return rows.select(*batch.columns, F.lit("LABEL_CONFLICT").alias("validation_reason"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paystrata.functions.risk import with_risk_features
 from paystrata.operators.gate import DEFAULT_THRESHOLD, FAIL, load_verdicts
 from paystrata.operators.increments import GOLD_INCREMENT
+from paystrata.operators.sieve import digest_of, sift
 from paystrata.operators.validators import conflicting_copies, label_conflicts
 from paystrata.plans.adoption import adopt_bronze, adopt_silver, adopt_silver_watermark, scratch_lake
 from paystrata.plans.chain import run_chain
@@ -86,8 +87,9 @@ def silver_table_validators(spark: SparkSession, data_dir: str) -> DataFrame:
     validators = conflicting_copies, partial(label_conflicts, accepted=read_silver(spark, data_dir))
     lake = _lake_with_backlog(spark, data_dir, validators=validators)
     run_silver(lake)
-    held = lake.silver.read().select("transaction_id", F.col("ingestion_timestamp").alias("silver_ingestion_timestamp"))
-    return lake.quarantine.read().join(held, "transaction_id", "left")
+    key, quarantined = ["transaction_id"], lake.quarantine.read()
+    held = lake.silver.read().select(*key, F.col("ingestion_timestamp").alias("silver_ingestion_timestamp"))
+    return quarantined.join(sift(held, key, quarantined.select(digest_of(key))).candidates, key, "left")
 
 
 def gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.identity import transaction_id
 from paystrata.operators.increments import SILVER_INCREMENT
+from paystrata.operators.sieve import digest_of, repeated_digests, sift
 from paystrata.operators.upsert import prepare_merge
 from paystrata.operators.validation import as_silver, quarantine_rows, survivors
 from paystrata.plans.gate import is_closed
@@ -30,7 +31,7 @@ from paystrata.plans.runlog import (
 from paystrata.schemas import SUCCESS
 from paystrata.sources.feed import published
 from paystrata.sources.scratch import materialize_measured
-from paystrata.sources.table import MAX_PARTITIONS_PER_TASK, Batch
+from paystrata.sources.table import MAX_PARTITIONS_PER_TASK, Batch, is_clustered
 
 
 def run_silver(lake: Lake, progress: Progress = log_progress) -> StageReport:
@@ -46,10 +47,11 @@ def run_silver(lake: Lake, progress: Progress = log_progress) -> StageReport:
         if pending is None or (pending.newest == watermark and is_closed(lake)):
             return StageReport("silver", SUCCESS, 0, 0)
 
-        invalid, accepted = quarantine(lake, pending.rows, since=watermark)
-        progress("quarantine")
         few_days = len(pending.days) <= MAX_PARTITIONS_PER_TASK
-        processed_at, updated = merge_into_silver(lake, accepted, clustered=few_days)
+        by_day = not few_days and is_clustered(pending.rows, "ingestion_date")
+        invalid, accepted = quarantine(lake, pending.rows, since=watermark, by_day=by_day)
+        progress("quarantine")
+        processed_at, updated = merge_into_silver(lake, accepted, clustered=few_days or by_day)
         progress("silver")
 
         # Metrics come before the watermark: a stop between the two must not let a poor batch slip past the gate.
@@ -68,10 +70,13 @@ def merge_corrections(lake: Lake, corrections: DataFrame) -> None:
         record_audit(lake, [AuditEvent(run_id, "silver", SUCCESS, corrections.count() - invalid)])
 
 
-def quarantine(lake: Lake, bronze: DataFrame, since: datetime | None = None) -> tuple[int, DataFrame]:
+def quarantine(
+    lake: Lake, bronze: DataFrame, since: datetime | None = None, by_day: bool = False
+) -> tuple[int, DataFrame]:
     """Append the invalid rows that have never been in quarantine; return the distinct ones' number and the survivors.
 
     `since` promises that no row was loaded earlier, which spares the comparison with older quarantine files.
+    `by_day` says that the rows are clustered by day, and keeps that true of the survivors.
     """
     settings = lake.settings
     known = [SILVER_INCREMENT.of(table.read(), since) for table in (lake.quarantine, lake.released) if table.exists()]
@@ -80,8 +85,14 @@ def quarantine(lake: Lake, bronze: DataFrame, since: datetime | None = None) ->
     new = reduce(_without, known, invalid)
     if figures["count"] and not (known and new.isEmpty()):
         lake.quarantine.append(new)
-    accepted = survivors(bronze, settings.rules, settings.precedence)
-    return figures["count"], accepted.join(invalid, "transaction_id", "left_anti") if settings.validators else accepted
+
+    # A valid row that shares its id with no other survives as it is, so only the rest is grouped by id.
+    key = ["transaction_id"]
+    contested, alone = sift(bronze, key, repeated_digests(bronze, key).union(invalid.select(digest_of(key))))
+    winners = survivors(contested, settings.rules, settings.precedence)
+    if settings.validators:
+        winners = winners.join(invalid, key, "left_anti")
+    return figures["count"], alone.unionByName(winners.hint("rebalance", "ingestion_date") if by_day else winners)
 
 
 def merge_into_silver(

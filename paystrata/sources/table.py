@@ -30,6 +30,8 @@ from paystrata.sources.records import as_parquet, from_records
 
 # A writing task opens one file per partition that it meets. Up to this many, a shuffle costs more than it saves.
 MAX_PARTITIONS_PER_TASK = 4
+# So it does if those files get this many rows each, about a megabyte of payments.
+MIN_ROWS_PER_FILE = 10_000
 
 # Spark's default, INT96, has no usable statistics; with these, a watermark filter skips the files of earlier loads.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -220,17 +222,19 @@ def partition_values(rows: DataFrame, column: str) -> list[str | None]:
 
 
 def is_clustered(rows: DataFrame, column: str) -> bool:
-    """Whether a file scan can be written as it is: its tasks fill the cluster and meet few values of a column each.
+    """Whether a file scan can be written as it is: its tasks fill the cluster and would not scatter tiny files.
 
+    That holds if they meet few values of the column each, or on average many rows of each value that they meet.
     Only that column is read to find out, and nothing for a single file, which is always worth dealing out anew.
     """
     if len(rows.inputFiles()) == 1:
         return False
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    meetings = rows.select(F.spark_partition_id().alias("task"), column).distinct()
-    sizes = [F.count("*"), F.approx_count_distinct("task"), F.approx_count_distinct(column)]
-    files_needed, tasks, values = meetings.agg(*sizes).first()
-    return tasks >= cores / 2 and files_needed <= values + MAX_PARTITIONS_PER_TASK * tasks
+    meetings = rows.select(F.spark_partition_id().alias("task"), column).groupBy("task", column).count()
+    sizes = [F.count("*"), F.approx_count_distinct("task"), F.approx_count_distinct(column), F.avg("count")]
+    files_needed, tasks, values, rows_per_file = meetings.agg(*sizes).first()
+    are_few = files_needed <= values + MAX_PARTITIONS_PER_TASK * tasks
+    return tasks >= cores / 2 and (are_few or rows_per_file >= MIN_ROWS_PER_FILE)
 
 
 def _new_write() -> str:
