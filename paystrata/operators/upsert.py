@@ -102,10 +102,8 @@ def prepare_merge(
     merge.inserted, merge.matched = _filtered_by_keys(written, matches.keys, "left_anti"), matches.keys
 
     if matches.partitions:
-        # Behind a broadcast, the other rows of these partitions go from file to file without a shuffle.
-        others = _filtered_by_keys(table.read(matches.partitions), matches.keys, "left_anti")
         merge.drop(matches.partitions)
-        merge.add(others, clustered=matches.is_broadcast)
+        merge.add(_unmatched_rows(table, matches), clustered=True)
     return merge
 
 
@@ -178,6 +176,22 @@ def _stored_matches(table: Table, matched: DataFrame, keys: Sequence[str]) -> _M
     return _Matches(matched, matched_keys, [partition for (partition,) in json.loads(found["homes"])], is_small)
 
 
+def _unmatched_rows(table: Table, matches: _Matches) -> DataFrame:
+    """The other rows of the partitions that hold a match, clustered by partition.
+
+    Behind a broadcast they go from file to file without a shuffle. Otherwise the rows that may be matched are shuffled,
+    except in partitions that lose every row, as they do when a merge is repeated.
+    """
+    if matches.is_broadcast:
+        return _filtered_by_keys(table.read(matches.partitions), matches.keys, "left_anti")
+    held = table.read(matches.partitions).groupBy(F.col(table.partition_by).cast("string")).count().collect()
+    lost = dict(matches.rows.groupBy("partition").count().collect())
+    partitions, keys = [partition for partition, count in held if count > lost[partition]], matches.keys.columns
+    replaced = _in_partitions(matches.rows, partitions).select(*keys)
+    doubtful, unmatched = sift(table.read(partitions), keys, replaced.select(digest_of(keys)))
+    return unmatched.union(_filtered_by_keys(doubtful, replaced, "left_anti").hint("rebalance", table.partition_by))
+
+
 def _near(target: DataFrame, source: DataFrame, column: str | None) -> DataFrame:
     """The target rows in those ranges of the column that hold source rows; all rows if the ranges are too many."""
     if column is None:

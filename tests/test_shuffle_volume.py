@@ -106,3 +106,23 @@ def test_a_large_merge_compares_only_the_keys_whose_hashes_match(spark, tmp_path
     merge = upsert.prepare_merge(table, among_bystanders(spark, [bronze_row("a", 2)], "q", 2), KEY)
     assert values(merge.matched, *KEY) == ["a"]
     assert 0 < shuffled["merge-matches"] < 20
+
+
+def test_a_repeated_large_merge_shuffles_neither_replaced_days_nor_bystanders(spark, tmp_path, monkeypatch):
+    shuffled, add = [], upsert.Merge.add
+
+    def noting(merge, rows, clustered=False, **measures):
+        shuffled.append(shuffled_ids(rows))
+        return add(merge, rows, clustered, **measures)
+
+    monkeypatch.setattr(upsert, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(upsert.Merge, "add", noting)
+    table = Table(spark, str(tmp_path / "table"), BRONZE, "ingestion_date")
+    undated = [bronze_row(name, ingestion_date=None) for name in ("b", "c")]
+    table.append(among_bystanders(spark, [bronze_row("a", 1), *undated]))
+    source = among_bystanders(spark, [bronze_row("a", 1), bronze_row("b", 2)], "q", 2)
+    for _ in range(2):
+        upsert.prepare_merge(table, source, KEY).commit()
+        sizes = dict(table.read().groupBy("ingestion_date").count().collect())
+        assert sizes == {day(1): BYSTANDERS + 1, day(2): BYSTANDERS + 1, None: 1}
+    assert 0 < sum(shuffled) < 20
